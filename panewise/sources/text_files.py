@@ -1,0 +1,26 @@
+"""Folders of text files, read as lines."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from panewise.functions.text import lines
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """One ``line`` per line of every file. Large files are split among tasks."""
+    return spark.read.text(path).toDF("line")
+
+
+def watch_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream the files that land in a folder as ``file_name``, ``line_no`` (from 1) and ``line``.
+
+    Numbering its lines takes the whole file, so here a file is the unit of work.
+    """
+    reader = spark.readStream
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    numbered = reader.text(folder, wholetext=True).select(
+        F.col("_metadata.file_name").alias("file_name"),
+        F.posexplode(lines("value")).alias("line_no", "line"),
+    )
+    return numbered.withColumn("line_no", F.col("line_no") + 1)
