@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 from panewise.functions.columns import sum_or_zero
 from panewise.functions.time import LONG_AGO_MS, NEVER_MS
 from panewise.operators.lookup import lookup
+from panewise.operators.sets import union_all
 from panewise.operators.timers import with_timers
 from panewise.operators.watermarks import FixedWindows, window_deadlines
+from panewise.sources.literals import literal_collection
 from panewise.streaming.lateness import with_earlier_progress
 from panewise.streaming.runs import Run
 from panewise.streaming.steps import Step, append_steps
@@ -134,15 +136,18 @@ def _accepted_arrivals(step: Step, rows: DataFrame, panes: Panes) -> DataFrame:
         sum_or_zero(panes.value or F.lit(0)).alias("total"),
         F.lit(0).cast("bigint").alias("panes"),
     )
-    arrivals = step.with_carried("panes", new)
+    carried = step.carried("panes")
+    arrivals = union_all([new, *carried])
     if not panes.group:
         # The one global window exists from the start, so it closes even if no row ever comes.
-        nothing = rows.sparkSession.range(0, 1, 1, 1).select(F.lit(_HISTORY_MS), "id", "id", "id")
+        nothing = literal_collection(rows.sparkSession, [(_HISTORY_MS, 0, 0, 0)], new.schema)
         arrivals = arrivals.union(nothing)
     if not windows:
         return arrivals.withColumns({"closed_ms": F.lit(NEVER_MS), "expired_ms": F.lit(NEVER_MS)})
 
-    deadlines = window_deadlines(with_earlier_progress(step, rows), windows)
+    # A carried window needs its deadlines even if this step brings it no rows.
+    reminders = [part.selectExpr("log_ms", "window_start_ms AS event_ms") for part in carried]
+    deadlines = window_deadlines(union_all([with_earlier_progress(step, rows), *reminders]), windows)
     return lookup(arrivals, deadlines, ["window_start_ms"]).where("log_ms <= expired_ms")
 
 

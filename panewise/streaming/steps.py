@@ -66,10 +66,14 @@ class Step:
         if not self.is_final:
             self._snapshots(name).replace(rows, self.number)
 
+    def carried(self, name: str) -> list[DataFrame]:
+        """What the step before carried under this name: one DataFrame, or none at the start."""
+        rows = self._snapshots(name).read_before(self.number)
+        return [] if rows is None else [rows]
+
     def with_carried(self, name: str, rows: DataFrame) -> DataFrame:
-        """The given rows and those that the step before carried under this name."""
-        carried = self._snapshots(name).read_before(self.number)
-        return rows if carried is None else union_all([rows, carried])
+        """The given rows together with the carried ones."""
+        return union_all([rows, *self.carried(name)])
 
     def carry_part(self, name: str, rows: DataFrame, condition: Column) -> DataFrame:
         """Carry the rows that meet a condition and return all of them, computed only once."""
