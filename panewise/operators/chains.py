@@ -7,6 +7,9 @@ from panewise.operators.lookup import lookup
 from panewise.operators.sets import union_all
 from panewise.session import materialize
 
+# A walk: its first node, the row it has come to, the node it would visit next and its length.
+_WALK = ("start", "end", "next", "hops")
+
 
 def follow_links(nodes: DataFrame, node_id: str, link: str) -> DataFrame:
     """Per node, the whole row at the ``end`` of its chain and the number of ``hops`` to it.
@@ -15,9 +18,10 @@ def follow_links(nodes: DataFrame, node_id: str, link: str) -> DataFrame:
     are null for a chain that runs into a cycle.
 
     In each pass an unfinished walk is extended by the walk of the node it would visit next, which
-    doubles its length: a chain of n links takes about log2(n) passes. A finished walk is written
-    once and only read from then on. Of the unfinished walks that have an end, the shortest always
-    finishes in the next pass, so a pass that finishes none proves that the rest are cycles.
+    doubles its length: a chain of n links takes about log2(n) passes. A pass reads only what the
+    one before wrote, so its cost falls with the number of unfinished walks. Of those that have an
+    end, the shortest always finishes in the next pass, so a pass that finishes none proves that
+    the rest are cycles.
     """
     walks, unfinished = _store(
         nodes.select(
@@ -27,13 +31,17 @@ def follow_links(nodes: DataFrame, node_id: str, link: str) -> DataFrame:
             F.lit(0).cast("bigint").alias("hops"),
         )
     )
+    known = walks
     finished: list[DataFrame] = []
     before = None
     while unfinished not in (0, before):
-        known = union_all([*finished, walks])
         finished.append(walks.where("next IS NULL"))
         before = unfinished
-        walks, unfinished = _store(_extend(walks.where("next IS NOT NULL"), known))
+        walks, unfinished = _store(_extend(walks.where("next IS NOT NULL").select(*_WALK), known))
+        # A walk takes over another's next node, so an older finished walk can only be needed
+        # again if this pass has already run into it.
+        reached = walks.where("reached IS NOT NULL").select("reached.*").distinct()
+        known = union_all([walks.select(*_WALK), reached])
 
     ended = F.col("next").isNull()
     return union_all([*finished, walks]).select(
@@ -44,15 +52,17 @@ def follow_links(nodes: DataFrame, node_id: str, link: str) -> DataFrame:
 
 
 def _extend(walks: DataFrame, known: DataFrame) -> DataFrame:
-    """Append to each walk the known walk from its next node; without one, the walk is over."""
-    onward = known.select(
-        F.col("start").alias("next"), F.struct("end", "next", "hops").alias("onward")
-    )
+    """Append to each walk the known walk from its next node; without one, the walk is over.
+
+    ``reached`` is that known walk, if it was a finished one.
+    """
+    onward = known.select(F.col("start").alias("next"), F.struct(*_WALK).alias("onward"))
     return lookup(walks, onward, ["next"]).select(
         "start",
         F.coalesce("onward.end", "end").alias("end"),
         "onward.next",
         (F.col("hops") + F.coalesce(F.col("onward.hops") + 1, F.lit(0))).alias("hops"),
+        F.when(F.col("onward.next").isNull(), F.col("onward")).alias("reached"),
     )
 
 

@@ -1,23 +1,23 @@
 """Choosing one whole row per key.
 
-These are aggregations, not windows: each task reduces a key to one row before the shuffle, so a
-key with any number of copies costs no more than another.
+Spark plans "rank 1 of a window" as a group limit on both sides of the shuffle: each task sends on
+only its own best row per key, so a key with any number of copies costs no more than another.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Per key, the row that is smallest in the ``order`` columns."""
-    return _pick_per_key(rows, keys, order, F.min_by)
+    """Per key, the row that is smallest in the ``order`` columns. Null is smallest of all."""
+    return _best_per_key(rows, keys, [F.asc(name) for name in order])
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Per key, the row that is greatest in the ``order`` columns."""
-    return _pick_per_key(rows, keys, order, F.max_by)
+    """Per key, the row that is greatest in the ``order`` columns. Null is smallest of all."""
+    return _best_per_key(rows, keys, [F.desc(name) for name in order])
 
 
 def compact_log(log: DataFrame) -> DataFrame:
@@ -27,12 +27,6 @@ def compact_log(log: DataFrame) -> DataFrame:
     return latest.where("msg_value IS NOT NULL")
 
 
-def _pick_per_key(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    pick: Callable[[Column, Column], Column],
-) -> DataFrame:
-    others = [name for name in rows.columns if name not in keys]
-    picked = rows.groupBy(*keys).agg(pick(F.struct(*others), F.struct(*order)).alias("_row"))
-    return picked.select(*[name if name in keys else f"_row.{name}" for name in rows.columns])
+def _best_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")

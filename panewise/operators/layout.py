@@ -1,4 +1,4 @@
-"""How rows are spread over tasks."""
+"""How large rows are, and how they are spread over tasks."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -11,26 +11,22 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether rows are under the session's ``spark.sql.autoBroadcastJoinThreshold``."""
+def is_small(rows: DataFrame) -> bool:
+    """Whether bounded rows are under the session's ``spark.sql.autoBroadcastJoinThreshold``."""
     settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+    return not rows.isStreaming and estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of rows that are small to read but slow to process.
-
-    Input with enough partitions, which large input always has, is not shuffled.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or rows.rdd.getNumPartitions() * 2 > cores:
+    """Give every core a share of rows that are few but slow to process. Others stay in place."""
+    if not is_small(rows):
         return rows
-    return rows.repartition(cores)
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
 
 
-def clustered_for_writing(rows: DataFrame, folder_column: str) -> DataFrame:
+def clustered_for_writing(rows: DataFrame, *folder_columns: str) -> DataFrame:
     """Bring each folder's rows together for few, large files; Spark splits heavy folders."""
-    return rows.hint("rebalance", folder_column)
+    return rows.hint("rebalance", *folder_columns)
 
 
 @contextmanager
@@ -40,3 +36,19 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def measured(rows: DataFrame) -> Iterator[DataFrame]:
+    """Rows whose real size the optimizer knows, unless it knows already that they are small.
+
+    An aggregate is estimated as large as its input. Computing it first lets a join broadcast it
+    if it turns out small, before the other side has been shuffled for nothing.
+    """
+    if is_small(rows):
+        yield rows
+        return
+    with cached(rows):
+        rows.count()
+        # A new DataFrame, because the old one holds on to the plan that it was estimated with.
+        yield rows.select("*")

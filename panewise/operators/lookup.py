@@ -7,14 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panewise.functions.columns import sum_or_zero
-from panewise.operators.layout import fits_broadcast
+from panewise.operators.layout import is_small
 from panewise.operators.sets import union_all
+from panewise.operators.skew import find_hot
 
 OnMissing = Literal["null", "drop", "error"]
 
-HOT_KEY_ROWS = 100_000
-_HOT_KEY_PROBES = 100
-_MAX_SALTED_KEYS = 1_000
 _SALTS = 1_024
 
 
@@ -23,7 +21,7 @@ def lookup(
     table: DataFrame,
     keys: Sequence[str],
     on_missing: OnMissing = "null",
-    hot_key_rows: int = HOT_KEY_ROWS,
+    probe: DataFrame | None = None,
 ) -> DataFrame:
     """Add the table's other columns to each row. A null key finds nothing.
 
@@ -33,23 +31,24 @@ def lookup(
     * a table under the session's broadcast threshold is broadcast, and the rows stay in place;
     * if the rows are that small, as a micro-batch may be, the table is first cut down to their
       keys, so that it is scanned but not shuffled;
-    * otherwise both are shuffled, and keys with over about ``hot_key_rows`` rows are salted.
+    * otherwise both are shuffled, and hot keys are salted.
 
-    Salting needs a look at the rows, so for a stream call this inside ``foreachBatch``.
+    Salting needs a look at the rows, so for a stream call this inside ``foreachBatch``. If they
+    are costly to compute, pass their source as ``probe`` to look for hot keys there.
     """
     keys = list(keys)
     how = "inner" if on_missing == "drop" else "left"
     if on_missing == "error":
         table = table.withColumn("_found", F.lit(True))
 
-    if fits_broadcast(table):
+    if is_small(table):
         joined = rows.join(F.broadcast(table), keys, how)
     elif rows.isStreaming:
         joined = rows.join(table, keys, how)
-    elif fits_broadcast(rows):
+    elif is_small(rows):
         joined = rows.join(table.join(rows.select(*keys), keys, "left_semi"), keys, how)
     else:
-        joined = _salted_join(rows, table, keys, how, hot_key_rows)
+        joined = _salted_join(rows, table, keys, how, find_hot(probe or rows, keys))
 
     if on_missing == "error":
         return require(joined, F.col("_found"), "No entry for", keys).drop("_found")
@@ -91,18 +90,15 @@ def count_misses(rows: DataFrame, target: DataFrame, key: str) -> DataFrame:
 
 
 def _salted_join(
-    rows: DataFrame, table: DataFrame, keys: list[str], how: str, hot_key_rows: int
+    rows: DataFrame, table: DataFrame, keys: list[str], how: str, is_hot: Column | None
 ) -> DataFrame:
     """Spread each hot key's rows over many tasks and give each task a copy of the key's entry.
 
     Adaptive execution cannot be relied on for this: it does not split a join whose table comes
-    straight from an aggregation. Which keys count as hot affects the balance, never the result.
+    straight from an aggregation.
     """
-    key_hash = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
-    hot_hashes = _hot_values(rows.select(key_hash.alias("value")), hot_key_rows)
-    if not hot_hashes:
+    if is_hot is None:
         return rows.join(table, keys, how)
-    is_hot = key_hash.isin(hot_hashes)
     own_salt = F.when(is_hot, F.spark_partition_id() % _SALTS).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, _SALTS - 1).otherwise(0)))
     return (
@@ -110,11 +106,3 @@ def _salted_join(
         .join(table.withColumn("_salt", every_salt), [*keys, "_salt"], how)
         .drop("_salt")
     )
-
-
-def _hot_values(values: DataFrame, hot_rows: int) -> list[int]:
-    """The most frequent values that occur about ``hot_rows`` times or more, by a thin probe."""
-    fraction = min(1.0, _HOT_KEY_PROBES / hot_rows)
-    counts = values.sample(fraction, seed=0).groupBy("value").count()
-    hot = counts.where(F.col("count") >= hot_rows * fraction).orderBy(F.desc("count"))
-    return [row.value for row in hot.take(_MAX_SALTED_KEYS)]

@@ -1,4 +1,4 @@
-"""Running aggregates over time that never put a whole key into one task."""
+"""Running aggregates over time that never put a hot key into one task."""
 
 from collections.abc import Callable, Mapping, Sequence
 
@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panewise.functions.columns import ColumnOrName, as_column
-from panewise.functions.time import MINUTE_MS, floor_to
+from panewise.functions.time import SECOND_MS, floor_to
+from panewise.operators.skew import find_hot
 
 # F.max, F.min or F.sum: an aggregate that can be applied again to its own results.
 Combinable = Callable[[ColumnOrName], Column]
@@ -22,43 +23,45 @@ def running(
     ties: Sequence[ColumnOrName] = (),
     include_current: bool = True,
     backwards: bool = False,
-    slice_ms: int = MINUTE_MS,
+    slice_ms: int = 10 * SECOND_MS,
+    probe: DataFrame | None = None,
 ) -> DataFrame:
     """Add, under each name in ``values``, that value combined over the key's rows so far.
 
     Rows are ordered by ``time`` (latest first if ``backwards``) and then by ``ties``.
 
-    One window per key would do the same in one task per key. Here time is cut into slices.
-    Each slice is reduced to one row before any shuffle, a short window over those rows finds what
-    precedes every slice, and that is put in front of the slice's own rows. So a task sorts one
-    slice of a key, or one row for each of its slices.
+    An ordinary key is one window. A hot key's time is cut into slices, and each slice is reduced
+    to one row before any shuffle. A short window over those rows finds what precedes every slice,
+    and that lead-in is put in front of the slice's own rows. So a task sorts one slice of a hot
+    key, or one row for each of its slices.
+
+    If the rows are costly to compute, pass their source as ``probe`` to look for hot keys there.
     """
     direction = F.desc if backwards else F.asc
-    sliced = rows.withColumns(
-        {"_slice": floor_to(time, slice_ms), **{n: as_column(v) for n, v in values.items()}}
-    )
+    is_hot = find_hot(probe or rows, keys)
+    rows = rows.withColumns({name: as_column(value) for name, value in values.items()})
 
-    earlier_slices = (
-        Window.partitionBy(*keys)
-        .orderBy(direction("_slice"))
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
+    def so_far(groups: Sequence[str], order: Sequence, with_current: bool) -> dict[str, Column]:
+        window = Window.partitionBy(*groups).orderBy(*order)
+        window = window.rowsBetween(Window.unboundedPreceding, 0 if with_current else -1)
+        return {name: combine(name).over(window) for name in values}
+
+    if is_hot is None:
+        return rows.withColumns(so_far(keys, [direction(time), *ties], include_current))
+
+    sliced = rows.withColumn("_slice", F.when(is_hot, floor_to(time, slice_ms)))
     lead_ins = (
-        sliced.groupBy(*keys, "_slice")
+        sliced.where(is_hot)
+        .groupBy(*keys, "_slice")
         .agg(*[combine(name).alias(name) for name in values])
-        .withColumns({name: combine(name).over(earlier_slices) for name in values})
+        .withColumns(so_far(keys, [direction("_slice")], with_current=False))
         .dropna(how="all", subset=list(values))
         .withColumn("_is_lead_in", F.lit(True))
     )
-
-    so_far = (
-        Window.partitionBy(*keys, "_slice")
-        .orderBy(F.asc_nulls_last("_is_lead_in"), direction(time), *ties)
-        .rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
-    )
+    order = [F.asc_nulls_last("_is_lead_in"), direction(time), *ties]
     return (
         sliced.unionByName(lead_ins, allowMissingColumns=True)
-        .withColumns({name: combine(name).over(so_far) for name in values})
+        .withColumns(so_far([*keys, "_slice"], order, include_current))
         .where("_is_lead_in IS NULL")
         .drop("_slice", "_is_lead_in")
     )

@@ -5,6 +5,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 
 class ReconciliationError(AssertionError):
@@ -57,12 +58,28 @@ def missing_rows(expected: DataFrame, actual: DataFrame) -> DataFrame:
 
 def require_same_bag(expected: DataFrame, actual: DataFrame) -> None:
     """Fail unless both hold the same rows equally often, in any order."""
-    _require_none(bag_difference(expected, actual), "The rows differ")
+    if not _have_same_checksum(expected, actual):
+        _require_none(bag_difference(expected, actual), "The rows differ")
 
 
 def require_contains(expected: DataFrame, actual: DataFrame) -> None:
     """Fail unless ``actual`` holds every expected row."""
-    _require_none(missing_rows(expected, actual), "Expected rows are missing")
+    if not _have_same_checksum(expected, actual):
+        _require_none(missing_rows(expected, actual), "Expected rows are missing")
+
+
+def _have_same_checksum(expected: DataFrame, actual: DataFrame) -> bool:
+    """Whether the 64-bit hashes of the rows add up to the same, which needs no shuffle of rows."""
+    # Spark's hash skips nulls, so where they are is hashed as well.
+    null_layouts = [
+        F.to_json(column.name)
+        if isinstance(column.dataType, ArrayType | StructType)
+        else F.isnull(column.name)
+        for column in expected.schema
+    ]
+    row_hash = F.xxhash64(*expected.columns, *null_layouts).cast("decimal(28,0)")
+    signed = expected.select(row_hash.alias("hash")).union(actual.select(-row_hash))
+    return not signed.agg(F.sum("hash")).first()[0]
 
 
 def _count_copies(expected: DataFrame, actual: DataFrame) -> DataFrame:

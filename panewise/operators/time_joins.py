@@ -1,4 +1,4 @@
-"""Joins on a key and on time. Time is part of every shuffle key, which splits heavy keys."""
+"""Joins on a key and on time. Hot keys are split by time."""
 
 from collections.abc import Sequence
 
@@ -10,6 +10,7 @@ from panewise.operators.dedup import last_per_key
 from panewise.operators.lookup import lookup
 from panewise.operators.running import running
 from panewise.operators.sets import union_all
+from panewise.operators.skew import find_hot
 
 
 def join_as_of(
@@ -20,24 +21,41 @@ def join_as_of(
     visible_from: str,
     fields: Sequence[str],
     into: str = "version",
+    probe: DataFrame | None = None,
 ) -> DataFrame:
     """Give each row, as the struct ``into``, its key's greatest version visible at its ``time``.
 
     A version is visible from the instant in its ``visible_from`` column on. Versions compare by
     ``fields``, so put those that rank them first. The struct is null if the key is null or no
     version is visible. Rows and versions are sorted together; no pairs are formed.
+
+    If the inputs are costly to compute, pass the ``key`` and ``time`` of their sources as
+    ``probe`` to look for hot keys there.
     """
-    timeline = union_all(
-        [
-            rows.withColumn("_is_row", F.lit(True)),
-            versions.where(F.col(key).isNotNull()).select(
-                key, F.col(visible_from).alias(time), F.struct(*fields).alias(into)
-            ),
-        ]
+    versions = versions.where(F.col(key).isNotNull()).select(
+        key, F.col(visible_from).alias(time), F.struct(*fields).alias(into)
+    )
+    probe = probe or union_all([rows, versions]).select(key, time)
+
+    def in_force(readers: DataFrame, versions: DataFrame) -> DataFrame:
+        timeline = union_all([readers.withColumn("_is_row", F.lit(True)), versions])
+        ties = [F.asc_nulls_first("_is_row")]
+        joined = running(timeline, [key], time, F.max, {into: into}, ties=ties, probe=probe)
+        return joined.where("_is_row").drop("_is_row")
+
+    is_crowded = find_hot(probe, [key, time])
+    if is_crowded is None:
+        return in_force(rows, versions)
+
+    # Time cannot split one instant, such as that of a stuck clock. Each of those few instants is
+    # resolved once, and the answers are broadcast to its rows.
+    greatest = versions.where(is_crowded).groupBy(key, time).agg(F.max(into).alias(into))
+    versions = union_all([versions.where(~is_crowded), greatest])
+    crowds = rows.where(is_crowded)
+    answers = F.broadcast(in_force(crowds.select(key, time).distinct(), versions))
+    return union_all(
+        [in_force(rows.where(~is_crowded), versions), crowds.join(answers, [key, time], "left")]
     )
-    versions_first = F.asc_nulls_first("_is_row")
-    in_force = running(timeline, [key], time, F.max, {into: into}, ties=[versions_first])
-    return in_force.where("_is_row").drop("_is_row")
 
 
 def validity_intervals(changes: DataFrame, key: str, time: str, sequence: str) -> DataFrame:
@@ -45,9 +63,15 @@ def validity_intervals(changes: DataFrame, key: str, time: str, sequence: str) -
 
     Of a key's changes at one instant, only the one with the greatest ``sequence`` takes effect.
     """
-    effective = last_per_key(changes, [key, time], [sequence])
     return running(
-        effective, [key], time, F.min, {"valid_to_ms": time}, include_current=False, backwards=True
+        last_per_key(changes, [key, time], [sequence]),
+        [key],
+        time,
+        F.min,
+        {"valid_to_ms": time},
+        include_current=False,
+        backwards=True,
+        probe=changes,
     )
 
 
@@ -64,8 +88,8 @@ def join_within(
 
     Time is cut into cells as wide as a row's reach, and a right row goes to the one or two cells
     that it reaches, so pass the smaller input as ``right``. Only rows in one cell are compared,
-    and half of those comparisons yield a pair. The inputs may be streams. They must share no
-    column but the key.
+    and half of those comparisons yield a pair. Of bounded inputs, adaptive execution splits a cell
+    that is still too full. The inputs may be streams. They must share no column but the key.
     """
     cell_ms = 2 * within_ms + 1
     reached_cells = F.array_distinct(
@@ -84,12 +108,19 @@ def join_within(
 
 
 def mark_partnered(
-    rows: DataFrame, partners: DataFrame, key: str, time: str, within_ms: int, into: str
+    rows: DataFrame,
+    partners: DataFrame,
+    key: str,
+    time: str,
+    within_ms: int,
+    into: str,
+    probe: DataFrame | None = None,
 ) -> DataFrame:
     """Add the flag ``into``: whether a partner has the row's key and a time within the bound.
 
     No pairs are formed. In cells as wide as its reach, a partner covers the end of one cell and
     the start of the next, so two instants per key and cell stand for any number of partners.
+    ``probe`` is as for ``lookup``.
     """
     cell_ms = 2 * within_ms + 1
     edges = partners.where(F.col(key).isNotNull()).select(
@@ -103,8 +134,10 @@ def mark_partnered(
         F.max(F.when(F.col("_side") == 1, F.col("_edge"))).alias("_covered_until"),
     )
     covered = (F.col(time) >= F.col("_covered_from")) | (F.col(time) <= F.col("_covered_until"))
+    cell = floor_to(time, cell_ms)
+    probe = (probe or rows).withColumn("_cell", cell)
     return (
-        lookup(rows.withColumn("_cell", floor_to(time, cell_ms)), cover, [key, "_cell"])
+        lookup(rows.withColumn("_cell", cell), cover, [key, "_cell"], probe=probe)
         .withColumn(into, covered.eqNullSafe(True))
         .select(*rows.columns, into)
     )

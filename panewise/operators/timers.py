@@ -2,9 +2,9 @@
 
 A key's first arrival sets a timer. Everything that arrives before the timer fires waits for it,
 and the next arrival sets a new one. Each timer depends on the one before, so neither fixed nor
-session windows give these boundaries, and a plain pass would put a whole key into one task.
+session windows give these boundaries: it takes an ordered pass over the key's arrivals.
 
-The pass is split by time instead, into spans of a few delays each:
+For a hot key that pass is split by time, into spans of a few delays each:
 
 1. In every span, work out for each arrival that could set the span's first timer when the span's
    last timer would then fire. Only arrivals near the span's start qualify.
@@ -36,21 +36,35 @@ def with_timers(
     keys: Sequence[str],
     time: str,
     delay_ms: int,
+    is_hot: Column | None,
     delays_per_span: int = DELAYS_PER_SPAN,
 ) -> DataFrame:
     """Add ``timer_ms``, the instant at which the timer that a row waits for fires.
 
-    Pass at most one row per key and instant. A task then sorts at most one row per millisecond of
-    a span, however heavy the key.
+    Pass at most one row per key and instant, and the keys to split as ``find_hot`` gives them.
+    A task then sorts at most one row per millisecond of a span, however hot the key.
     """
-    span_ms = delays_per_span * delay_ms
-    spans = [*keys, "_span"]
-    timed = arrivals.withColumns(
-        {"_span": floor_to(time, span_ms), "_at": F.col(time), "_until": F.col(time) + delay_ms}
-    )
+    timed = arrivals.withColumns({"_at": F.col(time), "_until": F.col(time) + delay_ms})
+    if is_hot is None:
+        scanned = _scan(timed, keys, F.asc("_at"), _timer_starts)
+    else:
+        span_ms = delays_per_span * delay_ms
+        timed = timed.withColumn("_span", F.when(is_hot, floor_to(time, span_ms)))
+        carried_in = _timers_across_spans(timed.where(is_hot), keys, delay_ms, span_ms)
+        scanned = (
+            timed.unionByName(carried_in, allowMissingColumns=True)
+            .transform(_scan, [*keys, "_span"], F.asc("_at"), _timer_starts)
+            .where(F.col(time).isNotNull())
+        )
+    return scanned.select(*arrivals.columns, (F.col("_scanned") + delay_ms).alias("timer_ms"))
 
-    latest_first = Window.partitionBy(*spans).orderBy(F.desc("_at"))
-    previous = F.lead("_at").over(latest_first)
+
+def _timers_across_spans(
+    timed: DataFrame, keys: Sequence[str], delay_ms: int, span_ms: int
+) -> DataFrame:
+    """For each timer that is set in one span and fires in the next, an arrival in that next one."""
+    spans = [*keys, "_span"]
+    previous = F.lead("_at").over(Window.partitionBy(*spans).orderBy(F.desc("_at")))
     may_set_first = previous.isNull() | (previous < F.col("_span") + delay_ms)
     shortcuts = (
         timed.select(*spans, "_at", "_until", may_set_first.alias("_may_set_first"))
@@ -58,8 +72,7 @@ def with_timers(
         .where("_may_set_first")
         .select(*keys, "_at", F.col("_scanned").alias("_until"))
     )
-
-    carried_in = (
+    return (
         shortcuts.transform(_scan, keys, F.asc("_at"), _timer_starts)
         .where("_scanned = _at")
         .select(
@@ -71,13 +84,6 @@ def with_timers(
         .where("_at < _span")
     )
 
-    return (
-        timed.unionByName(carried_in, allowMissingColumns=True)
-        .transform(_scan, spans, F.asc("_at"), _timer_starts)
-        .where("_at >= _span")
-        .select(*arrivals.columns, (F.col("_scanned") + delay_ms).alias("timer_ms"))
-    )
-
 
 def _timer_starts(arrivals: _Arrivals) -> Iterator[int]:
     """For arrivals in rising order, the instant that set the timer each one waits for."""

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from panewise.functions.columns import ColumnOrName
 from panewise.functions.time import HOUR_MS, NEVER_MS, floor_to, shifted
-from panewise.operators.lookup import lookup
 from panewise.operators.running import running
 
 _WINDOWS_PER_SLICE = 10_000
@@ -44,7 +43,7 @@ class FixedWindows:
         return shifted(self.start(event_ms), self.size_ms + self.lateness_ms)
 
     def is_too_late(self) -> Column:
-        """Whether a row from ``with_watermark`` found its window expired. Never null."""
+        """Whether a row's ``watermark_ms`` shows that its window had expired. Never null."""
         return (F.col("watermark_ms") >= self.expiry()).eqNullSafe(True)
 
 
@@ -53,11 +52,10 @@ def event_progress() -> Column:
     return F.least("event_ms", "log_ms")
 
 
-def with_watermark(rows: DataFrame) -> DataFrame:
-    """Add ``watermark_ms``, the watermark over strictly earlier arrivals; null for the first."""
-    instants = rows.groupBy("log_ms").agg(F.max(event_progress()).alias("watermark_ms"))
-    watermarks = running(
-        instants,
+def arrival_watermarks(rows: DataFrame) -> DataFrame:
+    """Per ``log_ms``, the ``watermark_ms`` over strictly earlier arrivals; null for the first."""
+    return running(
+        rows.groupBy("log_ms").agg(F.max(event_progress()).alias("watermark_ms")),
         [],
         "log_ms",
         F.max,
@@ -65,7 +63,6 @@ def with_watermark(rows: DataFrame) -> DataFrame:
         include_current=False,
         slice_ms=HOUR_MS,
     )
-    return lookup(rows, watermarks, ["log_ms"]).select(*rows.columns, "watermark_ms")
 
 
 def window_deadlines(rows: DataFrame, windows: FixedWindows) -> DataFrame:

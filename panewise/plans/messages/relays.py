@@ -7,13 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panewise.functions.hashing import java_string_hash
+from panewise.functions.text import decode_utf8
 from panewise.operators.dedup import compact_log
-from panewise.plans.tables import SCHEMAS, read_table, stream_table, table_path
+from panewise.plans.tables import SCHEMAS, read_table, stream_table
 from panewise.session import new_work_folder, shared_folder
+from panewise.sinks.kafka import KafkaOutput
 from panewise.sinks.outputs import KeyedOutput, Output, Snapshot
+from panewise.sources.kafka import KafkaTopic, stream_kafka
 from panewise.sources.logs import POSITION, stream_parquet
 from panewise.streaming.runs import Mode, Run
 
+_BUCKETS = 10
+_PARTITIONS = 8
+
 
 def mark_messages(messages: DataFrame, prefix: str = "processed ") -> DataFrame:
     """Each message's position and its text behind a prefix, for a stream or a bounded table."""
@@ -30,67 +36,69 @@ def prefix_messages(spark: SparkSession, data_dir: str, run: Run | None = None)
 class RelayConfig:
     """A relay's settings. Runs with the same job name and id continue one another.
 
-    The read position is kept under ``state_root``, by default the session's shared folder.
-    ``output_path`` gets the subfolders ``relayed`` and ``rejected``.
+    ``input`` and ``output`` are paths or ``kafka://SERVERS/TOPIC`` addresses. The read position is
+    kept under ``state_root``, by default the session's shared folder, and so are the messages
+    without a text unless ``rejects`` names a path for them.
     """
 
     job_name: str
     job_id: str
-    input_path: str
-    output_path: str
-    buckets: int = 10
-    partitions: int = 8
+    input: str
+    output: str
+    rejects: str | None = None
+    buckets: int = _BUCKETS
+    partitions: int = _PARTITIONS
     run_seconds: float | None = 600
-    mode: Mode = Mode.LIVE
-    files_per_batch: int | None = None
     state_root: str | None = None
 
 
 def run_relay(
     spark: SparkSession, config: RelayConfig, stop: threading.Event | None = None
-) -> KeyedOutput:
-    """Re-key messages by a hash of their text, until ``stop`` is set or the run time is over.
+) -> None:
+    """Follow the input with ``relay_by_hash`` until ``stop`` is set or the run time is over."""
+    folder = f"{config.state_root or shared_folder(spark)}/{config.job_name}/{config.job_id}"
+    run = Run(spark, folder, Mode.LIVE, seconds=config.run_seconds, stop=stop or threading.Event())
+
+    if topic := KafkaTopic.parse(config.input):
+        messages = stream_kafka(spark, topic).withColumn("msg_value", decode_utf8("msg_value"))
+    else:
+        messages = stream_parquet(spark, config.input, SCHEMAS["message_log"])
+    if topic := KafkaTopic.parse(config.output):
+        relayed = KafkaOutput(topic, value="msg_value")
+    else:
+        relayed = KeyedOutput(spark, config.output, config.partitions)
+    rejected = Output(spark, config.rejects or run.path("rejected"))
+    relay_by_hash(run, messages, relayed, rejected, config.buckets)
+
+
+def relay_by_hash(
+    run: Run,
+    messages: DataFrame,
+    relayed: KeyedOutput | KafkaOutput,
+    rejected: Output,
+    buckets: int = _BUCKETS,
+) -> None:
+    """Re-key messages by a hash of their text. Messages without a text are rejected.
 
     The key is the signed remainder of the text's Java hash, as a JVM producer would compute it,
-    so equal texts meet in one partition. Messages without a text are rejected.
+    so equal texts meet in one partition.
     """
-    state = f"{config.state_root or shared_folder(spark)}/{config.job_name}-{config.job_id}"
-    run = Run(
-        spark,
-        state,
-        config.mode,
-        config.files_per_batch,
-        seconds=config.run_seconds,
-        stop=stop or threading.Event(),
-    )
-    relayed = KeyedOutput(spark, f"{config.output_path}/relayed", config.partitions)
-    rejected = Output(spark, f"{config.output_path}/rejected")
-    out_key = (java_string_hash("msg_value") % config.buckets).cast("string").alias("out_key")
+    out_key = (java_string_hash("msg_value") % buckets).cast("string").alias("out_key")
 
     def relay(batch: DataFrame, batch_id: int) -> None:
         texts = batch.where("msg_value IS NOT NULL")
         relayed.append(texts.select(*POSITION, out_key, "msg_value"), batch_id)
         rejected.append(batch.where("msg_value IS NULL"), batch_id)
 
-    schema = SCHEMAS["message_log"]
-    run.each_batch(stream_parquet(spark, config.input_path, schema, run.files_per_batch), relay)
-    return relayed
+    run.each_batch(messages, relay)
 
 
 def hash_repartition_relay(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
-    """The message stream, repartitioned by a hash of each text; see ``run_relay``."""
+    """The message stream, repartitioned by a hash of each text. ``run_relay`` does this live."""
     run = run or Run.backfill(spark)
-    config = RelayConfig(
-        job_name="hash-relay",
-        job_id="1",
-        input_path=table_path(data_dir, "message_log"),
-        output_path=run.folder,
-        run_seconds=run.seconds,
-        mode=run.mode,
-        files_per_batch=run.files_per_batch,
-        state_root=run.folder,
-    )
-    return run_relay(spark, config, run.stop).read().drop("out_partition")
+    relayed = KeyedOutput(spark, run.path("relayed"), _PARTITIONS)
+    relay_by_hash(run, stream_table(run, data_dir, "message_log"), relayed, run.output("rejected"))
+    return relayed.read().drop("out_partition")
 
 
 def log_compaction(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
@@ -98,4 +106,5 @@ def log_compaction(spark: SparkSession, data_dir: str, folder: str | None = None
     folder = folder or new_work_folder(spark, "compacted-log")
     compacted = Snapshot(spark, folder, partition_by="log_partition")
     compacted.replace(compact_log(read_table(spark, data_dir, "message_log")))
-    return compacted.read().select("log_partition", "msg_key", "log_offset", "event_ms", "msg_value")
+    columns = ("log_partition", "msg_key", "log_offset", "event_ms", "msg_value")
+    return compacted.read().select(*columns)

@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panewise.functions.columns import sum_or_zero
 from panewise.functions.time import HOUR_MS, MINUTE_MS, SECOND_MS, floor_to
-from panewise.operators.watermarks import FixedWindows, with_watermark
+from panewise.operators.watermarks import FixedWindows, arrival_watermarks
 from panewise.plans.tables import read_table, stream_table
 from panewise.sinks.keyed_table import AddUp, KeyedTable
 from panewise.sources.logs import POSITION
@@ -79,17 +79,21 @@ def lateness_tradeoff(
     spark: SparkSession, data_dir: str, choices_ms: Sequence[int] = _LATENESS_CHOICES_MS
 ) -> DataFrame:
     """How many messages, in how many windows, each choice of allowed lateness would lose."""
-    messages = read_table(spark, data_dir, "message_log").select("log_ms", "event_ms")
+    messages = read_table(spark, data_dir, "message_log")
+    # Messages of one window that arrive together share their fate, so one stands for them all.
+    arrivals = messages.groupBy("log_ms", WINDOWS.start().alias("event_ms")).count()
     dropped = {choice: f"dropped_{choice}" for choice in choices_ms}
+
+    def lost(lateness_ms: int) -> Column:
+        is_too_late = FixedWindows(WINDOWS.size_ms, lateness_ms).is_too_late()
+        return sum_or_zero(F.when(is_too_late, F.col("count")))
+
     per_window = (
-        with_watermark(messages)
-        .groupBy(WINDOWS.start())
+        arrivals.join(arrival_watermarks(messages), "log_ms")
+        .groupBy("event_ms")
         .agg(
-            F.count("*").alias("messages"),
-            *[
-                F.count_if(FixedWindows(WINDOWS.size_ms, choice).is_too_late()).alias(name)
-                for choice, name in dropped.items()
-            ],
+            F.sum("count").alias("messages"),
+            *[lost(choice).alias(name) for choice, name in dropped.items()],
         )
     )
     outcomes = [

@@ -49,7 +49,6 @@ def metric_baseline_scores(
         .withColumn("day_ms", floor_to("log_ms", DAY_MS))
     )
     columns = ("metric_key", "day_ms", "reading")
-    records = distinct_records(readings, *columns)
-    baselines.replace(learn_baselines(records, *columns))
-    scored = score_against_baselines(records, baselines.read(), *columns, min_trained_on)
-    return scored.select(*POSITION, "metric_key", "trained_on", "score")
+    baselines.replace(learn_baselines(distinct_records(readings, *columns), *columns))
+    scored = score_against_baselines(readings, baselines.read(), *columns, min_trained_on)
+    return distinct_records(scored, "metric_key", "trained_on", "score")

@@ -57,7 +57,7 @@ def view_chain_origins(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of time on each page of a visitor who keeps making the observed moves."""
     pages = read_table(spark, data_dir, "page_catalog").select("page_id")
-    views = _linked_views(spark, data_dir)
+    views = materialize(_linked_views(spark, data_dir), "linked-views")
     previous_pages = views.selectExpr("view_id AS prev_view_id", "page_id AS source")
     moves = materialize(
         lookup(views, previous_pages, ["prev_view_id"], on_missing="drop")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from panewise.functions.time import DAY_MS, floor_to, is_within
 from panewise.operators.lookup import lookup
+from panewise.operators.sets import union_all
 from panewise.operators.time_joins import join_as_of, mark_partnered
 from panewise.plans.promotions.rules import (
     REACTION_MS,
@@ -39,9 +40,14 @@ def literal_weights_score(
 
 def campaign_click_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per campaign and day, the share of real impressions clicked within thirty minutes."""
-    impressions = real_impressions(spark, data_dir, "campaign", "event_ms")
     marked = mark_partnered(
-        impressions, clicks(spark, data_dir), "impression_id", "event_ms", REACTION_MS, "clicked"
+        real_impressions(spark, data_dir, "campaign", "event_ms"),
+        clicks(spark, data_dir),
+        "impression_id",
+        "event_ms",
+        REACTION_MS,
+        into="clicked",
+        probe=read_table(spark, data_dir, "impression_log"),
     )
     return (
         marked.groupBy("campaign", floor_to("event_ms", DAY_MS).alias("day_ms"))
@@ -83,8 +89,9 @@ def action_last_view(spark: SparkSession, data_dir: str) -> DataFrame:
     views = first_sendings(view_log, "view_id", "member_id", "event_ms", "page_id")
     fields = ["event_ms", "view_id", "page_id"]
     is_recent = is_within("event_ms", "view.event_ms", REACTION_MS)
+    probe = union_all([action_log, view_log]).select("member_id", "event_ms")
     return (
-        join_as_of(actions, views, "member_id", "event_ms", "event_ms", fields, into="view")
+        join_as_of(actions, views, "member_id", "event_ms", "event_ms", fields, "view", probe)
         .withColumn("view", F.when(is_recent, F.col("view")))
         .withColumn("gap_ms", F.col("event_ms") - F.col("view.event_ms"))
         .select("action_id", "member_id", "view.view_id", "view.page_id", "gap_ms")

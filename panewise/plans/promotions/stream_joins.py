@@ -1,15 +1,17 @@
 """Impressions joined, as a stream, to the streams of views and actions."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panewise.functions.hashing import partition_for
 from panewise.functions.time import MINUTE_MS
 from panewise.operators.sets import union_labelled
 from panewise.plans.promotions.rules import REACTION_MS, is_real_traffic
 from panewise.plans.tables import MAX_SKEW_MS, stream_table
+from panewise.sinks.outputs import KeyedOutput
 from panewise.sources.logs import POSITION
-from panewise.streaming.joins import Pairing, join_streams, pair_records, unpaired_rows
+from panewise.streaming.joins import Pairing, unpaired_rows, write_pairs
 from panewise.streaming.runs import Run
 from panewise.streaming.steps import Step, append_steps
 
@@ -35,17 +37,14 @@ def shared_input_two_joins(spark: SparkSession, data_dir: str, run: Run | None =
         "views": views.selectExpr("member_id", *_TIMES, "view_id AS other_id"),
         "actions": actions.selectExpr("member_id", *_TIMES, "action_id AS other_id"),
     }
-    joins = {
-        name: join_streams(other, impressions, _SAME_MEMBER, run.disorder_ms).select(
-            "member_id",
-            "right.impression_id",
-            "left.other_id",
-            _gap("left", "right"),
-            partition_for("member_id", _OUTPUT_PARTITIONS[name]).alias("out_partition"),
-        )
-        for name, other in others.items()
+    outputs = {
+        name: KeyedOutput(spark, run.path(name), partitions, key="member_id")
+        for name, partitions in _OUTPUT_PARTITIONS.items()
     }
-    written = run.all_to_files(joins, partition_by="out_partition")
+    joins = {outputs[name]: (other, impressions) for name, other in others.items()}
+    columns = ("member_id", "right.impression_id", "left.other_id", _gap("left", "right"))
+    write_pairs(run, joins, _SAME_MEMBER, columns)
+    written = {name: output.read() for name, output in outputs.items()}
     return union_labelled(written, "output_name").drop("out_partition")
 
 
@@ -55,13 +54,14 @@ def impression_action_join(spark: SparkSession, data_dir: str, run: Run | None =
     shared = ("impression_id", *POSITION, *_TIMES)
     impressions = stream_table(run, data_dir, "impression_log").select(*shared, "campaign")
     actions = stream_table(run, data_dir, "action_log").select(*shared, "action_id", "kind")
-
-    def pairs(step: Step, impressions: DataFrame, actions: DataFrame) -> DataFrame:
-        return pair_records(step, impressions, actions, _SAME_IMPRESSION).select(
-            "impression_id", "right.action_id", "left.campaign", "right.kind", _gap("right", "left")
-        )
-
-    return append_steps(run, "pairs", [impressions, actions], pairs)
+    pairs = run.output("pairs")
+    write_pairs(
+        run,
+        {pairs: (impressions, actions)},
+        replace(_SAME_IMPRESSION, distinct=True),
+        ("impression_id", "right.action_id", "left.campaign", "right.kind", _gap("right", "left")),
+    )
+    return pairs.read()
 
 
 def impressions_without_action(

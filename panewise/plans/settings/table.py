@@ -120,6 +120,7 @@ def _effects(step: Step, changes: DataFrame) -> DataFrame:
         {"before": change},
         ties=["change_seq"],
         include_current=False,
+        probe=changes,
     )
     table.remember(changes)
     effect = (

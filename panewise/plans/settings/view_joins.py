@@ -107,8 +107,11 @@ def views_by_setting_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     versions = union_all(
         [exported_versions(spark, data_dir), read_table(spark, data_dir, "setting_changes")]
     )
+    probe = members_views.select("member_id", "event_ms").union(
+        versions.select("member_id", "last_modified")
+    )
     return (
-        join_as_of(views, versions, "member_id", "event_ms", "last_modified", VERSION)
+        join_as_of(views, versions, "member_id", "event_ms", "last_modified", VERSION, probe=probe)
         .groupBy(
             floor_to("event_ms", DAY_MS).alias("day_ms"),
             unless_deleted(F.col("version"), "setting_name").alias("setting_name"),

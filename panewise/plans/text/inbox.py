@@ -13,13 +13,11 @@ from panewise.streaming.runs import Mode, Run
 
 
 def collect_lines(run: Run, inbox: str) -> DataFrame:
-    """Append the numbered lines of each ``<file_id>.txt`` that no earlier run has read.
+    """Append the numbered lines of each file that no earlier run has read.
 
     A live run also picks up the files that land while it is going. Returns all lines so far.
     """
-    file_id = F.substring_index("file_name", ".", 1).cast("bigint").alias("file_id")
-    lines = watch_lines(run.spark, inbox, run.files_per_batch).select(file_id, "line_no", "line")
-    return run.to_files(lines, "lines")
+    return run.to_files(watch_lines(run.spark, inbox, run.files_per_batch), "lines")
 
 
 def text_file_stream(
@@ -35,7 +33,8 @@ def text_file_stream(
     for files in _by_landing_time(read_table(spark, data_dir, "text_files"), deliveries):
         deliver_files(files, inbox, file_name, "body")
         lines = collect_lines(run, inbox)
-    return lines
+    file_id = F.substring_index("file_name", ".", 1).cast("bigint").alias("file_id")
+    return lines.select(file_id, "line_no", "line")
 
 
 def _by_landing_time(files: DataFrame, parts: int) -> list[DataFrame]:

@@ -11,6 +11,9 @@ from panewise.operators.lookup import having_keys
 from panewise.operators.sets import union_all
 from panewise.sinks.outputs import Output, Snapshot
 
+# A long-running writer leaves this many of its full versions for readers that are still at work.
+_FULL_VERSIONS_KEPT = 4
+
 
 @dataclass(frozen=True)
 class GreatestWins:
@@ -57,7 +60,7 @@ class KeyedTable:
         self._visible = visible
         self._rewrite_every = rewrite_every
         self._upserts = Output(spark, f"{path}/upserts")
-        self._full = Snapshot(spark, f"{path}/full")
+        self._full = Snapshot(spark, f"{path}/full", keep=_FULL_VERSIONS_KEPT)
 
     def batch_ids(self, before: int | None = None) -> list[int]:
         """The batches that have been applied, oldest first."""

@@ -13,10 +13,11 @@ import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panewise.functions.hashing import partition_for
-from panewise.operators.layout import cached, clustered_for_writing
+from panewise.operators.layout import clustered_for_writing
 from panewise.paths import SharedPath
 
 _BATCH_PREFIX = "batch="
@@ -30,6 +31,7 @@ class _BatchFolders:
         self.spark = spark
         self.folder = SharedPath(spark, path)
         self._partition_by = partition_by
+        self._own_batch_ids: list[int] = []
 
     def batch_ids(self, before: int | None = None) -> list[int]:
         """The batches that are complete, oldest first."""
@@ -47,29 +49,42 @@ class _BatchFolders:
             raise FileNotFoundError(f"Nothing has been written to {self.folder} yet")
         return self._read([f"{self.folder}/{_BATCH_PREFIX}{batch_id}" for batch_id in batch_ids])
 
+    def discard_own(self, before: int) -> None:
+        """Remove the older batches that this very object wrote. It never removes any others."""
+        for batch_id in [i for i in self._own_batch_ids if i < before]:
+            self._batch(batch_id).remove()
+            self._own_batch_ids.remove(batch_id)
+
+    def _batch(self, batch_id: int) -> SharedPath:
+        return self.folder / f"{_BATCH_PREFIX}{batch_id}"
+
+    def _new_draft(self) -> SharedPath:
+        return self.folder / f"_draft-{uuid.uuid4().hex}"
+
     def _read(self, paths: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(json.loads((self.folder / _SCHEMA_FILE).read_text()))
         reader = self.spark.read.schema(schema).option("basePath", str(self.folder))
         return reader.parquet(*paths).drop("batch")
 
+    def _record_schema(self, rows: DataFrame) -> None:
+        """A partitioned batch without rows leaves no file to take the schema from."""
+        schema_file = self.folder / _SCHEMA_FILE
+        if not schema_file.exists():
+            schema_file.create_text(rows.schema.json())
+
     def _stage(self, rows: DataFrame) -> SharedPath:
-        draft = self.folder / f"_draft-{uuid.uuid4().hex}"
+        draft = self._new_draft()
         if self._partition_by:
             rows = clustered_for_writing(rows, self._partition_by)
         rows.write.parquet(str(draft), partitionBy=self._partition_by)
-        # Recorded because a partitioned batch without rows leaves no file to take it from.
-        schema_file = self.folder / _SCHEMA_FILE
-        if not schema_file.exists():
-            schema_file.create_text(rows.schema.json())
+        self._record_schema(rows)
         return draft
 
-    def _publish(self, rows: DataFrame, batch_id: int) -> SharedPath | None:
-        """Write a batch unless it is there already. Returns the folder if this call made it."""
-        target = self.folder / f"{_BATCH_PREFIX}{batch_id}"
-        if target.exists():
-            return None
-        self._stage(rows).rename(target)
-        return target
+    def _publish(self, rows: DataFrame, batch_id: int) -> None:
+        target = self._batch(batch_id)
+        if not target.exists():
+            self._stage(rows).rename(target)
+            self._own_batch_ids.append(batch_id)
 
 
 class Output(_BatchFolders):
@@ -87,16 +102,16 @@ class Output(_BatchFolders):
 class KeyedOutput(Output):
     """An output stream in which equal keys share one of a fixed number of partitions.
 
-    A partition is a subfolder named by ``out_partition``, not a task, so a heavy key is still
+    A partition is a subfolder named by ``out_partition``, not a task, so a hot key is still
     written by many tasks at once.
     """
 
     def __init__(self, spark: SparkSession, path: str, partitions: int, key: str = "out_key"):
         super().__init__(spark, path, partition_by="out_partition")
-        self._partition = partition_for(key, partitions)
+        self.partition = partition_for(key, partitions)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        super().append(rows.withColumn("out_partition", self._partition), batch_id)
+        super().append(rows.withColumn("out_partition", self.partition), batch_id)
 
 
 class Archive(_BatchFolders):
@@ -123,8 +138,8 @@ class Archive(_BatchFolders):
 class Snapshot(_BatchFolders):
     """A table that is replaced as a whole. Readers get the newest complete version.
 
-    Older versions stay for readers that are still using them. If nobody else reads the table,
-    ``keep`` limits how many of the versions written through this object are left behind.
+    Older versions stay for readers that are still using them. ``keep`` limits how many of the
+    versions written through this object are left behind.
     """
 
     def __init__(
@@ -136,15 +151,12 @@ class Snapshot(_BatchFolders):
     ):
         super().__init__(spark, path, partition_by)
         self._keep = keep
-        self._written: list[SharedPath] = []
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Publish a new version. Repeating a batch id has no effect."""
-        version = self._publish(rows, self.next_batch_id() if batch_id is None else batch_id)
-        if version and self._keep:
-            self._written.append(version)
-            if len(self._written) > self._keep:
-                self._written.pop(0).remove()
+        self._publish(rows, self.next_batch_id() if batch_id is None else batch_id)
+        if self._keep and len(self._own_batch_ids) > self._keep:
+            self.discard_own(before=self._own_batch_ids[-self._keep])
 
     def read(self) -> DataFrame:
         """The newest version."""
@@ -157,7 +169,40 @@ class Snapshot(_BatchFolders):
 
 
 def fan_out(rows: DataFrame, batch_id: int, routes: Mapping[Output, Column]) -> None:
-    """Compute a batch once and append to each output the rows that meet its condition."""
-    with cached(rows):
-        for output, condition in routes.items():
-            output.append(rows.where(condition), batch_id)
+    """Append each row of a batch to the first output whose condition it meets; it must meet one.
+
+    The batch is written in one pass, and only then are its parts moved into the outputs. A retry
+    finishes the moves instead of computing the rows again, so the outputs agree with each other
+    even if the rows come from remote calls that would now answer differently.
+
+    The outputs must be on one file system, and either all or none of them keyed.
+    """
+    outputs = list(routes)
+    kinds = {isinstance(output, KeyedOutput) for output in outputs}
+    if len(kinds) != 1:
+        raise ValueError("Either all outputs of a batch are keyed or none")
+    if all(output._batch(batch_id).exists() for output in outputs):
+        return
+
+    numbers = [F.when(condition, number) for number, condition in enumerate(routes.values())]
+    rows = rows.withColumn("_route", F.coalesce(*numbers, F.raise_error("A row fits no output")))
+    folders = ["_route"]
+    if kinds == {True}:
+        folders.append("out_partition")
+        partition = F.get(F.array(*[output.partition for output in outputs]), "_route")
+        rows = clustered_for_writing(rows.withColumn("out_partition", partition), *folders)
+
+    staged = outputs[0].folder / f"_staged-{batch_id}"
+    is_first_attempt = not staged.exists()
+    if is_first_attempt:
+        draft = outputs[0]._new_draft()
+        rows.write.parquet(str(draft), partitionBy=folders)
+        draft.rename(staged)
+    for number, output in enumerate(outputs):
+        output._record_schema(rows.drop("_route"))
+        if not output._batch(batch_id).exists():
+            part = staged / f"_route={number}"
+            part.make_folder()
+            part.rename(output._batch(batch_id))
+    if is_first_attempt:
+        staged.remove()

@@ -5,10 +5,7 @@ a record's position, and ``log_ms`` the time at which the log received it. Deliv
 once, so a position may repeat, with all its columns equal.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from panewise.functions.text import decode_utf8, is_damaged_utf8
 from panewise.paths import SharedPath
@@ -32,30 +29,6 @@ def stream_parquet(
     return reader.parquet(path)
 
 
-def stream_kafka(
-    spark: SparkSession, servers: str, topic: str, options: Mapping[str, str] | None = None
-) -> DataFrame:
-    """Stream a Kafka topic from its oldest offset. Needs Spark's Kafka connector."""
-    settings = {
-        "kafka.bootstrap.servers": servers,
-        "subscribe": topic,
-        "startingOffsets": "earliest",
-        **(options or {}),
-    }
-    return from_kafka_columns(spark.readStream.format("kafka").options(**settings).load())
-
-
-def from_kafka_columns(records: DataFrame) -> DataFrame:
-    """Rename the columns of Spark's Kafka source to the envelope, ``msg_key`` and ``msg_value``."""
-    return records.select(
-        F.col("offset").alias("log_offset"),
-        F.col("partition").alias("log_partition"),
-        F.unix_millis("timestamp").alias("log_ms"),
-        F.col("key").alias("msg_key"),
-        F.col("value").alias("msg_value"),
-    )
-
-
 def without_envelope(records: DataFrame) -> DataFrame:
     """Drop the transport metadata and keep the key and payload."""
     return records.drop(*ARRIVAL_ORDER)

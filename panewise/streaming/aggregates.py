@@ -5,24 +5,21 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panewise.functions.time import DAY_MS
 from panewise.sinks.keyed_table import GreatestWins, KeyedTable
 from panewise.sinks.outputs import Snapshot
 from panewise.streaming.runs import Run
+from panewise.streaming.state_store import CLOCK_OFFSET_MS, update_state_if_written
 
 # A combiner names Spark aggregates of a value. Being aggregates, they combine before the shuffle.
 Combiner = Callable[[Column], Mapping[str, Column]]
 
-# Spark's watermark starts at the epoch and drops what is older, so its clock is set ahead.
-CLOCK_OFFSET_MS = 400_000 * DAY_MS
-
 
 def combine_globally(run: Run, stream: DataFrame, value: str, combiner: Combiner) -> DataFrame:
     """Publish one row over the whole stream after every batch. Returns the last one."""
     published = Snapshot(run.spark, run.path("totals"))
 
     def publish(totals: DataFrame, batch_id: int) -> None:
-        _update_state_if_written(totals, batch_id, published)
+        update_state_if_written(totals, batch_id, published)
         published.replace(totals, batch_id)
 
     run.each_batch(stream.agg(*_aggregates(combiner, value)), publish, output_mode="complete")
@@ -62,7 +59,7 @@ def combine_windows(
     table = KeyedTable(run.spark, run.path("windows"), newest)
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
-        _update_state_if_written(changed, batch_id, table)
+        update_state_if_written(changed, batch_id, table)
         table.upsert(changed.withColumn("updated_in", F.lit(batch_id)), batch_id, is_merged=True)
 
     run.each_batch(combined, upsert, output_mode="update")
@@ -71,9 +68,3 @@ def combine_windows(
 
 def _aggregates(combiner: Combiner, value: str) -> list[Column]:
     return [aggregate.alias(name) for name, aggregate in combiner(F.col(value)).items()]
-
-
-def _update_state_if_written(batch: DataFrame, batch_id: int, table: KeyedTable | Snapshot) -> None:
-    """Run a retried batch whose write will be skipped: Spark stores state only if it is run."""
-    if batch_id in table.batch_ids():
-        batch.write.format("noop").mode("append").save()

@@ -1,17 +1,21 @@
 """Joins of a stream to a changing table, and to another stream within a bound on time."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
+from panewise.functions.columns import ColumnOrName
 from panewise.functions.time import is_within
+from panewise.operators.sets import union_tagged
 from panewise.operators.time_joins import join_within, mark_partnered
 from panewise.sinks.keyed_table import KeyedTable
+from panewise.sinks.outputs import Output
 from panewise.sources.literals import no_rows
-from panewise.streaming.aggregates import CLOCK_OFFSET_MS
-from panewise.streaming.runs import Mode, Run
+from panewise.streaming.runs import InputEndedError, Mode, Run
+from panewise.streaming.state_store import CLOCK_OFFSET_MS, update_state_if_written
 from panewise.streaming.steps import Step
 
 
@@ -46,74 +50,100 @@ class Pairing:
 
     Rows whose event time is more than ``max_skew_ms`` from their arrival are ignored. That bounds
     how late a partner can come, and so for how long a row has to be kept; no other row is lost.
+    With ``distinct``, the equal rows of a side count once.
     """
 
     key: str
     within_ms: int
     max_skew_ms: int
+    distinct: bool = False
 
     def is_plausible(self) -> Column:
         return is_within("event_ms", "log_ms", self.max_skew_ms)
 
-    def can_pair_after(self, now_ms: int) -> Column:
-        """Whether a row could pair with one that arrives at ``now_ms`` or later."""
-        return F.col("event_ms") >= now_ms - self.max_skew_ms - self.within_ms
+    def oldest_pairable_ms(self, now_ms: int) -> int:
+        """The earliest event time that a row arriving at ``now_ms`` or later could pair with."""
+        return now_ms - self.max_skew_ms - self.within_ms
 
 
 def join_streams(
     left: DataFrame, right: DataFrame, pairing: Pairing, disorder_ms: int = 0
 ) -> DataFrame:
-    """A stream of every pair of rows, as the key and the structs ``left`` and ``right``.
+    """Every pair of rows, as the key and the structs ``left`` and ``right``.
 
-    This is Spark's stream-stream join, which forgets rows as the watermarks advance.
+    On streams this is Spark's stream-stream join, which forgets rows as the watermarks advance.
+    Bounded inputs give the same pairs. Pass the smaller input as ``right``.
     """
     # One clock may run ahead by the skew while another row is late by as much.
     delay = f"{2 * pairing.max_skew_ms + disorder_ms + 1} milliseconds"
 
-    def side(stream: DataFrame, name: str) -> DataFrame:
-        clock = F.timestamp_millis(F.col(f"{name}.event_ms") + CLOCK_OFFSET_MS)
-        packed = _packed(stream.where(pairing.is_plausible()), pairing, name)
-        return packed.withColumn(f"{name}_time", clock).withWatermark(f"{name}_time", delay)
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        fields = [column for column in rows.columns if column not in (pairing.key, "log_ms")]
+        timed = (
+            rows.where(F.col(pairing.key).isNotNull() & pairing.is_plausible())
+            .withColumn(f"{name}_time", F.timestamp_millis(F.col("event_ms") + CLOCK_OFFSET_MS))
+            .withWatermark(f"{name}_time", delay)
+        )
+        records = timed.dropDuplicates() if pairing.distinct else timed
+        return records.select(pairing.key, f"{name}_time", F.struct(*fields).alias(name))
 
     # Repeats the time bound in the form that Spark derives the expiry of state from.
     bound = F.expr(f"INTERVAL {pairing.within_ms} MILLISECONDS")
     in_reach = F.col("left_time").between(F.col("right_time") - bound, F.col("right_time") + bound)
-    return _pairs(side(left, "left"), side(right, "right"), pairing, in_reach)
+    sides, times = (side(left, "left"), side(right, "right")), ("left.event_ms", "right.event_ms")
+    pairs = join_within(*sides, pairing.key, *times, pairing.within_ms, in_reach)
+    return pairs.select(pairing.key, "left", "right")
 
 
-def pair_records(step: Step, left: DataFrame, right: DataFrame, pairing: Pairing) -> DataFrame:
-    """The pairs that a step completes, shaped as by ``join_streams``; equal rows count once.
+def write_pairs(
+    run: Run,
+    joins: Mapping[Output, tuple[DataFrame, DataFrame]],
+    pairing: Pairing,
+    columns: Sequence[ColumnOrName],
+) -> None:
+    """For each output, append the ``columns`` of the pairs of its left and right stream.
 
-    All copies of a record are in one step, so they are dropped before the shuffle and without
-    the state per record that a streaming ``dropDuplicates`` would hold.
+    The joins run side by side, each with its own checkpoint. A backfill has both sides whole in
+    its one batch, so it joins them there instead of writing every row to the state store first.
     """
+    is_backfill = run.mode is Mode.BACKFILL
+    run.require_unchanged("joins", "backfilled" if is_backfill else "incremental")
 
-    def side(rows: DataFrame, name: str) -> DataFrame:
-        known = step.with_carried(name, rows.where(pairing.is_plausible()).distinct())
-        known = step.carry_part(name, known, pairing.can_pair_after(step.now_ms))
-        return _packed(known, pairing, name)
+    def with_state(output: Output, left: DataFrame, right: DataFrame) -> DataStreamWriter:
+        def append(pairs: DataFrame, batch_id: int) -> None:
+            update_state_if_written(pairs, batch_id, output)
+            output.append(pairs, batch_id)
 
-    is_new_pair = step.is_new("left.log_ms") | step.is_new("right.log_ms")
-    return _pairs(side(left, "left"), side(right, "right"), pairing, is_new_pair)
+        pairs = join_streams(left, right, pairing, run.disorder_ms)
+        return pairs.select(*columns).writeStream.foreachBatch(append)
 
+    def in_one_batch(output: Output, left: DataFrame, right: DataFrame) -> DataStreamWriter:
+        def append(both: DataFrame, batch_id: int) -> None:
+            if batch_id > 0:
+                raise InputEndedError(run.folder)
+            sides = [both.where(F.col("tag") == tag).select(f"v{tag}.*") for tag in (0, 1)]
+            output.append(join_streams(*sides, pairing).select(*columns), batch_id)
 
-def unpaired_rows(step: Step, rows: DataFrame, partners: DataFrame, pairing: Pairing) -> DataFrame:
-    """The rows that, as of this step, have no partner and can no longer get one."""
-    partners = step.with_carried("partners", partners.where(pairing.is_plausible()))
-    partners = step.carry_part("partners", partners, pairing.can_pair_after(step.now_ms))
+        return union_tagged([left, right]).writeStream.foreachBatch(append)
+
+    writer = in_one_batch if is_backfill else with_state
+    run.execute({output.folder.name: writer(output, *sides) for output, sides in joins.items()})
 
-    rows = step.with_carried("unpaired", rows.where(pairing.is_plausible()))
-    marked = mark_partnered(rows, partners, pairing.key, "event_ms", pairing.within_ms, "_paired")
-    unpaired = marked.where("NOT _paired").drop("_paired")
-    return step.settle("unpaired", unpaired, ~pairing.can_pair_after(step.now_ms))
 
+def unpaired_rows(step: Step, rows: DataFrame, partners: DataFrame, pairing: Pairing) -> DataFrame:
+    """The rows without a partner whose last chance to get one passes during this step.
 
-def _packed(rows: DataFrame, pairing: Pairing, name: str) -> DataFrame:
-    others = [column for column in rows.columns if column != pairing.key]
-    return rows.select(pairing.key, F.struct(*others).alias(name))
+    An outer stream-stream join would form every pair only to discard it, and would hold back its
+    last rows when the input ends. Here a row is judged once, when all its partners are known.
+    """
+    retention_ms = 2 * (pairing.max_skew_ms + pairing.within_ms)
+    first_ms = pairing.oldest_pairable_ms(step.since_ms)
+    last_ms = pairing.oldest_pairable_ms(step.now_ms) - 1
 
+    def due(name: str, arrivals: DataFrame, margin_ms: int) -> DataFrame:
+        held = step.with_recent(name, arrivals.where(pairing.is_plausible()), retention_ms)
+        return held.where(F.col("event_ms").between(first_ms - margin_ms, last_ms + margin_ms))
 
-def _pairs(left: DataFrame, right: DataFrame, pairing: Pairing, condition: Column) -> DataFrame:
-    times = ("left.event_ms", "right.event_ms")
-    pairs = join_within(left, right, pairing.key, *times, pairing.within_ms, condition)
-    return pairs.select(pairing.key, "left", "right")
+    rows, partners = due("candidates", rows, 0), due("partners", partners, pairing.within_ms)
+    marked = mark_partnered(rows, partners, pairing.key, "event_ms", pairing.within_ms, "_paired")
+    return marked.where("NOT _paired").drop("_paired")

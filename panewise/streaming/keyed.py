@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from panewise.operators.dedup import first_per_key
 from panewise.operators.running import running
 from panewise.operators.sessions import merge_sessions, session_pieces
+from panewise.operators.sets import union_all
+from panewise.operators.skew import find_hot
 from panewise.sinks.keyed_table import GreatestWins
 from panewise.sources.logs import ARRIVAL_ORDER, POSITION
 from panewise.streaming.steps import Step
@@ -23,6 +25,10 @@ def new_high_marks(step: Step, rows: DataFrame, key: str, value: str) -> DataFra
     """The rows whose value beats all earlier ones of their key, with that ``previous_high``."""
     marks = step.keyed_state("high-marks", GreatestWins([key], [value]))
     rows = rows.where(F.col(value).isNotNull())
+    # Slicing by time cannot split a flood of copies of one record, but only one of them matters.
+    is_flood = find_hot(rows, POSITION)
+    if is_flood is not None:
+        rows = union_all([rows.where(~is_flood), rows.where(is_flood).distinct()])
     compared = running(
         marks.with_recalled(rows),
         [key],

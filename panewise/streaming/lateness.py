@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panewise.operators.watermarks import FixedWindows, event_progress, with_watermark
+from panewise.operators.lookup import lookup
+from panewise.operators.watermarks import FixedWindows, arrival_watermarks, event_progress
 from panewise.sinks.outputs import Output, fan_out
 from panewise.streaming.runs import Run
 from panewise.streaming.steps import Step, run_in_steps
@@ -20,13 +21,12 @@ def with_earlier_progress(step: Step, rows: DataFrame) -> DataFrame:
 def split_by_lateness(
     run: Run, stream: DataFrame, windows: FixedWindows, accepted: Output, too_late: Output
 ) -> None:
-    """Write each row whole, with ``window_start_ms`` and ``watermark_ms``, to one of two outputs."""
+    """Write each row whole, with ``watermark_ms`` and ``window_start_ms``, to one output."""
 
     def handle(step: Step, rows: DataFrame) -> None:
-        judged = (
-            with_watermark(with_earlier_progress(step, rows))
-            .where(step.is_new())
-            .withColumn("window_start_ms", windows.start())
+        watermarks = step.measure(arrival_watermarks(with_earlier_progress(step, rows)))
+        judged = lookup(rows, watermarks, ["log_ms"]).select(
+            *rows.columns, "watermark_ms", windows.start().alias("window_start_ms")
         )
         is_too_late = windows.is_too_late()
         fan_out(judged, step.number, {accepted: ~is_too_late, too_late: is_too_late})

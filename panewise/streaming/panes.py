@@ -17,6 +17,7 @@ from panewise.functions.columns import sum_or_zero
 from panewise.functions.time import LONG_AGO_MS, NEVER_MS
 from panewise.operators.lookup import lookup
 from panewise.operators.sets import union_all
+from panewise.operators.skew import find_hot
 from panewise.operators.timers import with_timers
 from panewise.operators.watermarks import FixedWindows, window_deadlines
 from panewise.sources.literals import literal_collection
@@ -102,11 +103,16 @@ def fire_panes(step: Step, rows: DataFrame, panes: Panes) -> DataFrame:
     Rows are first reduced to one arrival per group and instant. The state has that shape too:
     per group, one arrival for all that has fired and one for the pane that is still open.
     """
+    if panes.windows:
+        rows = rows.withColumn("window_start_ms", panes.windows.start())
     arrivals = _accepted_arrivals(step, rows, panes)
     if panes.trigger.delay_ms is None:
         arrivals = arrivals.withColumn("timer_ms", F.lit(None).cast("bigint"))
     else:
-        arrivals = with_timers(step.cache(arrivals), panes.group, "log_ms", panes.trigger.delay_ms)
+        is_hot = find_hot(rows, panes.group)
+        if is_hot is not None:
+            arrivals = step.cache(arrivals)
+        arrivals = with_timers(arrivals, panes.group, "log_ms", panes.trigger.delay_ms, is_hot)
 
     firings = _numbered_firings(step, arrivals, panes)
     if not step.is_final:
@@ -130,8 +136,7 @@ def fire_panes(step: Step, rows: DataFrame, panes: Panes) -> DataFrame:
 def _accepted_arrivals(step: Step, rows: DataFrame, panes: Panes) -> DataFrame:
     """New and carried arrivals with their window's deadlines, less those after its expiry."""
     windows = panes.windows
-    grouped = rows.withColumn("window_start_ms", windows.start()) if windows else rows
-    new = grouped.groupBy(*panes.group, "log_ms").agg(
+    new = rows.groupBy(*panes.group, "log_ms").agg(
         F.count("*").alias("records"),
         sum_or_zero(panes.value or F.lit(0)).alias("total"),
         F.lit(0).cast("bigint").alias("panes"),
@@ -147,7 +152,8 @@ def _accepted_arrivals(step: Step, rows: DataFrame, panes: Panes) -> DataFrame:
 
     # A carried window needs its deadlines even if this step brings it no rows.
     reminders = [part.selectExpr("log_ms", "window_start_ms AS event_ms") for part in carried]
-    deadlines = window_deadlines(union_all([with_earlier_progress(step, rows), *reminders]), windows)
+    progress = union_all([with_earlier_progress(step, rows), *reminders])
+    deadlines = step.measure(window_deadlines(progress, windows))
     return lookup(arrivals, deadlines, ["window_start_ms"]).where("log_ms <= expired_ms")
 
 

@@ -11,20 +11,21 @@ from enum import Enum
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from panewise.paths import SharedPath
 from panewise.session import new_work_folder, session_settings
 from panewise.sinks.outputs import Output
+from panewise.streaming.state_store import STATE_STORE_SETTINGS
 
 StopRule = Callable[[StreamingQuery], bool]
 
 _POLL_SECONDS = 0.1
 
-# State in RocksDB is not limited by the heap, and a changelog makes its commits small.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+
+class InputEndedError(RuntimeError):
+    """More input came after a job had closed everything on the assumption that none would."""
+
+    def __init__(self, folder: str):
+        super().__init__(f"The input of {folder} has ended, but more rows came")
 
 
 class Mode(Enum):
@@ -47,8 +48,9 @@ class Run:
     """One run of a streaming job. A later run in the same ``folder`` resumes where it stopped.
 
     ``files_per_batch`` limits the size of micro-batches. ``disorder_ms`` is how far behind the
-    newest ``log_ms`` a row may be when it is read; see ``run_in_steps``. In any mode the run ends
-    after ``seconds``, if given, and when ``stop`` is set.
+    newest ``log_ms`` a row may be when it is read; see ``run_in_steps``. A live run starts a batch
+    at most every ``interval_seconds``. In any mode the run ends after ``seconds``, if given, and
+    when ``stop`` is set.
     """
 
     spark: SparkSession
@@ -56,6 +58,7 @@ class Run:
     mode: Mode = Mode.CATCH_UP
     files_per_batch: int | None = None
     disorder_ms: int = 0
+    interval_seconds: float = 0
     seconds: float | None = None
     stop: threading.Event = field(default_factory=threading.Event)
 
@@ -74,6 +77,14 @@ class Run:
     def output(self, name: str) -> Output:
         return Output(self.spark, self.path(name))
 
+    def require_unchanged(self, name: str, choice: str) -> None:
+        """Record a choice that the job's state depends on, and hold later runs to it."""
+        record = SharedPath(self.spark, self.path(f"state/{name}"))
+        if not record.exists():
+            record.create_text(choice)
+        elif (earlier := record.read_text()) != choice:
+            raise ValueError(f"The {name} in {self.folder} were {earlier}, but now are {choice}")
+
     def each_batch(
         self,
         stream: DataFrame,
@@ -89,24 +100,9 @@ class Run:
 
     def to_files(self, stream: DataFrame, name: str, until: StopRule | None = None) -> DataFrame:
         """Append a stream to the named folder exactly once, and read the folder back."""
-        return self.all_to_files({name: stream}, until=until)[name]
-
-    def all_to_files(
-        self,
-        streams: Mapping[str, DataFrame],
-        partition_by: str | None = None,
-        until: StopRule | None = None,
-    ) -> dict[str, DataFrame]:
-        """``to_files`` for several streams, side by side."""
-        writers = {}
-        for name, stream in streams.items():
-            writer = stream.writeStream.format("parquet").option("path", self.path(name))
-            writers[name] = writer.partitionBy(partition_by) if partition_by else writer
-        self.execute(writers, until)
-        return {
-            name: self.spark.read.schema(stream.schema).parquet(self.path(name))
-            for name, stream in streams.items()
-        }
+        writer = stream.writeStream.format("parquet").option("path", self.path(name))
+        self.execute({name: writer}, until)
+        return self.spark.read.schema(stream.schema).parquet(self.path(name))
 
     def execute(
         self, writers: Mapping[str, DataStreamWriter], until: StopRule | None = None
@@ -131,9 +127,11 @@ class Run:
 
     def _start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
         """Start a query. Settings that were made on the session take precedence over ours."""
-        settings = dict(_STATE_SETTINGS)
+        settings = dict(STATE_STORE_SETTINGS)
         writer = writer.option("checkpointLocation", self.path(f"checkpoints/{name}"))
-        if self.mode is not Mode.LIVE:
+        if self.mode is Mode.LIVE:
+            writer = writer.trigger(processingTime=f"{self.interval_seconds:.3f} seconds")
+        else:
             writer = writer.trigger(availableNow=True)
             # The next batch with data evicts old state just as well as a batch made for that.
             settings["spark.sql.streaming.noDataMicroBatches.enabled"] = "false"

@@ -8,19 +8,19 @@ distributed batch computation over its new rows and the rows that the step befor
 
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
-from functools import cache
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panewise.functions.time import LONG_AGO_MS, NEVER_MS
-from panewise.operators.layout import cached
+from panewise.operators.layout import cached, measured
 from panewise.operators.sets import union_all
 from panewise.paths import SharedPath
 from panewise.sinks.keyed_table import GreatestWins, KeyedTable
-from panewise.sinks.outputs import Snapshot
+from panewise.sinks.outputs import Output, Snapshot
 from panewise.sources.literals import no_rows
-from panewise.streaming.runs import Mode, Run
+from panewise.streaming.runs import InputEndedError, Mode, Run
 
 _CLOSING_STEP = 2**31 - 1
 
@@ -29,6 +29,28 @@ class ArrivalOrderError(RuntimeError):
     """Rows were read after results that should have included them were published."""
 
 
+class _StateFolders:
+    """A job's state by name. A folder is opened once per run, and so knows what the run wrote."""
+
+    def __init__(self, run: Run):
+        self._run = run
+        self._opened: dict[str, Any] = {}
+
+    def carried(self, name: str) -> Snapshot:
+        return self._open(name, Snapshot, keep=2)
+
+    def recent(self, name: str) -> Output:
+        return self._open(name, Output)
+
+    def keyed(self, name: str, merge: GreatestWins) -> KeyedTable:
+        return self._open(name, KeyedTable, merge=merge)
+
+    def _open(self, name: str, kind: type, **settings: Any) -> Any:
+        if name not in self._opened:
+            self._opened[name] = kind(self._run.spark, self._run.path(f"state/{name}"), **settings)
+        return self._opened[name]
+
+
 class Step:
     """The arrivals with ``since_ms <= log_ms < now_ms``, all of them and no others.
 
@@ -37,16 +59,9 @@ class Step:
     """
 
     def __init__(
-        self,
-        run: Run,
-        snapshots: Callable[[str], Snapshot],
-        cleanup: ExitStack,
-        number: int,
-        since_ms: int,
-        now_ms: int,
+        self, state: _StateFolders, cleanup: ExitStack, number: int, since_ms: int, now_ms: int
     ):
-        self._run = run
-        self._snapshots = snapshots
+        self._state = state
         self._cleanup = cleanup
         self.number = number
         self.since_ms = since_ms
@@ -61,14 +76,18 @@ class Step:
         """Keep rows until the step is over."""
         return self._cleanup.enter_context(cached(rows))
 
+    def measure(self, rows: DataFrame) -> DataFrame:
+        """Let the optimizer know the real size of a lookup table, until the step is over."""
+        return self._cleanup.enter_context(measured(rows))
+
     def carry(self, name: str, rows: DataFrame) -> None:
         """Hand rows to the next step. What a step does not carry is forgotten."""
         if not self.is_final:
-            self._snapshots(name).replace(rows, self.number)
+            self._state.carried(name).replace(rows, self.number)
 
     def carried(self, name: str) -> list[DataFrame]:
         """What the step before carried under this name: one DataFrame, or none at the start."""
-        rows = self._snapshots(name).read_before(self.number)
+        rows = self._state.carried(name).read_before(self.number)
         return [] if rows is None else [rows]
 
     def with_carried(self, name: str, rows: DataFrame) -> DataFrame:
@@ -86,9 +105,23 @@ class Step:
         """The rows that no later arrival can change; the others are carried."""
         return self.carry_part(name, rows, ~is_settled).where(is_settled)
 
+    def with_recent(self, name: str, rows: DataFrame, retention_ms: int) -> DataFrame:
+        """This step's rows and those of the steps in the ``retention_ms`` before it.
+
+        Unlike carried rows, these are written only once, which suits rows that never change.
+        """
+        held = self._state.recent(name)
+        oldest_ms = self.since_ms - retention_ms
+        # Each step's rows are stored under the instant at which the step ends.
+        ends = [end_ms for end_ms in held.batch_ids() if oldest_ms <= end_ms <= self.since_ms]
+        if not self.is_final:
+            held.append(rows, self.now_ms)
+            held.discard_own(before=oldest_ms)
+        return union_all([rows, held.read_batches(ends)]) if ends else rows
+
     def keyed_state(self, name: str, merge: GreatestWins) -> "KeyedState":
         """State that never expires, of which a step touches only its own keys."""
-        return KeyedState(self, KeyedTable(self._run.spark, self._run.path(f"state/{name}"), merge))
+        return KeyedState(self, self._state.keyed(name, merge))
 
 
 class KeyedState:
@@ -123,10 +156,7 @@ def run_in_steps(run: Run, streams: Sequence[DataFrame], handle: Callable[..., N
     """
     merged = union_all(rows.withColumn("_stream", F.lit(i)) for i, rows in enumerate(streams))
     end_marker = SharedPath(run.spark, run.path("state/final-step"))
-
-    @cache
-    def snapshots(name: str) -> Snapshot:
-        return Snapshot(run.spark, run.path(f"state/{name}"), keep=2)
+    state = _StateFolders(run)
 
     def final_step() -> int | None:
         return int(end_marker.read_text()) if end_marker.exists() else None
@@ -136,9 +166,9 @@ def run_in_steps(run: Run, streams: Sequence[DataFrame], handle: Callable[..., N
             end_marker.create_text("0")
         is_final = final_step() == number
         if end_marker.exists() and not is_final:
-            raise ArrivalOrderError(f"The input of {run.folder} has ended, but more rows came")
+            raise InputEndedError(run.folder)
 
-        waiting = snapshots("waiting").read_before(number)
+        waiting = state.carried("waiting").read_before(number)
         rows = batch.withColumn("_clock", F.lit(LONG_AGO_MS))
         rows = rows if waiting is None else rows.unionByName(waiting)
         since_ms = now_ms = LONG_AGO_MS
@@ -147,7 +177,7 @@ def run_in_steps(run: Run, streams: Sequence[DataFrame], handle: Callable[..., N
 
         with ExitStack() as cleanup:
             now_ms = NEVER_MS + 1 if is_final else now_ms
-            step = Step(run, snapshots, cleanup, number, since_ms, now_ms)
+            step = Step(state, cleanup, number, since_ms, now_ms)
             if not is_final:
                 rows = rows.withColumn("_clock", F.lit(now_ms).cast("bigint"))
                 rows = step.settle("waiting", rows, F.col("log_ms") < now_ms)
