@@ -1,10 +1,10 @@
-"""Hashes that decide where a record goes."""
+"""Hashes that decide where a record goes, or tell records apart."""
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
+from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from panewise.functions.columns import ColumnOrName, as_column
 
@@ -30,6 +30,17 @@ def partition_for(key: ColumnOrName, partitions: int) -> Column:
     return F.pmod(spread, F.lit(partitions)).cast("int")
 
 
+def row_hash(schema: StructType) -> Column:
+    """A 64-bit hash of the given columns that, unlike Spark's, depends on where the nulls are."""
+    null_layouts = [
+        F.to_json(column.name)
+        if isinstance(column.dataType, ArrayType | StructType)
+        else F.isnull(column.name)
+        for column in schema
+    ]
+    return F.xxhash64(*schema.names, *null_layouts)
+
+
 def _hash_code_units(encoded: pa.Array) -> pa.Array:
     """Sum unit * base ** (distance to the text's end) per text, wrapping at 32 bits."""
     texts = encoded.fill_null(b"").cast(pa.large_binary())

@@ -5,7 +5,8 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+
+from panewise.functions.hashing import row_hash
 
 
 class ReconciliationError(AssertionError):
@@ -70,15 +71,8 @@ def require_contains(expected: DataFrame, actual: DataFrame) -> None:
 
 def _have_same_checksum(expected: DataFrame, actual: DataFrame) -> bool:
     """Whether the 64-bit hashes of the rows add up to the same, which needs no shuffle of rows."""
-    # Spark's hash skips nulls, so where they are is hashed as well.
-    null_layouts = [
-        F.to_json(column.name)
-        if isinstance(column.dataType, ArrayType | StructType)
-        else F.isnull(column.name)
-        for column in expected.schema
-    ]
-    row_hash = F.xxhash64(*expected.columns, *null_layouts).cast("decimal(28,0)")
-    signed = expected.select(row_hash.alias("hash")).union(actual.select(-row_hash))
+    hashed = row_hash(expected.schema).cast("decimal(28,0)")
+    signed = expected.select(hashed.alias("hash")).union(actual.select(-hashed))
     return not signed.agg(F.sum("hash")).first()[0]
 
 

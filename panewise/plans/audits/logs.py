@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from panewise.operators.sets import union_labelled, union_tagged
 from panewise.operators.sketches import heavy_keys, integer_quantiles
-from panewise.plans.tables import read_table
+from panewise.plans.tables import KEY_COLUMNS, read_table
 from panewise.sources.logs import POSITION
 
 _INPUT_LOGS = ("page_view_log", "impression_log", "action_log", "message_log")
-_KEY_COLUMNS = {"page_view_log": "msg_key", "message_log": "msg_key", "metric_log": "metric_key"}
 _LAG_PER_MILLES = (500, 900, 990, 999)
 
 
@@ -47,7 +46,7 @@ def approx_hot_keys(spark: SparkSession, data_dir: str, share: float = 0.002) ->
     """The keys heavy enough to overload a partition, found without a count for every key."""
     hot = {
         name: heavy_keys(read_table(spark, data_dir, name), key, share).toDF("hot_key", "estimate")
-        for name, key in _KEY_COLUMNS.items()
+        for name, key in KEY_COLUMNS.items()
     }
     return union_labelled(hot, "log_name")
 

@@ -1,6 +1,7 @@
 """Impressions of promotions, and the actions that answer them."""
 
 from panewise.plans.promotions.click_model import click_probability_model
+from panewise.plans.promotions.join_sizing import join_bound_tradeoff, join_state_forecast
 from panewise.plans.promotions.reports import (
     action_last_view,
     campaign_click_rates,
@@ -21,6 +22,8 @@ __all__ = [
     "envelope_router",
     "impression_action_join",
     "impressions_without_action",
+    "join_bound_tradeoff",
+    "join_state_forecast",
     "literal_weights_score",
     "rekey_copartition",
     "shared_input_two_joins",

@@ -12,6 +12,7 @@ from panewise.plans.settings.view_joins import (
     page_view_settings_asof,
     page_view_settings_on_arrival,
     page_view_settings_strict,
+    stale_setting_lookups,
     views_by_setting_daily,
 )
 
@@ -25,5 +26,6 @@ __all__ = [
     "settings_bootstrap_merge",
     "settings_changelog",
     "settings_table_upsert",
+    "stale_setting_lookups",
     "views_by_setting_daily",
 ]

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panewise.functions.time import DAY_MS, floor_to
@@ -142,3 +142,34 @@ def _settings_on_arrival(step: Step, views: DataFrame, changes: DataFrame) -> Da
         *views.columns,
         *[unless_deleted(F.col("version"), f).alias(f) for f in ("change_seq", "setting_name")],
     )
+
+
+def stale_setting_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day of arrival, how often a live lookup saw another version than the one in force.
+
+    A change that arrives after a view makes the lookup ``too_old``, and a view that arrives after
+    a later change makes it ``too_new``. ``wrong_names`` counts the views where that mattered.
+    """
+    changes = read_table(spark, data_dir, "setting_changes")
+    views = read_table(spark, data_dir, "page_view_log").where("member_id IS NOT NULL")
+    looked_up = views.select("member_id", "log_ms", "event_ms")
+    for into, time, visible_from in (
+        ("known", "log_ms", "log_ms"),
+        ("in_force", "event_ms", "last_modified"),
+    ):
+        probe = views.select("member_id", time).union(changes.select("member_id", visible_from))
+        looked_up = join_as_of(
+            looked_up, changes, "member_id", time, visible_from, VERSION, into, probe
+        )
+
+    def is_older(version: Column, other: Column) -> Column:
+        return F.coalesce(version < other, other.isNotNull())
+
+    known, in_force = F.col("known"), F.col("in_force")
+    names = [unless_deleted(version, "setting_name") for version in (known, in_force)]
+    return looked_up.groupBy(floor_to("log_ms", DAY_MS).alias("day_ms")).agg(
+        F.count("*").alias("views"),
+        F.count_if(is_older(known, in_force)).alias("too_old"),
+        F.count_if(is_older(in_force, known)).alias("too_new"),
+        F.count_if(~F.equal_null(*names)).alias("wrong_names"),
+    )

@@ -44,6 +44,9 @@ SCHEMAS = {
     "text_files": "file_id bigint, landed_at timestamp, body string",
 }
 
+# The logs whose records have a key, and its column.
+KEY_COLUMNS = {"page_view_log": "msg_key", "message_log": "msg_key", "metric_log": "metric_key"}
+
 # An event time further than this from its arrival comes from a broken clock.
 MAX_SKEW_MS = DAY_MS
 

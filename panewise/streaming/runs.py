@@ -114,7 +114,7 @@ class Run:
         are stopped and its error is raised.
         """
         deadline = time.monotonic() + (math.inf if self.seconds is None else self.seconds)
-        with ExitStack() as running:
+        with session_settings(self.spark, self._settings()), ExitStack() as running:
             queries = []
             for name, writer in writers.items():
                 queries.append(self._start(writer, name))
@@ -126,15 +126,21 @@ class Run:
         return True
 
     def _start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
-        """Start a query. Settings that were made on the session take precedence over ours."""
-        settings = dict(STATE_STORE_SETTINGS)
-        writer = writer.option("checkpointLocation", self.path(f"checkpoints/{name}"))
         if self.mode is Mode.LIVE:
             writer = writer.trigger(processingTime=f"{self.interval_seconds:.3f} seconds")
         else:
             writer = writer.trigger(availableNow=True)
+        return writer.option("checkpointLocation", self.path(f"checkpoints/{name}")).start()
+
+    def _settings(self) -> dict[str, str]:
+        """Spark settings for the queries, except those that were made on the session."""
+        cores = self.spark.sparkContext.defaultParallelism
+        settings = {
+            **STATE_STORE_SETTINGS,
+            # Otherwise looking up the files of a batch takes one task for each file.
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+        }
+        if self.mode is not Mode.LIVE:
             # The next batch with data evicts old state just as well as a batch made for that.
             settings["spark.sql.streaming.noDataMicroBatches.enabled"] = "false"
-        unset = {k: v for k, v in settings.items() if self.spark.conf.get(k, None) is None}
-        with session_settings(self.spark, unset):
-            return writer.start()
+        return {k: v for k, v in settings.items() if self.spark.conf.get(k, None) is None}

@@ -1,9 +1,12 @@
 import os
+from functools import partial
 from pathlib import Path
 
 import pytest
 
-from panewise.session import build_session
+from panewise.operators.skew import HOT_KEY_ROWS_SETTING
+from panewise.session import build_session, session_settings
+from panewise.sources.literals import literal_collection
 from tests.awkward_tables import awkward_tables, write_tables
 
 
@@ -21,6 +24,15 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "Asia/Kathmandu",
             # Small enough that every Python helper has to keep its state from batch to batch.
             "spark.sql.execution.arrow.maxRecordsPerBatch": "97",
+            # The rest only saves time over hundreds of tiny queries.
+            "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+            "spark.sql.codegen.cache.maxEntries": "5000",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.streaming.checkpointFileManagerClass": (
+                "org.apache.spark.sql.execution.streaming.checkpointing."
+                "FileSystemBasedCheckpointFileManager"
+            ),
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.ui.retainedJobs": "10",
@@ -33,6 +45,26 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def as_if_large(spark):
+    """Take the paths meant for large data: nothing is small, and four rows make a key hot."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_ROWS_SETTING: "4"}
+    with session_settings(spark, settings):
+        yield
+
+
+@pytest.fixture(params=["small", "large"])
+def any_size(request):
+    if request.param == "large":
+        request.getfixturevalue("as_if_large")
+
+
+@pytest.fixture
+def frame(spark):
+    """``frame(rows, schema)`` makes a DataFrame."""
+    return partial(literal_collection, spark)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")

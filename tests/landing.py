@@ -28,3 +28,18 @@ def in_arrival_order(rows: list[dict], pieces: int) -> list[list[dict]]:
     wanted = [len(rows) * piece // pieces for piece in range(1, pieces)]
     cuts = [next((tie for tie in ties if tie >= place), len(rows)) for place in wanted]
     return [rows[start:end] for start, end in pairwise([0, *cuts, len(rows)])]
+
+
+def land_readings(data_dir: Path, readings: list[tuple[int, int, int]]) -> None:
+    """Add a file of (arrival, event time, value) readings to the metric log."""
+    rows = [
+        {"log_partition": 0, "log_offset": i, "log_ms": at, "event_ms": event, "reading": value}
+        for i, (at, event, value) in enumerate(readings)
+    ]
+    land(data_dir, "metric_log", rows)
+
+
+def land_events(data_dir: Path, name: str, instants: list[int], **fields) -> None:
+    """Add a file to a log, with one row of the given fields for each instant of arrival."""
+    times = [dict.fromkeys(["log_offset", "log_ms", "event_ms"], instant) for instant in instants]
+    land(data_dir, name, [{"log_partition": 0, **row, **fields} for row in times])
