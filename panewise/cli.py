@@ -20,9 +20,12 @@ from panewise.plans.page_views.traffic import hourly_counts_table, merge_daily_c
 from panewise.plans.tables import read_table
 from panewise.plans.text.inbox import collect_lines
 from panewise.plans.text.words import count_words_in_files
-from panewise.session import build_session, new_work_folder
+from panewise.session import build_session, new_work_folder, shared_folder
+from panewise.sinks.outputs import NothingWrittenError
 from panewise.streaming.runs import Mode, Run
 
+logger = logging.getLogger(__name__)
+
 
 class UsageError(ValueError):
     """The options of a command do not fit together."""
@@ -44,6 +47,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result = options.action(build_session(name, options.master, dict(options.conf)), options)
     except UsageError as error:
         parser.error(str(error))
+    except NothingWrittenError as error:
+        logger.warning("There is no result. %s", error)
+        return
     if result is not None and options.save:
         result.write.parquet(options.save)
     if result is not None and options.show:
@@ -76,10 +82,10 @@ def _relay(spark: SparkSession, options: argparse.Namespace) -> None:
         options.output,
         options.rejects,
         run_seconds=options.seconds,
-        state_root=options.folder,
     )
+    folder = options.folder or shared_folder(spark)
     with _stop_request() as stop:
-        run_relay(spark, config, stop)
+        run_relay(Run(spark, folder, Mode.LIVE, stop=stop), config)
 
 
 def _daily_counts(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

@@ -1,24 +1,19 @@
 """Hashes that decide where a record goes, or tell records apart."""
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from panewise.functions.columns import ColumnOrName, as_column
 
-# The base of the polynomial that the Java language specifies for String.hashCode.
-_HASH_BASE = 31
-
 
 def java_string_hash(text: ColumnOrName) -> Column:
     """Java's ``String.hashCode`` of a text, for keys that must agree with JVM producers.
 
-    Spark's own hashes are different functions, and a SQL fold over the characters is
-    interpreted one character at a time, so the polynomial is evaluated on Arrow batches.
+    Spark's own hashes are different functions, so this asks the JVM.
     """
-    return F.arrow_udf(_hash_code_units, IntegerType())(F.encode(text, "UTF-16LE"))
+    hashed = F.java_method(F.lit("java.util.Objects"), F.lit("hashCode"), as_column(text))
+    return F.when(as_column(text).isNotNull(), hashed.cast("int"))
 
 
 def partition_for(key: ColumnOrName, partitions: int) -> Column:
@@ -39,20 +34,3 @@ def row_hash(schema: StructType) -> Column:
         for column in schema
     ]
     return F.xxhash64(*schema.names, *null_layouts)
-
-
-def _hash_code_units(encoded: pa.Array) -> pa.Array:
-    """Sum unit * base ** (distance to the text's end) per text, wrapping at 32 bits."""
-    texts = encoded.fill_null(b"").cast(pa.large_binary())
-    _, offset_buffer, data_buffer = texts.buffers()
-    bounds = np.frombuffer(offset_buffer, np.int64, len(texts) + 1, 8 * texts.offset) // 2
-    units = np.frombuffer(data_buffer or b"", "<u2", bounds[-1])[bounds[0] :]
-    bounds -= bounds[0]
-    lengths = np.diff(bounds)
-
-    powers = np.uint32(_HASH_BASE) ** np.arange(lengths.max(initial=0), dtype=np.uint32)
-    distances = np.repeat(bounds[1:] - 1, lengths) - np.arange(len(units))
-    prefix_sums = np.zeros(len(units) + 1, np.uint32)
-    np.cumsum(units * powers[distances], dtype=np.uint32, out=prefix_sums[1:])
-    hashes = np.diff(prefix_sums[bounds]).view(np.int32)
-    return pa.array(hashes, mask=encoded.is_null().to_numpy(zero_copy_only=False))

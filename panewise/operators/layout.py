@@ -5,6 +5,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
+# By default Spark reads no less than the first in one task. The second is still worth a task of
+# its own if every row goes through Python.
+_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+_SMALLEST_SHARE_BYTES = 128 * 1024
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate of the size of some rows. It errs high when it does not know."""
@@ -18,10 +23,11 @@ def is_small(rows: DataFrame) -> bool:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of rows that are few but slow to process. Others stay in place."""
-    if not is_small(rows):
-        return rows
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    """Share out rows that are slow to process, if they are too few to fill the cores as read."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = estimated_bytes(rows)
+    tasks = min(cores, size // _SMALLEST_SHARE_BYTES)
+    return rows.repartition(tasks) if tasks > 2 * max(1, size / _SMALLEST_SPLIT_BYTES) else rows
 
 
 def clustered_for_writing(rows: DataFrame, *folder_columns: str) -> DataFrame:

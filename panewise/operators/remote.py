@@ -4,8 +4,10 @@ Spark may run a task more than once, so reads and requests must be safe to repea
 """
 
 import asyncio
+from collections import deque
 from collections.abc import Callable, Iterator
 from contextlib import closing
+from dataclasses import dataclass
 from typing import Any, NamedTuple, Protocol
 
 import pyarrow as pa
@@ -91,33 +93,14 @@ def call_service(
     answer_type = StructType.fromDDL("status int, body string, failure string")
     answer_fields = to_arrow_schema(answer_type)
 
-    async def call_all(client: ServiceClient, requests: list) -> list[tuple]:
-        answers: list[tuple] = [()] * len(requests)
-        waiting = enumerate(requests)
-
-        async def work() -> None:
-            for index, value in waiting:
-                try:
-                    async with asyncio.timeout(timeout_seconds):
-                        answers[index] = (*await client.call(value), None)
-                except OSError as error:
-                    if not record_failures:
-                        error.add_note(f"The call for {request} {value!r} failed")
-                        raise
-                    answers[index] = (None, None, repr(error))
-
-        async with asyncio.TaskGroup() as workers:
-            for _ in range(max_in_flight):
-                workers.create_task(work())
-        return answers
-
     def call_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         client = new_client()
+        calls = _Calls(client, max_in_flight, timeout_seconds, record_failures)
         with asyncio.Runner() as runner:
             try:
                 runner.run(client.open())
                 for batch in batches:
-                    answers = runner.run(call_all(client, batch[request].to_pylist()))
+                    answers = runner.run(calls.make(batch[request].to_pylist()))
                     for place, field in enumerate(answer_fields):
                         values = pa.array([answer[place] for answer in answers], field.type)
                         batch = batch.append_column(field, values)
@@ -126,3 +109,40 @@ def call_service(
                 runner.run(client.close())
 
     return rows.mapInArrow(call_partition, StructType([*rows.schema, *answer_type]))
+
+
+@dataclass(frozen=True)
+class _Calls:
+    """Overlapping calls through one client, made by workers that share a queue of requests."""
+
+    client: ServiceClient
+    max_in_flight: int
+    timeout_seconds: float
+    record_failures: bool
+
+    async def make(self, requests: list) -> list[tuple]:
+        """The status, body and failure for each request, in the order of the requests."""
+        answers: list[tuple] = [()] * len(requests)
+        waiting = deque(enumerate(requests))
+        async with asyncio.TaskGroup() as workers:
+            for _ in range(self.max_in_flight):
+                workers.create_task(self._work(waiting, answers))
+        return answers
+
+    async def _work(self, waiting: deque[tuple[int, Any]], answers: list[tuple]) -> None:
+        # Setting a timer costs more than a fast call. So a worker sets one a little too long, and
+        # moves it only when the next call would not get its full time.
+        now, allowance = asyncio.get_running_loop().time, self.timeout_seconds * 1.01
+        while waiting:
+            try:
+                async with asyncio.timeout(allowance) as timer:
+                    while waiting and not timer.expired():
+                        index, request = waiting.popleft()
+                        if timer.when() < now() + self.timeout_seconds:
+                            timer.reschedule(now() + allowance)
+                        answers[index] = (*await self.client.call(request), None)
+            except OSError as error:
+                if not self.record_failures:
+                    error.add_note(f"The request was {request!r}")
+                    raise
+                answers[index] = (None, None, repr(error))

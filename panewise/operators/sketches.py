@@ -1,8 +1,9 @@
 """Estimates from summaries of bounded size, which each task builds before any shuffle."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # HyperLogLog with 2 ** 14 registers: at most 16 KB, with a standard error of 0.8%.
@@ -11,6 +12,13 @@ _DISTINCT_PRECISION = 14
 # A KLL sketch of this size misses a rank by under 0.01% of the rows, in under a megabyte.
 _QUANTILE_SKETCH_SIZE = 32_768
 
+# A frequent-items sketch of n counters is off by at most 3.5 / n of the rows. With this many
+# counters for each key that can be heavy, that is under a fifth of a heavy key's rows.
+_COUNTERS_PER_HEAVY_KEY = 20
+
+# The sketches of all tasks are first merged into this many.
+_MERGE_GROUPS = 512
+
 
 def distinct_summaries(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Per key, a mergeable ``summary`` of its distinct values."""
@@ -28,37 +36,57 @@ def integer_quantiles(
 ) -> DataFrame:
     """Per key and ``per_mille``, the exact number of ``records`` and that quantile of a value.
 
-    Each quantile is one of the values, to the last of its 64 bits.
+    Each quantile is one of the values, to the last of its 64 bits. Null values are ignored.
     """
-    sketches = rows.groupBy(*keys).agg(
-        F.count("*").alias("records"),
-        F.kll_sketch_agg_bigint(value, _QUANTILE_SKETCH_SIZE).alias("_sketch"),
+    sketches = _sketches(
+        rows.dropna(subset=[value]),
+        keys,
+        F.kll_sketch_agg_bigint(value, _QUANTILE_SKETCH_SIZE),
+        lambda parts: F.kll_merge_agg_bigint(parts, _QUANTILE_SKETCH_SIZE),
     )
     quantiles = F.kll_sketch_get_quantile_bigint(
-        "_sketch", F.lit([per_mille / 1000 for per_mille in per_milles])
+        "sketch", F.lit([per_mille / 1000 for per_mille in per_milles])
+    )
+    return sketches.select(
+        *keys,
+        F.kll_sketch_get_n_bigint("sketch").alias("records"),
+        F.explode(F.map_from_arrays(F.lit(list(per_milles)), quantiles)).alias("per_mille", value),
     )
-    by_per_mille = F.map_from_arrays(F.lit(list(per_milles)), quantiles)
-    return sketches.select(*keys, "records", F.explode(by_per_mille).alias("per_mille", value))
 
 
-def heavy_keys(rows: DataFrame, key: str, share: float) -> DataFrame:
+def heavy_keys(rows: DataFrame, key: str, share: float, groups: Sequence[str] = ()) -> DataFrame:
     """The non-null keys that hold at least ``share`` of the keyed rows, with their ``records``.
 
-    A first pass finds at most ``2 / share`` candidates in fixed memory (Karp et al., 2003); that
-    bound is what makes them safe to broadcast. A second pass counts the candidates one by one
-    and all other keys together.
+    A first pass finds at most ``2 / share`` candidates in fixed memory (Anderson et al., 2017);
+    that bound is what makes them safe to broadcast. A second pass counts the candidates one by one
+    and all other keys together. ``groups`` tells apart a few inputs, each with shares of its own.
     """
-    keys = rows.select(F.col(key).alias("key")).dropna()
-    candidates = (
-        keys.freqItems(["key"], share / 2)
-        .select(F.explode("key_freqItems").alias("key"))
-        .withColumn("candidate", F.col("key"))
+    most_heavy_keys = math.ceil(1 / share)
+    counters = F.lit(_COUNTERS_PER_HEAVY_KEY * most_heavy_keys)
+    keys = rows.select(*groups, key).dropna(subset=[key])
+    sketches = _sketches(
+        keys,
+        groups,
+        F.call_function("approx_top_k_accumulate", key, counters),
+        lambda parts: F.call_function("approx_top_k_combine", parts, counters),
     )
+    frequent = F.call_function("approx_top_k_estimate", "sketch", F.lit(2 * most_heavy_keys))
+    candidates = sketches.select(*groups, F.explode(frequent["item"]).alias(key))
     counts = (
-        keys.join(F.broadcast(candidates), "key", "left")
-        .groupBy("candidate")
+        keys.join(F.broadcast(candidates.withColumn("_key", F.col(key))), [*groups, key], "left")
+        .groupBy(*groups, "_key")
         .agg(F.count("*").alias("records"))
-        .withColumn("all_records", F.sum("records").over(Window.partitionBy()))
+        .withColumn("_share", F.col("records") / F.sum("records").over(Window.partitionBy(*groups)))
     )
-    is_heavy = F.col("candidate").isNotNull() & (F.col("records") / F.col("all_records") >= share)
-    return counts.where(is_heavy).select(F.col("candidate").alias(key), "records")
+    is_heavy = F.col("_key").isNotNull() & (F.col("_share") >= share)
+    return counts.where(is_heavy).select(*groups, F.col("_key").alias(key), "records")
+
+
+def _sketches(
+    rows: DataFrame, keys: Sequence[str], build: Column, merge: Callable[[Column], Column]
+) -> DataFrame:
+    """One ``sketch`` per key, merged in two levels so that no task receives those of all others."""
+    grouped = rows.withColumn("_group", F.spark_partition_id() % _MERGE_GROUPS)
+    parts = grouped.groupBy(*keys, "_group").agg(build.alias("sketch"))
+    # Grouped even without keys, because Spark fails on a merge of no sketches.
+    return parts.groupBy(*keys, F.lit(True)).agg(merge(F.col("sketch")).alias("sketch"))

@@ -9,12 +9,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panewise.operators.layout import is_small
+from panewise.operators.layout import estimated_bytes
 
 # The session setting for the number of rows from which a key is hot, and its default.
 HOT_KEY_ROWS_SETTING = "spark.panewise.hotKeyRows"
 _HOT_KEY_ROWS = 100_000
 
+# About what a row of a key and a few numbers takes in a compressed file.
+_STORED_BYTES_PER_ROW = 16
+
 # The probe is just dense enough to meet a barely hot key this often.
 _PROBE_HITS = 100
 
@@ -25,15 +28,15 @@ _MAX_HOT_KEYS = 10_000
 def find_hot(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition on the key columns that holds for the hot keys; None if there are none.
 
-    Rows that are small enough for one task as a whole are not read. Others get one thin probe of
-    their key columns. Null is a key like any other, and without key columns all rows share one.
+    Input too small to have a hot key is not read. Any other gets one thin probe of its key columns.
+    Null is a key like any other, and without key columns all rows share one key, which is hot.
     """
-    if is_small(rows):
-        return None
     if not keys:
         return F.lit(True)
-
     hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(_HOT_KEY_ROWS)))
+    if estimated_bytes(rows) < hot_rows * _STORED_BYTES_PER_ROW:
+        return None
+
     fraction = min(1.0, _PROBE_HITS / hot_rows)
     key_hash = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
     heaviest = (

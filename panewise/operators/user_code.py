@@ -6,8 +6,8 @@ from typing import Any
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
+from pyspark.sql.types import DataType, StructType
 
 from panewise.functions.columns import ColumnOrName
 
@@ -18,7 +18,12 @@ def call_function(
     function: Callable[..., Any], result_type: str, *arguments: ColumnOrName
 ) -> Column:
     """A function of plain values, nulls as None, applied to columns that travel as Arrow."""
-    return F.udf(function, result_type, useArrow=True)(*arguments)
+    arrow_type = to_arrow_type(DataType.fromDDL(result_type))
+
+    def call_batch(*columns: pa.Array) -> pa.Array:
+        return pa.array(map(function, *[column.to_pylist() for column in columns]), arrow_type)
+
+    return F.arrow_udf(call_batch, result_type)(*arguments)
 
 
 class RecordFunction:

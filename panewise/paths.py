@@ -48,8 +48,9 @@ class SharedPath:
         if target.exists() or not self._files.rename(self._path, target._path):
             raise OSError(f"Cannot rename {self} to {target}")
 
-    def remove(self) -> None:
-        self._files.delete(self._path, True)
+    def new_draft(self) -> "OwnPath":
+        """An unused name in this folder, of the kind that Spark's readers skip."""
+        return OwnPath(self._spark, f"{self._text}/_draft-{uuid.uuid4().hex}")
 
     def read_text(self) -> str:
         stream = self._files.open(self._path)
@@ -58,13 +59,28 @@ class SharedPath:
         finally:
             stream.close()
 
-    def create_text(self, text: str) -> None:
-        """Create a small file that appears whole or not at all."""
-        folder, _, name = self._text.rpartition("/")
-        draft = SharedPath(self._spark, f"{folder}/_{name}.{uuid.uuid4().hex}")
+    def record(self, name: str, text: str) -> str:
+        """The text of a small file in this folder. If there is none, it appears with this text."""
+        file = self / name
+        if file.exists():
+            return file.read_text()
+        draft = self.new_draft()
         stream = self._files.create(draft._path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        draft.rename(self)
+        draft.rename(file)
+        return text
+
+
+class OwnPath(SharedPath):
+    """A path that this run made, starting from ``new_draft``. No other can be removed."""
+
+    def publish(self, target: SharedPath) -> "OwnPath":
+        """Rename this path and return it under its new name."""
+        self.rename(target)
+        return OwnPath(self._spark, str(target))
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)

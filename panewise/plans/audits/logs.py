@@ -13,18 +13,29 @@ _LAG_PER_MILLES = (500, 900, 990, 999)
 
 
 def log_partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per log and partition: records, redeliveries, offsets and load relative to the log's mean."""
+    """Per log and partition: records, redeliveries, offsets and load relative to the log's mean.
+
+    Distinct offsets are counted as bits of 64-bit words. Offsets lie close together, so this
+    shuffles one row for many records.
+    """
     logs = {name: read_table(spark, data_dir, name).select(*POSITION) for name in _INPUT_LOGS}
-    records = F.count_distinct("log_offset")
+    records = F.sum(F.bit_count("offset_bits"))
     partitions = (
         union_labelled(logs, "log_name")
-        .groupBy("log_name", "log_partition")
+        .groupBy("log_name", "log_partition", F.shiftright("log_offset", 6))
         .agg(
-            records.alias("records"),
-            (F.count("*") - records).alias("redelivered"),
+            F.bit_or(F.expr("shiftleft(1L, int(log_offset & 63))")).alias("offset_bits"),
+            F.count("*").alias("rows"),
             F.min("log_offset").alias("oldest_offset"),
             F.max("log_offset").alias("newest_offset"),
         )
+        .groupBy("log_name", "log_partition")
+        .agg(
+            records.alias("records"),
+            (F.sum("rows") - records).alias("redelivered"),
+            F.min("oldest_offset").alias("oldest_offset"),
+            F.max("newest_offset").alias("newest_offset"),
+        )
     )
     mean_records = F.avg("records").over(Window.partitionBy("log_name"))
     return partitions.withColumn("load_ratio", F.col("records") / mean_records)
@@ -32,8 +43,11 @@ def log_partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_arrival_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quantiles of each log's arrival delay, for choosing watermarks and lateness."""
+    # A lag beyond 64 bits still counts, as the nearest that fits.
+    extreme = F.when(F.col("log_ms") > F.col("event_ms"), 2**63 - 1).otherwise(-(2**63))
+    lag = F.coalesce(F.try_subtract("log_ms", "event_ms"), extreme).alias("lag_ms")
     lags = {
-        name: read_table(spark, data_dir, name).selectExpr("log_ms - event_ms AS lag_ms")
+        name: read_table(spark, data_dir, name).select(lag)
         for name in (*_INPUT_LOGS, "metric_log")
     }
     quantiles = integer_quantiles(
@@ -44,11 +58,12 @@ def approx_arrival_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 def approx_hot_keys(spark: SparkSession, data_dir: str, share: float = 0.002) -> DataFrame:
     """The keys heavy enough to overload a partition, found without a count for every key."""
-    hot = {
-        name: heavy_keys(read_table(spark, data_dir, name), key, share).toDF("hot_key", "estimate")
+    keys = {
+        name: read_table(spark, data_dir, name).select(F.col(key).alias("hot_key"))
         for name, key in KEY_COLUMNS.items()
     }
-    return union_labelled(hot, "log_name")
+    hot = heavy_keys(union_labelled(keys, "log_name"), "hot_key", share, groups=["log_name"])
+    return hot.withColumnRenamed("records", "estimate")
 
 
 def tagged_union(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,6 @@
 """Jobs that pass the message log on in another form."""
 
-import threading
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,16 +8,13 @@ from pyspark.sql import functions as F
 from panewise.functions.hashing import java_string_hash
 from panewise.functions.text import decode_utf8
 from panewise.operators.dedup import compact_log
-from panewise.plans.tables import SCHEMAS, read_table, stream_table
-from panewise.session import new_work_folder, shared_folder
+from panewise.plans.tables import SCHEMAS, read_table, stream_table, table_path
+from panewise.session import new_work_folder
 from panewise.sinks.kafka import KafkaOutput
 from panewise.sinks.outputs import KeyedOutput, Output, Snapshot
 from panewise.sources.kafka import KafkaTopic, stream_kafka
 from panewise.sources.logs import POSITION, stream_parquet
-from panewise.streaming.runs import Mode, Run
-
-_BUCKETS = 10
-_PARTITIONS = 8
+from panewise.streaming.runs import Run
 
 
 def mark_messages(messages: DataFrame, prefix: str = "processed ") -> DataFrame:
@@ -36,9 +32,8 @@ def prefix_messages(spark: SparkSession, data_dir: str, run: Run | None = None)
 class RelayConfig:
     """A relay's settings. Runs with the same job name and id continue one another.
 
-    ``input`` and ``output`` are paths or ``kafka://SERVERS/TOPIC`` addresses. The read position is
-    kept under ``state_root``, by default the session's shared folder, and so are the messages
-    without a text unless ``rejects`` names a path for them.
+    ``input`` and ``output`` are paths or ``kafka://SERVERS/TOPIC`` addresses. Messages without a
+    text go to the path ``rejects``, or else to a folder beside the relay's read position.
     """
 
     job_name: str
@@ -46,44 +41,29 @@ class RelayConfig:
     input: str
     output: str
     rejects: str | None = None
-    buckets: int = _BUCKETS
-    partitions: int = _PARTITIONS
+    buckets: int = 10
+    partitions: int = 8
     run_seconds: float | None = 600
-    state_root: str | None = None
 
 
-def run_relay(
-    spark: SparkSession, config: RelayConfig, stop: threading.Event | None = None
-) -> None:
-    """Follow the input with ``relay_by_hash`` until ``stop`` is set or the run time is over."""
-    folder = f"{config.state_root or shared_folder(spark)}/{config.job_name}/{config.job_id}"
-    run = Run(spark, folder, Mode.LIVE, seconds=config.run_seconds, stop=stop or threading.Event())
+def run_relay(run: Run, config: RelayConfig) -> None:
+    """Re-key messages by a hash of their text, until asked to stop or the run time is over.
 
+    The key is the signed remainder of the text's Java hash, as a JVM producer would compute it,
+    so equal texts meet in one partition. Many relays may share the run's folder.
+    """
+    spark, folder = run.spark, run.path(f"{config.job_name}/{config.job_id}")
+    run = replace(run, folder=folder, seconds=config.run_seconds)
     if topic := KafkaTopic.parse(config.input):
         messages = stream_kafka(spark, topic).withColumn("msg_value", decode_utf8("msg_value"))
     else:
-        messages = stream_parquet(spark, config.input, SCHEMAS["message_log"])
+        messages = stream_parquet(spark, config.input, SCHEMAS["message_log"], run.files_per_batch)
     if topic := KafkaTopic.parse(config.output):
         relayed = KafkaOutput(topic, value="msg_value")
     else:
         relayed = KeyedOutput(spark, config.output, config.partitions)
     rejected = Output(spark, config.rejects or run.path("rejected"))
-    relay_by_hash(run, messages, relayed, rejected, config.buckets)
-
-
-def relay_by_hash(
-    run: Run,
-    messages: DataFrame,
-    relayed: KeyedOutput | KafkaOutput,
-    rejected: Output,
-    buckets: int = _BUCKETS,
-) -> None:
-    """Re-key messages by a hash of their text. Messages without a text are rejected.
-
-    The key is the signed remainder of the text's Java hash, as a JVM producer would compute it,
-    so equal texts meet in one partition.
-    """
-    out_key = (java_string_hash("msg_value") % buckets).cast("string").alias("out_key")
+    out_key = (java_string_hash("msg_value") % config.buckets).cast("string").alias("out_key")
 
     def relay(batch: DataFrame, batch_id: int) -> None:
         texts = batch.where("msg_value IS NOT NULL")
@@ -94,11 +74,18 @@ def relay_by_hash(
 
 
 def hash_repartition_relay(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
-    """The message stream, repartitioned by a hash of each text. ``run_relay`` does this live."""
+    """The message stream, repartitioned by a hash of each text so that equal texts meet."""
     run = run or Run.backfill(spark)
-    relayed = KeyedOutput(spark, run.path("relayed"), _PARTITIONS)
-    relay_by_hash(run, stream_table(run, data_dir, "message_log"), relayed, run.output("rejected"))
-    return relayed.read().drop("out_partition")
+    config = RelayConfig(
+        job_name="hash-relay",
+        job_id="1",
+        input=table_path(data_dir, "message_log"),
+        output=run.path("relayed"),
+        rejects=run.path("rejected"),
+        run_seconds=run.seconds,
+    )
+    run_relay(run, config)
+    return run.output("relayed").read().drop("out_partition")
 
 
 def log_compaction(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

@@ -16,6 +16,7 @@ from panewise.paths import SharedPath
 from panewise.plans.settings.view_joins import stream_views_with_settings
 from panewise.plans.tables import SCHEMAS, read_table, stream_table, table_path
 from panewise.sinks.outputs import fan_out
+from panewise.sources.logs import POSITION
 from panewise.sources.stores import ParquetRows, StoreClient, StoreConfig
 from panewise.streaming.runs import Run
 
@@ -23,13 +24,15 @@ from panewise.streaming.runs import Run
 def store_lookup(
     spark: SparkSession,
     data_dir: str,
+    store: StoreConfig | None = None,
     connect: Callable[[StoreConfig], StoreClient] | None = None,
 ) -> DataFrame:
     """Each view's member and id with the display name that the profile store holds, if any.
 
-    The store is scanned and joined, unless ``connect`` gives a client that reads it key by key.
+    The store is the profile table, unless ``store`` has the settings of another. It is scanned and
+    joined, unless ``connect`` gives a client that reads it key by key.
     """
-    profiles = StoreConfig(
+    store = store or StoreConfig(
         SCHEMAS["member_profiles"],
         key="member_id",
         value="display_name",
@@ -37,7 +40,7 @@ def store_lookup(
     )
     views = read_table(spark, data_dir, "page_view_log")
     pairs = views.selectExpr("member_id AS key", "view_id AS value")
-    return lookup_in_store(pairs, profiles, connect).selectExpr(
+    return lookup_in_store(pairs, store, connect).selectExpr(
         "key AS member_id", "value.input AS input_value", "value.stored AS stored_value"
     )
 
@@ -78,8 +81,9 @@ def async_rest_enrich(
 ) -> DataFrame:
     """The page service's answer to one non-blocking request per view.
 
-    Views whose request got no answer go to a side output, or fail the job if failures are not to
-    be recorded. Without a client of the caller's, the catalog stands in for the service.
+    A request that got no answer goes to a side output, with its position in the log and the
+    reason, or fails the job if failures are not to be recorded. Without a client of the caller's,
+    the catalog stands in for the service.
     """
     run = run or Run.backfill(spark)
     catalog = SharedPath(spark, table_path(data_dir, "page_catalog"))
@@ -91,7 +95,8 @@ def async_rest_enrich(
         called = call_service(spread(views), "page_id", new_client, record_failures=record_failures)
         fan_out(called, batch_id, {completed: ~has_failed, failed: has_failed})
 
-    run.each_batch(stream_table(run, data_dir, "page_view_log").select("view_id", "page_id"), enrich)
+    views = stream_table(run, data_dir, "page_view_log").select(*POSITION, "view_id", "page_id")
+    run.each_batch(views, enrich)
     outcome = F.when(has_failed, "failed").otherwise("completed")
     return union_all([completed.read(), failed.read()]).select(
         "view_id", "page_id", "status", "body", outcome.alias("outcome")

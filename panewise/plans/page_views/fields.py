@@ -52,7 +52,7 @@ def event_time_assignment(
 
 
 def experiment_exposures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per experiment arm that a view lists, with its place; blanks in the list are skipped."""
+    """One row per experiment arm that a view lists, with its place; empty arms are skipped."""
     arms = F.posexplode("experiments").alias("list_index", "experiment")
     views = read_table(spark, data_dir, "page_view_log")
     return views.select("view_id", "member_id", arms).where(F.col("experiment") != "")

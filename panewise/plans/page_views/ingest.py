@@ -98,6 +98,7 @@ def page_view_forward_task(
     spark: SparkSession,
     data_dir: str,
     run: Run | None = None,
+    input_name: str = "page_view_log",
     output_name: str = "forwarded-views",
     partitions: int = 8,
 ) -> DataFrame:
@@ -111,7 +112,7 @@ def page_view_forward_task(
     def validate(envelopes: DataFrame, batch_id: int) -> None:
         require_contains(without_envelope(envelopes), as_pairs(output.read_batches([batch_id])))
 
-    views = stream_table(run, data_dir, "page_view_log")
+    views = stream_table(run, data_dir, input_name, like="page_view_log")
     run_task(run, views, Forward(output_name), {output_name: output}, after_batch=validate)
     return as_pairs(output.read()).select(
         "msg_key",

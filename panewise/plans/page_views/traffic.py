@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panewise.functions.time import DAY_MS, HOUR_MS, floor_to
-from panewise.operators.lookup import lookup
 from panewise.operators.sets import union_all
 from panewise.operators.sketches import distinct_summaries, estimate_distinct
 from panewise.plans.tables import distinct_records, has_plausible_time, read_table, stream_table
@@ -64,7 +63,7 @@ def merge_daily_counts(views: DataFrame, table: KeyedTable, day_ms: int) -> None
 def hourly_counts_daily_merge(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
-    """Hourly views per page, built by one ``merge_daily_counts`` run per day of the log."""
+    """Hourly views per page, built in daily runs that correct earlier hours for late records."""
     table = hourly_counts_table(spark, folder or new_work_folder(spark, "hourly-counts"))
     views = read_table(spark, data_dir, "page_view_log")
     days = views.agg(F.collect_set(floor_to("log_ms", DAY_MS))).first()[0]

@@ -60,9 +60,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def stream_table(run: Run, data_dir: str, name: str) -> DataFrame:
-    """A table as a stream, with its declared schema."""
-    return stream_parquet(run.spark, table_path(data_dir, name), SCHEMAS[name], run.files_per_batch)
+def stream_table(run: Run, data_dir: str, name: str, like: str | None = None) -> DataFrame:
+    """A table as a stream, with its declared schema or that of the table it is ``like``."""
+    schema = SCHEMAS[like or name]
+    return stream_parquet(run.spark, table_path(data_dir, name), schema, run.files_per_batch)
 
 
 def has_plausible_time() -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from panewise.plans.tables import read_table
 from panewise.session import new_work_folder
 from panewise.sinks.text_files import deliver_files
-from panewise.sources.text_files import watch_lines
+from panewise.sources.files import watch_lines
 from panewise.streaming.runs import Mode, Run
 
 

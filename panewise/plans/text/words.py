@@ -7,7 +7,7 @@ from panewise.operators.sets import union_labelled
 from panewise.operators.words import count_each_word, count_words, word_statistics
 from panewise.plans.tables import read_table
 from panewise.session import new_work_folder
-from panewise.sources.text_files import read_lines
+from panewise.sources.files import read_lines
 
 # Each source of text, with its table and column.
 _TEXT_SOURCES = {

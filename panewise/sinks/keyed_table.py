@@ -66,6 +66,9 @@ class KeyedTable:
         """The batches that have been applied, oldest first."""
         return self._upserts.batch_ids(before)
 
+    def has_batch(self, batch_id: int) -> bool:
+        return self._upserts.has_batch(batch_id)
+
     def upsert(self, rows: DataFrame, batch_id: int | None = None, is_merged: bool = False) -> None:
         """Apply a batch as a whole. Repeating a batch id has no effect.
 
@@ -73,9 +76,9 @@ class KeyedTable:
         """
         if batch_id is None:
             batch_id = self._upserts.next_batch_id()
-        full, recent = self._parts()
-        if batch_id in self.batch_ids():
+        if self.has_batch(batch_id):
             return
+        full, recent = self._parts()
         if full and batch_id < full[0]:
             raise ValueError(f"Batch {batch_id} is older than the table's version {full[0]}")
         self._upserts.append(rows if is_merged else self._merge(rows), batch_id)

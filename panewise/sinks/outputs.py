@@ -9,7 +9,6 @@ The result is ordinary partitioned Parquet, which ``spark.read.parquet`` reads a
 """
 
 import json
-import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,10 +17,15 @@ from pyspark.sql.types import StructType
 
 from panewise.functions.hashing import partition_for
 from panewise.operators.layout import clustered_for_writing
-from panewise.paths import SharedPath
+from panewise.paths import OwnPath, SharedPath
 
 _BATCH_PREFIX = "batch="
 _SCHEMA_FILE = "_schema.json"
+_PARTITIONING_FILE = "_partitioning.txt"
+
+
+class NothingWrittenError(FileNotFoundError):
+    """An output or table is read before its first batch."""
 
 
 class _BatchFolders:
@@ -31,7 +35,7 @@ class _BatchFolders:
         self.spark = spark
         self.folder = SharedPath(spark, path)
         self._partition_by = partition_by
-        self._own_batch_ids: list[int] = []
+        self._own_batches: dict[int, OwnPath] = {}
 
     def batch_ids(self, before: int | None = None) -> list[int]:
         """The batches that are complete, oldest first."""
@@ -39,6 +43,9 @@ class _BatchFolders:
         ids = sorted(int(name.removeprefix(_BATCH_PREFIX)) for name in names)
         return [batch_id for batch_id in ids if before is None or batch_id < before]
 
+    def has_batch(self, batch_id: int) -> bool:
+        return self._batch(batch_id).exists()
+
     def next_batch_id(self) -> int:
         """The number for a batch that does not come from a stream."""
         return max(self.batch_ids(), default=-1) + 1
@@ -46,45 +53,40 @@ class _BatchFolders:
     def read_batches(self, batch_ids: Sequence[int]) -> DataFrame:
         """The rows of the given batches."""
         if not batch_ids:
-            raise FileNotFoundError(f"Nothing has been written to {self.folder} yet")
+            raise NothingWrittenError(f"Nothing has been written to {self.folder} yet")
         return self._read([f"{self.folder}/{_BATCH_PREFIX}{batch_id}" for batch_id in batch_ids])
 
     def discard_own(self, before: int) -> None:
         """Remove the older batches that this very object wrote. It never removes any others."""
-        for batch_id in [i for i in self._own_batch_ids if i < before]:
-            self._batch(batch_id).remove()
-            self._own_batch_ids.remove(batch_id)
+        for batch_id in [i for i in self._own_batches if i < before]:
+            self._own_batches.pop(batch_id).remove()
 
     def _batch(self, batch_id: int) -> SharedPath:
         return self.folder / f"{_BATCH_PREFIX}{batch_id}"
 
-    def _new_draft(self) -> SharedPath:
-        return self.folder / f"_draft-{uuid.uuid4().hex}"
-
     def _read(self, paths: Sequence[str]) -> DataFrame:
-        schema = StructType.fromJson(json.loads((self.folder / _SCHEMA_FILE).read_text()))
+        schema = _parse_schema((self.folder / _SCHEMA_FILE).read_text())
         reader = self.spark.read.schema(schema).option("basePath", str(self.folder))
         return reader.parquet(*paths).drop("batch")
 
-    def _record_schema(self, rows: DataFrame) -> None:
-        """A partitioned batch without rows leaves no file to take the schema from."""
-        schema_file = self.folder / _SCHEMA_FILE
-        if not schema_file.exists():
-            schema_file.create_text(rows.schema.json())
+    def _record_layout(self, rows: DataFrame) -> None:
+        """Keep the schema, which empty batches would not show, and hold later batches to it."""
+        recorded = _parse_schema(self.folder.record(_SCHEMA_FILE, rows.schema.json()))
+        if _layout(recorded) != _layout(rows.schema):
+            raise ValueError(f"{self.folder} holds {_layout(recorded)}, not {_layout(rows.schema)}")
 
-    def _stage(self, rows: DataFrame) -> SharedPath:
-        draft = self._new_draft()
+    def _stage(self, rows: DataFrame) -> OwnPath:
+        self._record_layout(rows)
+        draft = self.folder.new_draft()
         if self._partition_by:
             rows = clustered_for_writing(rows, self._partition_by)
         rows.write.parquet(str(draft), partitionBy=self._partition_by)
-        self._record_schema(rows)
         return draft
 
     def _publish(self, rows: DataFrame, batch_id: int) -> None:
         target = self._batch(batch_id)
         if not target.exists():
-            self._stage(rows).rename(target)
-            self._own_batch_ids.append(batch_id)
+            self._own_batches[batch_id] = self._stage(rows).publish(target)
 
 
 class Output(_BatchFolders):
@@ -109,10 +111,17 @@ class KeyedOutput(Output):
     def __init__(self, spark: SparkSession, path: str, partitions: int, key: str = "out_key"):
         super().__init__(spark, path, partition_by="out_partition")
         self.partition = partition_for(key, partitions)
+        self._partitioning = f"{partitions} partitions by {key}"
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         super().append(rows.withColumn("out_partition", self.partition), batch_id)
 
+    def _record_layout(self, rows: DataFrame) -> None:
+        recorded = self.folder.record(_PARTITIONING_FILE, self._partitioning)
+        if recorded != self._partitioning:
+            raise ValueError(f"{self.folder} has {recorded}, not {self._partitioning}")
+        super()._record_layout(rows)
+
 
 class Archive(_BatchFolders):
     """An append-only output with one top-level folder per value of a column, such as a date."""
@@ -155,8 +164,8 @@ class Snapshot(_BatchFolders):
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Publish a new version. Repeating a batch id has no effect."""
         self._publish(rows, self.next_batch_id() if batch_id is None else batch_id)
-        if self._keep and len(self._own_batch_ids) > self._keep:
-            self.discard_own(before=self._own_batch_ids[-self._keep])
+        if self._keep and len(self._own_batches) > self._keep:
+            self.discard_own(before=sorted(self._own_batches)[-self._keep])
 
     def read(self) -> DataFrame:
         """The newest version."""
@@ -181,7 +190,7 @@ def fan_out(rows: DataFrame, batch_id: int, routes: Mapping[Output, Column]) ->
     kinds = {isinstance(output, KeyedOutput) for output in outputs}
     if len(kinds) != 1:
         raise ValueError("Either all outputs of a batch are keyed or none")
-    if all(output._batch(batch_id).exists() for output in outputs):
+    if all(output.has_batch(batch_id) for output in outputs):
         return
 
     numbers = [F.when(condition, number) for number, condition in enumerate(routes.values())]
@@ -191,18 +200,26 @@ def fan_out(rows: DataFrame, batch_id: int, routes: Mapping[Output, Column]) ->
         folders.append("out_partition")
         partition = F.get(F.array(*[output.partition for output in outputs]), "_route")
         rows = clustered_for_writing(rows.withColumn("out_partition", partition), *folders)
+    for output in outputs:
+        output._record_layout(rows.drop("_route"))
 
-    staged = outputs[0].folder / f"_staged-{batch_id}"
-    is_first_attempt = not staged.exists()
-    if is_first_attempt:
-        draft = outputs[0]._new_draft()
+    staged, own = outputs[0].folder / f"_staged-{batch_id}", None
+    if not staged.exists():
+        draft = outputs[0].folder.new_draft()
         rows.write.parquet(str(draft), partitionBy=folders)
-        draft.rename(staged)
+        own = draft.publish(staged)
     for number, output in enumerate(outputs):
-        output._record_schema(rows.drop("_route"))
-        if not output._batch(batch_id).exists():
+        if not output.has_batch(batch_id):
             part = staged / f"_route={number}"
             part.make_folder()
             part.rename(output._batch(batch_id))
-    if is_first_attempt:
-        staged.remove()
+    if own:
+        own.remove()
+
+
+def _parse_schema(text: str) -> StructType:
+    return StructType.fromJson(json.loads(text))
+
+
+def _layout(schema: StructType) -> list[str]:
+    return sorted(column.simpleString() for column in schema)

@@ -1,13 +1,16 @@
 """Read-only database tables, addressed by database and table name."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
+from itertools import pairwise
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+_FETCHED_ROWS = 10_000
+
 
 class Database(Protocol):
     """Anything that can hand out whole tables in parallel."""
@@ -30,30 +33,53 @@ class ParquetDatabase:
 class JdbcDatabase:
     """A database behind JDBC, read over several connections that each take a range of keys.
 
-    The first and last range are open-ended, so every row is in exactly one of them however the
-    keys are spread.
+    Ranges of equal width would leave nearly all rows to one connection as soon as one key is far
+    from the rest, so they are cut by counts that the database takes from its key index. The first
+    and last range are open-ended: every row is in exactly one, even if it is added meanwhile.
     """
 
-    url: str
+    url: str = field(repr=False)
     name: str
     connections: int = 16
-    options: Mapping[str, str] = field(default_factory=dict)
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def read(self, spark: SparkSession, table: str, schema: str, key: str) -> DataFrame:
         source = f"{self.name}.{table}"
-        bounds = f"SELECT MIN({key}) AS lowest, MAX({key}) AS highest FROM {source}"
-        lowest, highest = self._load(spark, query=bounds).first()
-        rows = self._load(
-            spark,
-            dbtable=source,
-            partitionColumn=key,
-            lowerBound=lowest or 0,
-            upperBound=highest or 0,
-            numPartitions=self.connections,
+        cuts = [None, *self._cuts(spark, source, key), None]
+        rows = spark.read.jdbc(
+            self.url,
+            source,
+            predicates=[_key_range(key, after, up_to) for after, up_to in pairwise(cuts)],
+            properties={"fetchsize": str(_FETCHED_ROWS), **self.options},
         )
         declared = StructType.fromDDL(schema)
         return rows.select(*[F.col(c.name).cast(c.dataType).alias(c.name) for c in declared])
 
-    def _load(self, spark: SparkSession, **options: str | int) -> DataFrame:
-        settings = {"url": self.url, "fetchsize": 10_000, **self.options, **options}
-        return spark.read.format("jdbc").options(**settings).load()
+    def _cuts(self, spark: SparkSession, source: str, key: str) -> Iterator[int]:
+        """Rising keys that leave each connection less than twice its even share of the rows."""
+
+        def extent(after: int | None, up_to: int | None) -> tuple[int, ...]:
+            query = (
+                f"SELECT COUNT(*) AS n, MIN({key}) AS lowest, MAX({key}) AS highest "
+                f"FROM {source} WHERE {_key_range(key, after, up_to)}"
+            )
+            found = spark.read.load(format="jdbc", url=self.url, query=query, **self.options)
+            return tuple(int(number or 0) for number in found.first())
+
+        # The lowest range is on top. One with over a share of the rows is halved.
+        ranges = [extent(None, None)]
+        share, taken = max(1, ranges[0][0] / self.connections), 0
+        while ranges:
+            count, lowest, highest = ranges.pop()
+            if count > share and lowest < highest:
+                middle = (lowest + highest) // 2
+                ranges += [extent(middle, highest), extent(lowest - 1, middle)]
+            elif (taken := taken + count) >= share and ranges:
+                yield highest
+                taken = 0
+
+
+def _key_range(key: str, after: int | None, up_to: int | None) -> str:
+    bounds = {">": after, "<=": up_to}
+    tests = [f"{key} {sign} {bound}" for sign, bound in bounds.items() if bound is not None]
+    return " AND ".join(tests) or "1 = 1"

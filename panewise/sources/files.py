@@ -1,11 +1,21 @@
-"""Folders of text files, read as lines."""
+"""Folders that files land in, and text files read as lines."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from panewise.functions.text import lines
 
 
+def file_stream_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader that takes every file once.
+
+    By default Spark would skip, without a word, a file that is moved in with a week-old date.
+    """
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One ``line`` per line of every file. Large files are split among tasks."""
     return spark.read.text(path).toDF("line")
@@ -16,10 +26,8 @@ def watch_lines(spark: SparkSession, folder: str, files_per_batch: int | None =
 
     Numbering its lines takes the whole file, so here a file is the unit of work.
     """
-    reader = spark.readStream
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    numbered = reader.text(folder, wholetext=True).select(
+    files = file_stream_reader(spark, files_per_batch).text(folder, wholetext=True)
+    numbered = files.select(
         F.col("_metadata.file_name").alias("file_name"),
         F.posexplode(lines("value")).alias("line_no", "line"),
     )

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panewise.functions.text import decode_utf8, is_damaged_utf8
 from panewise.paths import SharedPath
+from panewise.sources.files import file_stream_reader
 
 ENVELOPE_SCHEMA = "log_offset bigint, log_partition int, log_ms bigint"
 POSITION = ("log_partition", "log_offset")
@@ -19,14 +20,11 @@ def stream_parquet(
     spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Stream a Parquet file, or a folder that files keep landing in, from its oldest record."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if SharedPath(spark, path).is_file():
         # The file source refuses a single file, but takes a pattern that matches only that file.
         folder, separator, name = path.rpartition("/")
         path = f"{folder}{separator}{{{name}}}"
-    return reader.parquet(path)
+    return file_stream_reader(spark, files_per_batch).schema(schema).parquet(path)
 
 
 def without_envelope(records: DataFrame) -> DataFrame:

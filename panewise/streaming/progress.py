@@ -1,0 +1,36 @@
+"""What a running query has done, as lines in the log."""
+
+import logging
+import time
+
+from pyspark.sql.streaming import StreamingQuery
+
+logger = logging.getLogger(__name__)
+
+_INTERVAL_SECONDS = 10
+
+
+class ProgressLog:
+    """Logs each batch that had data once, and warns if Spark's watermark dropped any of it."""
+
+    def __init__(self, name: str, query: StreamingQuery):
+        self._name = name
+        self._query = query
+        self._last_batch_id = -1
+        self._written_at = time.monotonic()
+
+    def write_if_due(self) -> None:
+        if time.monotonic() >= self._written_at + _INTERVAL_SECONDS:
+            self.write()
+
+    def write(self) -> None:
+        self._written_at = time.monotonic()
+        for batch in self._query.recentProgress:
+            if batch.batchId <= self._last_batch_id or not batch.numInputRows:
+                continue
+            self._last_batch_id = batch.batchId
+            logger.info("%s batch %d took %d ms", self._name, batch.batchId, batch.batchDuration)
+            if any(operator.numRowsDroppedByWatermark for operator in batch.stateOperators):
+                logger.warning(
+                    "%s batch %d dropped rows behind the watermark", self._name, batch.batchId
+                )

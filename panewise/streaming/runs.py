@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from panewise.paths import SharedPath
-from panewise.session import new_work_folder, session_settings
+from panewise.session import is_single_machine, new_work_folder, session_settings
 from panewise.sinks.outputs import Output
+from panewise.streaming.progress import ProgressLog
 from panewise.streaming.state_store import STATE_STORE_SETTINGS
 
 StopRule = Callable[[StreamingQuery], bool]
@@ -79,10 +80,8 @@ class Run:
 
     def require_unchanged(self, name: str, choice: str) -> None:
         """Record a choice that the job's state depends on, and hold later runs to it."""
-        record = SharedPath(self.spark, self.path(f"state/{name}"))
-        if not record.exists():
-            record.create_text(choice)
-        elif (earlier := record.read_text()) != choice:
+        earlier = SharedPath(self.spark, self.path("state")).record(name, choice)
+        if earlier != choice:
             raise ValueError(f"The {name} in {self.folder} were {earlier}, but now are {choice}")
 
     def each_batch(
@@ -115,11 +114,15 @@ class Run:
         """
         deadline = time.monotonic() + (math.inf if self.seconds is None else self.seconds)
         with session_settings(self.spark, self._settings()), ExitStack() as running:
-            queries = []
+            queries, logs = [], []
             for name, writer in writers.items():
                 queries.append(self._start(writer, name))
+                logs.append(ProgressLog(name, queries[-1]))
+                running.callback(logs[-1].write)
                 running.callback(queries[-1].stop)
             while not all([query.awaitTermination(_POLL_SECONDS) for query in queries]):
+                for log in logs:
+                    log.write_if_due()
                 is_over = self.stop.is_set() or time.monotonic() >= deadline
                 if is_over or (until and all(map(until, queries))):
                     return False
@@ -140,6 +143,9 @@ class Run:
             # Otherwise looking up the files of a batch takes one task for each file.
             "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
         }
+        if is_single_machine(self.spark):
+            # Each partition is a state store of its own, which adaptive execution cannot merge.
+            settings["spark.sql.shuffle.partitions"] = str(cores)
         if self.mode is not Mode.LIVE:
             # The next batch with data evicts old state just as well as a batch made for that.
             settings["spark.sql.streaming.noDataMicroBatches.enabled"] = "false"

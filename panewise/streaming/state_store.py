@@ -15,12 +15,12 @@ STATE_STORE_SETTINGS = {
 }
 
 # Spark's watermark starts at the epoch and drops what is older, so its clock is set ahead.
-CLOCK_OFFSET_MS = 400_000 * DAY_MS
+CLOCK_OFFSET_MS = 10_000_000 * DAY_MS
 
 
 def update_state_if_written(
     batch: DataFrame, batch_id: int, target: KeyedTable | Output | Snapshot
 ) -> None:
     """Run a retried batch whose write will be skipped: Spark stores state only if it is run."""
-    if batch_id in target.batch_ids():
+    if target.has_batch(batch_id):
         batch.write.format("noop").mode("append").save()

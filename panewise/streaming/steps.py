@@ -22,7 +22,9 @@ from panewise.sinks.outputs import Output, Snapshot
 from panewise.sources.literals import no_rows
 from panewise.streaming.runs import InputEndedError, Mode, Run
 
+# The step after the last batch, numbered above any batch.
 _CLOSING_STEP = 2**31 - 1
+_FINAL_STEP_FILE = "final-step"
 
 
 class ArrivalOrderError(RuntimeError):
@@ -33,9 +35,18 @@ class _StateFolders:
     """A job's state by name. A folder is opened once per run, and so knows what the run wrote."""
 
     def __init__(self, run: Run):
-        self._run = run
+        self._spark = run.spark
+        self._root = SharedPath(run.spark, run.path("state"))
         self._opened: dict[str, Any] = {}
 
+    def end_with(self, number: int) -> int:
+        """Make a step the final one, unless there is one already. Returns the one that is."""
+        return int(self._root.record(_FINAL_STEP_FILE, str(number)))
+
+    def final_step(self) -> int | None:
+        marker = self._root / _FINAL_STEP_FILE
+        return int(marker.read_text()) if marker.exists() else None
+
     def carried(self, name: str) -> Snapshot:
         return self._open(name, Snapshot, keep=2)
 
@@ -47,7 +58,7 @@ class _StateFolders:
 
     def _open(self, name: str, kind: type, **settings: Any) -> Any:
         if name not in self._opened:
-            self._opened[name] = kind(self._run.spark, self._run.path(f"state/{name}"), **settings)
+            self._opened[name] = kind(self._spark, f"{self._root}/{name}", **settings)
         return self._opened[name]
 
 
@@ -155,18 +166,15 @@ def run_in_steps(run: Run, streams: Sequence[DataFrame], handle: Callable[..., N
     A backfill is a single, final step. A run in ``FINISH`` mode adds one after the last batch.
     """
     merged = union_all(rows.withColumn("_stream", F.lit(i)) for i, rows in enumerate(streams))
-    end_marker = SharedPath(run.spark, run.path("state/final-step"))
     state = _StateFolders(run)
 
-    def final_step() -> int | None:
-        return int(end_marker.read_text()) if end_marker.exists() else None
-
     def advance(batch: DataFrame, number: int) -> None:
-        if run.mode is Mode.BACKFILL and number == 0 and not end_marker.exists():
-            end_marker.create_text("0")
-        is_final = final_step() == number
-        if end_marker.exists() and not is_final:
+        if run.mode is Mode.BACKFILL and number == 0:
+            state.end_with(number)
+        final_step = state.final_step()
+        if final_step not in (None, number):
             raise InputEndedError(run.folder)
+        is_final = final_step == number
 
         waiting = state.carried("waiting").read_before(number)
         rows = batch.withColumn("_clock", F.lit(LONG_AGO_MS))
@@ -184,11 +192,9 @@ def run_in_steps(run: Run, streams: Sequence[DataFrame], handle: Callable[..., N
             parts = [rows.where(f"_stream = {i}").select(s.columns) for i, s in enumerate(streams)]
             handle(step, *parts)
 
-    if run.each_batch(merged, advance) and run.mode in (Mode.BACKFILL, Mode.FINISH):
-        if not end_marker.exists():
-            end_marker.create_text(str(_CLOSING_STEP))
-        if final_step() == _CLOSING_STEP:
-            advance(no_rows(merged), _CLOSING_STEP)
+    has_ended = run.each_batch(merged, advance) and run.mode in (Mode.BACKFILL, Mode.FINISH)
+    if has_ended and state.end_with(_CLOSING_STEP) == _CLOSING_STEP:
+        advance(no_rows(merged), _CLOSING_STEP)
 
 
 def append_steps(

@@ -35,7 +35,9 @@ def count_by_wall_clock(
     Rows are counted within each task first, so a heavy key reaches its timer as a few counts.
     """
 
-    def fire(key: tuple, counts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    def fire(
+        key: tuple, counts: Iterator[pd.DataFrame], state: GroupState
+    ) -> Iterator[pd.DataFrame]:
         now_ms = state.getCurrentProcessingTimeMs()
         pane_index, opened_ms, records, so_far = state.getOption or (0, 0, 0, 0)
         if state.hasTimedOut and not records:

@@ -60,8 +60,9 @@ _COLUMNS = {
     "text_files": {"file_id": _LONG, "landed_at": _INSTANT, "body": _TEXT},
 }
 
-TEXTS = [None, "", " ", "a", "A", "a ", "é", "é", "it's  '", "\U0001f335 x", "1\n2"]
+TEXTS = [None, "", " ", "a", "A", "a ", "é", "e\u0301", "it's  '", "\U0001f335 x", "1\n2"]
 _MEMBERS = [None, -7, 0, 2, 3, 4, 2**53 + 1, *[1] * 4]
+_KINDS = [None, "Click", "like", "share", "hide", "report", "ping", *["click"] * 4]
 _SKEWS = [0] * 8 + [
     way * span + extra
     for way in (-1, 1)
@@ -69,7 +70,7 @@ _SKEWS = [0] * 8 + [
     for extra in (0, way)
 ]
 _QUERIES = [None, "", "&&", "a", "=", "a=1&a=2", "a=b=c", "%2b+%2B", "%=%4&%zz", "q=%ed%a0%80%c3"]
-_BODIES = ["\n", "\r", "a\r\r", "a\r\n\nb", "﻿one two\x85\n", "l’été go-go"]
+_BODIES = ["\n", "\r", "a\r\r", "a\r\n\nb", "\ufeffone\u2028two\x85\n", "l’été go-go"]
 _PAYLOADS = [
     None,
     b"",
@@ -140,7 +141,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
             "action_id": rng.randrange(120),
             "member_id": pick(_MEMBERS),
             "impression_id": pick([None, 5, rng.randrange(-20, 70), rng.randrange(-20, 70)]),
-            "kind": pick([None, "Click", "like", "share", "hide", "report", "ping", *["click"] * 4]),
+            "kind": pick(_KINDS),
         }
 
     def messages() -> list[dict]:
@@ -185,7 +186,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
             "segment": pick(TEXTS[:5]),
             "joined_at": pick([None, moment()]),
             "merged_into": pick([None, None, member_id, rng.randrange(90), *[member_id + 1] * 12]),
-            "prefs": pick([None, {key: pick(TEXTS) for key in rng.sample(TEXTS[1:], pick([0, 3]))}]),
+            "prefs": pick([None, {k: pick(TEXTS) for k in rng.sample(TEXTS[1:], pick([0, 3]))}]),
             "about": pick(TEXTS),
         }
         for member_id in [-7, 0, 1, 2**53 + 1, *range(3, 70)]

@@ -83,7 +83,7 @@ def test_json_is_judged_strictly(frame):
         f'{valid},"other":1e999}}': "ok",
         f'{valid},"\\u0070age_id":3}}': "ok",
         f"{valid}}} x": "bad_json",
-        f"{valid}}} ": "bad_json",
+        f"{valid}}}\u00a0": "bad_json",
         f'{valid},"other":NaN}}': "bad_json",
         f'{valid},"other":01}}': "bad_json",
         f'{valid},"other":"\t"}}': "bad_json",
@@ -97,7 +97,8 @@ def test_json_is_judged_strictly(frame):
     }
     payloads = frame([text.encode() for text in statuses], "payload binary")
     record = parse_json_record("payload", StructType.fromDDL(WIRE_RECORD_SCHEMA))
-    assert dict(rows_of(payloads.select(payloads.payload.cast("string"), record.status))) == statuses
+    found = payloads.select(payloads.payload.cast("string"), record.status)
+    assert dict(rows_of(found)) == statuses
 
 
 def test_a_schema_with_unsupported_fields_is_refused(spark):

@@ -64,6 +64,10 @@ def test_a_key_right_at_the_threshold_is_found_in_any_order(spark, is_heavy):
     assert rows_of(heavy_keys(keys, "key", 0.002)) == [(-1, 200)]
 
 
+def test_no_rows_have_no_heavy_keys(spark):
+    assert rows_of(heavy_keys(spark.range(9).where("id < 0"), "id", 0.1)) == []
+
+
 def test_load_percentiles(spark, data_dir):
     groups = defaultdict(list)
     for view in records(data_dir, "page_view_log"):

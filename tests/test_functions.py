@@ -36,8 +36,8 @@ def test_the_word_rule_is_a_parameter(frame):
 
 
 def test_only_cr_and_lf_end_lines(frame):
-    texts = frame(["a\r\nb\rc\nd e", "\n", "a\n\n", ""], "text string")
-    assert values(texts, lines("text")) == [["a", "b", "c", "d e"], [""], ["a", ""], None]
+    texts = frame(["a\r\nb\rc\nd\u2028e", "\n", "a\n\n", ""], "text string")
+    assert values(texts, lines("text")) == [["a", "b", "c", "d\u2028e"], [""], ["a", ""], None]
 
 
 def test_java_hash_of_known_texts(frame):

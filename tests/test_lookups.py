@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from panewise.operators.chains import follow_links
 from panewise.operators.lookup import lookup
@@ -22,7 +23,8 @@ from tests.comparing import assert_same_rows, records, rows_of
 @pytest.fixture
 def look_up(frame, any_size):
     rows = frame([1] * 5 + [2, None], "key int")
-    return partial(lookup, rows, frame({1: "x", 3: "y", None: "z"}, "key int, name string"), ["key"])
+    table = frame({1: "x", 3: "y", None: "z"}, "key int, name string")
+    return partial(lookup, rows, table, ["key"])
 
 
 def test_a_miss_gives_null(look_up):
@@ -91,7 +93,9 @@ def test_a_table_too_large_to_preload_is_read_key_by_key(awkward_dir):
 def test_a_snapshot_over_jdbc_has_every_row_once_and_a_rerun_replaces_it(spark, frame, tmp_path):
     # Derby comes with Spark and runs inside its process.
     url = "jdbc:derby:memory:profiles;create=true"
-    schema = "MEMBER_ID bigint, DISPLAY_NAME string, SEGMENT string, ABOUT string, JOINED_AT timestamp"
+    schema = (
+        "MEMBER_ID bigint, DISPLAY_NAME string, SEGMENT string, ABOUT string, JOINED_AT timestamp"
+    )
     joined = datetime(1970, 1, 2, tzinfo=UTC)
 
     def add_and_copy(ids):
@@ -108,6 +112,16 @@ def test_a_snapshot_over_jdbc_has_every_row_once_and_a_rerun_replaces_it(spark,
     assert add_and_copy([9]) == expected([*uneven, 9])
 
 
+def test_uneven_keys_are_shared_evenly_among_connections(spark, frame):
+    url = "jdbc:derby:memory:uneven;create=true"
+    ids = [-(2**50), *range(500), *range(10**9, 10**9 + 298), 2**62]
+    frame(ids, "ID bigint").coalesce(1).write.jdbc(url, "site.ids")
+    rows = JdbcDatabase(url, "site", connections=8).read(spark, "ids", "id bigint", key="id")
+    assert rows_of(rows) == [(i,) for i in ids]
+    sizes = [size for _, size in rows_of(rows.groupBy(F.spark_partition_id()).count())]
+    assert len(sizes) <= 8 and max(sizes) < 200
+
+
 def test_long_chains_end_and_cycles_do_not(frame):
     links = {node: node - 1 for node in range(1, 300)} | {0: None, 400: 999}
     links |= {500: 500, 600: 601, 601: 602, 602: 600, 603: 600}

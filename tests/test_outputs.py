@@ -40,6 +40,15 @@ def test_equal_keys_share_a_partition_across_batches_and_outputs(spark, frame, t
     assert len(placed) == 40 and {partition for _, partition in placed} == {0, 1, 2, 3}
 
 
+def test_an_output_refuses_other_columns_or_another_number_of_partitions(spark, frame, tmp_path):
+    keys = frame(["a"], "out_key string")
+    KeyedOutput(spark, str(tmp_path), 4).append(keys, 0)
+    with pytest.raises(ValueError, match="has 4 partitions"):
+        KeyedOutput(spark, str(tmp_path), 5).append(keys, 1)
+    with pytest.raises(ValueError, match="extra"):
+        KeyedOutput(spark, str(tmp_path), 4).append(keys.withColumn("extra", F.lit(1)), 1)
+
+
 def test_a_stop_between_two_outputs_is_completed_from_the_first_attempt(
     spark, frame, tmp_path, monkeypatch
 ):

@@ -1,10 +1,12 @@
-"""The Python examples in the README run as they are written."""
+"""The README lists every job, and its Python examples run as they are written."""
 
 import re
 from pathlib import Path
 
 import pytest
 
+from panewise.plans import JOBS
+
 README = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
 EXAMPLES = re.findall(r"```python\n(.*?)```", README, re.DOTALL)
 
@@ -12,3 +14,8 @@ EXAMPLES = re.findall(r"```python\n(.*?)```", README, re.DOTALL)
 @pytest.mark.parametrize("example", EXAMPLES, ids=range(len(EXAMPLES)))
 def test_example_runs(spark, awkward_dir, tmp_path, example):
     exec(example, {"spark": spark, "data_dir": awkward_dir, "work": tmp_path})
+
+
+def test_every_job_is_listed():
+    listed = re.findall(r"^\| `(\w+)`", README.partition("## The jobs")[2], re.MULTILINE)
+    assert sorted(listed) == sorted(JOBS)

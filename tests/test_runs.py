@@ -1,5 +1,6 @@
 """Live runs, stopping, input that is out of order, and state that must be forgotten."""
 
+import os
 import time
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -82,7 +83,7 @@ def test_a_live_join_sees_its_table_change(spark, tmp_path, run):
     assert rows_of(names.read().select("view_id", "setting_name")) == [(1, "old"), (2, "new")]
 
 
-def test_a_watcher_picks_up_later_files_and_reads_none_twice(tmp_path, run):
+def test_a_watcher_reads_each_file_once_however_late_or_old(tmp_path, run):
     inbox, commits = tmp_path / "inbox", tmp_path / "job/checkpoints/lines/commits"
     inbox.mkdir()
 
@@ -96,6 +97,7 @@ def test_a_watcher_picks_up_later_files_and_reads_none_twice(tmp_path, run):
             deliver(name)
             wait_until((commits / str(batch_id)).exists)
     deliver("c")
+    os.utime(inbox / "c", (1, 1))
     assert rows_of(collect_lines(run(Mode.CATCH_UP), str(inbox))) == [(n, 1, "same") for n in "abc"]
 
 
@@ -166,13 +168,23 @@ def test_a_run_leaves_the_session_as_it_found_it(spark, empty_dir):
     assert spark.conf.getAll == before
 
 
-def test_old_windows_leave_the_state_store_but_not_the_table(spark, tmp_path, run):
+def test_old_windows_leave_the_state_store_but_not_the_table(spark, tmp_path, run, caplog):
     for day in (0, 3, 3):
         land_readings(tmp_path, [(day * DAY_MS, day * DAY_MS, 1)])
     table = custom_combiner_windows(spark, str(tmp_path), run(Mode.CATCH_UP, files_per_batch=1))
     assert rows_of(table.select("window_start_ms", "readings")) == [(0, 1), (3 * DAY_MS, 2)]
     assert spark.read.format("statestore").load(f"{tmp_path}/job/checkpoints/main").count() == 1
 
+    land_readings(tmp_path, [(0, 0, 1)])
+    custom_combiner_windows(spark, str(tmp_path), run(Mode.CATCH_UP))
+    assert "main batch 3 dropped rows" in caplog.text
+
+
+def test_windows_long_before_1970_are_not_taken_for_late(spark, tmp_path):
+    long_ago = -2_000 * 365 * DAY_MS
+    land_readings(tmp_path, [(long_ago, long_ago, 3)])
+    assert rows_of(custom_combiner_windows(spark, str(tmp_path))) == [(long_ago, 1, 0, 3.0)]
+
 
 def test_a_join_keeps_rows_for_the_latest_partner_and_then_forgets_them(spark, tmp_path, run):
     last_chance = DAY_MS + 30 * MINUTE_MS

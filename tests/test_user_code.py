@@ -111,6 +111,10 @@ def test_failures_and_timeouts_can_be_recorded(call):
     ]
 
 
+def test_the_time_limit_is_per_call(call):
+    assert call([1] * 30, max_in_flight=1, timeout_seconds=1) == [(1, 200, "1", None)] * 30
+
+
 def test_by_default_a_transport_failure_fails_the_job_and_closes_the_client(call, journal):
     with pytest.raises(PySparkException, match="refused"):
         call([0, -1])
