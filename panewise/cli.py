@@ -85,7 +85,8 @@ def _relay(spark: SparkSession, options: argparse.Namespace) -> None:
     )
     folder = options.folder or shared_folder(spark)
     with _stop_request() as stop:
-        run_relay(Run(spark, folder, Mode.LIVE, stop=stop), config)
+        pace = {"files_per_batch": options.files_per_batch, "interval_seconds": options.interval}
+        run_relay(Run(spark, folder, Mode.LIVE, stop=stop, **pace), config)
 
 
 def _daily_counts(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -160,12 +161,14 @@ def _parser() -> argparse.ArgumentParser:
     result.add_argument("--save", metavar="PATH", help="write the result to a new Parquet folder")
     result.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
 
-    stream = argparse.ArgumentParser(add_help=False)
+    pace = argparse.ArgumentParser(add_help=False)
+    pace.add_argument("--files-per-batch", type=int, help="input files per micro-batch")
+    pace.add_argument("--interval", type=float, default=0, help="seconds between live batches")
+
+    stream = argparse.ArgumentParser(add_help=False, parents=[pace])
     stream.add_argument("--folder", help="where the job keeps its outputs, state and checkpoints")
     stream.add_argument("--mode", choices=[m.value for m in Mode], default=Mode.BACKFILL.value)
-    stream.add_argument("--files-per-batch", type=int, help="input files per micro-batch")
     stream.add_argument("--disorder-ms", type=int, default=0, help="overlap of batches in log time")
-    stream.add_argument("--interval", type=float, default=0, help="seconds between live batches")
     stream.add_argument("--seconds", type=float, help="stop after this long")
 
     parser = argparse.ArgumentParser(prog="panewise", description=__doc__)
@@ -178,7 +181,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--set", **pairs, help="a parameter of the job, as JSON or plain text")
     run.set_defaults(action=_run_job)
 
-    relay = commands.add_parser("relay", parents=[session], help="repartition a message stream")
+    relay = commands.add_parser("relay", parents=[session, pace], help="repartition messages")
     relay.add_argument("--job-name", required=True)
     relay.add_argument("--job-id", required=True)
     relay.add_argument("--input", required=True, help="a path, or kafka://SERVERS/TOPIC")

@@ -31,7 +31,13 @@ def spread(rows: DataFrame) -> DataFrame:
 
 
 def clustered_for_writing(rows: DataFrame, *folder_columns: str) -> DataFrame:
-    """Bring each folder's rows together for few, large files; Spark splits heavy folders."""
+    """Bring each folder's rows together for few, large files.
+
+    Only adaptive execution splits heavy folders again. Where it is off, as it is in a query with a
+    state store, the rows stay in place instead of going through one task per folder.
+    """
+    if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") != "true":
+        return rows
     return rows.hint("rebalance", *folder_columns)
 
 

@@ -1,6 +1,7 @@
 """Impressions joined, as a stream, to the streams of views and actions."""
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,10 +9,10 @@ from pyspark.sql import functions as F
 from panewise.functions.time import MINUTE_MS
 from panewise.operators.sets import union_labelled
 from panewise.plans.promotions.rules import REACTION_MS, is_real_traffic
-from panewise.plans.tables import MAX_SKEW_MS, stream_table
+from panewise.plans.tables import MAX_SKEW_MS, read_table, stream_table
 from panewise.sinks.outputs import KeyedOutput
 from panewise.sources.logs import POSITION
-from panewise.streaming.joins import Pairing, unpaired_rows, write_pairs
+from panewise.streaming.joins import JoinInput, Pairing, unpaired_rows, write_pairs
 from panewise.streaming.runs import Run
 from panewise.streaming.steps import Step, append_steps
 
@@ -29,13 +30,11 @@ def shared_input_two_joins(spark: SparkSession, data_dir: str, run: Run | None =
     member. ``gap_ms`` is the other row's time minus the impression's.
     """
     run = run or Run.backfill(spark)
-    impressions = stream_table(run, data_dir, "impression_log").where(is_real_traffic())
-    impressions = impressions.select("member_id", *_TIMES, "impression_id")
-    views = stream_table(run, data_dir, "page_view_log")
-    actions = stream_table(run, data_dir, "action_log").where("NOT kind <=> 'ping'")
+    side = partial(_join_input, run, data_dir, _SAME_MEMBER)
+    impressions = side("impression_log", "impression_id", keep=is_real_traffic())
     others = {
-        "views": views.selectExpr("member_id", *_TIMES, "view_id AS other_id"),
-        "actions": actions.selectExpr("member_id", *_TIMES, "action_id AS other_id"),
+        "views": side("page_view_log", "view_id AS other_id"),
+        "actions": side("action_log", "action_id AS other_id", keep="NOT kind <=> 'ping'"),
     }
     outputs = {
         name: KeyedOutput(spark, run.path(name), partitions, key="member_id")
@@ -51,9 +50,9 @@ def shared_input_two_joins(spark: SparkSession, data_dir: str, run: Run | None =
 def impression_action_join(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """Each impression with each of its actions within thirty minutes; redeliveries pair once."""
     run = run or Run.backfill(spark)
-    shared = ("impression_id", *POSITION, *_TIMES)
-    impressions = stream_table(run, data_dir, "impression_log").select(*shared, "campaign")
-    actions = stream_table(run, data_dir, "action_log").select(*shared, "action_id", "kind")
+    side = partial(_join_input, run, data_dir, _SAME_IMPRESSION)
+    impressions = side("impression_log", *POSITION, "campaign")
+    actions = side("action_log", *POSITION, "action_id", "kind")
     pairs = run.output("pairs")
     write_pairs(
         run,
@@ -79,5 +78,12 @@ def impressions_without_action(
     return append_steps(run, "unanswered", [impressions, actions], unanswered)
 
 
+def _join_input(
+    run: Run, data_dir: str, pairing: Pairing, log: str, *columns: str, keep: Column | str = "true"
+) -> JoinInput:
+    stream = stream_table(run, data_dir, log).where(keep).selectExpr(pairing.key, *_TIMES, *columns)
+    return JoinInput(stream, history=read_table(run.spark, data_dir, log))
+
+
 def _gap(side: str, since_side: str) -> Column:
     return (F.col(f"{side}.event_ms") - F.col(f"{since_side}.event_ms")).alias("gap_ms")

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from panewise.functions.columns import ColumnOrName
 from panewise.functions.time import is_within
 from panewise.operators.sets import union_tagged
+from panewise.operators.sketches import heavy_keys
 from panewise.operators.time_joins import join_within, mark_partnered
 from panewise.sinks.keyed_table import KeyedTable
 from panewise.sinks.outputs import Output
@@ -18,6 +19,10 @@ from panewise.streaming.runs import InputEndedError, Mode, Run
 from panewise.streaming.state_store import CLOCK_OFFSET_MS, update_state_if_written
 from panewise.streaming.steps import Step
 
+# In a join with state, a key with this share of a side's rows is split that many ways.
+_HOT_SHARE = 0.01
+_SALTS = 32
+
 
 def feed_and_read_table(
     run: Run,
@@ -66,67 +71,111 @@ class Pairing:
         return now_ms - self.max_skew_ms - self.within_ms
 
 
+@dataclass(frozen=True)
+class JoinInput:
+    """One side of a stream join, and optionally its past rows, which show its hot keys."""
+
+    stream: DataFrame
+    history: DataFrame | None = None
+
+    def hot_keys(self, key: str) -> list:
+        """The keys, at most ``1 / _HOT_SHARE`` of them, that hold that share of the history."""
+        if self.history is None:
+            return []
+        return [row[key] for row in heavy_keys(self.history, key, _HOT_SHARE).collect()]
+
+
 def join_streams(
-    left: DataFrame, right: DataFrame, pairing: Pairing, disorder_ms: int = 0
+    left: DataFrame,
+    right: DataFrame,
+    pairing: Pairing,
+    disorder_ms: int = 0,
+    hot_on_left: Sequence = (),
+    hot_on_right: Sequence = (),
 ) -> DataFrame:
     """Every pair of rows, as the key and the structs ``left`` and ``right``.
 
     On streams this is Spark's stream-stream join, which forgets rows as the watermarks advance.
     Bounded inputs give the same pairs. Pass the smaller input as ``right``.
+
+    A micro-batch covers too little time for time to split a hot key. So on the side where a key
+    is hot its rows are dealt out over several salts, and the other side's are copied to each.
     """
     # One clock may run ahead by the skew while another row is late by as much.
     delay = f"{2 * pairing.max_skew_ms + disorder_ms + 1} milliseconds"
+    key = F.col(pairing.key)
+    is_split = {"left": key.isin(list(hot_on_left))}
+    is_split["right"] = key.isin(list(hot_on_right)) & ~is_split["left"]
 
-    def side(rows: DataFrame, name: str) -> DataFrame:
+    def side(rows: DataFrame, name: str, other: str) -> DataFrame:
         fields = [column for column in rows.columns if column not in (pairing.key, "log_ms")]
         timed = (
-            rows.where(F.col(pairing.key).isNotNull() & pairing.is_plausible())
+            rows.where(key.isNotNull() & pairing.is_plausible())
             .withColumn(f"{name}_time", F.timestamp_millis(F.col("event_ms") + CLOCK_OFFSET_MS))
             .withWatermark(f"{name}_time", delay)
         )
         records = timed.dropDuplicates() if pairing.distinct else timed
-        return records.select(pairing.key, f"{name}_time", F.struct(*fields).alias(name))
+        salts = (
+            F.when(is_split[name], F.array(F.pmod(F.hash(*fields), F.lit(_SALTS))))
+            .when(is_split[other], F.sequence(F.lit(0), F.lit(_SALTS - 1)))
+            .otherwise(F.array(F.lit(0)))
+        )
+        salt = F.explode(salts).alias(f"{name}_salt")
+        return records.select(key, f"{name}_time", salt, F.struct(*fields).alias(name))
 
     # Repeats the time bound in the form that Spark derives the expiry of state from.
     bound = F.expr(f"INTERVAL {pairing.within_ms} MILLISECONDS")
     in_reach = F.col("left_time").between(F.col("right_time") - bound, F.col("right_time") + bound)
-    sides, times = (side(left, "left"), side(right, "right")), ("left.event_ms", "right.event_ms")
-    pairs = join_within(*sides, pairing.key, *times, pairing.within_ms, in_reach)
-    return pairs.select(pairing.key, "left", "right")
+    return join_within(
+        side(left, "left", "right"),
+        side(right, "right", "left"),
+        pairing.key,
+        "left.event_ms",
+        "right.event_ms",
+        pairing.within_ms,
+        in_reach & (F.col("left_salt") == F.col("right_salt")),
+    ).select(key, "left", "right")
 
 
 def write_pairs(
     run: Run,
-    joins: Mapping[Output, tuple[DataFrame, DataFrame]],
+    joins: Mapping[Output, tuple[JoinInput, JoinInput]],
     pairing: Pairing,
     columns: Sequence[ColumnOrName],
 ) -> None:
-    """For each output, append the ``columns`` of the pairs of its left and right stream.
+    """For each output, append the ``columns`` of the pairs of its left and right input.
 
-    The joins run side by side, each with its own checkpoint. A backfill has both sides whole in
-    its one batch, so it joins them there instead of writing every row to the state store first.
+    The joins run side by side, each with its own checkpoint. Stored rows keep their salts, so the
+    hot keys are chosen once, in the first run. A backfill has both sides whole in its one batch,
+    and joins them there instead of writing every row to the state store first.
     """
-    is_backfill = run.mode is Mode.BACKFILL
-    run.require_unchanged("joins", "backfilled" if is_backfill else "incremental")
+    kind = "backfilled" if run.mode is Mode.BACKFILL else "incremental"
+    earlier = run.decide_once("joins", lambda: kind)
+    if earlier != kind:
+        raise ValueError(f"The joins in {run.folder} are {earlier} and cannot go on as {kind} ones")
 
-    def with_state(output: Output, left: DataFrame, right: DataFrame) -> DataStreamWriter:
+    def with_state(output: Output, left: JoinInput, right: JoinInput) -> DataStreamWriter:
         def append(pairs: DataFrame, batch_id: int) -> None:
             update_state_if_written(pairs, batch_id, output)
             output.append(pairs, batch_id)
 
-        pairs = join_streams(left, right, pairing, run.disorder_ms)
+        hot_keys = run.decide_once(
+            f"hot-keys-of-{output.folder.name}",
+            lambda: [left.hot_keys(pairing.key), right.hot_keys(pairing.key)],
+        )
+        pairs = join_streams(left.stream, right.stream, pairing, run.disorder_ms, *hot_keys)
         return pairs.select(*columns).writeStream.foreachBatch(append)
 
-    def in_one_batch(output: Output, left: DataFrame, right: DataFrame) -> DataStreamWriter:
+    def in_one_batch(output: Output, left: JoinInput, right: JoinInput) -> DataStreamWriter:
         def append(both: DataFrame, batch_id: int) -> None:
             if batch_id > 0:
                 raise InputEndedError(run.folder)
             sides = [both.where(F.col("tag") == tag).select(f"v{tag}.*") for tag in (0, 1)]
             output.append(join_streams(*sides, pairing).select(*columns), batch_id)
 
-        return union_tagged([left, right]).writeStream.foreachBatch(append)
+        return union_tagged([left.stream, right.stream]).writeStream.foreachBatch(append)
 
-    writer = in_one_batch if is_backfill else with_state
+    writer = in_one_batch if run.mode is Mode.BACKFILL else with_state
     run.execute({output.folder.name: writer(output, *sides) for output, sides in joins.items()})
 
 

@@ -1,5 +1,6 @@
 """Where a streaming job keeps its files, and for how long it runs."""
 
+import json
 import math
 import threading
 import time
@@ -7,6 +8,7 @@ from collections.abc import Callable, Mapping
 from contextlib import ExitStack
 from dataclasses import dataclass, field
 from enum import Enum
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -14,7 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from panewise.paths import SharedPath
 from panewise.session import is_single_machine, new_work_folder, session_settings
 from panewise.sinks.outputs import Output
-from panewise.streaming.progress import ProgressLog
+from panewise.streaming.monitor import QueryMonitor
 from panewise.streaming.state_store import STATE_STORE_SETTINGS
 
 StopRule = Callable[[StreamingQuery], bool]
@@ -50,8 +52,8 @@ class Run:
 
     ``files_per_batch`` limits the size of micro-batches. ``disorder_ms`` is how far behind the
     newest ``log_ms`` a row may be when it is read; see ``run_in_steps``. A live run starts a batch
-    at most every ``interval_seconds``. In any mode the run ends after ``seconds``, if given, and
-    when ``stop`` is set.
+    at most every ``interval_seconds``. In any mode the run ends at once when ``stop`` is set. After
+    ``seconds`` it ends too, but first finishes its batch, so that even a short run gets somewhere.
     """
 
     spark: SparkSession
@@ -78,11 +80,12 @@ class Run:
     def output(self, name: str) -> Output:
         return Output(self.spark, self.path(name))
 
-    def require_unchanged(self, name: str, choice: str) -> None:
-        """Record a choice that the job's state depends on, and hold later runs to it."""
-        earlier = SharedPath(self.spark, self.path("state")).record(name, choice)
-        if earlier != choice:
-            raise ValueError(f"The {name} in {self.folder} were {earlier}, but now are {choice}")
+    def decide_once(self, name: str, decide: Callable[[], Any]) -> Any:
+        """A choice that the job's state depends on: made by its first run and stored as JSON."""
+        state, file_name = SharedPath(self.spark, self.path("state")), f"{name}.json"
+        if not (state / file_name).exists():
+            state.record(file_name, json.dumps(decide()))
+        return json.loads((state / file_name).read_text())
 
     def each_batch(
         self,
@@ -114,17 +117,17 @@ class Run:
         """
         deadline = time.monotonic() + (math.inf if self.seconds is None else self.seconds)
         with session_settings(self.spark, self._settings()), ExitStack() as running:
-            queries, logs = [], []
+            monitors = []
             for name, writer in writers.items():
-                queries.append(self._start(writer, name))
-                logs.append(ProgressLog(name, queries[-1]))
-                running.callback(logs[-1].write)
-                running.callback(queries[-1].stop)
+                monitors.append(QueryMonitor(name, self._start(writer, name)))
+                running.callback(monitors[-1].stop)
+            queries = [monitor.query for monitor in monitors]
             while not all([query.awaitTermination(_POLL_SECONDS) for query in queries]):
-                for log in logs:
-                    log.write_if_due()
-                is_over = self.stop.is_set() or time.monotonic() >= deadline
-                if is_over or (until and all(map(until, queries))):
+                for monitor in monitors:
+                    monitor.log_if_due()
+                if self.stop.is_set() or (until and all(map(until, queries))):
+                    return False
+                if time.monotonic() >= deadline and all([m.has_ended_batch() for m in monitors]):
                     return False
         return True
 

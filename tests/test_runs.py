@@ -20,6 +20,7 @@ from panewise.plans.metrics import (
 from panewise.plans.promotions import impression_action_join, impressions_without_action
 from panewise.plans.settings import page_view_setting_names
 from panewise.plans.settings.table import settings_table
+from panewise.plans.tables import stream_table
 from panewise.plans.text.inbox import collect_lines
 from panewise.sinks.outputs import Snapshot
 from panewise.streaming.runs import Mode, Run
@@ -64,6 +65,14 @@ def test_live_totals_are_published_as_data_arrives(spark, tmp_path, run):
         wait_until(lambda: rows_of(totals.read()) == [(3, 2, 12, 7)])
 
 
+def test_the_time_limit_lets_the_current_batch_finish(spark, tmp_path, run):
+    land_readings(tmp_path, [(0, 0, 1)])
+    limited = run(Mode.LIVE, seconds=2)
+    readings = stream_table(limited, str(tmp_path), "metric_log")
+    assert not limited.each_batch(readings, lambda batch, batch_id: time.sleep(4))
+    assert (tmp_path / "job/checkpoints/main/commits/0").exists()
+
+
 def test_a_live_join_sees_its_table_change(spark, tmp_path, run):
     def land_change(number: int, name: str) -> None:
         change = {"member_id": 1, "is_delete": False, "setting_name": name}
@@ -205,6 +214,15 @@ def test_a_join_keeps_rows_for_the_latest_partner_and_then_forgets_them(spark, t
     assert rows_of(held.select("value.impression_id")) == [(4,), (5,)]
 
 
+def test_a_join_spreads_the_state_of_a_hot_key(spark, tmp_path, run):
+    land_events(tmp_path, "impression_log", list(range(200)), impression_id=1)
+    land_events(tmp_path, "action_log", [0], impression_id=1)
+    assert impression_action_join(spark, str(tmp_path), run(Mode.CATCH_UP)).count() == 200
+    state = spark.read.format("statestore").option("joinSide", "left")
+    held = state.load(f"{tmp_path}/job/checkpoints/pairs").groupBy("partition_id").count()
+    assert max(rows for _, rows in rows_of(held)) < 160
+
+
 def test_an_impression_is_unanswered_only_once_no_action_can_come(spark, tmp_path, run):
     def unanswered_at(*instants: int) -> list[tuple]:
         for instant in instants:
