@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from panewise.functions.time import DAY_MS
 from panewise.plans import JOBS
 from panewise.plans.messages.relays import RelayConfig, run_relay
-from panewise.plans.page_views.traffic import hourly_counts_table, merge_daily_counts
+from panewise.plans.page_views.hourly_counts import HourlyCounts
 from panewise.plans.tables import read_table
 from panewise.plans.text.inbox import collect_lines
 from panewise.plans.text.words import count_words_in_files
@@ -42,7 +42,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("panewise").setLevel(logging.INFO)
-    name = f"panewise {getattr(options, 'job', options.command)}"
+    name = f"panewise {_job_name(options)}"
     try:
         result = options.action(build_session(name, options.master, dict(options.conf)), options)
     except UsageError as error:
@@ -90,10 +90,10 @@ def _relay(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _daily_counts(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    table = hourly_counts_table(spark, options.folder)
+    counts = HourlyCounts(spark, options.folder)
     day_ms = (options.day - date(1970, 1, 1)).days * DAY_MS
-    merge_daily_counts(read_table(spark, options.data, "page_view_log"), table, day_ms)
-    return table.read()
+    counts.merge_day(read_table(spark, options.data, "page_view_log"), day_ms)
+    return counts.read()
 
 
 def _count_words(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -111,7 +111,7 @@ def _run_from(spark: SparkSession, options: argparse.Namespace, stop: threading.
         raise UsageError(f"--mode {mode.value} needs a --folder to resume from")
     if mode is Mode.BACKFILL and options.files_per_batch:
         raise UsageError("a backfill reads its input as one batch")
-    return Run(
+    run = Run(
         spark,
         options.folder or new_work_folder(spark, "run"),
         mode,
@@ -121,6 +121,15 @@ def _run_from(spark: SparkSession, options: argparse.Namespace, stop: threading.
         seconds=options.seconds,
         stop=stop,
     )
+    # Another job would take over the read positions and skip what the first has read.
+    owner = run.decide_once("job", lambda: _job_name(options))
+    if owner != _job_name(options):
+        raise UsageError(f"{run.folder} belongs to {owner}")
+    return run
+
+
+def _job_name(options: argparse.Namespace) -> str:
+    return getattr(options, "job", options.command)
 
 
 @contextmanager
@@ -194,7 +203,7 @@ def _parser() -> argparse.ArgumentParser:
     daily = commands.add_parser(
         "daily-counts", parents=[session, result], help="add one day to the hourly view counts"
     )
-    daily.add_argument("day", type=date.fromisoformat, help="a finished UTC day, as YYYY-MM-DD")
+    daily.add_argument("day", type=date.fromisoformat, help="a UTC day of arrival, as YYYY-MM-DD")
     daily.add_argument("--data", required=True, help="the folder with the tables")
     daily.add_argument("--folder", required=True, help="the stored counts")
     daily.set_defaults(action=_daily_counts)

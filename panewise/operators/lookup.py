@@ -1,6 +1,7 @@
 """Looking rows up in a table that has one entry per key."""
 
 from collections.abc import Sequence
+from functools import reduce
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -34,9 +35,9 @@ def lookup(
     * otherwise both are shuffled, and hot keys are salted.
 
     Salting needs a look at the rows, so for a stream call this inside ``foreachBatch``. If they
-    are costly to compute, pass their source as ``probe`` to look for hot keys there.
+    are costly to compute, pass their source as ``probe`` to judge size and hot keys by.
     """
-    keys = list(keys)
+    keys, probe = list(keys), probe or rows
     how = "inner" if on_missing == "drop" else "left"
     if on_missing == "error":
         table = table.withColumn("_found", F.lit(True))
@@ -45,16 +46,28 @@ def lookup(
         joined = rows.join(F.broadcast(table), keys, how)
     elif rows.isStreaming:
         joined = rows.join(table, keys, how)
-    elif is_small(rows):
+    elif is_small(probe):
         joined = rows.join(table.join(rows.select(*keys), keys, "left_semi"), keys, how)
     else:
-        joined = _salted_join(rows, table, keys, how, find_hot(probe or rows, keys))
+        joined = _salted_join(rows, table, keys, how, find_hot(probe, keys))
 
     if on_missing == "error":
         return require(joined, F.col("_found"), "No entry for", keys).drop("_found")
     return joined
 
 
+def lookup_in_each(rows: DataFrame, tables: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """``lookup`` in several tables with the same keys; a miss in one gives nulls for that one.
+
+    Tables that would each shuffle the rows are joined to each other first, so that it happens once.
+    """
+    small = [table for table in tables if is_small(table)]
+    large = [table for table in tables if not is_small(table)]
+    if large and not is_small(rows):
+        large = [reduce(lambda left, right: left.join(right, list(keys), "full"), large)]
+    return reduce(lambda found, table: lookup(found, table, keys, probe=rows), large + small, rows)
+
+
 def require(rows: DataFrame, condition: Column, message: str, shown: Sequence[str]) -> DataFrame:
     """Pass rows through, failing the job with the ``shown`` columns of one that breaks a rule."""
     details = F.to_json(F.struct(*shown), {"ignoreNullFields": "false"})

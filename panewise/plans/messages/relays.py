@@ -61,8 +61,8 @@ def run_relay(run: Run, config: RelayConfig) -> None:
     if topic := KafkaTopic.parse(config.output):
         relayed = KafkaOutput(topic, value="msg_value")
     else:
-        relayed = KeyedOutput(spark, config.output, config.partitions)
-    rejected = Output(spark, config.rejects or run.path("rejected"))
+        relayed = run.claim(KeyedOutput(spark, config.output, config.partitions))
+    rejected = run.claim(Output(spark, config.rejects or run.path("rejected")))
     out_key = (java_string_hash("msg_value") % config.buckets).cast("string").alias("out_key")
 
     def relay(batch: DataFrame, batch_id: int) -> None:

@@ -11,6 +11,7 @@ from panewise.plans.page_views.fields import (
     query_string_params,
     record_expressions,
 )
+from panewise.plans.page_views.hourly_counts import hourly_counts_daily_merge
 from panewise.plans.page_views.ingest import (
     dedup_page_views,
     keyed_log_decode,
@@ -22,7 +23,6 @@ from panewise.plans.page_views.journeys import member_sessions, page_importance,
 from panewise.plans.page_views.traffic import (
     approx_load_percentiles,
     approx_unique_members,
-    hourly_counts_daily_merge,
     segment_views_hourly,
     top_pages_hourly,
 )

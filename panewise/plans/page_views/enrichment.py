@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panewise.operators.layout import spread
-from panewise.operators.lookup import lookup
+from panewise.operators.lookup import lookup, lookup_in_each
 from panewise.operators.remote import Response, ServiceClient, call_service, lookup_in_store
 from panewise.operators.sets import union_all
 from panewise.paths import SharedPath
@@ -119,12 +119,13 @@ def page_view_full_enrichment(
         settings = settings.where("NOT is_delete")
         profiles = read_table(spark, data_dir, "member_profiles")
         catalog = read_table(spark, data_dir, "page_catalog")
-        # The two tables by member are joined first, so that the views meet them in one pass.
-        members = settings.selectExpr("member_id", "setting_name", "true AS has_setting").join(
-            profiles.selectExpr("member_id", "segment", "true AS has_profile"), "member_id", "full"
-        )
+        by_member = [
+            settings.selectExpr("member_id", "setting_name", "true AS has_setting"),
+            profiles.selectExpr("member_id", "segment", "true AS has_profile"),
+        ]
         pages = catalog.selectExpr("page_id", "section", "true AS has_page")
-        enriched = lookup(lookup(views, members, ["member_id"]), pages, ["page_id"])
+        with_members = lookup_in_each(views, by_member, ["member_id"])
+        enriched = lookup(with_members, pages, ["page_id"], probe=views)
         columns = (*views.columns, "setting_name", "segment", "section", misses.alias("misses"))
         output.append(enriched.select(*columns), batch_id)
 

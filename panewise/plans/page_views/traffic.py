@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from panewise.functions.time import DAY_MS, HOUR_MS, floor_to
 from panewise.operators.sets import union_all
 from panewise.operators.sketches import distinct_summaries, estimate_distinct
-from panewise.plans.tables import distinct_records, has_plausible_time, read_table, stream_table
+from panewise.plans.tables import has_plausible_time, read_table, stream_table
 from panewise.session import new_work_folder
 from panewise.sinks.keyed_table import AddUp, KeyedTable
 from panewise.sinks.outputs import Snapshot
@@ -41,38 +41,6 @@ def segment_views_hourly(spark: SparkSession, data_dir: str, run: Run | None = N
     return table.read()
 
 
-def hourly_counts_table(spark: SparkSession, folder: str) -> KeyedTable:
-    """The stored ``views`` per hour and page, and the number of daily ``runs`` that added any."""
-    return KeyedTable(spark, folder, AddUp(["hour_ms", "page_id"], ["views", "runs"]))
-
-
-def merge_daily_counts(views: DataFrame, table: KeyedTable, day_ms: int) -> None:
-    """Add the views that arrived on one finished UTC day to the hours they happened in.
-
-    The day is the id of the upsert, so repeating a run, finished or not, counts nothing twice.
-    """
-    arrivals = views.where(F.col("log_ms").between(day_ms, day_ms + DAY_MS - 1))
-    counts = (
-        distinct_records(arrivals, "event_ms", "page_id")
-        .groupBy(floor_to("event_ms", HOUR_MS).alias("hour_ms"), "page_id")
-        .agg(F.count("*").alias("views"), F.lit(1).cast("bigint").alias("runs"))
-    )
-    table.upsert(counts, day_ms // DAY_MS, is_merged=True)
-
-
-def hourly_counts_daily_merge(
-    spark: SparkSession, data_dir: str, folder: str | None = None
-) -> DataFrame:
-    """Hourly views per page, built in daily runs that correct earlier hours for late records."""
-    table = hourly_counts_table(spark, folder or new_work_folder(spark, "hourly-counts"))
-    views = read_table(spark, data_dir, "page_view_log")
-    days = views.agg(F.collect_set(floor_to("log_ms", DAY_MS))).first()[0]
-    # An empty log still gets one run, which creates the empty table.
-    for day_ms in sorted(days) or [0]:
-        merge_daily_counts(views, table, day_ms)
-    return table.read()
-
-
 def top_pages_hourly(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
     """The ten pages with the most distinct views in every hour, with their titles."""
     ranking = Window.partitionBy("hour_ms").orderBy(F.desc("views"), "page_id")

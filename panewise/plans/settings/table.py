@@ -58,7 +58,7 @@ def settings_table_upsert(spark: SparkSession, data_dir: str, run: Run | None =
     """The stored table of every present member's setting, kept current from the change stream."""
     run = run or Run.backfill(spark)
     table = settings_table(spark, run.folder)
-    run.each_batch(settings_feed(run, data_dir), table.upsert, name="feed")
+    run.each_batch(settings_feed(run, data_dir), table.feed, name="feed")
     return table.read().select(
         member_key().alias("member_key"), "setting_name", "last_modified", "change_seq"
     )
@@ -67,12 +67,16 @@ def settings_table_upsert(spark: SparkSession, data_dir: str, run: Run | None =
 def settings_bootstrap_merge(
     spark: SparkSession, data_dir: str, folder: str | None = None
 ) -> DataFrame:
-    """Start the table from the export, merge the overlapping changes and report their effect."""
+    """Start the table from the export, merge the overlapping changes and report their effect.
+
+    ``settings_table_upsert`` can then keep the table in the same folder current.
+    """
     table = settings_table(spark, folder or new_work_folder(spark, "settings"))
-    table.upsert(exported_versions(spark, data_dir), batch_id=0, is_merged=True)
+    export = exported_versions(spark, data_dir)
+    table.upsert(export, is_merged=True)
     table.upsert(read_table(spark, data_dir, "setting_changes").select("member_id", *VERSION))
 
-    exported = table.stored(before=1).select("member_id", F.lit(True).alias("was_exported"))
+    exported = export.select("member_id", F.lit(True).alias("was_exported"))
     was_exported = F.col("was_exported").isNotNull()
     effect = (
         F.when(F.col("change_seq").isNull(), "kept")
@@ -145,7 +149,7 @@ def setting_member_counts(spark: SparkSession, data_dir: str, run: Run | None =
     the rest of the table is never recounted.
     """
     run = run or Run.backfill(spark)
-    table = settings_table(spark, run.folder)
+    table = settings_table(spark, run.path("state"), "counted-settings")
     counts = KeyedTable(spark, run.path("member-counts"), AddUp(["setting_name"], ["members"]))
 
     def counted(versions: DataFrame, sign: int) -> DataFrame:

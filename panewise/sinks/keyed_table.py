@@ -85,6 +85,14 @@ class KeyedTable:
         if len(recent) + 1 >= self._rewrite_every:
             self._full.replace(self.stored(), max([batch_id, *recent]))
 
+    def feed(self, rows: DataFrame, batch_id: int) -> None:
+        """``upsert`` for the batches of a stream, also in a table that had other writers before.
+
+        The stream's ids could collide with theirs. They are only needed where applying a retried
+        batch again would do harm; otherwise the table numbers the batch itself.
+        """
+        self.upsert(rows, None if isinstance(self._merge, GreatestWins) else batch_id)
+
     def read(self) -> DataFrame:
         """The table's entries."""
         rows = self.stored()

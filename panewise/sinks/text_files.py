@@ -16,7 +16,8 @@ def deliver_files(rows: DataFrame, folder: str, name: ColumnOrName, body: Column
 
     Spark's text writer picks its own file names and adds line ends, so the executors write these
     files themselves. Each is moved into place once complete: a job watching the folder never
-    sees part of a file, and a retried task leaves delivered files alone.
+    sees part of a file, and a retried task leaves delivered files alone. The folder must be on a
+    file system that PyArrow can open; for HDFS that takes ``libhdfs``.
     """
     drafts = SharedPath(rows.sparkSession, f"{folder}/_drafts")
     drafts.make_folder()

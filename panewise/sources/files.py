@@ -27,8 +27,9 @@ def watch_lines(spark: SparkSession, folder: str, files_per_batch: int | None =
     Numbering its lines takes the whole file, so here a file is the unit of work.
     """
     files = file_stream_reader(spark, files_per_batch).text(folder, wholetext=True)
+    # Spark gives the name escaped as part of a URI, where a plus sign stands for itself.
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     numbered = files.select(
-        F.col("_metadata.file_name").alias("file_name"),
-        F.posexplode(lines("value")).alias("line_no", "line"),
+        name.alias("file_name"), F.posexplode(lines("value")).alias("line_no", "line")
     )
     return numbered.withColumn("line_no", F.col("line_no") + 1)

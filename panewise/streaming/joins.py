@@ -44,8 +44,8 @@ def feed_and_read_table(
 
     writers = {"main": stream.writeStream.foreachBatch(read)}
     if run.mode is Mode.LIVE:
-        writers["feed"] = changes.writeStream.foreachBatch(table.upsert)
-    if replace(run, mode=Mode.CATCH_UP).each_batch(changes, table.upsert, name="feed"):
+        writers["feed"] = changes.writeStream.foreachBatch(table.feed)
+    if replace(run, mode=Mode.CATCH_UP).each_batch(changes, table.feed, name="feed"):
         run.execute(writers)
 
 

@@ -4,6 +4,7 @@ import json
 import math
 import threading
 import time
+import uuid
 from collections.abc import Callable, Mapping
 from contextlib import ExitStack
 from dataclasses import dataclass, field
@@ -87,6 +88,16 @@ class Run:
             state.record(file_name, json.dumps(decide()))
         return json.loads((state / file_name).read_text())
 
+    def claim(self, output: Output) -> Output:
+        """Reserve an output outside the run's folder, because batch ids belong to one checkpoint.
+
+        A second job would find its own ids taken there, and skip those batches as written.
+        """
+        writer = self.decide_once("writer", lambda: uuid.uuid4().hex)
+        if output.folder.record("_writer.txt", writer) != writer:
+            raise ValueError(f"{output.folder} is written by another job")
+        return output
+
     def each_batch(
         self,
         stream: DataFrame,

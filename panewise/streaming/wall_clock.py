@@ -32,7 +32,7 @@ def count_by_wall_clock(
 
     A pane has its own ``records`` (discarding) and ``records_so_far`` (accumulating). A key that
     stays idle for ``forget_after_ms`` is forgotten, and starts again at pane 0 if it returns.
-    Rows are counted within each task first, so a heavy key reaches its timer as a few counts.
+    Rows are counted before the shuffle, so a hot key reaches its timer as one row per Arrow batch.
     """
 
     def fire(

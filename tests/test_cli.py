@@ -32,6 +32,13 @@ def test_a_job_takes_parameters_and_resumes_in_its_folder(tmp_path, result_of):
     assert result_of(f"{job} --mode finish") == [(0, "EARLY", 300_000, 3)]
 
 
+def test_a_folder_serves_only_one_job(empty_dir, tmp_path, result_of, capsys):
+    result_of(f"run prefix_messages --data {empty_dir} --folder {tmp_path}")
+    with pytest.raises(SystemExit):
+        result_of(f"run keyed_log_decode --data {empty_dir} --folder {tmp_path}")
+    assert "belongs to prefix_messages" in capsys.readouterr().err
+
+
 def test_a_relay_stops_on_time_and_resumes_under_its_name_and_id(spark, tmp_path):
     relay = (
         f"relay --job-name copy --job-id 1 --input {tmp_path}/message_log.parquet "
@@ -54,9 +61,10 @@ def test_a_daily_run_takes_only_its_own_day(tmp_path, result_of):
 
 
 def test_text_files_are_counted_and_watched(tmp_path, result_of):
-    (tmp_path / "note.txt").write_text("It's a\ntest.")
+    name = "a b+c%.txt"
+    (tmp_path / name).write_text("It's a\ntest.")
     assert result_of(f"count-words {tmp_path}") == [(3,)]
-    assert result_of(f"watch {tmp_path}") == [("note.txt", 1, "It's a"), ("note.txt", 2, "test.")]
+    assert result_of(f"watch {tmp_path}") == [(name, 1, "It's a"), (name, 2, "test.")]
 
 
 @pytest.mark.parametrize(

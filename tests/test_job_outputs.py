@@ -1,5 +1,7 @@
 """What jobs store beside the result that they return."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -11,7 +13,7 @@ from panewise.plans.messages import (
     mirror_bag_diff,
     prefix_messages,
 )
-from panewise.plans.messages.relays import mark_messages
+from panewise.plans.messages.relays import RelayConfig, mark_messages, run_relay
 from panewise.plans.metrics import keyed_max_and_mean
 from panewise.plans.page_views import (
     async_rest_enrich,
@@ -20,7 +22,7 @@ from panewise.plans.page_views import (
     page_view_archive,
     page_view_forward_task,
 )
-from panewise.plans.page_views.traffic import hourly_counts_table, merge_daily_counts
+from panewise.plans.page_views.hourly_counts import HourlyCounts
 from panewise.plans.promotions import (
     envelope_router,
     literal_weights_score,
@@ -28,9 +30,13 @@ from panewise.plans.promotions import (
     shared_input_two_joins,
 )
 from panewise.plans.promotions.routing import ROUTE_PARTITIONS
-from panewise.plans.settings import page_view_settings_strict, settings_bootstrap_merge
+from panewise.plans.settings import (
+    page_view_settings_strict,
+    settings_bootstrap_merge,
+    settings_table_upsert,
+)
 from panewise.plans.settings.table import settings_table
-from panewise.plans.tables import read_table
+from panewise.plans.tables import read_table, table_path
 from panewise.sinks.outputs import Snapshot
 from panewise.streaming.runs import Run
 from tests.comparing import assert_same_rows, records, rows_of, run_sql
@@ -67,6 +73,13 @@ def test_the_relay_sets_aside_messages_without_a_text(spark, awkward_dir, run):
     assert_same_rows(run.output("rejected").read(), messages.where("msg_value IS NULL"))
 
 
+def test_a_relay_refuses_the_output_of_another(spark, awkward_dir, run):
+    config = RelayConfig("copy", "1", table_path(awkward_dir, "message_log"), run.path("out"))
+    run_relay(run, config)
+    with pytest.raises(ValueError, match="another job"):
+        run_relay(run, replace(config, job_id="2"))
+
+
 def test_every_message_is_whole_in_the_main_or_the_side_output(spark, awkward_dir, run):
     late_record_side_output(spark, awkward_dir, run)
     messages = read_table(spark, awkward_dir, "message_log")
@@ -122,10 +135,29 @@ def test_merging_the_same_changes_again_leaves_the_table_as_it_is(spark, awkward
     )
 
 
+def test_a_table_started_from_the_export_goes_on_with_the_stream(spark, tmp_path):
+    def change(member_id: int) -> dict:
+        return {"member_id": member_id, "last_modified": 1, "change_seq": 1, "is_delete": False}
+
+    land(tmp_path, "settings_dump", [change(1)])
+    land(tmp_path, "setting_changes", [change(2)])
+    settings_bootstrap_merge(spark, str(tmp_path), f"{tmp_path}/job")
+    land(tmp_path, "setting_changes", [change(3)])
+    table = settings_table_upsert(spark, str(tmp_path), Run(spark, f"{tmp_path}/job"))
+    assert rows_of(table.select("member_key")) == [("1",), ("2",), ("3",)]
+
+
+def test_a_day_that_was_merged_before_it_was_over_is_completed(spark, tmp_path):
+    for instants in ([-1, 0], [1, DAY_MS]):
+        land_events(tmp_path, "page_view_log", instants, event_ms=0)
+        counts = hourly_counts_daily_merge(spark, str(tmp_path), f"{tmp_path}/counts")
+    assert rows_of(counts) == [(0, None, 4, 3)]
+
+
 def test_repeated_daily_runs_count_nothing_twice(spark, awkward_dir, tmp_path):
     views = read_table(spark, awkward_dir, "page_view_log")
     for day in (-3, -2, -2):
-        merge_daily_counts(views, hourly_counts_table(spark, str(tmp_path)), day * DAY_MS)
+        HourlyCounts(spark, str(tmp_path)).merge_day(views, day * DAY_MS)
     assert_same_rows(
         hourly_counts_daily_merge(spark, awkward_dir, str(tmp_path)),
         run_sql(sql_definition(hourly_counts_daily_merge), awkward_dir),

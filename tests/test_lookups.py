@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from panewise.operators.chains import follow_links
-from panewise.operators.lookup import lookup
+from panewise.operators.lookup import lookup, lookup_in_each
 from panewise.operators.remote import lookup_in_store
 from panewise.operators.time_joins import join_as_of
 from panewise.plans.members import remote_table_snapshot
@@ -40,6 +40,18 @@ def test_a_miss_can_fail_the_job_naming_its_key(look_up):
         look_up(on_missing="error").collect()
 
 
+def test_a_few_rows_cut_large_tables_down_to_their_keys(spark, frame):
+    odd, low = spark.range(1, 4_000_000, 2), spark.range(2_000_000)
+    tables = [odd.withColumn("odd", F.lit(True)), low.withColumn("low", F.lit(True))]
+    found = lookup_in_each(frame([1, 2, 3_000_001, None], "id bigint"), tables, ["id"])
+    assert rows_of(found) == [
+        (None, None, None),
+        (1, True, True),
+        (2, None, True),
+        (3_000_001, True, None),
+    ]
+
+
 def test_each_row_gets_the_version_of_its_time(frame, any_size):
     views = frame([(1, 500), (1, 2000), (1, 3000), (2, 2000)], "member int, ms bigint")
     changes = frame([(1, 1000, "old"), (1, 3000, "new")], "member int, since bigint, name string")
