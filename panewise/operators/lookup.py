@@ -76,7 +76,15 @@ def require(rows: DataFrame, condition: Column, message: str, shown: Sequence[st
 
 
 def having_keys(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The part of a table whose keys occur among some rows. Here null is a key like any other."""
+    """The part of a table whose keys occur among some rows. Here null is a key like any other.
+
+    A large table is first cut to the range of the rows' first key. Where keys grow with time, as
+    ids tend to, the scan then skips nearly all of it.
+    """
+    if not is_small(table):
+        first_key = F.col(keys[0])
+        lowest, highest = rows.agg(F.min(first_key), F.max(first_key)).first()
+        table = table.where(first_key.isNull() | first_key.between(lowest, highest))
     wanted = rows.select(*[F.col(key).alias(f"_wanted_{key}") for key in keys]).distinct()
     same_key = [F.col(key).eqNullSafe(F.col(f"_wanted_{key}")) for key in keys]
     return table.join(wanted, same_key, "left_semi")

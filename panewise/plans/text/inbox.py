@@ -6,18 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panewise.plans.tables import read_table
-from panewise.session import new_work_folder
+from panewise.session import default_settings, new_work_folder
 from panewise.sinks.text_files import deliver_files
 from panewise.sources.files import watch_lines
 from panewise.streaming.runs import Mode, Run
 
+# By default a task takes at most 32 files, however small, and writes a tiny output file for them.
+_SMALL_FILES = {"spark.sql.files.openCostInBytes": "64k"}
+
 
 def collect_lines(run: Run, inbox: str) -> DataFrame:
     """Append the numbered lines of each file that no earlier run has read.
 
     A live run also picks up the files that land while it is going. Returns all lines so far.
     """
-    return run.to_files(watch_lines(run.spark, inbox, run.files_per_batch), "lines")
+    with default_settings(run.spark, _SMALL_FILES):
+        return run.to_files(watch_lines(run.spark, inbox, run.files_per_batch), "lines")
 
 
 def text_file_stream(

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from panewise.paths import SharedPath
-from panewise.session import is_single_machine, new_work_folder, session_settings
+from panewise.session import default_settings, is_single_machine, new_work_folder
 from panewise.sinks.outputs import Output
 from panewise.streaming.monitor import QueryMonitor
 from panewise.streaming.state_store import STATE_STORE_SETTINGS
@@ -24,6 +24,9 @@ StopRule = Callable[[StreamingQuery], bool]
 
 _POLL_SECONDS = 0.1
 
+# A query copies the session's settings as it starts, and must not get those meant for another.
+_STARTING = threading.Lock()
+
 
 class InputEndedError(RuntimeError):
     """More input came after a job had closed everything on the assumption that none would."""
@@ -127,7 +130,9 @@ class Run:
         are stopped and its error is raised.
         """
         deadline = time.monotonic() + (math.inf if self.seconds is None else self.seconds)
-        with session_settings(self.spark, self._settings()), ExitStack() as running:
+        # By default, looking up the files of a batch takes one task for each file.
+        listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": self._cores()}
+        with default_settings(self.spark, listing), ExitStack() as running:
             monitors = []
             for name, writer in writers.items():
                 monitors.append(QueryMonitor(name, self._start(writer, name)))
@@ -143,24 +148,18 @@ class Run:
         return True
 
     def _start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
+        settings = dict(STATE_STORE_SETTINGS)
+        if is_single_machine(self.spark):
+            # Each partition is a state store of its own, which adaptive execution cannot merge.
+            settings["spark.sql.shuffle.partitions"] = self._cores()
         if self.mode is Mode.LIVE:
             writer = writer.trigger(processingTime=f"{self.interval_seconds:.3f} seconds")
         else:
             writer = writer.trigger(availableNow=True)
-        return writer.option("checkpointLocation", self.path(f"checkpoints/{name}")).start()
-
-    def _settings(self) -> dict[str, str]:
-        """Spark settings for the queries, except those that were made on the session."""
-        cores = self.spark.sparkContext.defaultParallelism
-        settings = {
-            **STATE_STORE_SETTINGS,
-            # Otherwise looking up the files of a batch takes one task for each file.
-            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
-        }
-        if is_single_machine(self.spark):
-            # Each partition is a state store of its own, which adaptive execution cannot merge.
-            settings["spark.sql.shuffle.partitions"] = str(cores)
-        if self.mode is not Mode.LIVE:
             # The next batch with data evicts old state just as well as a batch made for that.
             settings["spark.sql.streaming.noDataMicroBatches.enabled"] = "false"
-        return {k: v for k, v in settings.items() if self.spark.conf.get(k, None) is None}
+        with _STARTING, default_settings(self.spark, settings):
+            return writer.option("checkpointLocation", self.path(f"checkpoints/{name}")).start()
+
+    def _cores(self) -> str:
+        return str(self.spark.sparkContext.defaultParallelism)

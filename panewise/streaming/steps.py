@@ -179,16 +179,18 @@ def run_in_steps(run: Run, streams: Sequence[DataFrame], handle: Callable[..., N
         waiting = state.carried("waiting").read_before(number)
         rows = batch.withColumn("_clock", F.lit(LONG_AGO_MS))
         rows = rows if waiting is None else rows.unionByName(waiting)
-        since_ms = now_ms = LONG_AGO_MS
-        if waiting is not None or not is_final:
-            since_ms, now_ms = _read_clock(rows, len(streams), run.disorder_ms)
 
         with ExitStack() as cleanup:
-            now_ms = NEVER_MS + 1 if is_final else now_ms
-            step = Step(state, cleanup, number, since_ms, now_ms)
             if not is_final:
-                rows = rows.withColumn("_clock", F.lit(now_ms).cast("bigint"))
-                rows = step.settle("waiting", rows, F.col("log_ms") < now_ms)
+                rows = cleanup.enter_context(cached(rows))
+            since_ms = now_ms = LONG_AGO_MS
+            if waiting is not None or not is_final:
+                since_ms, now_ms = _read_clock(rows, len(streams), run.disorder_ms)
+            step = Step(state, cleanup, number, since_ms, NEVER_MS + 1 if is_final else now_ms)
+            if not is_final:
+                held_back = rows.where(F.col("log_ms") >= now_ms)
+                step.carry("waiting", held_back.withColumn("_clock", F.lit(now_ms).cast("bigint")))
+                rows = rows.where(F.col("log_ms") < now_ms)
             parts = [rows.where(f"_stream = {i}").select(s.columns) for i, s in enumerate(streams)]
             handle(step, *parts)
 

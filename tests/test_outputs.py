@@ -89,7 +89,7 @@ def test_a_snapshot_removes_only_old_versions_that_it_wrote_itself(spark, frame,
     assert snapshot.batch_ids() == [0, 3, 4] and rows_of(snapshot.read()) == [(4,)]
 
 
-def test_a_delete_outlives_rewrites_and_older_changes(spark, frame, tmp_path):
+def test_a_delete_outlives_rewrites_and_older_changes(spark, frame, tmp_path, any_size):
     latest = GreatestWins(["key"], ["version"])
     table = KeyedTable(spark, str(tmp_path), latest, F.col("name").isNotNull(), rewrite_every=2)
     changes = [("a", 1, "x"), ("a", 3, None), (None, 1, "y"), ("a", 2, "z"), (None, 2, "w")]

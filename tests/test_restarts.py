@@ -70,3 +70,12 @@ def test_result_is_the_same_in_pieces(spark, awkward_dir, tmp_path, name):
             for rows in (result, expected)
         )
     assert_same_rows(result, expected)
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["dedup_page_views", "discarding_key_panes", "running_high_marks", "setting_member_counts"],
+)
+def test_large_state_with_hot_keys_gives_the_same(spark, as_if_large, awkward_dir, tmp_path, name):
+    result = run_in_pieces(spark, tmp_path, name, awkward_tables())
+    assert_same_rows(result, run_sql(sql_definition(JOBS[name]), awkward_dir))
