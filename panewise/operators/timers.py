@@ -10,12 +10,13 @@ For a hot key that pass is split by time, into spans of a few delays each:
    last timer would then fire. Only arrivals near the span's start qualify.
 2. Per key, go over those few arrivals alone, to learn which timer runs across each boundary.
 3. In every span, go over all arrivals, starting from the timer that is carried in.
+
+Throughout, ``_at`` is the instant of an arrival and ``_until`` the end of the timer it would set.
 """
 
-from collections import deque
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import partial
-from itertools import tee
+from bisect import bisect_left
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +28,6 @@ from panewise.functions.time import floor_to
 
 DELAYS_PER_SPAN = 32
 
-# Whether an arrival is the first of its group, its instant, and when a timer set by it would end.
-_Arrivals = Iterable[tuple[bool, int, int]]
-
 
 def with_timers(
     arrivals: DataFrame,
@@ -44,37 +42,40 @@ def with_timers(
     Pass at most one row per key and instant, and the keys to split as ``find_hot`` gives them.
     A task then sorts at most one row per millisecond of a span, however hot the key.
     """
+    if delay_ms <= 0:
+        raise ValueError("A timer's delay must be positive")
     timed = arrivals.withColumns({"_at": F.col(time), "_until": F.col(time) + delay_ms})
     if is_hot is None:
-        scanned = _scan(timed, keys, F.asc("_at"), _timer_starts)
+        waiting = _set_timers(timed, keys)
     else:
         span_ms = delays_per_span * delay_ms
         timed = timed.withColumn("_span", F.when(is_hot, floor_to(time, span_ms)))
         carried_in = _timers_across_spans(timed.where(is_hot), keys, delay_ms, span_ms)
-        scanned = (
-            timed.unionByName(carried_in, allowMissingColumns=True)
-            .transform(_scan, [*keys, "_span"], F.asc("_at"), _timer_starts)
-            .where(F.col(time).isNotNull())
-        )
-    return scanned.select(*arrivals.columns, (F.col("_scanned") + delay_ms).alias("timer_ms"))
+        in_spans = timed.unionByName(carried_in, allowMissingColumns=True)
+        waiting = _set_timers(in_spans, [*keys, "_span"]).where(F.col(time).isNotNull())
+    return waiting.select(*arrivals.columns, (F.col("_set_at") + delay_ms).alias("timer_ms"))
 
 
 def _timers_across_spans(
     timed: DataFrame, keys: Sequence[str], delay_ms: int, span_ms: int
 ) -> DataFrame:
     """For each timer that is set in one span and fires in the next, an arrival in that next one."""
-    spans = [*keys, "_span"]
-    previous = F.lead("_at").over(Window.partitionBy(*spans).orderBy(F.desc("_at")))
-    may_set_first = previous.isNull() | (previous < F.col("_span") + delay_ms)
-    shortcuts = (
-        timed.select(*spans, "_at", "_until", may_set_first.alias("_may_set_first"))
-        .transform(_scan, spans, F.desc("_at"), _last_timers)
-        .where("_may_set_first")
-        .select(*keys, "_at", F.col("_scanned").alias("_until"))
-    )
+
+    def shortcuts(span: pa.Table) -> pa.Table:
+        """The arrivals that could set the span's first timer, each running until its last ends."""
+        instants = np.sort(span["_at"].to_numpy())
+        firsts = instants[: instants.searchsorted(span["_span"][0].as_py() + delay_ms) + 1]
+        ends = firsts + delay_ms
+        while (is_followed := ends <= instants[-1]).any():
+            ends[is_followed] = instants[instants.searchsorted(ends[is_followed])] + delay_ms
+        key_columns = {key: span[key][: len(firsts)] for key in keys}
+        return pa.table({**key_columns, "_at": firsts, "_until": ends})
+
+    spans = timed.select(*keys, "_span", "_at").groupBy(*keys, "_span")
+    candidates = spans.applyInArrow(shortcuts, timed.select(*keys, "_at", "_until").schema)
     return (
-        shortcuts.transform(_scan, keys, F.asc("_at"), _timer_starts)
-        .where("_scanned = _at")
+        _set_timers(candidates, keys)
+        .where("_set_at = _at")
         .select(
             *keys,
             floor_to("_until", span_ms).alias("_span"),
@@ -85,52 +86,26 @@ def _timers_across_spans(
     )
 
 
-def _timer_starts(arrivals: _Arrivals) -> Iterator[int]:
-    """For arrivals in rising order, the instant that set the timer each one waits for."""
-    start = end = 0
-    for is_first, at, until in arrivals:
-        if is_first or at >= end:
-            start, end = at, until
-        yield start
-
-
-def _last_timers(arrivals: _Arrivals) -> Iterator[int]:
-    """For arrivals in falling order, when the group's last timer ends if this one sets a timer."""
-    later: deque[tuple[int, int]] = deque()
-    after_next = None
-    for is_first, at, until in arrivals:
-        if is_first:
-            later.clear()
-            after_next = None
-        while later and later[0][0] >= until:
-            after_next = later.popleft()[1]
-        last_end = until if after_next is None else after_next
-        later.append((at, last_end))
-        yield last_end
-
-
-def _scan(
-    rows: DataFrame,
-    groups: Sequence[str],
-    order: Column,
-    scanner: Callable[[_Arrivals], Iterator[int]],
-) -> DataFrame:
-    """Stream sorted groups through a scanner and add what it yields as ``_scanned``."""
-    is_first = F.row_number().over(Window.partitionBy(*groups).orderBy(order)) == 1
-    ordered = rows.withColumn("_is_first", is_first).sortWithinPartitions(*groups, order)
-    schema = StructType([*rows.schema, StructField("_scanned", LongType())])
-    return ordered.mapInArrow(partial(_scan_batches, scanner), schema)
-
-
-def _scan_batches(
-    scanner: Callable[[_Arrivals], Iterator[int]], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    def arrivals(batch: pa.RecordBatch) -> _Arrivals:
-        names = ("_is_first", "_at", "_until")
-        return zip(*[batch[name].to_numpy(zero_copy_only=False).tolist() for name in names])
-
-    to_scan, to_extend = tee(batches)
-    results = scanner(arrival for batch in to_scan for arrival in arrivals(batch))
-    for batch in to_extend:
-        scanned = pa.array(np.fromiter(results, np.int64, batch.num_rows))
-        yield batch.drop_columns("_is_first").append_column("_scanned", scanned)
+def _set_timers(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Add ``_set_at``, the instant of the arrival whose timer a row waits for."""
+    is_first = F.row_number().over(Window.partitionBy(*groups).orderBy("_at")) == 1
+    ordered = rows.withColumn("_is_first", is_first).sortWithinPartitions(*groups, "_at")
+    schema = StructType([*rows.schema, StructField("_set_at", LongType())])
+    return ordered.mapInArrow(_jump_from_timer_to_timer, schema)
+
+
+def _jump_from_timer_to_timer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Go through sorted groups with one binary search per timer; a timer may outlast a batch."""
+    set_at = ends_at = 0
+    for batch in batches:
+        at, until = (batch[name].to_numpy().tolist() for name in ("_at", "_until"))
+        group_starts = np.flatnonzero(batch["_is_first"].to_numpy(zero_copy_only=False)).tolist()
+        bounds = [*group_starts, len(at)]
+        waits_for = np.full(len(at), set_at, np.int64)
+        for row, group_end in pairwise([bisect_left(at, ends_at, 0, bounds[0]), *bounds]):
+            while row < group_end:
+                set_at, ends_at = at[row], until[row]
+                following = bisect_left(at, ends_at, row + 1, group_end)
+                waits_for[row:following] = set_at
+                row = following
+        yield batch.drop_columns("_is_first").append_column("_set_at", pa.array(waits_for))

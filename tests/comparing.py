@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from panewise.plans import JOBS, sql_definition
 from panewise.plans.tables import SCHEMAS, table_path
 
 
@@ -48,6 +49,10 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected)
 
 
+def assert_matches_sql(result: DataFrame, job_name: str, data_dir: str) -> None:
+    assert_same_rows(result, run_sql(sql_definition(JOBS[job_name]), data_dir))
+
+
 def _in_utc(value):
     if isinstance(value, datetime):
         return value.astimezone(UTC) if value.tzinfo else value.replace(tzinfo=UTC)

@@ -1,4 +1,6 @@
 import os
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 from functools import partial
 from pathlib import Path
 
@@ -15,7 +17,7 @@ def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
     session = build_session(
         "panewise-tests",
-        "local[4]",
+        "local[6]",
         {
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
@@ -59,6 +61,33 @@ def any_size(request):
         request.getfixturevalue("as_if_large")
 
 
+@pytest.fixture(scope="session")
+def outcomes() -> dict[pytest.Item, Future]:
+    return {}
+
+
+@pytest.fixture
+def side_by_side(request, outcomes):
+    """Carry out ``check(name)`` for a test that is parametrized by ``name``.
+
+    A job on tiny tables leaves most cores idle. So the first case runs the checks of all selected
+    cases that differ from it only in ``name``, and each case then reports its own outcome.
+    """
+
+    def family(item: pytest.Item) -> tuple:
+        return item.function, {**item.callspec.params, "name": None}
+
+    def run(check: Callable[[str], None]) -> None:
+        if request.node not in outcomes:
+            with ThreadPoolExecutor(5) as pool:
+                for item in request.session.items:
+                    if hasattr(item, "callspec") and family(item) == family(request.node):
+                        outcomes[item] = pool.submit(check, item.callspec.params["name"])
+        outcomes[request.node].result()
+
+    return run
+
+
 @pytest.fixture
 def frame(spark):
     """``frame(rows, schema)`` makes a DataFrame."""

@@ -9,9 +9,9 @@ from panewise.operators.running import running
 from panewise.operators.skew import HOT_KEY_ROWS_SETTING, find_hot
 from panewise.operators.time_joins import join_as_of
 from panewise.operators.timers import with_timers
-from panewise.plans import JOBS, sql_definition
+from panewise.plans import JOBS
 from panewise.session import session_settings
-from tests.comparing import assert_same_rows, rows_of, run_sql
+from tests.comparing import assert_matches_sql, rows_of
 
 JOBS_THAT_SPLIT_KEYS = [
     "action_last_view",
@@ -48,9 +48,8 @@ ROWS = 60_000
 
 
 @pytest.mark.parametrize("name", JOBS_THAT_SPLIT_KEYS)
-def test_job_matches_its_sql_when_keys_are_split(spark, as_if_large, awkward_dir, name):
-    job = JOBS[name]
-    assert_same_rows(job(spark, awkward_dir), run_sql(sql_definition(job), awkward_dir))
+def test_job_matches_its_sql_with_keys_split(spark, as_if_large, awkward_dir, side_by_side, name):
+    side_by_side(lambda name: assert_matches_sql(JOBS[name](spark, awkward_dir), name, awkward_dir))
 
 
 @pytest.fixture

@@ -3,10 +3,9 @@
 import pytest
 
 from panewise.plans import JOBS, sql_definition
-from tests.comparing import assert_same_rows, run_sql
+from tests.comparing import assert_matches_sql
 
 
 @pytest.mark.parametrize("name", [name for name, job in JOBS.items() if sql_definition(job)])
-def test_job_matches_its_sql(spark, data_dir, name):
-    job = JOBS[name]
-    assert_same_rows(job(spark, data_dir), run_sql(sql_definition(job), data_dir))
+def test_job_matches_its_sql(spark, data_dir, side_by_side, name):
+    side_by_side(lambda name: assert_matches_sql(JOBS[name](spark, data_dir), name, data_dir))

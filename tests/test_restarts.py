@@ -57,25 +57,32 @@ def run_in_pieces(spark, folder: Path, name: str, tables: dict, pieces: int = PI
     return result
 
 
-@pytest.mark.parametrize("name", STREAMING_JOBS)
-def test_result_is_the_same_in_pieces(spark, awkward_dir, tmp_path, name):
-    result = run_in_pieces(spark, tmp_path, name, awkward_tables())
+@pytest.fixture
+def check_in_pieces(spark, awkward_dir, tmp_path):
+    def check(name: str) -> None:
+        result = run_in_pieces(spark, tmp_path / name, name, awkward_tables())
+
+        sql = sql_definition(JOBS[name])
+        expected = run_sql(sql, awkward_dir) if sql else JOBS[name](spark, awkward_dir)
+        if "out_partition" in result.columns:
+            # Rows without a key may go to any partition.
+            result, expected = (
+                rows.selectExpr("* EXCEPT (out_partition)", "nvl2(out_key, out_partition, -1)")
+                for rows in (result, expected)
+            )
+        assert_same_rows(result, expected)
+
+    return check
 
-    sql = sql_definition(JOBS[name])
-    expected = run_sql(sql, awkward_dir) if sql else JOBS[name](spark, awkward_dir)
-    if "out_partition" in result.columns:
-        # Rows without a key may go to any partition.
-        result, expected = (
-            rows.selectExpr("* EXCEPT (out_partition)", "nvl2(out_key, out_partition, -1)")
-            for rows in (result, expected)
-        )
-    assert_same_rows(result, expected)
+
+@pytest.mark.parametrize("name", STREAMING_JOBS)
+def test_result_is_the_same_in_pieces(side_by_side, check_in_pieces, name):
+    side_by_side(check_in_pieces)
 
 
 @pytest.mark.parametrize(
     "name",
     ["dedup_page_views", "discarding_key_panes", "running_high_marks", "setting_member_counts"],
 )
-def test_large_state_with_hot_keys_gives_the_same(spark, as_if_large, awkward_dir, tmp_path, name):
-    result = run_in_pieces(spark, tmp_path, name, awkward_tables())
-    assert_same_rows(result, run_sql(sql_definition(JOBS[name]), awkward_dir))
+def test_large_state_with_hot_keys_gives_the_same(as_if_large, side_by_side, check_in_pieces, name):
+    side_by_side(check_in_pieces)
