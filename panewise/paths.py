@@ -2,6 +2,7 @@
 
 import uuid
 
+from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
 
 
@@ -11,7 +12,7 @@ class SharedPath:
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._text = path.rstrip("/")
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._path = self._java("org.apache.hadoop.fs.Path")(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
@@ -38,7 +39,11 @@ class SharedPath:
         """The names in this folder; none if it does not exist yet."""
         if not self.exists():
             return []
-        return [status.getPath().getName() for status in self._files.listStatus(self._path)]
+        # Joined in the JVM, because fetching the names one by one takes three calls for each.
+        statuses = self._files.listStatus(self._path)
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        listing = self._java("scala.collection.immutable.ArraySeq").unsafeWrapArray(paths)
+        return [path.rpartition("/")[2] for path in listing.mkString("\n").split("\n") if path]
 
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
@@ -73,6 +78,9 @@ class SharedPath:
         draft.rename(file)
         return text
 
+    def _java(self, class_name: str) -> JavaClass:
+        return getattr(self._spark._jvm, class_name)
+
 
 class OwnPath(SharedPath):
     """A path that this run made, starting from ``new_draft``. No other can be removed."""

@@ -11,7 +11,8 @@ from panewise.operators.lookup import having_keys
 from panewise.operators.sets import union_all
 from panewise.sinks.outputs import Output, Snapshot
 
-# A long-running writer leaves this many of its full versions for readers that are still at work.
+# A long-running writer leaves this many full versions, and the upserts between them, for readers
+# that are still at work.
 _FULL_VERSIONS_KEPT = 4
 
 
@@ -84,6 +85,9 @@ class KeyedTable:
         self._upserts.append(rows if is_merged else self._merge(rows), batch_id)
         if len(recent) + 1 >= self._rewrite_every:
             self._full.replace(self.stored(), max([batch_id, *recent]))
+            versions = self._full.batch_ids()
+            if len(versions) >= _FULL_VERSIONS_KEPT:
+                self._upserts.discard_own(before=versions[-_FULL_VERSIONS_KEPT])
 
     def feed(self, rows: DataFrame, batch_id: int) -> None:
         """``upsert`` for the batches of a stream, also in a table that had other writers before.

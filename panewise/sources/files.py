@@ -11,6 +11,7 @@ def file_stream_reader(spark: SparkSession, files_per_batch: int | None = None)
     """A reader that takes every file once.
 
     By default Spark would skip, without a word, a file that is moved in with a week-old date.
+    The price is that the query remembers the name of every file that it has read.
     """
     reader = spark.readStream.option("maxFileAge", "36500d")
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader

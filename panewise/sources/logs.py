@@ -6,6 +6,7 @@ once, so a position may repeat, with all its columns equal.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from panewise.functions.text import decode_utf8, is_damaged_utf8
 from panewise.paths import SharedPath
@@ -19,12 +20,25 @@ ARRIVAL_ORDER = ("log_ms", *POSITION)
 def stream_parquet(
     spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Stream a Parquet file, or a folder that files keep landing in, from its oldest record."""
-    if SharedPath(spark, path).is_file():
+    """Stream a Parquet file, or a folder that files keep landing in, from its oldest record.
+
+    The folder may be another job's output. Subfolder names such as ``batch=7`` are ignored, unless
+    those that are there at the start hold one of the declared columns.
+    """
+    declared, source = StructType.fromDDL(schema), SharedPath(spark, path)
+    reader = file_stream_reader(spark, files_per_batch).schema(declared)
+    if source.is_file():
         # The file source refuses a single file, but takes a pattern that matches only that file.
         folder, separator, name = path.rpartition("/")
         path = f"{folder}{separator}{{{name}}}"
-    return file_stream_reader(spark, files_per_batch).schema(schema).parquet(path)
+    elif _folder_columns(source).isdisjoint(declared.names):
+        reader = reader.option("recursiveFileLookup", True)
+    return reader.parquet(path).select(declared.names)
+
+
+def _folder_columns(folder: SharedPath) -> set[str]:
+    name = next((name for name in folder.names() if "=" in name), None)
+    return {name.partition("=")[0], *_folder_columns(folder / name)} if name else set()
 
 
 def without_envelope(records: DataFrame) -> DataFrame:

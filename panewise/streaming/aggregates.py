@@ -13,10 +13,13 @@ from panewise.streaming.state_store import CLOCK_OFFSET_MS, update_state_if_writ
 # A combiner names Spark aggregates of a value. Being aggregates, they combine before the shuffle.
 Combiner = Callable[[Column], Mapping[str, Column]]
 
+# A long-running job leaves this many of its published totals for readers that are still at work.
+_TOTALS_KEPT = 100
+
 
 def combine_globally(run: Run, stream: DataFrame, value: str, combiner: Combiner) -> DataFrame:
     """Publish one row over the whole stream after every batch. Returns the last one."""
-    published = Snapshot(run.spark, run.path("totals"))
+    published = Snapshot(run.spark, run.path("totals"), keep=_TOTALS_KEPT)
 
     def publish(totals: DataFrame, batch_id: int) -> None:
         update_state_if_written(totals, batch_id, published)

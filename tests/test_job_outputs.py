@@ -10,6 +10,7 @@ from panewise.plans import sql_definition
 from panewise.plans.messages import (
     hash_repartition_relay,
     late_record_side_output,
+    log_compaction,
     mirror_bag_diff,
     prefix_messages,
 )
@@ -17,6 +18,7 @@ from panewise.plans.messages.relays import RelayConfig, mark_messages, run_relay
 from panewise.plans.metrics import keyed_max_and_mean
 from panewise.plans.page_views import (
     async_rest_enrich,
+    dedup_page_views,
     hourly_counts_daily_merge,
     ingest,
     page_view_archive,
@@ -38,7 +40,7 @@ from panewise.plans.settings import (
 from panewise.plans.settings.table import settings_table
 from panewise.plans.tables import read_table, table_path
 from panewise.sinks.outputs import Snapshot
-from panewise.streaming.runs import Run
+from panewise.streaming.runs import Mode, Run
 from tests.comparing import assert_same_rows, records, rows_of, run_sql
 from tests.landing import land, land_events
 
@@ -102,6 +104,25 @@ def test_the_archive_holds_whole_records(spark, awkward_dir, run):
     assert_same_rows(archived.select(views.columns), views.distinct())
 
 
+@pytest.mark.parametrize("mode", [Mode.BACKFILL, Mode.FINISH])
+def test_deduplicating_the_deduplicated_stream_changes_nothing(spark, awkward_dir, tmp_path, mode):
+    first, second = (Run(spark, f"{tmp_path}/{name}", mode) for name in ("first", "second"))
+    dedup_page_views(spark, awkward_dir, first)
+    (tmp_path / "page_view_log.parquet").symlink_to(first.path("first-copies"))
+    dedup_page_views(spark, str(tmp_path), second)
+    assert_same_rows(second.output("first-copies").read(), first.output("first-copies").read())
+
+
+def test_compacting_the_compacted_log_changes_nothing(spark, awkward_dir, tmp_path):
+    compacted = log_compaction(spark, awkward_dir, table_path(str(tmp_path), "message_log"))
+    assert_same_rows(log_compaction(spark, str(tmp_path)), compacted)
+
+
+def test_a_log_stored_in_partition_folders_can_be_streamed(spark, awkward_dir, tmp_path):
+    compacted = log_compaction(spark, awkward_dir, table_path(str(tmp_path), "message_log"))
+    assert_same_rows(prefix_messages(spark, str(tmp_path)), mark_messages(compacted))
+
+
 def test_forwarding_fails_if_a_pair_is_lost(spark, awkward_dir, monkeypatch):
     class Lossy(ingest.Forward):
         def process(self, record):

@@ -108,6 +108,17 @@ def test_amounts_are_added_once_and_zeros_disappear(spark, frame, tmp_path):
     assert rows_of(table.read()) == [("b", 7)]
 
 
+def test_a_table_that_is_fed_for_long_does_not_keep_every_batch(spark, frame, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), AddUp(["key"], ["n"]), rewrite_every=2)
+    for batch_id in range(11):
+        table.feed(frame({"a": 1}, "key string, n bigint"), batch_id)
+    assert rows_of(table.read()) == [("a", 11)]
+    assert rows_of(table.stored(before=10)) == [("a", 10)]
+    assert table.batch_ids() == list(range(3, 11))
+    with pytest.raises(ValueError, match="older"):
+        table.feed(frame({"a": 1}, "key string, n bigint"), 0)
+
+
 def test_a_file_name_cannot_leave_the_folder(frame, tmp_path):
     texts = frame({"../outside": "text"}, "name string, body string")
     with pytest.raises(PySparkException, match="Not a plain file name"):

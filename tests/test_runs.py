@@ -22,7 +22,7 @@ from panewise.plans.settings import page_view_setting_names
 from panewise.plans.settings.table import settings_table
 from panewise.plans.tables import stream_table
 from panewise.plans.text.inbox import collect_lines
-from panewise.sinks.outputs import Snapshot
+from panewise.sinks.outputs import KeyedOutput, Snapshot
 from panewise.streaming.runs import Mode, Run
 from tests.comparing import records, rows_of
 from tests.landing import land, land_events, land_readings
@@ -41,7 +41,7 @@ def going(live: Run, job: Callable[[], object]):
     def wait_until(condition: Callable[[], object]) -> None:
         deadline = time.monotonic() + 120
         while not condition():
-            assert not outcome.done(), outcome.exception()
+            assert not outcome.done(), str(outcome.exception())
             assert time.monotonic() < deadline
             time.sleep(0.1)
 
@@ -92,6 +92,18 @@ def test_a_live_join_sees_its_table_change(spark, tmp_path, run):
     assert rows_of(names.read().select("view_id", "setting_name")) == [(1, "old"), (2, "new")]
 
 
+def test_a_live_job_follows_an_output_that_was_empty_at_its_start(spark, frame, tmp_path, run):
+    upstream = KeyedOutput(spark, f"{tmp_path}/metric_log.parquet", 2, key="reading")
+    upstream.folder.make_folder()
+    live = run(Mode.LIVE)
+    totals = Snapshot(spark, live.path("totals"))
+    with going(live, lambda: global_running_totals(spark, str(tmp_path), live)) as wait_until:
+        wait_until(lambda: any(query.lastProgress for query in spark.streams.active))
+        upstream.append(frame([3, 4], "reading int"), 0)
+        wait_until(totals.batch_ids)
+    assert rows_of(totals.read()) == [(2, 2, 7, 4)]
+
+
 def test_a_watcher_reads_each_file_once_however_late_or_old(tmp_path, run):
     inbox, commits = tmp_path / "inbox", tmp_path / "job/checkpoints/lines/commits"
     inbox.mkdir()
