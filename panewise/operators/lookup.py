@@ -14,7 +14,8 @@ from panewise.operators.skew import find_hot
 
 OnMissing = Literal["null", "drop", "error"]
 
-_SALTS = 1_024
+# A hot key gets enough salts to keep every core busy, and never fewer than this.
+_FEWEST_SALTS = 64
 
 
 def lookup(
@@ -120,8 +121,9 @@ def _salted_join(
     """
     if is_hot is None:
         return rows.join(table, keys, how)
-    own_salt = F.when(is_hot, F.spark_partition_id() % _SALTS).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, _SALTS - 1).otherwise(0)))
+    salts = max(_FEWEST_SALTS, 2 * rows.sparkSession.sparkContext.defaultParallelism)
+    own_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     return (
         rows.withColumn("_salt", own_salt)
         .join(table.withColumn("_salt", every_salt), [*keys, "_salt"], how)

@@ -13,6 +13,7 @@ from panewise.plans.messages import (
     log_compaction,
     mirror_bag_diff,
     prefix_messages,
+    relays,
 )
 from panewise.plans.messages.relays import RelayConfig, mark_messages, run_relay
 from panewise.plans.metrics import keyed_max_and_mean
@@ -38,7 +39,8 @@ from panewise.plans.settings import (
     settings_table_upsert,
 )
 from panewise.plans.settings.table import settings_table
-from panewise.plans.tables import read_table, table_path
+from panewise.plans.tables import read_table, stream_table, table_path
+from panewise.sinks.kafka import KafkaOutput
 from panewise.sinks.outputs import Snapshot
 from panewise.streaming.runs import Mode, Run
 from tests.comparing import assert_same_rows, records, rows_of, run_sql
@@ -82,6 +84,18 @@ def test_a_relay_refuses_the_output_of_another(spark, awkward_dir, run):
         run_relay(run, replace(config, job_id="2"))
 
 
+def test_a_relay_between_topics_sends_each_text_under_its_hash(spark, tmp_path, run, monkeypatch):
+    # There is no broker: a log of raw bytes stands in for the source, and a list for the sink.
+    land_events(tmp_path, "wire_log", [1], msg_value=b"hello")
+    sent = []
+    monkeypatch.setattr(relays, "stream_kafka", lambda *_: stream_table(run, tmp_path, "wire_log"))
+    monkeypatch.setattr(
+        KafkaOutput, "append", lambda output, rows, _: sent.extend(rows_of(output.records(rows)))
+    )
+    run_relay(run, RelayConfig("copy", "1", "kafka://a.invalid/in", "kafka://a.invalid/out"))
+    assert sent == [(b"2", b"hello")]
+
+
 def test_every_message_is_whole_in_the_main_or_the_side_output(spark, awkward_dir, run):
     late_record_side_output(spark, awkward_dir, run)
     messages = read_table(spark, awkward_dir, "message_log")

@@ -14,9 +14,10 @@ from panewise.operators.remote import lookup_in_store
 from panewise.operators.time_joins import join_as_of
 from panewise.plans.members import remote_table_snapshot
 from panewise.plans.page_views import store_lookup
-from panewise.plans.tables import table_path
+from panewise.plans.tables import SCHEMAS, stream_table, table_path
 from panewise.sources.databases import JdbcDatabase
 from panewise.sources.stores import ParquetRows, ParquetStoreClient, StoreConfig
+from panewise.streaming.runs import Run
 from tests.comparing import assert_same_rows, records, rows_of
 
 
@@ -95,6 +96,17 @@ def test_reading_by_key_gives_what_the_join_gives(spark, data_dir):
     assert_same_rows(by_key, store_lookup(spark, data_dir))
 
 
+@pytest.mark.parametrize("connect", [None, ParquetStoreClient])
+def test_a_stream_can_be_looked_up_as_it_is(spark, awkward_dir, any_size, connect):
+    run = Run.backfill(spark)
+    options = {"path": table_path(awkward_dir, "member_profiles")}
+    store = StoreConfig(SCHEMAS["member_profiles"], "member_id", "display_name", options=options)
+    views = stream_table(run, awkward_dir, "page_view_log")
+    pairs = views.selectExpr("member_id AS key", "view_id AS value")
+    found = run.to_files(lookup_in_store(pairs, store, connect), "found")
+    assert rows_of(found.select("key", "value.*")) == rows_of(store_lookup(spark, awkward_dir))
+
+
 def test_a_table_too_large_to_preload_is_read_key_by_key(awkward_dir):
     pages = ParquetRows(table_path(awkward_dir, "page_catalog"), "page_id", ["title"], 0)
     for page in records(awkward_dir, "page_catalog"):
