@@ -26,6 +26,8 @@ from panewise.streaming.runs import Mode, Run
 
 logger = logging.getLogger(__name__)
 
+_SET_BY_OTHER_OPTIONS = ("spark", "data_dir", "run", "folder")
+
 
 class UsageError(ValueError):
     """The options of a command do not fit together."""
@@ -52,16 +54,19 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     if result is not None and options.save:
         result.write.parquet(options.save)
-    if result is not None and options.show:
+    # A live job has been told to stop, and printing might mean reading all it has ever written.
+    if result is not None and options.show and getattr(options, "mode", None) != Mode.LIVE.value:
         result.show(options.show)
 
 
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     job = JOBS[options.job]
     accepted = inspect.signature(job).parameters
-    parameters = {name: _json_or_text(value) for name, value in options.set}
-    if unknown := sorted(set(parameters) - set(accepted)):
-        raise UsageError(f"{options.job} has no parameter {', '.join(unknown)}")
+    parameters = {}
+    for name, text in options.set:
+        if name not in accepted or name in _SET_BY_OTHER_OPTIONS:
+            raise UsageError(f"{options.job} has no parameter {name} to set")
+        parameters[name] = _value_for(accepted[name], text)
     if "run" in accepted:
         with _stop_request() as stop:
             return job(spark, options.data, run=_run_from(spark, options, stop), **parameters)
@@ -152,11 +157,13 @@ def _name_and_value(text: str) -> tuple[str, str]:
     return name, value
 
 
-def _json_or_text(text: str) -> Any:
+def _value_for(parameter: inspect.Parameter, text: str) -> Any:
+    if isinstance(parameter.default, str):
+        return text
     try:
         return json.loads(text)
-    except json.JSONDecodeError:
-        return text
+    except json.JSONDecodeError as error:
+        raise UsageError(f"{parameter.name} takes JSON, such as 5, false or [1, 2]") from error
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -187,7 +194,7 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", parents=[session, stream, result], help="run a job")
     run.add_argument("job", choices=sorted(JOBS), metavar="JOB")
     run.add_argument("--data", required=True, help="the folder with the tables")
-    run.add_argument("--set", **pairs, help="a parameter of the job, as JSON or plain text")
+    run.add_argument("--set", **pairs, help="a parameter of the job; JSON unless it is a text")
     run.set_defaults(action=_run_job)
 
     relay = commands.add_parser("relay", parents=[session, pace], help="repartition messages")

@@ -5,7 +5,7 @@ import pytest
 from panewise.cli import main
 from panewise.plans import JOBS
 from tests.comparing import rows_of
-from tests.landing import land_events, land_readings
+from tests.landing import land, land_events, land_readings
 
 
 @pytest.fixture
@@ -32,6 +32,20 @@ def test_a_job_takes_parameters_and_resumes_in_its_folder(tmp_path, result_of):
     assert result_of(f"{job} --mode finish") == [(0, "EARLY", 300_000, 3)]
 
 
+def test_a_text_parameter_stays_text_even_if_it_reads_as_json(tmp_path, result_of):
+    land(tmp_path, "text_files", [{"body": "1 2 1"}])
+    assert result_of(f"run word_total --data {tmp_path} --set rule=[1]") == [(2,)]
+
+
+def test_only_a_job_that_ran_to_its_end_prints_rows(spark, tmp_path, capsys):
+    land_events(tmp_path, "message_log", [0], msg_value="1")
+    job = f"run prefix_messages --data {tmp_path} --folder {tmp_path}/job"
+    main(f"{job} --mode live --seconds 1".split())
+    assert capsys.readouterr().out == ""
+    main(f"{job} --mode catch-up".split())
+    assert capsys.readouterr().out.count("processed 1") == 1
+
+
 def test_a_folder_serves_only_one_job(empty_dir, tmp_path, result_of, capsys):
     result_of(f"run prefix_messages --data {empty_dir} --folder {tmp_path}")
     with pytest.raises(SystemExit):
@@ -72,6 +86,8 @@ def test_text_files_are_counted_and_watched(tmp_path, result_of):
     [
         ("word_total --mode live", "batch job"),
         ("word_total --set colour=red", "no parameter colour"),
+        ("word_total --set data_dir=elsewhere", "no parameter data_dir"),
+        ("page_view_settings_strict --set quarantine=False", "quarantine takes JSON"),
         ("tagged_union --folder somewhere", "stores nothing"),
         ("prefix_messages --mode catch-up", "needs a --folder"),
     ],
