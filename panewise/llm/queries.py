@@ -7,7 +7,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panewise.llm.decontamination import decontaminate
+from panewise.llm.frames import whole_text
+from panewise.llm.language import identify_languages, page_evidence
+from panewise.llm.language_model import train_language_model
+from panewise.llm.line_runs import remove_repeated_lines
+from panewise.llm.near_duplicates import similarity_classes
 from panewise.llm.packing import balance_steps, pack_documents
+from panewise.llm.page_text import extract_main_text
+from panewise.llm.personal_data import find_personal_data, train_personal_data_model
+from panewise.llm.pii_patterns import PATTERN_KINDS
+from panewise.llm.repeats import remove_repeats
+from panewise.llm.search import build_index, search
 from panewise.llm.token_files import read_token_files, write_token_files
 from panewise.llm.tokenizing import tokenizer_file
 from panewise.session import new_work_folder
@@ -17,6 +27,23 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def language_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every web page (``page_id``) and every document (``doc_id``).
+
+    Pages bring markup and an address. A document has neither, and its source stands as its host.
+    """
+    documents = read_corpus_table(spark, data_dir, "documents")
+    pages = page_evidence(read_corpus_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    texts = documents.select("doc_id", "text", F.col("source").alias("host"))
+    return identify_languages(
+        texts.unionByName(pages, allowMissingColumns=True),
+        train_language_model(documents),
+        host="host",
+        declared="declared",
+        keep=["doc_id", "page_id", "host", "declared"],
+    )
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every piece of every document lies in sequences of up to 4,096 tokens."""
     return packed_pieces(read_corpus_table(spark, data_dir, "documents"))
@@ -37,6 +64,48 @@ def packed_pieces(documents: DataFrame) -> DataFrame:
     )
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data in each document. Counts and checksum cover what the patterns find."""
+    documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    certain = F.filter("spans", lambda span: span.by_pattern)
+
+    def count_of(kind: str) -> Column:
+        return _count(F.filter(certain, lambda span: span.kind == kind)).alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        each = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(each, ",")
+
+    return find_personal_data(documents, train_personal_data_model(documents)).select(
+        "doc_id",
+        *map(count_of, PATTERN_KINDS),
+        F.sha2(listed(certain), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the strings of 400 bytes that occur more than once."""
+    documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    n_bytes = F.octet_length(whole_text()).cast("long")
+    return remove_repeats(documents).select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.octet_length("kept")).alias("n_removed"),
+        _count("removed_spans").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page."""
+    pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extract_main_text(pages).select(
+        "page_id", "url", "text", n_chars, "partner_path", "n_shared_lines"
+    )
+
+
 def bit_packed_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the documents as token files and list what is read back from them."""
     documents = read_corpus_table(spark, data_dir, "documents")
@@ -47,6 +116,13 @@ def bit_packed_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def related_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best matches by BM25 for the whole text of every fiftieth document."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    queries = documents.where("doc_id % 50 = 0").select(F.col("doc_id").alias("query_id"), "text")
+    return search(build_index(documents), queries)
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document is taken from benchmark items, and from which."""
     documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
@@ -61,5 +137,23 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near copies and its number of links."""
+    return similarity_classes(read_corpus_table(spark, data_dir, "documents"))
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without its later copies of repeated runs of lines."""
+    documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    return remove_repeated_lines(documents).select(
+        "doc_id",
+        F.col("clean_text").alias("text"),
+        F.col("n_lines").cast("long"),
+        _count("removed_lines").alias("n_removed"),
+        "removed_lines",
+        "repeated_runs",
+    )
+
+
 def _count(values: Column | str) -> Column:
     return F.size(values).cast("long")
