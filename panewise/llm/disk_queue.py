@@ -7,6 +7,8 @@ task ever needs them.
 import os
 import tempfile
 from collections import deque
+from collections.abc import Iterator
+from itertools import pairwise
 from typing import BinaryIO
 
 import numpy as np
@@ -34,75 +36,56 @@ def stable_order(keys: np.ndarray) -> np.ndarray:
     return tagged & ((1 << bits) - 1)
 
 
-def _by_key(parts: list[np.ndarray]) -> np.ndarray:
-    tuples = np.concatenate(parts)
+def _by_key(tuples: np.ndarray) -> np.ndarray:
     return tuples.take(stable_order(tuples[:, 0]), axis=0)
 
 
 class DiskQueue:
     """A monotone priority queue of tuples: matrix rows whose first column is the key.
 
-    Equal keys leave in the order in which they came, and no key may be pushed below one that has
-    left. ``bounds`` cut the keys into ranges, and only the lowest range is in memory. A range of a
-    single key is streamed, so it may be of any size. Pushes are buffered up to ``block`` tuples.
+    Equal keys leave in the order in which they came. Pushes are buffered up to ``block`` tuples and
+    then written as a sorted run. ``bounds`` cut the keys into ranges, which are read back one at a
+    time; a range of a single key is streamed, so it may be of any size.
     """
 
-    def __init__(self, file: BinaryIO, bounds: np.ndarray, empty: np.ndarray, block: int):
-        self._file, self._bounds, self._block = file, bounds, block
+    def __init__(self, file: BinaryIO, bounds: np.ndarray, row: DTypeLike, block: int):
+        self._file, self._bounds, self._row, self._block = file, bounds, np.dtype(row), block
         self._chunks: list[deque[tuple[int, int]]] = [deque() for _ in bounds[1:]]
-        self._head, self._range, self._frontier = empty, 0, 0
         self._buffer: list[np.ndarray] = []
         self._buffered = 0
 
     def push(self, tuples: np.ndarray) -> None:
-        """Add tuples, which must be in key order once the first has been looked at."""
-        near = tuples[:, 0].searchsorted(tuples.dtype.type(self._frontier))
-        if near:
-            self._head = _by_key([self._head, tuples[:near]])
-        self._buffer.append(tuples[near:])
-        self._buffered += len(tuples) - near
+        self._buffer.append(tuples)
+        self._buffered += len(tuples)
         if self._buffered >= self._block:
             self._spill()
 
-    def peek(self, count: int) -> np.ndarray:
-        """Up to so many of the smallest tuples, in order; none only if the queue is empty."""
-        if not len(self._head):
+    def drain(self) -> Iterator[tuple[np.ndarray, int]]:
+        """Pop sorted batches until none is left, each with the least key that may still be pushed."""
+        for chunks, (low, high) in zip(self._chunks, pairwise(self._bounds.tolist())):
             self._spill()
-            self._load()
-        return self._head[:count]
-
-    def pop(self, count: int) -> np.ndarray:
-        """Take the first of the tuples that ``peek`` showed."""
-        taken, self._head = self._head[:count], self._head[count:]
-        return taken
+            while chunks:
+                if high - low == 1:
+                    yield self._read(chunks, self._block), low
+                else:
+                    yield _by_key(self._read(chunks, np.inf)), high
+                self._spill()
 
     def _spill(self) -> None:
         if self._buffered:
-            run = _by_key(self._buffer)
-            edges = self._file.seek(0, os.SEEK_END) + run[0].nbytes * run[:, 0].searchsorted(
-                self._bounds.astype(run.dtype)
-            )
+            run = _by_key(np.concatenate(self._buffer))
+            places = run[:, 0].searchsorted(self._bounds.astype(run.dtype))
+            edges = self._file.seek(0, os.SEEK_END) + self._row.itemsize * places
             self._file.write(run)
             sizes = np.diff(edges)
             for index in np.flatnonzero(sizes).tolist():
                 self._chunks[index].append((edges.item(index), sizes.item(index)))
         self._buffer, self._buffered = [], 0
 
-    def _load(self) -> None:
-        while not (chunks := self._chunks[self._range]):
-            if self._range + 1 == len(self._chunks):
-                return
-            self._range += 1
-        low, high = self._bounds[self._range : self._range + 2].tolist()
-        if high - low == 1:
-            self._head, self._frontier = self._read(chunks, self._block), low
-        else:
-            self._head, self._frontier = _by_key([self._read(chunks, np.inf)]), high
-
     def _read(self, chunks: deque[tuple[int, int]], enough: float) -> np.ndarray:
-        data, width = bytearray(), self._head.shape[1]
-        while chunks and len(data) < enough * width * self._head.itemsize:
+        data = bytearray()
+        while chunks and len(data) < enough * self._row.itemsize:
             offset, size = chunks.popleft()
             self._file.seek(offset)
             data += self._file.read(size)
-        return np.frombuffer(data, self._head.dtype).reshape(-1, width)
+        return np.frombuffer(data, self._row)

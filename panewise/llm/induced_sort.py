@@ -22,10 +22,11 @@ from panewise.llm.disk_queue import DiskQueue, disk_array, spill_file, stable_or
 _KEY, _POSITION, _COMMON, _RUN = range(4)
 
 _SAMPLES_PER_RANGE = 16
+_FEW_RANGES = 1024
 
 
 def sort_suffixes(
-    text: np.ndarray, alphabet: int, cap: int, block: int = 1 << 15
+    text: np.ndarray, alphabet: int, cap: int, block: int = 1 << 17
 ) -> tuple[np.ndarray, np.ndarray]:
     """The starts of all suffixes in order, and each one's common prefix with the one before.
 
@@ -162,41 +163,72 @@ class _Level:
     def _sweep(
         self, seeds: Iterable[np.ndarray], downward: bool, with_common: bool
     ) -> Iterator[np.ndarray]:
-        """The seeds and all that they induce, in order and in batches.
-
-        A batch ends before the first tuple that one induced by the batch itself would overtake.
-        """
+        """The seeds and all that they induce, in order, a range of keys at a time."""
         carrier = _PrefixCarrier(self._alphabet, self._cap, self._dtype) if with_common else None
-        beyond, reach = 2 * self._alphabet, self._block
         with spill_file() as file:
-            empty = np.empty((0, 4), self._dtype)
-            queue = DiskQueue(file, self._key_ranges(downward), empty, self._block)
+            queue = DiskQueue(file, self._key_ranges(downward), (self._dtype, 4), self._block)
             for block in seeds:
                 queue.push(block)
-            while len(front := queue.peek(reach)):
-                keys, before = front[:, _KEY], front[:, _POSITION] - 1
-                targets = self._keys(before, downward)
-                induces, count = (targets >= keys) & (before >= 0), len(front)
-                if keys[0] != keys[-1]:
-                    lowest = np.minimum.accumulate(np.where(induces, targets, beyond))
-                    count = int((keys > lowest).searchsorted(True))
-                reach = min(self._block, 2 * count + 64 if count < len(front) else 2 * reach)
-
-                batch = queue.pop(count)
-                sources = induces[:count].nonzero()[0]
-                sources = sources.take(stable_order(targets.take(sources)))
-                induced, targets = batch.take(sources, axis=0), targets.take(sources)
+            for popped, frontier in queue.drain():
+                batch, depths = self._completed(popped, downward, frontier)
+                sources, induced = self._induce(batch, downward, 2 * self._alphabet)
                 if carrier:
-                    induced[:, _COMMON] = carrier.advance(batch, sources, targets >> 1)
-                    induced[:, _RUN] = induced[:, _RUN] * (targets == induced[:, _KEY]) + 1
-                induced[:, _KEY] = targets
-                induced[:, _POSITION] -= 1
-                queue.push(induced)
+                    symbols = induced[:, _KEY] >> 1
+                    induced[:, _COMMON] = carrier.advance(batch, depths, sources, symbols)
+                queue.push(induced[len(batch) - len(popped) :])
                 yield batch
 
+    def _induce(self, batch: np.ndarray, downward: bool, below: int) -> tuple[np.ndarray, np.ndarray]:
+        """Which tuples induce one with a key ``below`` some bound, and those, in order of key."""
+        before = batch[:, _POSITION] - 1
+        keys = self._keys(before, downward)
+        sources = np.flatnonzero((keys >= batch[:, _KEY]) & (keys < below) & (before >= 0))
+        sources = sources.take(stable_order(keys.take(sources)))
+        induced, keys = batch.take(sources, axis=0), keys.take(sources)
+        induced[:, _RUN] = induced[:, _RUN] * (keys == induced[:, _KEY]) + 1
+        induced[:, _KEY] = keys
+        induced[:, _POSITION] -= 1
+        return sources, induced
+
+    def _completed(
+        self, popped: np.ndarray, downward: bool, frontier: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """A range of keys with the tuples that it induces within itself, and by how many steps.
+
+        They would have entered the queue in the order of their sources, which may be such tuples
+        too. Doubling along the chains of sources settles that order without the queue.
+        """
+        generations, sources, count = [popped], [np.arange(len(popped))], len(popped)
+        while len(latest := generations[-1]):
+            own, induced = self._induce(latest, downward, frontier)
+            sources.append(own + count - len(latest))
+            generations.append(induced)
+            count += len(induced)
+        depths = np.repeat(np.arange(len(generations), dtype=np.int32), list(map(len, generations)))
+        if count == len(popped):
+            return popped, depths
+
+        batch, source, new = np.concatenate(generations), np.concatenate(sources), len(popped)
+        order = stable_order(batch[:, _KEY])
+        inner, place = np.flatnonzero(order >= new), np.empty(count, np.int64)
+        place[order] = np.arange(count)
+        tied = order.take(inner)
+        known = batch[:, _KEY][tied]
+        while len(tied):
+            firsts = run_starts(known)
+            sizes = np.diff(firsts, append=len(tied))
+            order[inner], place[tied] = tied, inner.take(firsts).repeat(sizes)
+            still = np.flatnonzero(sizes.repeat(sizes) > 1)
+            inner, tied = inner.take(still), tied.take(still)
+            known = place.take(tied) * count + place.take(source.take(tied))
+            source[tied] = source.take(source.take(tied))
+            refined = known.argsort()
+            known, tied = known.take(refined), tied.take(refined)
+        return batch.take(order, axis=0), depths.take(order)
+
     def _key_ranges(self, downward: bool) -> np.ndarray:
-        """Ranges of about a quarter block of suffixes. A more frequent symbol gets its own."""
-        size = 4 * _SAMPLES_PER_RANGE * len(self._text) // self._block
+        """Ranges of about a block of suffixes. A more frequent symbol gets ranges of its own."""
+        size = _SAMPLES_PER_RANGE * len(self._text) // self._block
         places = np.random.default_rng(0).integers(len(self._text), size=size)
         cuts = np.sort(self._keys(np.sort(places), downward))[::_SAMPLES_PER_RANGE]
         frequent = cuts[1:][cuts[1:] == cuts[:-1]]
@@ -217,8 +249,15 @@ class _PrefixCarrier:
         self._ranks, self._minima = np.empty(0, np.int64), np.empty(0, np.min_scalar_type(cap + 1))
         self._last = np.full(4, -1, dtype)
 
-    def advance(self, batch: np.ndarray, sources: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-        """Settle a batch's common prefixes and return those of the tuples that it induces."""
+    def advance(
+        self, batch: np.ndarray, depths: np.ndarray, sources: np.ndarray, symbols: np.ndarray
+    ) -> np.ndarray:
+        """Settle a batch's common prefixes and return those of the tuples that it induces.
+
+        The first of those stand in the batch itself, where ``depths`` is not zero.
+        """
+        inner = np.flatnonzero(depths > 0)
+        batch[inner, _COMMON] = self._cap
         self._settle_borders(batch)
         stacked = len(self._ranks)
         values = np.concatenate([self._minima, batch[:, _COMMON].astype(self._minima.dtype)])
@@ -229,6 +268,21 @@ class _PrefixCarrier:
         starts[firsts] = self._ranks.searchsorted(self._last_source[symbols[firsts]], "right")
         self._last_source[symbols[firsts - 1]] = self._seen + sources[firsts - 1]
 
+        def lower(tuples: np.ndarray) -> bool:
+            places = inner.take(tuples) + stacked
+            old = values.take(places)
+            new = _range_minima(values, starts.take(tuples), ends.take(tuples)) + 1
+            values[places] = np.minimum(old, new)
+            return (new < old).any()
+
+        # Inner tuples depend on each other, so they are lowered until none changes. Most of the
+        # rounds concern only the few that lie deep.
+        while lower(deep := np.arange(len(inner))):
+            rounds = 1
+            while lower(deep := deep[depths.take(inner.take(deep)) > rounds]):
+                rounds += 1
+        batch[inner, _COMMON] = values.take(inner + stacked)
+
         kept = len(values) - 1 - run_starts(np.minimum.accumulate(values[::-1]))[::-1]
         old = kept.searchsorted(stacked)
         self._ranks = np.concatenate([self._ranks[:old], kept[old:] + (self._seen - stacked)])
@@ -247,8 +301,11 @@ class _PrefixCarrier:
 
 
 def _range_minima(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """The least value in each range, from a table of minima over powers of two."""
+    """The least value in each range. Many are read from a table of minima over powers of two."""
     size = len(values)
+    if len(starts) <= _FEW_RANGES:
+        all_but_last = np.minimum.reduceat(values, np.stack([starts, ends - 1], axis=1).ravel())
+        return np.minimum(all_but_last[::2], values.take(ends - 1))
     table = np.empty((size.bit_length(), size), values.dtype)
     table[0] = row = values
     for level in range(1, len(table)):

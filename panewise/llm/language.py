@@ -79,7 +79,7 @@ def identify_languages(
         counts = F.zip_with(others, "prior", lambda count, parent: count + smoothing * parent)
         fused = _with_shares(fused, "prior", F.coalesce(counts, "prior"))
 
-    likelihood = F.array(*map(F.lit, reliability))[F.col("declared")]
+    likelihood = F.get(F.array(*map(F.lit, reliability)), "declared")
     context = F.coalesce(F.zip_with("prior", likelihood, lambda a, b: a * b), "prior")
     weights = F.zip_with(context, "votes", lambda a, b: F.when(F.col("has_text"), a * b).otherwise(a))
     fused = _with_shares(fused, "posterior", weights)
