@@ -8,12 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panewise.llm.decontamination import decontaminate
-from panewise.llm.frames import stored
 from panewise.llm.language import identify_languages
 from panewise.llm.language_model import train_language_model
 from panewise.llm.line_runs import remove_repeated_lines
 from panewise.llm.near_duplicates import drop_near_duplicates
 from panewise.llm.queries import packed_pieces, read_corpus_table
+from panewise.session import materialize
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -75,7 +75,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the documents in a folder. Each result is stored for the next to read."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+        docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
 
 

@@ -14,10 +14,11 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from panewise.llm import arrays
 from panewise.llm.automaton import ItemAutomaton
-from panewise.llm.frames import per_worker, stored, unpacked
+from panewise.llm.frames import per_worker, unpacked
 from panewise.llm.spans import cut_out
 from panewise.llm.words import Words, split_words
 from panewise.operators.layout import spread
+from panewise.session import materialize
 
 _SLICE_BYTES = 2 << 20
 _SPAN = pa.struct(dict.fromkeys(("first_word", "end_word", "start", "end"), pa.int64()))
@@ -70,7 +71,7 @@ def decontaminate(
     rows = spread(documents).select(F.struct("*").alias("row"), nothing.alias("found"))
     for part in range(parts):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
-        rows = _scan(stored(rows, "contamination") if part else rows, own, window)
+        rows = _scan(materialize(rows, "contamination") if part else rows, own, window)
 
     found, text = F.col("found"), F.col("row.text")
     n_hit = F.aggregate(found.spans, F.lit(0).cast("long"), lambda hit, span: hit + _words(span))

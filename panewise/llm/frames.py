@@ -15,6 +15,7 @@ T = TypeVar("T")
 
 # ``monotonically_increasing_id`` counts a partition's rows in so many low bits.
 _ROW_BITS = 33
+_FILE_BYTES = 128 << 20
 
 
 def identity(id_column: str = "doc_id", *content: str) -> Column:
@@ -31,12 +32,26 @@ def whole_text(column: str = "text") -> Column:
 
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
-    """Rows as a table in the shared folder. The shuffle files behind them are freed at once."""
+    """``materialize`` for shuffled rows, which must come out the same if they are computed again.
+
+    The shuffle files are freed at once. Where adaptive execution does not merge small partitions,
+    the rows of a small input are gathered here, instead of being written as a tiny file for each.
+    """
+    spark = rows.sparkSession
+    if spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled") != "true":
+        files = task_count(spark, _source_bytes(rows), _FILE_BYTES, _FILE_BYTES // 1024)
+        if 4 * files < int(spark.conf.get("spark.sql.shuffle.partitions")):
+            rows = rows.repartition(files)
     cleanup = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-    with session_settings(rows.sparkSession, cleanup):
+    with session_settings(spark, cleanup):
         return materialize(rows, purpose)
 
 
+def _source_bytes(rows: DataFrame) -> int:
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size()))
+
+
 def stored_with(rows: DataFrame, purpose: str, figure: Column) -> tuple[DataFrame, int]:
     """``stored`` rows and an aggregate of them, taken while they are written; 0 if it is null."""
     observation = Observation()
@@ -51,10 +66,15 @@ def task_count(spark: SparkSession, amount: int, most: int, least: int) -> int:
     return max(1, math.ceil(amount / most), min(cores, amount // least))
 
 
+def labelled(rows: DataFrame, label: str, *order: str) -> DataFrame:
+    """Add a number of its own to each row. ``order`` must tell all rows apart; sorting by it makes a
+    partition that is computed again get the same numbers."""
+    return rows.sortWithinPartitions(*order).withColumn(label, F.monotonically_increasing_id())
+
+
 def labelled_in_order(rows: DataFrame, label: str, *order: str) -> DataFrame:
-    """Add numbers that rise, with gaps, along ``order``, which must tell all rows apart."""
-    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return in_order.withColumn(label, F.monotonically_increasing_id())
+    """``labelled``, with numbers that rise along ``order`` over all partitions."""
+    return labelled(rows.repartitionByRange(*order), label, *order)
 
 
 def ranked(rows: DataFrame, *order: str) -> DataFrame:
@@ -62,11 +82,11 @@ def ranked(rows: DataFrame, *order: str) -> DataFrame:
 
     The rows are sorted in ranges, and only one count for each range is collected.
     """
-    labelled = stored(labelled_in_order(rows, "rank", *order), "ranked")
+    table = stored(labelled_in_order(rows, "rank", *order), "ranked")
     part = F.shiftright("rank", _ROW_BITS).cast("int")
-    sizes = dict(labelled.groupBy(part).count().collect())
+    sizes = dict(table.groupBy(part).count().collect())
     before = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)
-    return labelled.withColumn("rank", F.lit(list(before))[part] + F.col("rank") % (1 << _ROW_BITS))
+    return table.withColumn("rank", F.lit(list(before))[part] + F.col("rank") % (1 << _ROW_BITS))
 
 
 def per_worker(spark: SparkSession, build: Callable[[], T]) -> Callable[[], T]:

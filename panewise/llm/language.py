@@ -21,6 +21,7 @@ from panewise.llm.language_model import UNDETERMINED, LanguageModel
 from panewise.llm.page_text import main_lines
 from panewise.operators.layout import spread
 from panewise.operators.lookup import lookup
+from panewise.session import materialize
 
 # A suffix is the last label, or the last two where a country's names are registered below a kind.
 _SUFFIX = r"(?:(?:ac|co|com|edu|gov|net|org)\.[a-z]{2}|[a-z][a-z0-9-]*)$"
@@ -68,7 +69,7 @@ def identify_languages(
     not. Columns of the names above are replaced. No rows give no rows.
     """
     languages = F.lit(list(model.languages))
-    scored = stored(_score(rows, model, host, declared, keep), "text-evidence")
+    scored = materialize(_score(rows, model, host, declared, keep), "text-evidence")
     votes = F.array(*(F.sum(F.col("votes")[i]) for i in range(len(model.languages)))).alias("votes")
     corpus, reliability = _corpus_figures(scored, votes, len(model.languages), smoothing)
     fused = lookup(scored, _address_votes(scored, votes), ["host"])

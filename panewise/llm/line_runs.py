@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from panewise.llm.frames import (
     identity,
+    labelled,
     ranked,
     stored,
     stored_with,
@@ -13,6 +14,7 @@ from panewise.llm.frames import (
     with_result,
 )
 from panewise.llm.prefix_doubling import common_prefixes, name_prefixes, suffix_array
+from panewise.session import materialize
 
 # A line ends at a line feed that text follows, so blank lines belong to the line before them.
 _LINE_END = r"\n(?![ \t\r]*+(?:\n|\z))"
@@ -76,9 +78,9 @@ def _recurring_lines(documents: DataFrame) -> DataFrame:
             F.length("content").alias("chars"),
         )
     )
-    lines = stored(lines, "lines").where("chars > 0")
+    lines = materialize(lines, "lines").where("chars > 0")
     recurring = lines.groupBy("hash", "check").count().where("count > 1").drop("count")
-    ids = stored(recurring.withColumn("name", F.monotonically_increasing_id()), "line-names")
+    ids = stored(labelled(recurring, "name", *recurring.columns), "line-names")
     return lines.join(ids.hint("shuffle_hash"), recurring.columns).drop(*recurring.columns)
 
 

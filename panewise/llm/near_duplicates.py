@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panewise.llm.components import connected_components
-from panewise.llm.frames import identity, stored, whole_text
+from panewise.llm.frames import identity, labelled, stored, whole_text
 from panewise.llm.minhash import Banding, jaccard
 from panewise.operators.layout import spread
+from panewise.session import materialize
 
 # A block has room for texts of this average size.
 _BYTES_PER_TEXT = 4096
@@ -78,14 +79,14 @@ def _classes(
         F.octet_length("text").alias("bytes"),
         band_hashes("text").alias("buckets"),
     )
-    signed = stored(signed, "signatures")
+    signed = materialize(signed, "signatures")
     nodes = signed.groupBy("content").agg(
         F.min("doc").alias("doc"),
         F.min("doc.id").alias("least_id"),
         F.count("*").alias("copies"),
         *(F.first(name).alias(name) for name in ("bytes", "buckets")),
     )
-    nodes = stored(nodes.withColumn("node", F.monotonically_increasing_id()), "nodes")
+    nodes = stored(labelled(nodes, "node", "content"), "nodes")
 
     members = texts.join(_tiles(nodes, banding, block_texts).hint("shuffle_hash"), "doc")
     verified = (

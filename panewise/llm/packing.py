@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from panewise.llm import arrays
-from panewise.llm.frames import ranked, stored
+from panewise.llm.frames import ranked
 from panewise.llm.tokenizing import SLICE_BYTES, shared_encoder
 from panewise.operators.layout import spread
+from panewise.session import materialize
 
 _PIECE_FIELDS = ("doc_id", "start", "length", "doc_tokens", "offset")
 _SEQUENCES = pa.schema(
@@ -68,7 +69,7 @@ def pack_documents(
     texts = spread(documents.select(F.col("doc_id").cast("long"), "text"))
     sequences = texts.mapInArrow(pack, from_arrow_schema(_SEQUENCES))
     numbered = sequences.select(F.monotonically_increasing_id().alias("sequence_id"), "*")
-    return stored(numbered, "sequences")
+    return materialize(numbered, "sequences")
 
 
 def balance_steps(sequences: DataFrame, tokens_per_step: int = 32_768) -> DataFrame:

@@ -18,6 +18,7 @@ from panewise.llm.alignment import common_subsequence
 from panewise.llm.frames import identity, ranked, stored, unpacked
 from panewise.llm.html_lines import ARTICLE, FURNITURE, Line, page_lines, url_host, url_path
 from panewise.operators.layout import spread
+from panewise.session import materialize
 
 _DIFFERENCE = pa.struct({"partner_path": pa.string(), "shared": pa.list_(pa.int32())})
 _LINES = pa.struct({"texts": pa.string(), "zones": pa.binary()})
@@ -109,7 +110,7 @@ def _differences(pages: DataFrame) -> DataFrame:
         url_path(url).alias("path"),
         line_hashes("html").alias("hashes"),
     )
-    outlines = stored(outlines, "outlines").where("host IS NOT NULL AND size(hashes) > 0")
+    outlines = materialize(outlines, "outlines").where("host IS NOT NULL AND size(hashes) > 0")
 
     addresses = outlines.groupBy("host", "path").agg(F.min("hashes").alias("hashes"))
     addresses = ranked(addresses, "host", "path")

@@ -34,6 +34,7 @@ from panewise.llm.frames import (
 from panewise.llm.induced_sort import sort_suffixes
 from panewise.llm.spans import cut_out
 from panewise.operators.layout import spread
+from panewise.session import materialize
 
 # Long texts are handled in overlapping parts of so many windows.
 _PART_WINDOWS = 1 << 20
@@ -88,7 +89,8 @@ def _repeated_spans(
     """``doc``, ``start`` and ``end`` of runs of repeated windows, in the parts that stand for one
     copy. No window is in two different runs."""
     cut = partial(_cut, length=length, anchor_length=anchor_lengths[0])
-    segments = stored(spread(parts).mapInArrow(cut, _schema(parts, *_SEGMENT_FIELDS)), "segments")
+    segments = spread(parts).mapInArrow(cut, _schema(parts, *_SEGMENT_FIELDS))
+    segments = materialize(segments, "segments")
     uses = segments.groupBy("anchor").agg(F.sum(F.col("anchors") * F.col("copies")).alias("uses"))
     recurring = stored(uses.where("uses > 1").select("anchor"), "anchors")
     shared = stored(segments.join(recurring.hint("shuffle_hash"), "anchor", "left_semi"), "shared")

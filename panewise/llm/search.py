@@ -20,6 +20,7 @@ from panewise.llm import arrays, wand
 from panewise.llm.frames import per_worker, stored, stored_with, task_count
 from panewise.operators.layout import spread
 from panewise.operators.sets import union_all
+from panewise.session import materialize
 
 # Stands for a null id in the index.
 _NO_ID = -(2**63)
@@ -55,7 +56,7 @@ def build_index(documents: DataFrame, shard_postings: int = 3_000_000) -> DataFr
             yield close()
 
     texts = spread(documents.select(F.col("doc_id").cast("long"), "text"))
-    return stored(texts.mapInArrow(index, from_arrow_schema(wand.SHARD_SCHEMA)), "index")
+    return materialize(texts.mapInArrow(index, from_arrow_schema(wand.SHARD_SCHEMA)), "index")
 
 
 def search(
@@ -83,7 +84,7 @@ def search(
     shards, n_documents, n_words = totals
     bm25 = wand.Bm25(k1, b, n_words / n_documents if n_words else 1.0)
     numbered = queries.select(F.monotonically_increasing_id().alias("query"), "query_id", "text")
-    numbered = stored(numbered, "queries")
+    numbered = materialize(numbered, "queries")
     weights, size = stored_with(_weights(numbered, index, n_documents), "weights", F.count("*"))
 
     tasks = index.coalesce(task_count(index.sparkSession, shards, _SHARDS_PER_TASK, 1))

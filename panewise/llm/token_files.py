@@ -18,9 +18,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from panewise.llm import arrays
 from panewise.llm.bit_packing import TokenFile, TokenFileWriter, bits_for
-from panewise.llm.frames import stored
 from panewise.llm.tokenizing import SLICE_BYTES, shared_encoder
 from panewise.paths import SharedPath
+from panewise.session import materialize
 
 _FILE_FIGURES = ("first_doc_id", "last_doc_id", "n_documents", "n_tokens")
 _FILES = pa.schema({"file": pa.string(), **dict.fromkeys(_FILE_FIGURES, pa.int64())})
@@ -83,7 +83,7 @@ def write_token_files(
     # One row for each file goes through this window.
     earlier = Window.orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
     start = F.coalesce(F.sum("n_tokens").over(earlier), F.lit(0))
-    manifest = stored(written, "token-files").withColumn("start", start).drop("position")
+    manifest = materialize(written, "token-files").withColumn("start", start).drop("position")
     manifest.write.parquet(str(target / "manifest"))
 
 
