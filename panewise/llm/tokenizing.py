@@ -68,6 +68,8 @@ class Encoder:
         """The ids of all texts, each followed by the end id, and each text's offset in them."""
         data, text_starts = arrays.flat_bytes(texts)
         cuts = _word_cuts(data) if self._cuts_words else np.zeros(len(data) + 1, bool)
+        # The cut before a text's last byte would have been judged by the next text.
+        cuts[text_starts - 1] = False
         cuts[text_starts] = True
         word_starts = np.flatnonzero(cuts)
         ids, id_starts = arrays.flat_bytes(self._look_up(arrays.binary_array(data, word_starts)))
