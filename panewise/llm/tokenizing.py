@@ -9,15 +9,17 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from panewise.llm import arrays
 from panewise.llm.frames import per_worker
 
-# So much text is encoded at a time.
+# Callers hand over about so much text at a time.
 SLICE_BYTES = 6 << 20
 
+_LOOKUP_BYTES = 1 << 20
 _WORDS_PER_CALL = 2048
 
 # Classes of bytes. A letter beyond ASCII is known by a first byte that no white space has.
@@ -46,7 +48,7 @@ class Encoder:
     such words are remembered. A tokenizer that merges across these cuts gets whole texts.
     """
 
-    def __init__(self, definition: str, end_id: int, cache_bytes: int = 40 << 20):
+    def __init__(self, definition: str, end_id: int, cache_bytes: int = 16 << 20):
         # Spark already runs one task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
@@ -54,8 +56,9 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._end_id = end_id
         self._cache_bytes = cache_bytes
-        self._words = pa.array([], pa.large_binary())
-        self._ids = pa.array([], pa.large_binary())
+        self._words, self._ids, self._hash = _Shelf(), _Shelf(), arrays.RollingHash()
+        # Under its hash, the place on the shelves of the last word that had that hash.
+        self._places = np.zeros(cache_bytes // 2 + 1, np.int32)
         self.id_count = max(end_id, *self._tokenizer.get_vocab().values()) + 1
 
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
@@ -66,6 +69,11 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id, and each text's offset in them."""
+        parts = [self._encode(texts[part]) for part in arrays.slices(texts, _LOOKUP_BYTES)]
+        ids, counts = map(np.concatenate, zip(*parts))
+        return ids, arrays.offsets_of(counts)
+
+    def _encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_starts = arrays.flat_bytes(texts)
         cuts = _word_cuts(data) if self._cuts_words else np.zeros(len(data) + 1, bool)
         # The cut before a text's last byte would have been judged by the next text.
@@ -75,22 +83,22 @@ class Encoder:
         ids, id_starts = arrays.flat_bytes(self._look_up(arrays.binary_array(data, word_starts)))
         offsets = id_starts[np.searchsorted(word_starts, text_starts)] // 4
         ended = np.insert(ids.view("<u4"), offsets[1:], self._end_id)
-        return ended, offsets + np.arange(len(offsets))
+        return ended, np.diff(offsets) + 1
 
     def _look_up(self, words: pa.Array) -> pa.Array:
-        if self._words.nbytes + self._ids.nbytes > self._cache_bytes:
-            # Frequent words tend to be met first.
-            kept = len(self._words) * 3 // 4
-            self._words, self._ids = self._words[:kept], self._ids[:kept]
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._words = coded.dictionary
-        fresh = [
-            self._encode_each(self._words[first : first + _WORDS_PER_CALL])
-            for first in range(known, len(self._words), _WORDS_PER_CALL)
-        ]
-        self._ids = pa.concat_arrays([self._ids, *fresh])
-        return self._ids.take(coded.indices[known:])
+        if len(self._words.data) > self._cache_bytes:
+            self._words, self._ids, self._places[:] = _Shelf(), _Shelf(), 0
+        coded = words.dictionary_encode()
+        data, offsets = arrays.flat_bytes(coded.dictionary)
+        slots = arrays.scramble(self._hash(data, offsets[:-1], offsets[1:])) % len(self._places)
+        places = self._places[slots]
+        unknown = np.flatnonzero(pc.not_equal(self._words.take(places), coded.dictionary))
+        self._places[slots[unknown]] = places[unknown] = len(self._words) + np.arange(len(unknown))
+        for first in range(0, len(unknown), _WORDS_PER_CALL):
+            fresh = coded.dictionary.take(unknown[first : first + _WORDS_PER_CALL])
+            self._ids.add(self._encode_each(fresh))
+            self._words.add(fresh)
+        return self._ids.take(places).take(coded.indices)
 
     def _encode_each(self, words: pa.Array) -> pa.Array:
         texts = [word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False)]
@@ -100,6 +108,24 @@ class Encoder:
         return arrays.binary_array(np.fromiter(chain.from_iterable(ids), "<u4"), 4 * offsets)
 
 
+class _Shelf:
+    """Byte strings in two growing buffers. The first one is empty."""
+
+    def __init__(self):
+        self.data, self._offsets = bytearray(), bytearray(16)
+
+    def add(self, values: pa.Array) -> None:
+        data, offsets = arrays.flat_bytes(values)
+        self._offsets += (offsets[1:] + len(self.data)).tobytes()
+        self.data += data.tobytes()
+
+    def take(self, places: np.ndarray) -> pa.Array:
+        return arrays.binary_array(self.data, np.frombuffer(self._offsets, np.int64)).take(places)
+
+    def __len__(self) -> int:
+        return len(self._offsets) // 8 - 1
+
+
 def _word_cuts(data: np.ndarray) -> np.ndarray:
     """Before the space or around the newline that leads a letter, and between letter and mark."""
     classes = arrays.translate(data, _CLASSES)
