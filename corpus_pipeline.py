@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panewise.llm.decontamination import decontaminate
+from panewise.llm.frames import identity, stored, unpacked, with_result
 from panewise.llm.language import identify_languages
 from panewise.llm.language_model import train_language_model
 from panewise.llm.line_runs import remove_repeated_lines
@@ -25,9 +26,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     a table without any label loses all rows. The source stands as the host. Null and empty texts go,
     as do all others without a letter.
     """
-    docs = docs.select(*COLUMNS)
-    judged = identify_languages(docs, train_language_model(docs), host="source")
-    return judged.where("accepted").withColumn("lang", F.col("language")).select(*COLUMNS)
+    docs, key = docs.select(*COLUMNS), identity("doc_id", "text", "source")
+    model = train_language_model(docs)
+    judged = identify_languages(docs.withColumn("key", key), model, host="source", keep=["key"])
+    verdicts = stored(judged.where("accepted").select("key", "language").distinct(), "languages")
+    kept = with_result(docs, key, verdicts, "key").dropna(subset="language")
+    return unpacked(kept, {"lang": F.col("language")})
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
