@@ -145,7 +145,12 @@ class _Matcher:
         runs = [(end - first - size, end - first) for end, _, (_, size) in hits]
         runs += [(span["first_word"], span["end_word"]) for span in found["spans"]]
         found["spans"] = [
-            (begin, end, words.starts[first + begin] - origin, words.ends[first + end - 1] - origin)
+            {
+                "first_word": begin,
+                "end_word": end,
+                "start": words.starts[first + begin] - origin,
+                "end": words.ends[first + end - 1] - origin,
+            }
             for begin, end in _merged(runs)
         ]
         windows = {window for _, _, window in hits}

@@ -113,6 +113,11 @@ def with_result(rows: DataFrame, key: Column, results: DataFrame, key_name: str)
 
 def unpacked(joined: DataFrame, added: dict[str, Column]) -> DataFrame:
     """The columns of ``row`` and the added ones, which replace any of the same name."""
-    names = joined.schema["row"].dataType.names
-    own = {name.lower(): F.col("row")[name].alias(name) for name in names}
-    return joined.select(*(own | {name: new.alias(name) for name, new in added.items()}).values())
+    new = F.struct(*(column.alias(name) for name, column in added.items()))
+    both = joined.select("row", new.alias("added"))
+    columns = {
+        name.lower(): both[part.name][name].alias(name)
+        for part in both.schema
+        for name in part.dataType.names
+    }
+    return both.select(*columns.values())

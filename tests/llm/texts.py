@@ -13,7 +13,7 @@ ODD_ROWS = [
     (None, None),
     (903, "one row that is delivered twice"),
     (903, "one row that is delivered twice"),
-    (903, "another text under the same id"),
+    (903, "another and longer text under the very same id"),
     (-904, "Ünïcödé 中文 😀 é x\r\n\0"),
     (2**62, " ".join(f"long{number}" for number in range(30_000))),
 ]
