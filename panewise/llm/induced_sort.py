@@ -21,12 +21,16 @@ from panewise.llm.disk_queue import DiskQueue, disk_array, spill_file, stable_or
 # the prefix that it shares with the suffix before it; and how often its first symbol repeats.
 _KEY, _POSITION, _COMMON, _RUN = range(4)
 
+# The width of tuples. Sweeps that only name stretches need no common prefixes.
+_BARE, _FULL = 2, 4
+
+_BLOCK = 1 << 17
 _SAMPLES_PER_RANGE = 16
 _FEW_RANGES = 1024
 
 
 def sort_suffixes(
-    text: np.ndarray, alphabet: int, cap: int, block: int = 1 << 17
+    text: np.ndarray, alphabet: int, cap: int, block: int = _BLOCK
 ) -> tuple[np.ndarray, np.ndarray]:
     """The starts of all suffixes in order, and each one's common prefix with the one before.
 
@@ -35,6 +39,14 @@ def sort_suffixes(
     return _Level(text, alphabet, cap, block).sort()
 
 
+def stream_suffixes(
+    text: np.ndarray, alphabet: int, cap: int, block: int = _BLOCK
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """As ``sort_suffixes``, but from the greatest suffix down, in batches that are never stored."""
+    for batch in _Level(text, alphabet, cap, block).descend():
+        yield batch[:, _POSITION], batch[:, _COMMON]
+
+
 class _Level:
     """The sorting of one text: the given one, or the names from the level above."""
 
@@ -42,10 +54,13 @@ class _Level:
         self._text, self._alphabet, self._cap, self._block = text, alphabet, cap, block
         self._dtype = np.int32 if max(len(text), alphabet) < 1 << 29 else np.int64
 
+    def descend(self) -> Iterable[np.ndarray]:
+        return self._both_sweeps(self._sorted_valleys(), _FULL) if len(self._text) else ()
+
     def sort(self) -> tuple[np.ndarray, np.ndarray]:
         end = len(self._text)
         order, common = disk_array(end, self._dtype), disk_array(end + 1, self._dtype)
-        for batch in self._both_sweeps(self._sorted_valleys(), True) if end else ():
+        for batch in self.descend():
             start = end - len(batch)
             order[start:end] = batch[::-1, _POSITION]
             common[start + 1 : end + 1] = batch[::-1, _COMMON]
@@ -100,7 +115,7 @@ class _Level:
 
         order, end = disk_array(count, self._dtype), count
         unsorted = (self._seeds(valleys[indices]) for indices in self._blocks(count))
-        for batch in self._both_sweeps(unsorted, False):
+        for batch in self._both_sweeps(unsorted, _BARE):
             rising = batch[:, _POSITION][batch[:, _KEY] & 1 == 0]
             found = rising[self._text.take(rising - 1, mode="clip") > self._text.take(rising)]
             order[end - len(found) : end] = index_at.take(found[::-1] >> 1)
@@ -135,7 +150,7 @@ class _Level:
         seeds[:, _KEY], seeds[:, _POSITION] = self._keys(positions, False) + 1, positions
         return seeds
 
-    def _both_sweeps(self, valleys: Iterable[np.ndarray], with_common: bool) -> Iterator[np.ndarray]:
+    def _both_sweeps(self, valleys: Iterable[np.ndarray], width: int) -> Iterator[np.ndarray]:
         """All suffixes from the greatest down, as far as the order of the valleys settles it."""
 
         def upward_seeds() -> Iterator[np.ndarray]:
@@ -146,8 +161,8 @@ class _Level:
             yield from valleys
 
         def downward_seeds() -> Iterator[np.ndarray]:
-            falling, count = disk_array(len(self._text) + 1, self._dtype, 4), 0
-            for batch in self._sweep(upward_seeds(), False, with_common):
+            falling, count = disk_array(len(self._text) + 1, self._dtype, width), 0
+            for batch in self._sweep(upward_seeds(), False, width):
                 found = batch.compress(batch[:, _KEY] & 1 == 0, axis=0)
                 falling[count : count + len(found)] = found
                 count += len(found)
@@ -155,20 +170,21 @@ class _Level:
                 turned = falling[max(0, end - self._block) : end + 1][::-1]
                 seeds = turned[1:].copy()
                 seeds[:, _KEY] = 2 * self._alphabet - 1 - seeds[:, _KEY]
-                seeds[:, _COMMON] = turned[:-1, _COMMON]
+                if width == _FULL:
+                    seeds[:, _COMMON] = turned[:-1, _COMMON]
                 yield seeds
 
-        return self._sweep(downward_seeds(), True, with_common)
+        return self._sweep(downward_seeds(), True, width)
 
     def _sweep(
-        self, seeds: Iterable[np.ndarray], downward: bool, with_common: bool
+        self, seeds: Iterable[np.ndarray], downward: bool, width: int
     ) -> Iterator[np.ndarray]:
         """The seeds and all that they induce, in order, a range of keys at a time."""
-        carrier = _PrefixCarrier(self._alphabet, self._cap, self._dtype) if with_common else None
+        carrier = _PrefixCarrier(self._alphabet, self._cap, self._dtype) if width == _FULL else None
         with spill_file() as file:
-            queue = DiskQueue(file, self._key_ranges(downward), (self._dtype, 4), self._block)
+            queue = DiskQueue(file, self._key_ranges(downward), (self._dtype, width), self._block)
             for block in seeds:
-                queue.push(block)
+                queue.push(block[:, :width])
             for popped, frontier in queue.drain():
                 batch, depths = self._completed(popped, downward, frontier)
                 sources, induced = self._induce(batch, downward, 2 * self._alphabet)
@@ -185,7 +201,8 @@ class _Level:
         sources = np.flatnonzero((keys >= batch[:, _KEY]) & (keys < below) & (before >= 0))
         sources = sources.take(stable_order(keys.take(sources)))
         induced, keys = batch.take(sources, axis=0), keys.take(sources)
-        induced[:, _RUN] = induced[:, _RUN] * (keys == induced[:, _KEY]) + 1
+        if batch.shape[1] == _FULL:
+            induced[:, _RUN] = induced[:, _RUN] * (keys == induced[:, _KEY]) + 1
         induced[:, _KEY] = keys
         induced[:, _POSITION] -= 1
         return sources, induced

@@ -31,7 +31,7 @@ from panewise.llm.frames import (
     whole_text,
     with_result,
 )
-from panewise.llm.induced_sort import sort_suffixes
+from panewise.llm.induced_sort import stream_suffixes
 from panewise.llm.spans import cut_out
 from panewise.operators.layout import spread
 from panewise.session import materialize
@@ -43,7 +43,7 @@ _SEGMENT_FIELDS = ("base", "copies", "start", "end", "anchor", "anchors", "diges
 
 
 def remove_repeats(
-    documents: DataFrame, length: int = 400, shard_bytes: int = 6 << 20, hot_segments: int = 1024
+    documents: DataFrame, length: int = 400, shard_bytes: int = 4 << 20, hot_segments: int = 1024
 ) -> DataFrame:
     """Remove each byte of ``text`` that lies in a string of ``length`` UTF-8 bytes which also starts
     anywhere else, in the same document or another. All occurrences go, and overlaps count.
@@ -230,15 +230,13 @@ def _search_shard(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa
 
 def _repeated_windows(text: np.ndarray, is_window: np.ndarray, length: int) -> np.ndarray:
     """Mark the windows that share an interval of common prefixes of ``length`` with another."""
-    order, common = sort_suffixes(text, 256, length)
     repeated = disk_array(len(text), bool)
     starts = intervals = np.empty(0, np.int64)
     interval = 0
-    for first in range(0, len(text), _SLICE_BYTES):
-        block = slice(first, first + _SLICE_BYTES)
-        numbers = interval + np.cumsum(common[block] < length)
-        wanted, interval = np.flatnonzero(is_window.take(order[block])), numbers[-1]
-        starts = np.concatenate([starts[-1:], order[block][wanted]])
+    for suffixes, common in stream_suffixes(text, 256, length):
+        numbers = interval + np.cumsum(common < length)
+        wanted, interval = np.flatnonzero(is_window.take(suffixes)), numbers[-1]
+        starts = np.concatenate([starts[-1:], suffixes[wanted]])
         intervals = np.concatenate([intervals[-1:], numbers[wanted]])
         together = np.flatnonzero(intervals[1:] == intervals[:-1])
         repeated[starts[together]] = repeated[starts[together + 1]] = True
