@@ -41,8 +41,11 @@ def train_personal_data_model(
     pieces = F.slice(F.split("text", " ", 21), 1, 20).alias("pieces")
     sample = documents.dropna(subset="text").orderBy(F.xxhash64("text")).limit(sample_texts)
     found = (piece.lower() for row in sample.select(pieces).collect() for piece in row.pieces)
-    words = [*_PLAIN_WORDS, *sorted({word for word in found if re.fullmatch(r"[^\W\d_]{3,20}", word)})]
+    words = {word for word in found if word.isalpha() and 3 <= len(word) <= 20}
+    return _fit([*_PLAIN_WORDS, *sorted(words)], lines)
 
+
+def _fit(words: list[str], lines: int) -> SemiCrf:
     sequences = []
     for line, spans in invented_lines(words, lines):
         for stretch in stretches(line):

@@ -81,7 +81,9 @@ class Stretch:
         return (
             shape,
             (first, last),
-            (end - start, words),
+            end - start,
+            words,
+            shape.count(" "),
             (min(digits, 24), words > 0),
             self._checksum(start, end) if 12 < digits <= 32 and words < 2 else None,
             self._before[start],

@@ -57,19 +57,25 @@ _DECOYS = (
     *(f"commit {'%' * 40}", f"checksum: {'%' * 32}"),
 )
 
+# What follows a word in prose, and in the one line in four that is littered with marks.
+_PROSE_ENDINGS = ("", "", "", "", ",", ".")
+_LITTER = tuple(mark * count for mark in string.punctuation.replace("@", "") for count in (1, 2, 3))
 
-def invented_lines(words: Sequence[str], count: int) -> Iterator[tuple[str, list[Span]]]:
+
+def invented_lines(
+    words: Sequence[str], count: int, seed: int = 0
+) -> Iterator[tuple[str, list[Span]]]:
     """Lines with one or two entities or decoys each, and where the entities are."""
-    draw = random.Random(0)
+    draw = random.Random(seed)
     forms = [(kind, form) for kind, own in TEMPLATES.items() for form in own]
     forms += [("", decoy) for decoy in _DECOYS]
 
     def filler() -> list[str]:
         chosen = draw.choices(words, k=draw.randint(0, 3))
-        return [word + draw.choice(["", "", "", "", ",", "."]) for word in chosen]
+        return [word + draw.choice(endings) for word in chosen]
 
     for index in range(count):
-        line, spans = "", []
+        line, spans, endings = "", [], _LITTER if draw.random() < 0.25 else _PROSE_ENDINGS
         for kind, form in [forms[index % len(forms)], *draw.sample(forms, draw.random() < 0.3)]:
             lead = " ".join([*filler(), ""])
             line += lead if line or draw.random() < 0.6 else lead.capitalize()

@@ -86,7 +86,7 @@ def test_decoding_and_gradient_agree_with_all_segmentations():
 def test_held_out_lines_are_labelled_exactly(model):
     true, found = set(), set()
     words = "quiet lantern über marché otherwise yesterday lluvia harbour violet copper".split()
-    for number, (line, spans) in enumerate(invented_lines(words, 600)):
+    for number, (line, spans) in enumerate(invented_lines(words, 600, seed=1)):
         true.update((number, *span) for span in spans)
         for part in stretches(line):
             for start, end, label in model.decode(part.candidates()):
