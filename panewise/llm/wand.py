@@ -39,9 +39,10 @@ MAX_SHARD_DOCUMENTS = 1 << 16
 _DECIMALS = 6
 _SLACK = 10.0**-_DECIMALS
 
-_BLOCK_DOCUMENTS = 16
+# Blocks are small because a query may be a whole text, whose many bounds add up.
+_BLOCK_DOCUMENTS = 4
 # A list is long if it holds at least one in so many of the shard's documents.
-_LONG_LIST_SHARE = 16
+_LONG_LIST_SHARE = 8
 
 
 class Postings(NamedTuple):
@@ -153,12 +154,12 @@ class Shard:
         long_lists = np.flatnonzero(self._sizes >= max(_BLOCK_DOCUMENTS, count / _LONG_LIST_SHARE))
         self._column_of = np.full(len(self._terms), -1, np.int32)
         self._column_of[long_lists] = np.arange(len(long_lists))
-        self._by_document = np.zeros((count, len(long_lists)), np.float32)
+        self._by_document = np.zeros((count, len(long_lists)))
         places = arrays.ranges(self._starts[long_lists], self._sizes[long_lists])
         columns = np.repeat(np.arange(len(long_lists)), self._sizes[long_lists])
         self._by_document[self._postings[places], columns] = self._impacts[places]
         blocks = np.maximum.reduceat(self._by_document, np.arange(0, count, _BLOCK_DOCUMENTS))
-        self._block_maxima = np.ascontiguousarray(blocks.T, np.float64)
+        self._block_maxima = np.ascontiguousarray(blocks.T)
         self._list_maxima = self._block_maxima.max(axis=1)
 
     def lists_of(self, terms: np.ndarray) -> np.ndarray:
@@ -182,13 +183,13 @@ class Shard:
         block_bounds = weights @ self._block_maxima.take(columns, axis=0)
         bounds = known.take(pivots) + block_bounds.take(pivots // _BLOCK_DOCUMENTS)
 
-        step = 4 * best.k
+        step, by_column = 4 * best.k, np.bincount(columns, weights, len(self._list_maxima))
         while len(alive := (bounds >= best.threshold).nonzero()[0]):
             if len(alive) > 2 * step:
                 alive = alive[np.argpartition(bounds[alive], -step)[-step:]]
             chosen, bounds[alive], step = pivots[alive], -1, 8 * step
-            impacts = self._by_document.take(chosen, axis=0).take(columns, axis=1)
-            best.add(known.take(chosen) + impacts @ weights, self._doc_ids.take(chosen))
+            scores = known.take(chosen) + self._by_document.take(chosen, axis=0) @ by_column
+            best.add(scores, self._doc_ids.take(chosen))
             self.n_scored += len(chosen)
 
     def _read_lists(self, lists: np.ndarray, weights: np.ndarray) -> np.ndarray:
