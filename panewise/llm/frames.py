@@ -100,6 +100,7 @@ def per_worker(spark: SparkSession, build: Callable[[], T]) -> Callable[[], T]:
         held = holder.value
         if "built" not in held:
             held["built"] = cloudpickle.loads(held["build"])()
+            del held["build"]
         return held["built"]
 
     return get

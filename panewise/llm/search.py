@@ -20,7 +20,7 @@ from panewise.llm import arrays, wand
 from panewise.llm.frames import per_worker, stored, stored_with, task_count
 from panewise.operators.layout import spread
 from panewise.operators.sets import union_all
-from panewise.session import materialize
+from panewise.session import materialize, session_settings
 
 # Stands for a null id in the index.
 _NO_ID = -(2**63)
@@ -29,8 +29,14 @@ _SLICE_BYTES = 2 << 20
 # A task searches so many shards one after the other, and carries its thresholds along.
 _SHARDS_PER_TASK = 16
 
+# A row of the index takes megabytes, so it is read and handed to Python on its own.
+_ONE_SHARD_AT_A_TIME = {
+    "spark.sql.parquet.columnarReaderBatchSize": "1",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1",
+}
 
-def build_index(documents: DataFrame, shard_postings: int = 3_000_000) -> DataFrame:
+
+def build_index(documents: DataFrame, shard_postings: int = 2_500_000) -> DataFrame:
     """Index the words of ``text`` under ``doc_id``, as a stored table with a row for each shard.
 
     Null and empty texts count as documents without words, and long ones are indexed whole. Every
@@ -91,8 +97,7 @@ def search(
     blocks = max(1, math.ceil(size / block_terms))
     block_of = F.pmod(F.xxhash64("query"), F.lit(blocks))
     results = [
-        stored(_search_block(tasks, weights.where(block_of == block), bm25, k), "results")
-        for block in range(blocks)
+        _search_block(tasks, weights.where(block_of == block), bm25, k) for block in range(blocks)
     ]
     return (
         union_all(results)
@@ -132,6 +137,11 @@ class _QueryBlock:
         self.vocabulary, terms = np.unique(weights["term"].to_numpy(), return_inverse=True)
         self.terms, self.weights = terms.astype(np.int32), weights["weight"].to_numpy()
 
+    def search(self, shard: wand.Shard, results: list[wand.Best]) -> None:
+        lists = shard.lists_of(self.vocabulary)
+        for best, (first, last) in zip(results, pairwise(self.offsets)):
+            shard.search(lists[self.terms[first:last]], self.weights[first:last], best)
+
 
 def _search_block(index: DataFrame, weights: DataFrame, bm25: wand.Bm25, k: int) -> DataFrame:
     prepared = _QueryBlock(weights.toArrow())
@@ -142,10 +152,7 @@ def _search_block(index: DataFrame, weights: DataFrame, bm25: wand.Bm25, k: int)
         results = [wand.Best(k) for _ in block.queries]
         for batch in batches:
             for row in range(len(batch)):
-                shard = wand.Shard(batch[row : row + 1], bm25)
-                lists = shard.lists_of(block.vocabulary)
-                for best, (first, last) in zip(results, pairwise(block.offsets)):
-                    shard.search(lists[block.terms[first:last]], block.weights[first:last], best)
+                block.search(wand.Shard(batch[row : row + 1], bm25), results)
         if results:
             yield pa.record_batch(
                 {
@@ -157,4 +164,6 @@ def _search_block(index: DataFrame, weights: DataFrame, bm25: wand.Bm25, k: int)
 
     order = Window.partitionBy("query").orderBy(F.desc("score"), "doc_id")
     found = index.mapInArrow(search_shards, "query long, doc_id long, score double")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    merged = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    with session_settings(index.sparkSession, _ONE_SHARD_AT_A_TIME):
+        return stored(merged, "results")

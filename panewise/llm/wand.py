@@ -61,8 +61,11 @@ class Bm25:
     mean_length: float
 
     def impacts(self, frequencies: np.ndarray, texts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        damping = self.k1 * (1 - self.b + self.b * lengths / self.mean_length)
-        return (frequencies * (self.k1 + 1.0) / (frequencies + damping[texts])).astype(np.float32)
+        damping = (self.k1 * (1 - self.b + self.b * lengths / self.mean_length)).astype(np.float32)
+        impacts = frequencies.astype(np.float32)
+        impacts /= impacts + damping[texts]
+        impacts *= self.k1 + 1
+        return impacts
 
 
 def count_terms(texts: pa.Array) -> Postings:
