@@ -36,12 +36,13 @@ def train_personal_data_model(
     """Fit the model to so many ``lines`` of invented entities and decoys.
 
     They are set amid words of the corpus, so that the model learns what is ordinary there: up to 20
-    from each of the ``sample_texts`` texts with the least hash.
+    from each of about ``sample_texts`` texts, which are drawn by their hash.
     """
-    pieces = F.slice(F.split("text", " ", 21), 1, 20).alias("pieces")
-    sample = documents.dropna(subset="text").orderBy(F.xxhash64("text")).limit(sample_texts)
-    found = (piece.lower() for row in sample.select(pieces).collect() for piece in row.pieces)
-    words = {word for word in found if word.isalpha() and 3 <= len(word) <= 20}
+    is_drawn = F.pmod(F.xxhash64("text"), F.lit(max(1, documents.count()))) < sample_texts
+    pieces = F.explode(F.slice(F.split("text", " ", 21), 1, 20)).alias("piece")
+    sample = documents.where(is_drawn).select(pieces).where(F.length("piece").between(3, 20))
+    found = (row.piece.lower() for row in sample.distinct().collect())
+    words = {word for word in found if word.isalpha()}
     return _fit([*_PLAIN_WORDS, *sorted(words)], lines)
 
 
