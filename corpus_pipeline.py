@@ -23,8 +23,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Set ``lang`` to the language found, and drop the documents for which none is accepted.
 
     The model is learned from the labels that the documents bring, so a null label is filled in, and
-    a table without any label loses all rows. The source stands as the host. Null and empty texts go,
-    as do all others without a letter.
+    a table without any label loses all rows. The source stands as the host. Null and empty texts
+    go, as do all others without a letter.
     """
     docs, key = docs.select(*COLUMNS), identity("doc_id", "text", "source")
     model = train_language_model(docs)

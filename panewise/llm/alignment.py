@@ -5,6 +5,8 @@ from collections.abc import Hashable, Sequence
 
 import numpy as np
 
+from panewise.llm.arrays import offsets_of
+
 # The bit mask of a value is kept if it has more places than this, and else built when needed.
 _FEW_PLACES = 16
 
@@ -43,4 +45,4 @@ def _lengths(own: list, other: list) -> np.ndarray:
         matches = row & (masks.get(value) or mask(value))
         row = (row + matches | row - matches) & ones
     gains = np.frombuffer((row ^ ones).to_bytes(len(other) // 8 + 1, "little"), np.uint8)
-    return np.r_[0, np.unpackbits(gains, count=len(other), bitorder="little").cumsum(dtype=np.int64)]
+    return offsets_of(np.unpackbits(gains, count=len(other), bitorder="little").astype(np.int64))

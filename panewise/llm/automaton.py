@@ -44,7 +44,7 @@ class ItemAutomaton:
                     self.items_of[self._last_window[state], window].add(index)
 
     def matches(self, words: Iterable[int]) -> Iterator[tuple[int, int, int]]:
-        """``(end, state, length)`` of the longest match up to each word, if it can hold a window."""
+        """``(end, state, length)`` of the longest match up to each word, if a window fits."""
         edges, link, longest, shortest = self._edges, self._link, self._longest, self.shortest
         state = length = 0
         for end, word in enumerate(words, 1):

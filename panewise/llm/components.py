@@ -15,7 +15,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     moves = []
     while True:
         ends = F.explode(F.array("node", "other")).alias("end")
-        move = edges.select(ends, F.least("node", "other").alias("least")).groupBy("end").min("least")
+        least = F.least("node", "other").alias("least")
+        move = edges.select(ends, least).groupBy("end").min("least")
         moves.append(stored(move.toDF("node", "component"), "moves"))
         moved = (
             edges.join(moves[-1].toDF("node", "a"), "node")

@@ -61,7 +61,7 @@ class DiskQueue:
             self._spill()
 
     def drain(self) -> Iterator[tuple[np.ndarray, int]]:
-        """Pop sorted batches until none is left, each with the least key that may still be pushed."""
+        """Pop everything in sorted batches, each with the least key that may still be pushed."""
         for chunks, (low, high) in zip(self._chunks, pairwise(self._bounds.tolist())):
             self._spill()
             while chunks:

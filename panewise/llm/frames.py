@@ -67,7 +67,8 @@ def task_count(spark: SparkSession, amount: int, most: int, least: int) -> int:
 
 
 def labelled(rows: DataFrame, label: str, *order: str) -> DataFrame:
-    """Add a number of its own to each row. ``order`` must tell all rows apart; sorting by it makes a
+    """Add a number of its own to each row. ``order`` must tell all rows apart; sorting by it makes
+    a
     partition that is computed again get the same numbers."""
     return rows.sortWithinPartitions(*order).withColumn(label, F.monotonically_increasing_id())
 

@@ -194,7 +194,9 @@ class _Level:
                 queue.push(induced[len(batch) - len(popped) :])
                 yield batch
 
-    def _induce(self, batch: np.ndarray, downward: bool, below: int) -> tuple[np.ndarray, np.ndarray]:
+    def _induce(
+        self, batch: np.ndarray, downward: bool, below: int
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Which tuples induce one with a key ``below`` some bound, and those, in order of key."""
         before = batch[:, _POSITION] - 1
         keys = self._keys(before, downward)

@@ -76,14 +76,14 @@ def identify_languages(
 
     fused = fused.withColumn("prior", F.lit(corpus))
     for level in (*_LEVELS, "host"):
-        others = F.zip_with(f"{level}_votes", "votes", lambda all_, own: F.greatest(all_, own) - own)
+        others = F.zip_with(f"{level}_votes", "votes", lambda n, own: F.greatest(n, own) - own)
         counts = F.zip_with(others, "prior", lambda count, parent: count + smoothing * parent)
         fused = _with_shares(fused, "prior", F.coalesce(counts, "prior"))
 
     likelihood = F.get(F.array(*map(F.lit, reliability)), "declared")
     context = F.coalesce(F.zip_with("prior", likelihood, lambda a, b: a * b), "prior")
-    weights = F.zip_with(context, "votes", lambda a, b: F.when(F.col("has_text"), a * b).otherwise(a))
-    fused = _with_shares(fused, "posterior", weights)
+    weights = F.when(F.col("has_text"), F.zip_with(context, "votes", lambda a, b: a * b))
+    fused = _with_shares(fused, "posterior", weights.otherwise(context))
 
     def likeliest(shares: str) -> Column:
         return F.element_at(languages, F.array_position(shares, F.array_max(shares)).cast("int"))

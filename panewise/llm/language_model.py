@@ -80,7 +80,7 @@ def train_language_model(
 
 
 def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bucket of the trigram around every byte, 0 if that is no letter, and each text's offset."""
+    """The bucket of the trigram around each letter, 0 for other bytes, and each text's offset."""
     data, offsets = arrays.flat_bytes(texts)
     spaced = np.insert(arrays.translate(data, _LETTERS), np.append(offsets, offsets[-1]), 0)
     spaced = spaced.astype(np.uint32)
@@ -99,4 +99,5 @@ def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 counts[language] += np.bincount(_trigrams(texts[part])[0], minlength=_BUCKETS)
     for language, own in counts.items():
         met = np.flatnonzero(own[1:]) + 1
-        yield pa.record_batch({"language": np.full(len(met), language), "bucket": met, "n": own[met]})
+        columns = {"language": np.full(len(met), language), "bucket": met, "n": own[met]}
+        yield pa.record_batch(columns)

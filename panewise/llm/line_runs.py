@@ -32,10 +32,10 @@ def remove_repeated_lines(
     ``removed_lines`` (their numbers, from 0) and ``repeated_runs`` (``line`` and ``lines`` of each
     maximal run of that size which also starts elsewhere, first occurrences included).
 
-    A null or empty text has no lines and stays as it is; a long one is searched whole. Null ids come
-    first, and different texts with one id are in a fixed order. Rows equal in id and text are one
-    document and get equal results. Columns of the names above are replaced and all others kept. No
-    documents give no rows.
+    A null or empty text has no lines and stays as it is; a long one is searched whole. Null ids
+    come first, and different texts with one id are in a fixed order. Rows equal in id and text are
+    one document and get equal results. Columns of the names above are replaced and all others kept.
+    No documents give no rows.
     """
     if min_lines < 1:
         raise ValueError("A run needs at least one line")

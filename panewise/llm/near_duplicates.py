@@ -1,9 +1,9 @@
 """A similarity join on word n-grams by MinHash banding, and the classes that its links form.
 
 Equal texts are counted and go on as one *node*. Nodes are shuffled on their band hashes, and each
-bucket is known by its least node, its *leader*. The buckets of one leader are verified together,
-so that a text travels once for each leader instead of once for each band or partner. A large group
-is cut into blocks, and each pair of blocks is a task's *tile*. A pair of texts counts only under the
+bucket is known by its least node, its *leader*. The buckets of one leader are verified together, so
+that a text travels once for each leader instead of once for each band or partner. A large group is
+cut into blocks, and each pair of blocks is a task's *tile*. A pair of texts counts only under the
 leader of the first band that they share. Tiles return counts and a spanning forest, never pairs.
 """
 

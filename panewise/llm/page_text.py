@@ -28,17 +28,18 @@ def extract_main_text(pages: DataFrame, trust_markup: bool = True) -> DataFrame:
     """Replace ``html`` by ``text``: the page's own lines, joined by line feeds.
 
     A page's partner is the address before or after its ``url`` on the same host, whichever shares
-    more of its path, unless that has all of the page's lines and so is a copy. The lines in a longest
-    common subsequence of the two are deleted. ``partner_path`` and ``n_shared_lines`` report this.
+    more of its path, unless that has all of the page's lines and so is a copy. The lines in a
+    longest common subsequence of the two are deleted. ``partner_path`` and ``n_shared_lines``
+    report this.
 
-    Differencing alone keeps adverts and comments, which change from page to page, and loses what two
-    articles have in common. With ``trust_markup`` the page's own marks correct it both ways (see
-    ``main_lines``).
+    Differencing alone keeps adverts and comments, which change from page to page, and loses what
+    two articles have in common. With ``trust_markup`` the page's own marks correct it both ways
+    (see ``main_lines``).
 
     Null or empty ``html`` gives an empty text, and a long page is read whole. A page with a null or
-    unusable ``url``, or alone on its host, has no partner. Pages at one address are not each other's
-    partners, and repeated rows get equal results; ``page_id`` may be null. Columns of the names above
-    are replaced and all others kept. No pages give no rows.
+    unusable ``url``, or alone on its host, has no partner. Pages at one address are not each
+    other's partners, and repeated rows get equal results; ``page_id`` may be null. Columns of the
+    names above are replaced and all others kept. No pages give no rows.
     """
 
     @F.arrow_udf(from_arrow_type(_LINES))
@@ -76,8 +77,8 @@ def extract_main_text(pages: DataFrame, trust_markup: bool = True) -> DataFrame:
 def main_lines(lines: list[Line], shared: Collection[int] = ()) -> list[str]:
     """The lines that are left of a page when those with the ``shared`` indices are deleted.
 
-    Lines marked as furniture go even if they are not shared, and those in an ``article`` element stay
-    even if they are. If such lines are most of what is left, they are all that is wanted.
+    Lines marked as furniture go even if they are not shared, and those in an ``article`` element
+    stay even if they are. If such lines are most of what is left, they are all that is wanted.
     """
     left = [
         line

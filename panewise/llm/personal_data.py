@@ -66,8 +66,8 @@ def find_personal_data(documents: DataFrame, model: SemiCrf) -> DataFrame:
 
     A span has a ``kind`` out of ``KINDS``, a ``start`` and an exclusive ``end`` in code points, and
     says whether it was found ``by_pattern``. The matches of ``pii_patterns`` always stay; the model
-    adds its entities where they overlap none of them. Spans are in the order of their kinds, then of
-    their starts. Nothing is shuffled.
+    adds its entities where they overlap none of them. Spans are in the order of their kinds, then
+    of their starts. Nothing is shuffled.
 
     Null and empty texts have no spans and stay as they are; long ones are searched whole. Rows are
     judged one by one, so ids may be null or repeated. Columns of the names above are replaced and

@@ -20,7 +20,7 @@ class Span(NamedTuple):
 
 
 def pattern_spans(text: str) -> list[Span]:
-    """For each kind in turn its leftmost matches that do not overlap, less those that are invalid."""
+    """For each kind in turn its leftmost matches that do not overlap, less the invalid ones."""
     emails = _EMAIL.finditer(text) if "@" in text else ()
     matches = (
         [match for match in emails if match[1]],

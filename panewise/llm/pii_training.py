@@ -39,7 +39,8 @@ TEMPLATES = {
     "secret": (
         *(f'{name} = "«{"%" * 40}»"' for name in _SECRET_NAMES),
         *(f"{name}: «a#{'~' * 10}»" for name in _SECRET_NAMES),
-        *(f"«AKIA#{'^' * 15}»", f"«sk-a#{'~' * 30}»", f"«ghp_a#{'~' * 34}»", f"Bearer «#{'~' * 40}»"),
+        *(f"«AKIA#{'^' * 15}»", f"«sk-a#{'~' * 30}»", f"«ghp_a#{'~' * 34}»"),
+        f"Bearer «#{'~' * 40}»",
     ),
     "national_id": ("«###-##-####»", "SSN «#########»", "passport «C########»"),
     "bank_account": ("«DE00 #### #### #### #### ##»", f"«FR00{'#' * 23}»", f"«ES00{' ####' * 5}»"),

@@ -24,10 +24,12 @@ def name_prefixes(symbols: DataFrame, longest: int) -> list[DataFrame]:
         following = F.lead("name", width, -1).over(sequence)
         pairs = levels[-1].where(F.col("size") > width).withColumn("following", following)
         distinct = pairs.select("name", "following").distinct()
-        doubled = pairs.join(
-            labelled_in_order(distinct, "doubled", *distinct.columns).hint("shuffle_hash"),
-            distinct.columns,
-        ).withColumns({"name": F.col("doubled"), "names": F.array_append("names", F.col("doubled"))})
+        names = labelled_in_order(distinct, "doubled", *distinct.columns)
+        doubled = (
+            pairs.join(names.hint("shuffle_hash"), distinct.columns)
+            .withColumn("name", F.col("doubled"))
+            .withColumn("names", F.array_append("names", F.col("doubled")))
+        )
         levels.append(stored(doubled.select(*levels[0].columns), "prefix-names"))
     return levels
 
@@ -59,7 +61,8 @@ def common_prefixes(suffixes: DataFrame, levels: list[DataFrame]) -> DataFrame:
         .withColumn("common", F.least("most", F.expr("shiftleft(1, level)")))
     )
     unsettled = (F.col("common") < F.col("most")) & (F.col("level") > 0)
-    neighbours, top = stored_with(neighbours, "neighbours", F.max(F.when(unsettled, F.col("level"))))
+    highest = F.max(F.when(unsettled, F.col("level")))
+    neighbours, top = stored_with(neighbours, "neighbours", highest)
 
     going = neighbours.where(unsettled)
     for k in reversed(range(top)):

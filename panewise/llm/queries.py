@@ -33,10 +33,10 @@ def language_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     Pages bring markup and an address. A document has neither, and its source stands as its host.
     """
     documents = read_corpus_table(spark, data_dir, "documents")
-    pages = page_evidence(read_corpus_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url", "html")
     texts = documents.select("doc_id", "text", F.col("source").alias("host"))
     return identify_languages(
-        texts.unionByName(pages, allowMissingColumns=True),
+        texts.unionByName(page_evidence(pages), allowMissingColumns=True),
         train_language_model(documents),
         host="host",
         declared="declared",

@@ -45,17 +45,17 @@ _SEGMENT_FIELDS = ("base", "copies", "start", "end", "anchor", "anchors", "diges
 def remove_repeats(
     documents: DataFrame, length: int = 400, shard_bytes: int = 4 << 20, hot_segments: int = 1024
 ) -> DataFrame:
-    """Remove each byte of ``text`` that lies in a string of ``length`` UTF-8 bytes which also starts
-    anywhere else, in the same document or another. All occurrences go, and overlaps count.
+    """Remove each byte of ``text`` that lies in a string of ``length`` UTF-8 bytes which also
+    starts anywhere else, in the same document or another. All occurrences go, and overlaps count.
 
     Every row comes back with ``removed_spans`` (maximal byte ranges, ends exclusive), ``kept`` (the
     other bytes) and ``clean_text`` (``kept`` with U+FFFD for a character that was cut). Shards hold
-    about ``shard_bytes``, and an anchor with more than ``hot_segments`` different segments is split.
-    Neither affects the result.
+    about ``shard_bytes``, and an anchor with more than ``hot_segments`` different segments is
+    split. Neither affects the result.
 
-    A null text is empty, and a long one is searched whole. Ids may be null or shared, and a repeated
-    row is a copy like any other. Columns of the names above are replaced and all others kept. No
-    documents give no rows.
+    A null text is empty, and a long one is searched whole. Ids may be null or shared, and a
+    repeated row is a copy like any other. Columns of the names above are replaced and all others
+    kept. No documents give no rows.
     """
     if length < 1:
         raise ValueError("A repeat needs at least one byte")
@@ -98,7 +98,8 @@ def _repeated_spans(
     place = F.min(F.struct("doc", "base", "start", "end")).alias("place")
     kinds = shared.groupBy("anchor", "digest").agg(F.sum("copies").alias("copies"), place)
     kinds = stored(kinds.select("anchor", "digest", "copies", "place.*"), "kinds")
-    copied = shared.where("copies = 1").join(kinds.where("copies > 1"), ["anchor", "digest"], "semi")
+    twins = kinds.where("copies > 1")
+    copied = shared.where("copies = 1").join(twins, ["anchor", "digest"], "left_semi")
 
     is_hot = (F.count("*") > hot) & F.lit(len(anchor_lengths) > 1)
     anchors = kinds.groupBy("anchor").agg(F.min("copies").alias("fewest"), is_hot.alias("hot"))

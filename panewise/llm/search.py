@@ -1,8 +1,8 @@
 """Exact top-k search by BM25 over a sharded inverted index.
 
 A shard holds whole documents, so the index is built without a shuffle and a frequent word is spread
-over all shards. Every shard scores with the statistics of the whole corpus, which makes the merge of
-their results exact.
+over all shards. Every shard scores with the statistics of the whole corpus, which makes the merge
+of their results exact.
 """
 
 import math

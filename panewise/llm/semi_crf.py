@@ -38,7 +38,7 @@ class Labelled(NamedTuple):
 
 @dataclass(frozen=True)
 class SemiCrf:
-    """``rows[f]`` maps the values of feature ``f`` to rows of ``weights``; all others share row f."""
+    """``rows[f]`` maps the values of feature ``f`` to rows of ``weights``; others share row f."""
 
     max_length: int
     rows: list[dict[Hashable, int]]
@@ -96,14 +96,16 @@ class SemiCrf:
         known = [feature for feature, count in support.items() if count >= min_support]
         for row, (index, value) in enumerate(known, len(rows)):
             rows[index][value] = row
-        weights, transitions = np.zeros((len(rows) + len(known), labels)), np.zeros((labels, labels))
+        weights = np.zeros((len(rows) + len(known), labels))
+        transitions = np.zeros((labels, labels))
         model = cls(max_length, rows, weights, transitions)
 
         firsts = range(0, len(sequences), batch_size)
         batches = [_Batch(model, sequences[first : first + batch_size]) for first in firsts]
         squares = [np.full_like(weights, 0.1), np.full_like(transitions, 0.1)]
         for batch in batches * epochs:
-            for values, square, slope in zip((weights, transitions), squares, batch.gradient(model)):
+            slopes = batch.gradient(model)
+            for values, square, slope in zip((weights, transitions), squares, slopes):
                 square += slope**2
                 values += 0.5 * slope / np.sqrt(square)
         return model

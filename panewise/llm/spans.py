@@ -11,8 +11,8 @@ def cut_out(data: Column, spans: Column) -> Column:
 
     def kept(whole: Column) -> Column:
         # Only strings can be joined in one go. These casts neither check nor change any byte.
-        gaps = F.zip_with(begins, ends, lambda a, b: F.substring(whole, a + 1, b - a).cast("string"))
-        return F.concat_ws("", gaps).cast("binary")
+        gaps = F.zip_with(begins, ends, lambda a, b: F.substring(whole, a + 1, b - a))
+        return F.concat_ws("", gaps.cast("array<string>")).cast("binary")
 
     # As the argument of a lambda the data is computed once, not again for every span.
     return F.when(F.size(spans) > 0, F.transform(F.array(data), kept)[0]).otherwise(data)

@@ -3,8 +3,9 @@
 The steps of the algorithm run on arrays of documents instead of on one cursor at a time:
 
 1. A document is a *pivot* if the upper bounds of the lists that can hold it reach the threshold,
-   the score of the worst result so far. A short list is read at once, which is cheaper than skipping
-   in it, and bounds a document by its posting; a long list is not read, and bounds all by its best.
+   the score of the worst result so far. A short list is read at once, which is cheaper than
+   skipping in it, and bounds a document by its posting; a long list is not read, and bounds all by
+   its best.
 2. The shallow check replaces each long list's bound by the maximum of the pivot's block.
 3. The pivots that are left are scored in full, the most promising first. Each rise of the threshold
    prunes more of the others.
@@ -60,7 +61,9 @@ class Bm25:
     b: float
     mean_length: float
 
-    def impacts(self, frequencies: np.ndarray, texts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    def impacts(
+        self, frequencies: np.ndarray, texts: np.ndarray, lengths: np.ndarray
+    ) -> np.ndarray:
         damping = (self.k1 * (1 - self.b + self.b * lengths / self.mean_length)).astype(np.float32)
         impacts = frequencies.astype(np.float32)
         impacts /= impacts + damping[texts]
@@ -79,7 +82,8 @@ def count_terms(texts: pa.Array) -> Postings:
         order = np.argsort(pairs)
         firsts = arrays.run_starts(pairs[order])
         frequencies = np.diff(firsts, append=len(order)).astype(np.int32)
-        parts.append(Postings(terms[order[firsts]], owners[order[firsts]], frequencies, words.counts))
+        distinct = order[firsts]
+        parts.append(Postings(terms[distinct], owners[distinct], frequencies, words.counts))
     return join_postings(parts)
 
 

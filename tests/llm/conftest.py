@@ -7,7 +7,7 @@ CLASHING = ("row", "doc", "spans", "found", "lines", "votes", "rank", "kept", "n
 
 @pytest.fixture
 def corpus(frame):
-    """``corpus(rows)`` makes documents of (id, text) pairs, with extra columns of clashing names."""
+    """``corpus(rows)`` makes documents of (id, text) pairs, plus columns of clashing names."""
 
     def make(rows, schema="doc_id bigint, text string"):
         return frame(rows, schema).withColumns({name: F.lit(name) for name in CLASHING})

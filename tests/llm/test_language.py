@@ -23,14 +23,15 @@ def model(corpus):
 def test_held_out_documents_are_recognized(spark, sample_dir):
     training = read_corpus_table(spark, sample_dir, "documents").where("doc_id % 2 = 0")
     learned = train_language_model(training, texts_per_language=40)
-    held_out = [r for r in records(sample_dir, "documents") if r["doc_id"] % 2 and r["n_chars"] > 99]
+    documents = records(sample_dir, "documents")
+    held_out = [row for row in documents if row["doc_id"] % 2 and row["n_chars"] >= 100]
     likeliest = learned.log_likelihoods(pa.array([row["text"] for row in held_out])).argmax(axis=1)
     assert np.mean([learned.languages[i] == r["lang"] for i, r in zip(likeliest, held_out)]) > 0.97
 
 
 def test_markup_and_address_settle_what_the_text_leaves_open(corpus, model, any_size):
-    known = [("x.big.one", FIRST)] * 60 + [("x.odd.one", SECOND)] * 20 + [("x.big.two", SECOND)] * 30
-    known += [("y.odd.one", FIRST)] * 12
+    known = [("x.big.one", FIRST)] * 60 + [("x.odd.one", SECOND)] * 20
+    known += [("x.big.two", SECOND)] * 30 + [("y.odd.one", FIRST)] * 12
     cases = [
         ("new.new.two", EITHER, "bb"),
         ("new.new.one", EITHER, "aa"),

@@ -16,7 +16,8 @@ def compared(documents: list[list[str]], min_lines: int, min_chars: int) -> list
     removed, runs = ([[] for _ in documents] for _ in range(2))
     for place, (doc, line, own) in enumerate(starts):
         shared = [commonprefix([own, other]) for _, _, other in starts]
-        sizes = [len(run) * (len(run) >= min_lines or len("".join(run)) >= min_chars) for run in shared]
+        counting = [len(run) >= min_lines or len("".join(run)) >= min_chars for run in shared]
+        sizes = [len(run) * counts for run, counts in zip(shared, counting)]
         removed[doc] += range(line, line + max(sizes[:place], default=0))
         longest = max(sizes[:place] + sizes[place + 1 :])
         if longest and all(line + longest > run["line"] + run["lines"] for run in runs[doc]):
@@ -48,8 +49,8 @@ def test_odd_rows_and_blank_lines_without_python_in_any_plan(corpus, monkeypatch
     for module in (frames, line_runs):
         monkeypatch.setattr(module, "materialize", explained)
     notice = "This notice is long enough to count as a run all by itself."
-    rows = [(1, f"\nfirst\r\n  {notice}\r\n \n\nlast\n"), (None, notice), (2, f"{notice}\n"), *ODD_ROWS]
-    found = remove_repeated_lines(corpus(rows)).where("lines = 'lines'")
+    rows = [(1, f"\nfirst\r\n  {notice}\r\n \n\nlast\n"), (None, notice), (2, f"{notice}\n")]
+    found = remove_repeated_lines(corpus(rows + ODD_ROWS)).where("lines = 'lines'")
     expected = [(1, "\nfirst\r\nlast\n"), (None, notice), (2, ""), *ODD_ROWS]
     assert rows_of(found.select("doc_id", "clean_text")) == rows_of(expected)
     found.explain()

@@ -14,8 +14,8 @@ from tests.llm.texts import ODD_ROWS, prose, words_of
 
 def all_pairs(rows) -> list[tuple]:
     def grams(text: str | None) -> set:
-        words = words_of(text)
-        return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else {text or ""}
+        words = words_of(text) or [text or ""]
+        return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))}
 
     sets = [grams(text) for _, text in rows]
     similar = [
@@ -57,7 +57,7 @@ def test_the_banding_reaches_its_recall():
     rng, banding = random.Random(0), Banding.for_recall(0.8, 0.9, 64)
     originals = [prose(rng, 54, 10**6) for _ in range(2_000)]
     whole, cut = (
-        banding.band_hashes(pa.array([" ".join(words[:size]) for words in originals]), 5).to_pylist()
+        banding.band_hashes(pa.array([" ".join(own[:size]) for own in originals]), 5).to_pylist()
         for size in (54, 44)
     )
     met = sum(not set(a).isdisjoint(b) for a, b in zip(whole, cut))

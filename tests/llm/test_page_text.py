@@ -42,7 +42,9 @@ def test_the_alignment_is_a_longest_common_subsequence():
     def longest(a: str, b: str) -> int:
         if not a or not b:
             return 0
-        return 1 + longest(a[1:], b[1:]) if a[0] == b[0] else max(longest(a[1:], b), longest(a, b[1:]))
+        if a[0] == b[0]:
+            return 1 + longest(a[1:], b[1:])
+        return max(longest(a[1:], b), longest(a, b[1:]))
 
     rng = random.Random(0)
     for _ in range(100):

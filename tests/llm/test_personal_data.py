@@ -35,7 +35,12 @@ def plainly_matched(text: str) -> list[tuple]:
         ("card", r"[0-9]([ -]?[0-9])+", is_card),
         ("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda found: 9 <= len(digits(found)) <= 15),
     ]
-    return [(kind, *m.span()) for kind, form, ok in rules for m in re.finditer(form, text) if ok(m[0])]
+    return [
+        (kind, *match.span())
+        for kind, form, is_valid in rules
+        for match in re.finditer(form, text)
+        if is_valid(match[0])
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -45,8 +50,9 @@ def model(spark, sample_dir):
 
 def test_the_patterns_match_what_their_plain_forms_match():
     rng, kinds = random.Random(0), set()
+    pieces = [*"a@.+- (é7", "1.", "255.", "256", "0009", "4111", "b.c"]
     for _ in range(5_000):
-        text = "".join(rng.choices([*"a@.+- (é7", "1.", "255.", "256", "0009", "4111", "b.c"], k=30))
+        text = "".join(rng.choices(pieces, k=30))
         assert pattern_spans(text) == plainly_matched(text)
         kinds.update(span.kind for span in pattern_spans(text))
     assert len(kinds) == 4
@@ -90,7 +96,8 @@ def test_held_out_lines_are_labelled_exactly(model):
         true.update((number, *span) for span in spans)
         for part in stretches(line):
             for start, end, label in model.decode(part.candidates()):
-                found.add((number, KINDS[label - 1], part.tokens[start][0], part.tokens[end - 1][1]))
+                place = part.tokens[start][0], part.tokens[end - 1][1]
+                found.add((number, KINDS[label - 1], *place))
     assert len(true & found) > 0.95 * max(len(true), len(found))
 
 
@@ -106,7 +113,8 @@ def test_the_model_adds_to_the_patterns_and_leaves_other_numbers(corpus, model):
             'set token = "[SECRET]" and pay with [CARD]'
         ),
     }
-    clean = ["Version 2.0 came out on 2021-03-14 at 10:45 and costs $120.50.", "word " * 200_000 + "7"]
+    clean = ["Version 2.0 came out on 2021-03-14 at 10:45 and costs $120.50."]
+    clean.append("word " * 200_000 + "7")
     rows = [*enumerate([*masked, *clean]), *ODD_ROWS[:-1]]
     found = find_personal_data(corpus(rows), model).where("found = 'found'")
     expected = rows_of((doc_id, masked.get(text, text)) for doc_id, text in rows)

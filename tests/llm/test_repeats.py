@@ -19,7 +19,7 @@ from tests.llm.texts import ODD_ROWS, runs_of
 
 def without_repeats(rows, length: int) -> list[tuple]:
     texts = [(text or "").encode() for _, text in rows]
-    windows = [[hash(text[i : i + length]) for i in range(len(text) - length + 1)] for text in texts]
+    windows = [[hash(own[i : i + length]) for i in range(len(own) - length + 1)] for own in texts]
     counts, results = Counter(window for own in windows for window in own), []
     for (doc_id, _), text, own in zip(rows, texts, windows):
         gone = np.zeros(len(text), bool)
@@ -90,5 +90,6 @@ def test_the_repeats_of_the_sample(spark, sample_dir):
     expected = []
     for doc_id, kept, spans in without_repeats(rows, 400):
         gone = sum(span["end"] - span["start"] for span in spans)
-        expected.append((doc_id, len(kept) + gone, gone, len(spans), hashlib.sha256(kept).hexdigest()))
+        digest = hashlib.sha256(kept).hexdigest()
+        expected.append((doc_id, len(kept) + gone, gone, len(spans), digest))
     assert rows_of(repeated_passages(spark, sample_dir)) == rows_of(expected)

@@ -129,7 +129,7 @@ def test_odd_rows_come_back_from_token_files_in_order(spark, corpus, tmp_path):
     expected = rows_of(zip(doc_ids, map(raw, encoded(BYTES, texts, 0))))
     assert rows_of((row.doc_id, bytes(row.ids)) for row in found) == expected
     assert [row.doc_id for row in found] == [doc_id for doc_id, _ in expected]
-    assert [row.start + row.n_tokens for row in found] == list(accumulate(r.n_tokens for r in found))
+    assert [row.start for row in found] == [0, *accumulate(row.n_tokens for row in found[:-1])]
 
 
 def test_a_file_is_closed_when_it_is_full(spark, corpus, tmp_path):
