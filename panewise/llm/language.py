@@ -99,7 +99,11 @@ def identify_languages(
 
 
 def _score(
-    rows: DataFrame, model: LanguageModel, host: str | None, declared: str | None, keep: Sequence[str]
+    rows: DataFrame,
+    model: LanguageModel,
+    host: str | None,
+    declared: str | None,
+    keep: Sequence[str],
 ) -> DataFrame:
     """Each row's ``votes``: the likelihoods of its text scaled to a sum of one, or all zero."""
     shared = per_worker(rows.sparkSession, lambda: model)
