@@ -16,6 +16,12 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def known_rows(rows: DataFrame) -> int | None:
+    """The number of rows, if the optimizer has it, as it does for literal and for cached rows."""
+    count = rows._jdf.queryExecution().optimizedPlan().stats().rowCount()
+    return int(str(count.get())) if count.isDefined() else None
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether bounded rows are under the session's ``spark.sql.autoBroadcastJoinThreshold``."""
     settings = rows.sparkSession._jsparkSession.sessionState().conf()

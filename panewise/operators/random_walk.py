@@ -1,95 +1,94 @@
 """The long-run distribution of a random walk with jumps (PageRank; Page et al., 1999)."""
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from panewise.functions.columns import sum_or_zero
+from panewise.operators.layout import cached
 from panewise.operators.lookup import lookup
 from panewise.operators.sets import union_all
+from panewise.operators.skew import hot_key_rows
 from panewise.session import materialize
 
-# Up to this many nodes and edges together, a graph takes a few tens of megabytes.
-SMALL_GRAPH_SIZE = 2_000_000
+# The shares are stored, and their change is measured, after so many moves.
+_MOVES_PER_PASS = 6
+
+
+class ConvergenceError(ArithmeticError):
+    """The shares still change after more moves than exact arithmetic would need."""
 
 
 def stationary_shares(
-    nodes: DataFrame,
-    edges: DataFrame,
-    follow_probability: float = 0.85,
-    tolerance: float = 1e-12,
-    small_graph_size: int = SMALL_GRAPH_SIZE,
+    nodes: DataFrame, edges: DataFrame, follow_probability: float = 0.85, tolerance: float = 1e-11
 ) -> DataFrame:
     """Per ``node``, the ``share`` of time that a walker spends on it.
 
     ``edges`` has one row per ``source`` and ``target``, both among the nodes, with a positive
     ``weight``. The walker follows an outgoing edge, chosen by weight, with ``follow_probability``.
-    Otherwise, and where there is none, it jumps to any node. Iteration stops when the shares
-    change by less than ``tolerance`` in total.
+    Otherwise, and where there is none, it jumps to any node. Iteration stops when a pass changes
+    the shares by less than ``tolerance`` in total.
 
-    A graph that is counted to be small is solved in memory, because a hundred Spark jobs over a
-    few megabytes would be all overhead. Any other is iterated with joins.
+    The edges are partitioned once and stay in place; those of a hot node are dealt over salts.
     """
+    if not 0 < follow_probability < 1:
+        raise ValueError("The probability of following an edge must lie between 0 and 1")
     node_count = nodes.count()
     if node_count == 0:
         return nodes.withColumn("share", F.lit(0.0))
-    if node_count + edges.count() <= small_graph_size:
-        return _iterate_in_memory(nodes, edges, follow_probability, tolerance)
-    return _iterate_with_joins(nodes, node_count, edges, follow_probability, tolerance)
 
-
-def _iterate_with_joins(
-    nodes: DataFrame, node_count: int, edges: DataFrame, follow: float, tolerance: float
-) -> DataFrame:
-    outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
-    chance = follow * F.col("weight") / F.col("outgoing")
-    steps = materialize(
-        lookup(edges, outgoing, ["source"]).select(
-            F.col("source").alias("node"), "target", chance.alias("chance")
-        ),
-        "walk-steps",
-    )
-    followed = steps.groupBy("node").agg(F.sum("chance").alias("followed"))
-    shares = nodes.join(followed, "node", "left").withColumns(
-        {"share": F.lit(1 / node_count), "previous": F.lit(0.0)}
+    edges = edges.withColumnRenamed("source", "node")
+    salts = F.ceil(F.count("*") / hot_key_rows(nodes.sparkSession)).alias("salts")
+    outgoing = edges.groupBy("node").agg(F.sum("weight").alias("outgoing"), salts)
+    nodes = materialize(nodes.join(outgoing, "node", "left"), "walk-nodes")
+    moves = lookup(edges, nodes, ["node"]).select(
+        "node",
+        F.pmod(F.xxhash64("target"), "salts").alias("salt"),
+        "target",
+        (follow_probability * F.col("weight") / F.col("outgoing")).alias("chance"),
     )
-    while True:
-        shares = materialize(shares, "walk-shares")
-        change, following = shares.agg(
-            F.sum(F.abs(F.col("share") - F.col("previous"))),
-            sum_or_zero(F.col("share") * F.col("followed")),
-        ).first()
-        if change < tolerance:
-            return shares.select("node", "share")
-        inflows = lookup(steps, shares.select("node", "share"), ["node"]).select(
+
+    shares, stranded = nodes.withColumn("share", F.lit(1 / node_count)), 0.0
+    passes = 2 + 2 * math.ceil(math.log(tolerance, follow_probability) / _MOVES_PER_PASS)
+    with cached(moves.repartition("node", "salt")) as moves:
+        for _ in range(passes):
+            jump = (1 - follow_probability * (1 - stranded)) / node_count
+            shares, change, stranded = _stored(_after_pass(shares, moves, jump))
+            if change < tolerance:
+                return shares.select("node", "share")
+    raise ConvergenceError(f"The shares still change by {change} after {passes} passes")
+
+
+def _after_pass(shares: DataFrame, moves: DataFrame, jump: float) -> DataFrame:
+    previous = shares.select("node", "salts", F.col("share").alias("previous"))
+    for _ in range(_MOVES_PER_PASS):
+        salt = F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt")
+        leaving = shares.select("node", salt, "share").hint("shuffle_hash")
+        inflows = moves.join(leaving, ["node", "salt"]).select(
             F.col("target").alias("node"), (F.col("share") * F.col("chance")).alias("inflow")
         )
         shares = (
-            union_all([shares, inflows])
+            union_all([previous, inflows])
             .groupBy("node")
             .agg(
-                F.max("followed").alias("followed"),
-                F.max("share").alias("previous"),
-                (sum_or_zero("inflow") + (1 - following) / node_count).alias("share"),
+                F.max("salts").alias("salts"),
+                F.max("previous").alias("previous"),
+                (sum_or_zero("inflow") + jump).alias("share"),
             )
         )
+    return shares
 
 
-def _iterate_in_memory(
-    nodes: DataFrame, edges: DataFrame, follow: float, tolerance: float
-) -> DataFrame:
-    ids = nodes.toArrow()["node"]
-    links = edges.toArrow()
-    index = pd.Index(ids.to_numpy())
-    sources = index.get_indexer(links["source"].to_numpy())
-    targets = index.get_indexer(links["target"].to_numpy())
-    weights = links["weight"].to_numpy()
-    chances = follow * weights / np.bincount(sources, weights)[sources]
-
-    shares, previous = np.full(len(ids), 1 / len(ids)), np.zeros(len(ids))
-    while np.abs(shares - previous).sum() >= tolerance:
-        inflows = np.bincount(targets, shares[sources] * chances, len(ids))
-        shares, previous = inflows + (1 - inflows.sum()) / len(ids), shares
-    return nodes.sparkSession.createDataFrame(pa.table({"node": ids, "share": shares}))
+def _stored(shares: DataFrame) -> tuple[DataFrame, float, float]:
+    """The shares scaled to a sum of one, their change, and the share of nodes without an edge."""
+    share, figures = F.col("share"), Observation()
+    observed = shares.observe(
+        figures,
+        F.sum(share).alias("total"),
+        F.sum(F.abs(share - F.col("previous"))).alias("change"),
+        sum_or_zero(F.when(F.col("salts").isNull(), share)).alias("stranded"),
+    )
+    shares, total = materialize(observed, "walk-shares"), figures.get["total"]
+    scaled = shares.withColumn("share", share / total)
+    return scaled, figures.get["change"], figures.get["stranded"] / total

@@ -24,18 +24,18 @@ class RateModel:
         self._table = table
         self._features = list(features)
 
-    def train(self, examples: DataFrame, outcome: str, prior_rows: float = 20.0) -> None:
+    def train(self, labelled: DataFrame, outcome: str, prior_rows: float = 20.0) -> None:
         """Store a new version of the model. Its row without a combination is the overall rate."""
-        counts = examples.groupBy(*self._features).agg(
-            F.count("*").alias("examples"), F.count_if(outcome).alias("outcomes")
+        counts = labelled.groupBy(*self._features).agg(
+            F.count("*").alias("trials"), F.count_if(outcome).alias("outcomes")
         )
         with cached(counts):
-            seen, outcomes = counts.agg(sum_or_zero("examples"), sum_or_zero("outcomes")).first()
+            seen, outcomes = counts.agg(sum_or_zero("trials"), sum_or_zero("outcomes")).first()
             # Half an outcome more keeps the rate, and so every prediction, inside (0, 1).
             overall = (outcomes + 0.5) / (seen + 1)
-            smoothed = (F.col("outcomes") + prior_rows * overall) / (F.col("examples") + prior_rows)
+            smoothed = (F.col("outcomes") + prior_rows * overall) / (F.col("trials") + prior_rows)
             fallback = literal_collection(
-                examples.sparkSession, [(None, overall)], "combination string, probability double"
+                labelled.sparkSession, [(None, overall)], "combination string, probability double"
             )
             self._table.replace(fallback.union(counts.select(self._combination(), smoothed)))
 

@@ -91,6 +91,6 @@ def _count_copies(expected: DataFrame, actual: DataFrame) -> DataFrame:
 
 
 def _require_none(differences: DataFrame, message: str) -> None:
-    examples = differences.take(3)
-    if examples:
-        raise ReconciliationError(f"{message}, for example {examples}")
+    shown = differences.take(3)
+    if shown:
+        raise ReconciliationError(f"{message}, among them {shown}")

@@ -6,18 +6,15 @@ count as hot affects the balance of a job, never its result.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panewise.operators.layout import estimated_bytes
+from panewise.operators.layout import known_rows
 
 # The session setting for the number of rows from which a key is hot, and its default.
 HOT_KEY_ROWS_SETTING = "spark.panewise.hotKeyRows"
 _HOT_KEY_ROWS = 100_000
 
-# About what a row of a key and a few numbers takes in a compressed file.
-_STORED_BYTES_PER_ROW = 16
-
 # The probe is just dense enough to meet a barely hot key this often.
 _PROBE_HITS = 100
 
@@ -25,16 +22,23 @@ _PROBE_HITS = 100
 _MAX_HOT_KEYS = 10_000
 
 
+def hot_key_rows(spark: SparkSession) -> int:
+    """The number of rows from which a key is hot."""
+    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(_HOT_KEY_ROWS)))
+
+
 def find_hot(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition on the key columns that holds for the hot keys; None if there are none.
 
-    Input too small to have a hot key is not read. Any other gets one thin probe of its key columns.
+    Unless the rows are known to be too few, their key columns get one thin probe. Their size in
+    bytes would not tell, because a hot key is just what compresses best.
+
     Null is a key like any other, and without key columns all rows share one key, which is hot.
     """
     if not keys:
         return F.lit(True)
-    hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(_HOT_KEY_ROWS)))
-    if estimated_bytes(rows) < hot_rows * _STORED_BYTES_PER_ROW:
+    hot_rows = hot_key_rows(rows.sparkSession)
+    if (count := known_rows(rows)) is not None and count < hot_rows:
         return None
 
     fraction = min(1.0, _PROBE_HITS / hot_rows)

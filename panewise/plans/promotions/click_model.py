@@ -24,16 +24,16 @@ def click_probability_model(
     The folder gets the ``model``, and an ``evaluation`` with its log loss on the held-out rows.
     """
     folder = folder or new_work_folder(spark, "click-model")
-    examples = materialize(
+    labelled = materialize(
         real_impressions(spark, data_dir, "campaign", "slot")
         .join(clicked_impressions(spark, data_dir), "impression_id", "left")
         .withColumn("clicked", F.col("clicked").isNotNull())
         .withColumn("held_out", F.col("impression_id") % _HOLD_OUT_ONE_IN == 0),
-        "click-examples",
+        "labelled-impressions",
     )
     model = RateModel(Snapshot(spark, f"{folder}/model"), ["campaign", "slot"])
-    model.train(examples.where("NOT held_out"), "clicked")
-    scored = model.score(examples)
+    model.train(labelled.where("NOT held_out"), "clicked")
+    scored = model.score(labelled)
 
     evaluation = Snapshot(spark, f"{folder}/evaluation")
     measures = (F.count("*").alias("held_out"), log_loss("clicked").alias("log_loss"))

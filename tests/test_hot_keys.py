@@ -111,3 +111,8 @@ def test_measuring_reveals_that_an_aggregate_is_small(spark):
     assert not is_small(counts)
     with measured(counts) as known:
         assert is_small(known)
+
+
+def test_a_hot_key_is_found_however_well_it_compresses(spark, tmp_path):
+    spark.range(2_000_000).selectExpr("7 AS key").write.parquet(f"{tmp_path}/keys")
+    assert find_hot(spark.read.parquet(f"{tmp_path}/keys"), ["key"]) is not None

@@ -8,8 +8,9 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from panewise.operators import random_walk
 from panewise.operators.baselines import learn_baselines, score_against_baselines
-from panewise.operators.random_walk import stationary_shares
+from panewise.operators.random_walk import ConvergenceError, stationary_shares
 from panewise.operators.rate_model import RateModel, log_loss
 from panewise.plans.page_views import page_importance
 from panewise.plans.promotions import click_probability_model
@@ -49,12 +50,12 @@ def test_clicks_are_learned_from_the_training_rows_alone(spark, data_dir, tmp_pa
 def test_a_stored_model_comes_close_to_the_true_rates_on_new_rows(spark, frame, tmp_path):
     rng, rates = random.Random(0), {"a": 0.02, "": 0.3, None: 0.8}
 
-    def examples():
+    def drawn_rows():
         rows = [(k, rate, rng.random() < rate) for k, rate in rates.items() for _ in range(1_500)]
         return frame(rows, "feature string, rate double, outcome boolean")
 
-    RateModel(Snapshot(spark, str(tmp_path)), ["feature"]).train(examples(), "outcome")
-    scored = RateModel(Snapshot(spark, str(tmp_path)), ["feature"]).score(examples())
+    RateModel(Snapshot(spark, str(tmp_path)), ["feature"]).train(drawn_rows(), "outcome")
+    scored = RateModel(Snapshot(spark, str(tmp_path)), ["feature"]).score(drawn_rows())
     learned, best = scored.agg(log_loss("outcome"), log_loss("outcome", "rate")).first()
     assert learned < best + 0.005
 
@@ -85,19 +86,27 @@ def test_page_importance(spark, data_dir):
     assert_same_rows(page_importance(spark, data_dir), expected)
 
 
-def test_a_graph_too_large_for_memory_gets_the_same_shares(frame):
-    nodes, moves = [1, 2, 3, 4, 5], Counter({(1, 2): 3, (1, 3): 1, (2, 1): 1, (4, 4): 2})
-    shares = stationary_shares(
-        frame(nodes, "node int"),
-        frame([(*move, n) for move, n in moves.items()], "source int, target int, weight bigint"),
-        follow_probability=0.3,
-        tolerance=1e-6,
-        small_graph_size=0,
-    )
+def walk(frame, nodes: list[int], moves: Counter, **settings):
+    weighted = [(*move, count) for move, count in moves.items()]
+    edges = frame(weighted, "source int, target int, weight bigint")
+    return stationary_shares(frame(nodes, "node int"), edges, **settings)
+
+
+def test_a_node_whose_edges_are_dealt_over_salts_gets_the_same_shares(frame, as_if_large):
+    nodes = list(range(12))
+    moves = Counter({(2, 1): 1, (4, 4): 2, **{(1, target): target for target in range(1, 11)}})
+    shares = walk(frame, nodes, moves, follow_probability=0.3, tolerance=1e-6)
     expected = dict(zip(nodes, solved_shares(nodes, moves, 0.3)))
     assert dict(rows_of(shares)) == pytest.approx(expected, abs=1e-6)
 
 
+def test_a_walk_that_does_not_settle_fails(frame, monkeypatch):
+    monkeypatch.setattr(random_walk, "_after_pass", lambda shares, *_: shares)
+    monkeypatch.setattr(random_walk, "_stored", lambda shares: (shares, 1.0, 0.0))
+    with pytest.raises(ConvergenceError):
+        walk(frame, [1], Counter(), follow_probability=0.3, tolerance=0.1)
+
+
 def test_huge_values_with_a_tiny_spread_keep_their_digits(frame):
     history = [2**31 - 1] * 29 + [2**31 - 2]
     rows = frame([*[("k", 0, n) for n in history], ("k", 1, 2**31 - 3)], "k string, day int, n int")

@@ -1,4 +1,4 @@
-"""The README lists every job, and its Python examples run as they are written."""
+"""The README lists every job, and its Python snippets run as they are written."""
 
 import re
 from pathlib import Path
@@ -8,12 +8,12 @@ import pytest
 from panewise.plans import JOBS
 
 README = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
-EXAMPLES = re.findall(r"```python\n(.*?)```", README, re.DOTALL)
+SNIPPETS = re.findall(r"```python\n(.*?)```", README, re.DOTALL)
 
 
-@pytest.mark.parametrize("example", EXAMPLES, ids=range(len(EXAMPLES)))
-def test_example_runs(spark, awkward_dir, tmp_path, example):
-    exec(example, {"spark": spark, "data_dir": awkward_dir, "work": tmp_path})
+@pytest.mark.parametrize("snippet", SNIPPETS, ids=range(len(SNIPPETS)))
+def test_snippet_runs(spark, awkward_dir, tmp_path, snippet):
+    exec(snippet, {"spark": spark, "data_dir": awkward_dir, "work": tmp_path})
 
 
 def test_every_job_is_listed():
