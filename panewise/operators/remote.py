@@ -8,6 +8,7 @@ from collections import deque
 from collections.abc import Callable, Iterator
 from contextlib import closing
 from dataclasses import dataclass
+from functools import partial
 from typing import Any, NamedTuple, Protocol
 
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import StructField, StructType
 
-from panewise.operators.lookup import lookup
+from panewise.operators.lookup import lookup, require
 from panewise.sources.stores import StoreClient, StoreConfig
 
 
@@ -27,12 +28,16 @@ def lookup_in_store(
 ) -> DataFrame:
     """Turn ``(key, value)`` pairs into ``(key, value: (input, stored))``; a miss stores null.
 
-    A store that Spark can scan is joined. For one that only answers reads by key, pass
-    ``connect``: each task then opens one client and reads each distinct key once per batch.
+    A store that Spark can scan is joined, and a key that finds several entries fails the job. For
+    one that only answers reads by key, pass ``connect``: each task then opens one client and reads
+    each distinct key once per batch.
     """
     if connect is None:
         entries = config.scan(pairs.sparkSession).toDF("key", "stored")
-        found = lookup(pairs, entries, ["key"])
+        counted = entries.groupBy("key").agg(F.first("stored"), F.count("*"))
+        found = lookup(pairs, counted.toDF("key", "stored", "entries"), ["key"])
+        is_unique = F.coalesce("entries", F.lit(1)) == 1
+        found = require(found, is_unique, "The store has several entries for", ["key"])
     else:
         found = _read_by_key(pairs, config, connect)
     return found.select("key", F.struct(F.col("value").alias("input"), "stored").alias("value"))
@@ -46,9 +51,10 @@ def _read_by_key(
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with closing(connect(config)) as client:
+            get_many = getattr(client, "get_many", partial(map, client.get))
             for batch in batches:
                 keys = batch["key"].dictionary_encode()
-                stored = pa.array(map(client.get, keys.dictionary.to_pylist()), arrow_type)
+                stored = pa.array(get_many(keys.dictionary.to_pylist()), arrow_type)
                 yield batch.append_column("stored", stored.take(keys.indices))
 
     return pairs.mapInArrow(read, StructType([*pairs.schema, StructField("stored", stored_type)]))

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from functools import partial
 from http import HTTPStatus
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +18,7 @@ from panewise.plans.settings.view_joins import stream_views_with_settings
 from panewise.plans.tables import SCHEMAS, read_table, stream_table, table_path
 from panewise.sinks.outputs import fan_out
 from panewise.sources.logs import POSITION
-from panewise.sources.stores import ParquetRows, StoreClient, StoreConfig
+from panewise.sources.stores import StoreClient, StoreConfig
 from panewise.streaming.runs import Run
 
 
@@ -50,10 +51,11 @@ class CatalogService:
 
     def __init__(self, catalog_uri: str):
         self._catalog_uri = catalog_uri
-        self._pages: ParquetRows | None = None
+        self._pages: dict[int, tuple] = {}
 
     async def open(self) -> None:
-        self._pages = ParquetRows(self._catalog_uri, "page_id", ["page_state", "title"])
+        pages = pq.read_table(self._catalog_uri).to_pylist()
+        self._pages = {page["page_id"]: (page["page_state"], page["title"]) for page in pages}
 
     async def call(self, request: int | None) -> Response:
         await asyncio.sleep(0)
@@ -69,7 +71,7 @@ class CatalogService:
         return Response(HTTPStatus.INTERNAL_SERVER_ERROR)
 
     async def close(self) -> None:
-        self._pages = None
+        self._pages = {}
 
 
 def async_rest_enrich(

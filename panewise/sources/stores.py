@@ -2,16 +2,12 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import lru_cache
 from typing import Any, Protocol
 
+import pyarrow as pa
 import pyarrow.dataset
 from pyspark.sql import DataFrame, SparkSession
 
-# A Parquet table up to this size on disk is held in memory by each task that reads it by key.
-_PRELOAD_BYTES = 8 * 1024 * 1024
-_CACHED_READS = 100_000
-
 
 @dataclass(frozen=True)
 class StoreConfig:
@@ -36,7 +32,10 @@ class StoreConfig:
 
 
 class StoreClient(Protocol):
-    """A connection to a store that only answers reads by key."""
+    """A connection to a store that only answers reads by key.
+
+    If it also has ``get_many(keys)``, which gives a list of values, a batch is read in one call.
+    """
 
     def get(self, key: Any) -> Any:
         """The stored value, or None if the store lacks the key."""
@@ -45,47 +44,28 @@ class StoreClient(Protocol):
         """Release the connection."""
 
 
-class ParquetRows:
-    """Reads by key from a Parquet table, for use inside a task.
+class ParquetStoreClient:
+    """A ``StoreClient`` for the Parquet table at the ``path`` option.
 
-    A table of checked, small size is read once. In a larger one each read is a filtered scan,
-    which skips to the right row group if the table is sorted by key, and recent ones are cached.
+    Each call is one filtered scan, which skips the row groups that cannot hold its keys.
     """
 
-    def __init__(
-        self, path: str, key: str, columns: Sequence[str], preload_bytes: int = _PRELOAD_BYTES
-    ):
-        self._key = key
-        self._columns = [key, *columns]
-        self._table = pyarrow.dataset.dataset(path)
-        size = sum(info.size for info in self._table.filesystem.get_file_info(self._table.files))
-        if size <= preload_bytes:
-            self._read = self._scan().get
-        else:
-            self._read = lru_cache(_CACHED_READS)(self._scan_for)
-
-    def get(self, key: Any) -> tuple | None:
-        """The columns of the key's row, or None if the key is null or has no row."""
-        return None if key is None else self._read(key)
-
-    def _scan_for(self, key: Any) -> tuple | None:
-        return self._scan(pyarrow.dataset.field(self._key) == key).get(key)
-
-    def _scan(self, condition: pyarrow.dataset.Expression | None = None) -> dict[Any, tuple]:
-        found = self._table.to_table(self._columns, filter=condition)
-        keys, *values = (column.to_pylist() for column in found.columns)
-        return dict(zip(keys, zip(*values)))
-
-
-class ParquetStoreClient:
-    """A ``StoreClient`` for the Parquet table at the ``path`` option."""
-
     def __init__(self, config: StoreConfig):
-        self._rows = ParquetRows(config.options["path"], config.key, [config.value])
+        self._key, self._value = config.key, config.value
+        self._table = pyarrow.dataset.dataset(config.options["path"])
 
     def get(self, key: Any) -> Any:
-        row = self._rows.get(key)
-        return row and row[0]
+        return self.get_many([key])[0]
+
+    def get_many(self, keys: Sequence[Any]) -> list:
+        wanted = pa.array(keys, self._table.schema.field(self._key).type).drop_null()
+        condition = pyarrow.dataset.field(self._key).isin(wanted)
+        found, values = self._table.to_table([self._key, self._value], filter=condition), {}
+        for key, value in zip(*(column.to_pylist() for column in found.columns)):
+            if key in values:
+                raise ValueError(f"The store has several entries for {key!r}")
+            values[key] = value
+        return [values.get(key) for key in keys]
 
     def close(self) -> None:
         """There is no connection to release."""

@@ -16,7 +16,7 @@ from panewise.plans.members import remote_table_snapshot
 from panewise.plans.page_views import store_lookup
 from panewise.plans.tables import SCHEMAS, stream_table, table_path
 from panewise.sources.databases import JdbcDatabase
-from panewise.sources.stores import ParquetRows, ParquetStoreClient, StoreConfig
+from panewise.sources.stores import ParquetStoreClient, StoreConfig
 from panewise.streaming.runs import Run
 from tests.comparing import assert_same_rows, records, rows_of
 
@@ -107,11 +107,21 @@ def test_a_stream_can_be_looked_up_as_it_is(spark, awkward_dir, any_size, connec
     assert rows_of(found.select("key", "value.*")) == rows_of(store_lookup(spark, awkward_dir))
 
 
-def test_a_table_too_large_to_preload_is_read_key_by_key(awkward_dir):
-    pages = ParquetRows(table_path(awkward_dir, "page_catalog"), "page_id", ["title"], 0)
-    for page in records(awkward_dir, "page_catalog"):
-        assert pages.get(page["page_id"]) == (page["title"],)
-    assert pages.get(999) is None and pages.get(None) is None
+def test_a_store_client_reads_one_key_or_many(awkward_dir):
+    options = {"path": table_path(awkward_dir, "page_catalog")}
+    client = ParquetStoreClient(StoreConfig("", "page_id", "title", options=options))
+    titles = {page["page_id"]: page["title"] for page in records(awkward_dir, "page_catalog")}
+    keys = [*titles, 999, None]
+    assert client.get_many(keys) == list(map(client.get, keys)) == list(map(titles.get, keys))
+
+
+@pytest.mark.parametrize("connect", [None, ParquetStoreClient])
+def test_a_key_with_two_entries_fails_the_lookup_and_is_named(frame, tmp_path, connect):
+    schema, path = "id int, name string", f"{tmp_path}/store"
+    frame([(77, "a"), (77, "b")], schema).write.parquet(path)
+    store = StoreConfig(schema, "id", "name", options={"path": path})
+    with pytest.raises(PySparkException, match="several entries for .*77"):
+        lookup_in_store(frame([(77, 1)], "key int, value int"), store, connect).collect()
 
 
 def test_a_snapshot_over_jdbc_has_every_row_once_and_a_rerun_replaces_it(spark, frame, tmp_path):

@@ -28,10 +28,11 @@ def shuffles(plan: str) -> int:
         "experiment_exposures": 0,
         "profile_pref_entries": 0,
         "record_expressions": 0,
-        "store_lookup": 0,
         "tagged_union": 0,
         "mirror_missing_pairs": 1,
         "page_view_settings_asof": 1,
+        # Only the store is shuffled, to count the entries of each key.
+        "store_lookup": 1,
         "word_frequencies": 1,
         "member_cogroup": 2,
         "mirror_copy_delay": 2,
