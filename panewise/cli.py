@@ -17,12 +17,12 @@ from panewise.functions.time import DAY_MS
 from panewise.plans import JOBS
 from panewise.plans.messages.relays import RelayConfig, run_relay
 from panewise.plans.page_views.hourly_counts import HourlyCounts
-from panewise.plans.tables import read_table
+from panewise.plans.tables import SCHEMAS, read_table
 from panewise.plans.text.inbox import collect_lines
 from panewise.plans.text.words import count_words_in_files
 from panewise.session import build_session, new_work_folder, shared_folder
 from panewise.sinks.outputs import NothingWrittenError
-from panewise.streaming.runs import Mode, Run
+from panewise.streaming.runs import CutShortError, Mode, Run
 
 logger = logging.getLogger(__name__)
 
@@ -49,6 +49,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result = options.action(build_session(name, options.master, dict(options.conf)), options)
     except UsageError as error:
         parser.error(str(error))
+    except CutShortError as error:
+        parser.exit(1, f"{error}; run it again to complete its result.\n")
     except NothingWrittenError as error:
         logger.warning("There is no result. %s", error)
         return
@@ -67,11 +69,15 @@ def _run_job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         if name not in accepted or name in _SET_BY_OTHER_OPTIONS:
             raise UsageError(f"{options.job} has no parameter {name} to set")
         parameters[name] = _value_for(accepted[name], text)
+    if unknown := dict(options.topic).keys() - SCHEMAS.keys():
+        raise UsageError(f"there is no log named {', '.join(sorted(unknown))}")
     if "run" in accepted:
         with _stop_request() as stop:
             return job(spark, options.data, run=_run_from(spark, options, stop), **parameters)
     if options.mode != Mode.BACKFILL.value:
         raise UsageError(f"{options.job} is a batch job and has no --mode")
+    if options.topic:
+        raise UsageError(f"{options.job} is a batch job and reads no --topic")
     if options.folder:
         if "folder" not in accepted:
             raise UsageError(f"{options.job} stores nothing; use --save for its result")
@@ -125,6 +131,7 @@ def _run_from(spark: SparkSession, options: argparse.Namespace, stop: threading.
         interval_seconds=options.interval,
         seconds=options.seconds,
         stop=stop,
+        topics=dict(getattr(options, "topic", ())),
     )
     # Another job would take over the read positions and skip what the first has read.
     owner = run.decide_once("job", lambda: _job_name(options))
@@ -195,6 +202,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=sorted(JOBS), metavar="JOB")
     run.add_argument("--data", required=True, help="the folder with the tables")
     run.add_argument("--set", **pairs, help="a parameter of the job; JSON unless it is a text")
+    run.add_argument("--topic", **pairs, help="a log, and the address of a topic to read it from")
     run.set_defaults(action=_run_job)
 
     relay = commands.add_parser("relay", parents=[session, pace], help="repartition messages")

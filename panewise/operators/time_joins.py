@@ -91,12 +91,9 @@ def join_within(
     and half of those comparisons yield a pair. Of bounded inputs, adaptive execution splits a cell
     that is still too full. The inputs may be streams. They must share no column but the key.
     """
-    cell_ms = 2 * within_ms + 1
-    reached_cells = F.array_distinct(
-        F.array(*[floor_to(shifted(right_time, way * within_ms), cell_ms) for way in (-1, 1)])
-    )
-    left = left.withColumn("_cell", floor_to(left_time, cell_ms))
-    right = right.withColumnRenamed(key, "_key").withColumn("_reached", F.explode(reached_cells))
+    reached = F.explode(reached_cells(right_time, within_ms))
+    left = left.withColumn("_cell", floor_to(left_time, 2 * within_ms + 1))
+    right = right.withColumnRenamed(key, "_key").withColumn("_reached", reached)
     conditions = [
         F.col(key) == F.col("_key"),
         F.col("_cell") == F.col("_reached"),
@@ -107,6 +104,12 @@ def join_within(
     return left.join(right, conditions).drop("_key", "_cell", "_reached")
 
 
+def reached_cells(time: str, within_ms: int) -> Column:
+    """The starts of the one or two cells of ``join_within`` that a right row reaches."""
+    ends = [shifted(time, way * within_ms) for way in (-1, 1)]
+    return F.array_distinct(F.array(*[floor_to(end, 2 * within_ms + 1) for end in ends]))
+
+
 def mark_partnered(
     rows: DataFrame,
     partners: DataFrame,

@@ -35,6 +35,10 @@ class SharedPath:
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files below this folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def names(self) -> list[str]:
         """The names in this folder; none if it does not exist yet."""
         if not self.exists():
@@ -66,17 +70,20 @@ class SharedPath:
 
     def record(self, name: str, text: str) -> str:
         """The text of a small file in this folder. If there is none, it appears with this text."""
-        file = self / name
-        if file.exists():
-            return file.read_text()
+        if (self / name).exists():
+            return (self / name).read_text()
+        self.write_new(name, text)
+        return text
+
+    def write_new(self, name: str, text: str) -> "OwnPath":
+        """Make a small file appear in this folder, whole and under a name that is still free."""
         draft = self.new_draft()
         stream = self._files.create(draft._path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        draft.rename(file)
-        return text
+        return draft.publish(self / name)
 
     def _java(self, class_name: str) -> JavaClass:
         return getattr(self._spark._jvm, class_name)

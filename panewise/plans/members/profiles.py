@@ -39,7 +39,7 @@ def remote_table_snapshot(
             "segment",
             "about",
             F.unix_millis("joined_at").alias("joined_ms"),
-        )
+        ).sortWithinPartitions("member_key")
     )
     return snapshot.read()
 

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from panewise.functions.hashing import java_string_hash
 from panewise.functions.text import decode_utf8
 from panewise.operators.dedup import compact_log
+from panewise.operators.layout import cached
 from panewise.plans.tables import SCHEMAS, read_table, stream_table, table_path
 from panewise.session import new_work_folder
 from panewise.sinks.kafka import KafkaOutput
-from panewise.sinks.outputs import KeyedOutput, Output, Snapshot
+from panewise.sinks.outputs import KeyedOutput, Output, Snapshot, fan_out
 from panewise.sources.kafka import KafkaTopic, stream_kafka
 from panewise.sources.logs import POSITION, stream_parquet
-from panewise.streaming.runs import Run
+from panewise.streaming.runs import Mode, Run
 
 
 def mark_messages(messages: DataFrame, prefix: str = "processed ") -> DataFrame:
@@ -64,17 +65,26 @@ def run_relay(run: Run, config: RelayConfig) -> None:
         relayed = run.claim(KeyedOutput(spark, config.output, config.partitions))
     rejected = run.claim(Output(spark, config.rejects or run.path("rejected")))
     out_key = (java_string_hash("msg_value") % config.buckets).cast("string").alias("out_key")
+    routes = {relayed: F.isnotnull("msg_value"), rejected: F.isnull("msg_value")}
+    columns = {relayed: [*POSITION, "out_key", "msg_value"], rejected: messages.columns}
 
     def relay(batch: DataFrame, batch_id: int) -> None:
-        texts = batch.where("msg_value IS NOT NULL")
-        relayed.append(texts.select(*POSITION, out_key, "msg_value"), batch_id)
-        rejected.append(batch.where("msg_value IS NULL"), batch_id)
+        keyed = batch.select("*", out_key)
+        if isinstance(relayed, KeyedOutput):
+            fan_out(keyed, batch_id, routes, columns)
+            return
+        with cached(keyed):
+            for output, condition in routes.items():
+                output.append(keyed.where(condition).select(columns[output]), batch_id)
 
     run.each_batch(messages, relay)
 
 
 def hash_repartition_relay(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
-    """The message stream, repartitioned by a hash of each text so that equal texts meet."""
+    """The message stream, repartitioned by a hash of each text so that equal texts meet.
+
+    A live run ends after ten minutes unless it is given another time.
+    """
     run = run or Run.backfill(spark)
     config = RelayConfig(
         job_name="hash-relay",
@@ -82,8 +92,9 @@ def hash_repartition_relay(spark: SparkSession, data_dir: str, run: Run | None =
         input=table_path(data_dir, "message_log"),
         output=run.path("relayed"),
         rejects=run.path("rejected"),
-        run_seconds=run.seconds,
     )
+    if run.seconds is not None or run.mode is not Mode.LIVE:
+        config = replace(config, run_seconds=run.seconds)
     run_relay(run, config)
     return run.output("relayed").read().drop("out_partition")
 

@@ -6,16 +6,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panewise.functions.columns import sum_or_zero
-from panewise.functions.time import HOUR_MS, MINUTE_MS, SECOND_MS, floor_to
+from panewise.functions.time import HOUR_MS, MINUTE_MS, SECOND_MS, floor_to, shifted
 from panewise.operators.watermarks import FixedWindows, arrival_watermarks
 from panewise.plans.tables import read_table, stream_table
 from panewise.sinks.keyed_table import AddUp, KeyedTable
 from panewise.sources.logs import POSITION
 from panewise.streaming.lateness import split_by_lateness
-from panewise.streaming.panes import AfterDelay, Panes, fire_panes, write_panes
+from panewise.streaming.panes import (
+    ON_TIME,
+    AfterDelay,
+    Panes,
+    fire_arrivals,
+    reduce_to_arrivals,
+    write_panes,
+)
 from panewise.streaming.runs import Run
 from panewise.streaming.steps import Step, run_in_steps
-from panewise.streaming.wall_clock import count_by_wall_clock, write_until_quiet
+from panewise.streaming.wall_clock import DROPPED, count_by_wall_clock, write_until_quiet
 
 WINDOWS = FixedWindows(5 * SECOND_MS, lateness_ms=SECOND_MS)
 _FIRING_DELAY_MS = 5 * SECOND_MS
@@ -34,15 +41,15 @@ def timed_window_count(spark: SparkSession, data_dir: str, run: Run | None = Non
     once = Panes(AfterDelay(_FIRING_DELAY_MS, repeat=False), WINDOWS)
 
     def handle(step: Step, rows: DataFrame) -> None:
-        fired = fire_panes(step, rows, once).select(
+        arrivals = reduce_to_arrivals(step, rows, once)
+        fired = fire_arrivals(step, arrivals, once).select(
             "window_start_ms",
             "fired_ms",
             F.col("records").alias("messages"),
             F.concat(F.lit("Count in window is "), "records").alias("line"),
         )
         lines.append(fired, step.number)
-        seen = rows.select(WINDOWS.start().alias("window_start_ms"), F.lit(1).alias("seen"))
-        counts.upsert(seen, step.number)
+        counts.upsert(arrivals.selectExpr("window_start_ms", "records AS seen"), step.number)
 
     messages = stream_table(run, data_dir, "message_log").select(*once.input_columns)
     run_in_steps(run, [messages], handle)
@@ -114,25 +121,33 @@ def wall_clock_panes(
     run: Run | None = None,
     window_ms: int = MINUTE_MS,
     delay_ms: int = SECOND_MS,
+    lateness_ms: int = HOUR_MS,
 ) -> DataFrame:
     """Live message counts, fired by the real clock even while no data arrives.
 
-    ``delayed`` panes count one window's messages since its last pane. ``early`` panes, which have
-    no window, count all messages so far. ``opened_ms`` and ``fired_ms`` are real times.
+    ``delayed`` panes count one window's messages since its last pane, as does the ``on_time`` pane
+    with which the watermark closes it. Messages more than ``lateness_ms`` after that are reported
+    as ``dropped``. ``early`` panes, which have no window, count all messages so far, however long
+    the pauses. ``opened_ms`` and ``fired_ms`` are real times.
     """
     run = run or Run.backfill(spark)
     own_and_global_window = F.array(floor_to("event_ms", window_ms), F.lit(None))
-    windowed = stream_table(run, data_dir, "message_log").select(
-        F.explode(own_and_global_window).alias("window_start_ms")
+    windowed = (
+        stream_table(run, data_dir, "message_log")
+        .withColumn("window_start_ms", F.explode(F.array_distinct(own_and_global_window)))
+        .withColumn("end_ms", shifted("window_start_ms", window_ms))
     )
-    fired = count_by_wall_clock(windowed, ["window_start_ms"], delay_ms, forget_after_ms=HOUR_MS)
-    is_global = F.col("window_start_ms").isNull()
+    fired = count_by_wall_clock(windowed, ["window_start_ms"], "end_ms", delay_ms, lateness_ms)
+    is_global, timing = F.col("window_start_ms").isNull(), F.col("timing")
+    firing = F.when(is_global, "early").when(timing.isin(ON_TIME, DROPPED), F.lower(timing))
     panes = fired.select(
-        F.when(is_global, "early").otherwise("delayed").alias("firing"),
+        firing.otherwise("delayed").alias("firing"),
         "window_start_ms",
         "pane_index",
+        "timing",
         "opened_ms",
         "fired_ms",
         F.when(is_global, F.col("records_so_far")).otherwise(F.col("records")).alias("messages"),
+        F.col("records_so_far").alias("messages_so_far"),
     )
     return write_until_quiet(run, panes, "panes", delay_ms)

@@ -20,9 +20,15 @@ from panewise.plans.page_views.ingest import (
     typed_log_ingest,
 )
 from panewise.plans.page_views.journeys import member_sessions, page_importance, view_chain_origins
+from panewise.plans.page_views.topics import (
+    nested_topic_round_trip,
+    topic_field_census,
+    topic_to_daily_report,
+)
 from panewise.plans.page_views.traffic import (
     approx_load_percentiles,
     approx_unique_members,
+    load_time_combiner_panes,
     segment_views_hourly,
     top_pages_hourly,
 )
@@ -36,7 +42,9 @@ __all__ = [
     "experiment_exposures",
     "hourly_counts_daily_merge",
     "keyed_log_decode",
+    "load_time_combiner_panes",
     "member_sessions",
+    "nested_topic_round_trip",
     "page_importance",
     "page_view_archive",
     "page_view_forward_task",
@@ -46,6 +54,8 @@ __all__ = [
     "segment_views_hourly",
     "store_lookup",
     "top_pages_hourly",
+    "topic_field_census",
+    "topic_to_daily_report",
     "typed_log_ingest",
     "view_chain_origins",
 ]

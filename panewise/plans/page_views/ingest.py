@@ -13,8 +13,8 @@ from panewise.operators.sets import require_contains, union_all
 from panewise.operators.user_code import RecordFunction
 from panewise.plans.tables import has_plausible_time, stream_table
 from panewise.sinks.outputs import Archive, KeyedOutput
-from panewise.sources.json_records import OK, parse_json_record
 from panewise.sources.logs import POSITION, decode_text_pairs, without_envelope
+from panewise.streaming.ingest import ingest_records
 from panewise.streaming.keyed import first_copies
 from panewise.streaming.runs import Run
 from panewise.streaming.steps import Step, append_steps, run_in_steps
@@ -39,16 +39,10 @@ def typed_log_ingest(spark: SparkSession, data_dir: str, run: Run | None = None)
     """
     run = run or Run.backfill(spark)
     typed, quarantine = run.output("page-views"), run.output("quarantine")
-    record = parse_json_record("msg_value", StructType.fromDDL(WIRE_RECORD_SCHEMA))
-    is_ok = F.col("record.status") == OK
-
-    def ingest(step: Step, rows: DataFrame) -> None:
-        parsed = step.cache(rows.distinct().withColumn("record", record))
-        typed.append(parsed.where(is_ok).select(*POSITION, "record.*"), step.number)
-        quarantine.append(parsed.where(~is_ok).select(*rows.columns, "record.status"), step.number)
-
+    schema = StructType.fromDDL(WIRE_RECORD_SCHEMA)
+    ingest = partial(ingest_records, schema=schema, typed=typed, quarantine=quarantine)
     run_in_steps(run, [stream_table(run, data_dir, "wire_log")], ingest)
-    return union_all([typed.read(), quarantine.read().select(*POSITION, "status")])
+    return union_all([typed.read(), quarantine.read()]).select(*POSITION, "status", *schema.names)
 
 
 def dedup_page_views(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:

@@ -3,14 +3,17 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panewise.functions.time import DAY_MS, HOUR_MS, floor_to
+from panewise.functions.time import DAY_MS, HOUR_MS, MINUTE_MS, floor_to
 from panewise.operators.sets import union_all
 from panewise.operators.sketches import distinct_summaries, estimate_distinct
+from panewise.operators.watermarks import FixedWindows
 from panewise.plans.tables import has_plausible_time, read_table, stream_table
 from panewise.session import new_work_folder
 from panewise.sinks.keyed_table import AddUp, KeyedTable
 from panewise.sinks.outputs import Snapshot
 from panewise.streaming.aggregates import combine_windows
+from panewise.streaming.combiners import MergeableCombiner, distinct_count, maximum, mean
+from panewise.streaming.panes import AfterWatermark, Panes, Trigger, write_panes
 from panewise.streaming.runs import Run
 
 # Percentiles are off by at most one part in this many of a group's rows.
@@ -96,3 +99,32 @@ def approx_load_percentiles(
         delay_ms=0,
         keys=["platform"],
     ).selectExpr("window_start_ms AS hour_ms", "platform", "loads", "p50_ms", "p95_ms")
+
+
+def load_figures() -> MergeableCombiner:
+    """The longest and the mean load time, and the number of different pages."""
+    times = maximum("load_ms", "max_load_ms") + mean("load_ms", "mean_load_ms")
+    return times + distinct_count("page_id", "pages")
+
+
+def load_time_combiner_panes(
+    spark: SparkSession,
+    data_dir: str,
+    run: Run | None = None,
+    combiner: MergeableCombiner | None = None,
+    trigger: Trigger = AfterWatermark(5 * MINUTE_MS),
+) -> DataFrame:
+    """Early and on-time load figures per platform and hour, from the caller's combiner and trigger.
+
+    Each pane covers all of its group's views so far. Views without a valid load time are left out.
+    """
+    run = run or Run.backfill(spark)
+    views = stream_table(run, data_dir, "page_view_log").where("load_ms >= 0")
+    panes = Panes(
+        trigger,
+        FixedWindows(HOUR_MS),
+        keys=["platform"],
+        accumulating=True,
+        combiner=combiner or load_figures(),
+    )
+    return write_panes(run, views.select("*", "device.platform"), panes).drop("records")

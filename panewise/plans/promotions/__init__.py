@@ -1,6 +1,7 @@
 """Impressions of promotions, and the actions that answer them."""
 
 from panewise.plans.promotions.click_model import click_probability_model
+from panewise.plans.promotions.frequency_cap import impression_frequency_cap
 from panewise.plans.promotions.join_sizing import join_bound_tradeoff, join_state_forecast
 from panewise.plans.promotions.reports import (
     action_last_view,
@@ -21,6 +22,7 @@ __all__ = [
     "click_probability_model",
     "envelope_router",
     "impression_action_join",
+    "impression_frequency_cap",
     "impressions_without_action",
     "join_bound_tradeoff",
     "join_state_forecast",

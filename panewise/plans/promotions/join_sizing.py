@@ -1,17 +1,24 @@
-"""Choosing the time bound of the impression-action join, and the room for its state."""
+"""Choosing the time bound of the impression-action join, and the room for its state.
+
+Both count what that join counts: records with a key and a plausible time, each position once.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panewise.functions.time import DAY_MS, HOUR_MS, MINUTE_MS, SECOND_MS, floor_to, is_within
-from panewise.operators.lookup import lookup
-from panewise.operators.sets import union_labelled
+from panewise.functions.time import DAY_MS, HOUR_MS, MINUTE_MS, SECOND_MS, floor_to
+from panewise.operators.running import running
+from panewise.operators.sets import union_all, union_labelled
+from panewise.operators.time_joins import reached_cells
 from panewise.plans.promotions.rules import REACTION_MS
-from panewise.plans.tables import MAX_SKEW_MS, first_sendings, has_plausible_time, read_table
+from panewise.plans.promotions.stream_joins import SAME_IMPRESSION
+from panewise.plans.tables import distinct_records, read_table
+from panewise.session import materialize
 
 _BOUND_CHOICES_MS = (10 * SECOND_MS, MINUTE_MS, 5 * MINUTE_MS, REACTION_MS, 3 * HOUR_MS, DAY_MS)
+_LOGS = ("impression_log", "action_log")
 
 
 def join_bound_tradeoff(
@@ -19,51 +26,81 @@ def join_bound_tradeoff(
 ) -> DataFrame:
     """How many actions each choice of time bound would pair with their impression, or cut off.
 
-    An action is compared with the first sending of its impression. ``orphaned`` actions name no
-    logged impression, so no bound helps them.
+    An action is compared with the nearest sending of its impression. ``orphaned`` actions name an
+    impression that the join never sees, so no bound helps them.
     """
-    impression_log = read_table(spark, data_dir, "impression_log")
-    shown = first_sendings(impression_log, "impression_id", "event_ms")
-    actions = read_table(spark, data_dir, "action_log").select("impression_id", "event_ms")
-    timed = lookup(actions, shown.withColumnRenamed("event_ms", "shown_ms"), ["impression_id"])
-
-    outcomes = []
-    for bound_ms in choices_ms:
-        paired = F.count_if(is_within("event_ms", "shown_ms", bound_ms))
-        outcomes.append(
-            F.struct(
-                F.lit(bound_ms).cast("bigint").alias("bound_ms"),
-                paired.alias("paired"),
-                (F.count("shown_ms") - paired).alias("cut_off"),
-                F.count_if(F.isnull("shown_ms")).alias("orphaned"),
-            )
+    time, is_action = F.col("event_ms"), F.col("log_name") == "action_log"
+    timed = records = _joinable_records(spark, data_dir)
+    for name, backwards in (("shown_before", False), ("shown_after", True)):
+        timed = running(
+            timed,
+            ["impression_id"],
+            "event_ms",
+            F.min if backwards else F.max,
+            {name: F.when(~is_action, time)},
+            ties=[is_action],
+            backwards=backwards,
+            probe=records,
+        )
+    gap = F.least(time - F.col("shown_before"), F.col("shown_after") - time)
+    outcomes = [
+        F.struct(
+            F.lit(bound_ms).cast("bigint").alias("bound_ms"),
+            F.count_if(gap <= bound_ms).alias("paired"),
+            F.count_if(gap > bound_ms).alias("cut_off"),
+            F.count_if(gap.isNull()).alias("orphaned"),
         )
-    return timed.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
+        for bound_ms in choices_ms
+    ]
+    return timed.where(is_action).agg(F.array(*outcomes).alias("all")).select(F.inline("all"))
 
 
-def join_state_forecast(
-    spark: SparkSession, data_dir: str, within_ms: int = REACTION_MS
-) -> DataFrame:
+def join_state_forecast(spark: SparkSession, data_dir: str, disorder_ms: int = 0) -> DataFrame:
     """Per side of the join and hour, how many rows arrive, expire and must be held at its end.
 
-    A row expires at the last instant at which a partner could still arrive. Hours in which
-    nothing changes are left out.
+    These are the rows of the state store after a batch that ends with the hour. An action is stored
+    once for each time cell that it reaches, and rows expire by the join's watermark, which follows
+    the slower log. Copies for the salts of hot keys are not counted. Hours in which nothing changes
+    are left out.
     """
-    sides = {
-        name: read_table(spark, data_dir, name)
-        .where(F.col("impression_id").isNotNull() & has_plausible_time())
-        .select("log_ms", "event_ms")
-        for name in ("impression_log", "action_log")
-    }
-    arrival_and_expiry = F.array("log_ms", F.col("event_ms") + within_ms + MAX_SKEW_MS)
-    so_far = Window.partitionBy("log_name").orderBy("hour_ms")
+    pairing = SAME_IMPRESSION
+    cells = F.size(reached_cells("event_ms", pairing.within_ms))
+    stored = _joinable_records(spark, data_dir).select(
+        "log_name",
+        "event_ms",
+        floor_to("log_ms", HOUR_MS).alias("hour_ms"),
+        F.when(F.col("log_name") == "action_log", cells).otherwise(1).alias("rows"),
+    )
+
+    # One row for each hour goes through this window.
+    newest = [F.max(log).over(Window.orderBy("hour_ms")) for log in _LOGS]
+    watermark = F.when(newest[0].isNotNull() & newest[1].isNotNull(), F.least(*newest))
+    last_expired = watermark - pairing.watermark_delay_ms(disorder_ms) - pairing.within_ms - 1
+    hours = stored.groupBy("hour_ms").pivot("log_name", list(_LOGS)).max("event_ms")
+    sweeps = hours.select(last_expired.alias("event_ms"), F.col("hour_ms").alias("expiry_ms"))
+    expiring = running(
+        union_all([stored, sweeps.dropna()]),
+        [],
+        "event_ms",
+        F.min,
+        {"expiry_ms": "expiry_ms"},
+        ties=[F.asc_nulls_first("log_name")],
+        backwards=True,
+    )
+
+    zero, so_far = F.lit(0), Window.partitionBy("log_name").orderBy("hour_ms")
+    changes = F.stack(F.lit(2), *("hour_ms", "rows", zero), *("expiry_ms", zero, "rows"))
     return (
-        union_labelled(sides, "log_name")
-        .select("log_name", F.posexplode(arrival_and_expiry).alias("place", "instant_ms"))
-        .groupBy("log_name", floor_to("instant_ms", HOUR_MS).alias("hour_ms"))
-        .agg(
-            F.count_if(F.col("place") == 0).alias("arrived"),
-            F.count_if(F.col("place") == 1).alias("expired"),
-        )
+        expiring.select("log_name", changes.alias("hour_ms", "arrived", "expired"))
+        .dropna()
+        .groupBy("log_name", "hour_ms")
+        .agg(F.sum("arrived").alias("arrived"), F.sum("expired").alias("expired"))
         .withColumn("held", F.sum(F.col("arrived") - F.col("expired")).over(so_far))
     )
+
+
+def _joinable_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    columns, can_pair = ("impression_id", "log_ms", "event_ms"), SAME_IMPRESSION.can_pair()
+    logs = {log: read_table(spark, data_dir, log).where(can_pair) for log in _LOGS}
+    records = {log: distinct_records(rows, *columns).select(*columns) for log, rows in logs.items()}
+    return materialize(union_labelled(records, "log_name"), "joinable-records")

@@ -17,7 +17,7 @@ from panewise.streaming.runs import Run
 from panewise.streaming.steps import Step, append_steps
 
 _SAME_MEMBER = Pairing("member_id", MINUTE_MS, MAX_SKEW_MS)
-_SAME_IMPRESSION = Pairing("impression_id", REACTION_MS, MAX_SKEW_MS)
+SAME_IMPRESSION = Pairing("impression_id", REACTION_MS, MAX_SKEW_MS)
 _TIMES = ("log_ms", "event_ms")
 
 _OUTPUT_PARTITIONS = {"views": 8, "actions": 16}
@@ -50,14 +50,14 @@ def shared_input_two_joins(spark: SparkSession, data_dir: str, run: Run | None =
 def impression_action_join(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """Each impression with each of its actions within thirty minutes; redeliveries pair once."""
     run = run or Run.backfill(spark)
-    side = partial(_join_input, run, data_dir, _SAME_IMPRESSION)
+    side = partial(_join_input, run, data_dir, SAME_IMPRESSION)
     impressions = side("impression_log", *POSITION, "campaign")
     actions = side("action_log", *POSITION, "action_id", "kind")
     pairs = run.output("pairs")
     write_pairs(
         run,
         {pairs: (impressions, actions)},
-        replace(_SAME_IMPRESSION, distinct=True),
+        replace(SAME_IMPRESSION, distinct=True),
         ("impression_id", "right.action_id", "left.campaign", "right.kind", _gap("right", "left")),
     )
     return pairs.read()
@@ -73,7 +73,7 @@ def impressions_without_action(
     actions = stream_table(run, data_dir, "action_log").select("impression_id", *_TIMES)
 
     def unanswered(step: Step, impressions: DataFrame, actions: DataFrame) -> DataFrame:
-        return unpaired_rows(step, impressions, actions, _SAME_IMPRESSION).drop("log_ms")
+        return unpaired_rows(step, impressions, actions, SAME_IMPRESSION).drop("log_ms")
 
     return append_steps(run, "unanswered", [impressions, actions], unanswered)
 
@@ -82,7 +82,7 @@ def _join_input(
     run: Run, data_dir: str, pairing: Pairing, log: str, *columns: str, keep: Column | str = "true"
 ) -> JoinInput:
     stream = stream_table(run, data_dir, log).where(keep).selectExpr(pairing.key, *_TIMES, *columns)
-    return JoinInput(stream, history=read_table(run.spark, data_dir, log))
+    return JoinInput(stream, None if log in run.topics else read_table(run.spark, data_dir, log))
 
 
 def _gap(side: str, since_side: str) -> Column:

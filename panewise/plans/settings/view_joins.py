@@ -34,7 +34,9 @@ def stream_views_with_settings(
     """Feed the settings table and call ``handle(views, stored settings, batch id)`` per batch."""
     views = stream_table(run, data_dir, "page_view_log").select(view_columns)
     table = settings_table(run.spark, run.folder)
-    feed_and_read_table(run, table, settings_feed(run, data_dir), views, handle)
+    member = F.col("member_id" if "member_id" in view_columns else "msg_key").try_cast("bigint")
+    keys = [member.alias("member_id")]
+    feed_and_read_table(run, table, settings_feed(run, data_dir), views, keys, handle)
 
 
 def page_view_setting_names(

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from panewise.functions.time import DAY_MS, is_within
 from panewise.operators.dedup import first_per_key
 from panewise.sources.logs import ARRIVAL_ORDER, ENVELOPE_SCHEMA, POSITION, stream_parquet
+from panewise.sources.topics import as_log_rows, stream_topic
 from panewise.streaming.runs import Run
 
 _MESSAGES = f"{ENVELOPE_SCHEMA}, event_ms bigint, msg_key string, msg_value string"
@@ -61,8 +62,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(run: Run, data_dir: str, name: str, like: str | None = None) -> DataFrame:
-    """A table as a stream, with its declared schema or that of the table it is ``like``."""
+    """A table as a stream, with its declared schema or that of the table it is ``like``.
+
+    If the run has a topic for the table, that is read instead of the table's files.
+    """
     schema = SCHEMAS[like or name]
+    if name in run.topics:
+        return as_log_rows(stream_topic(run.spark, run.topics[name], run.files_per_batch), schema)
     return stream_parquet(run.spark, table_path(data_dir, name), schema, run.files_per_batch)
 
 

@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 from panewise.operators.dedup import last_per_key
 from panewise.operators.lookup import having_keys
 from panewise.operators.sets import union_all
-from panewise.sinks.outputs import Output, Snapshot
+from panewise.sinks.outputs import Output
 
-# A long-running writer leaves this many full versions, and the upserts between them, for readers
-# that are still at work.
-_FULL_VERSIONS_KEPT = 4
+# A long-running writer leaves the table as it stood at this many folds, and the upserts between
+# them, for readers that are still at work.
+_FOLDS_KEPT = 4
+
+# A layer is rewritten once what lies above it has one part in this many of its size.
+_LAYER_RATIO = 2
 
 
 @dataclass(frozen=True)
@@ -43,8 +46,9 @@ class KeyedTable:
     """A stored table with one row per key, updated batch by batch.
 
     An upsert writes only the keys it touches, so its cost follows the batch and not the table.
-    Reads apply ``merge`` to the last full version and the upserts since; every
-    ``rewrite_every`` upserts that result becomes the new full version.
+    Every ``rewrite_every`` upserts are folded into a layer that is sorted by key. An older layer
+    joins the fold only if it is not much larger, so small batches leave a large table untouched,
+    and the layers stay few. Reads apply ``merge`` to the layers and the upserts since.
 
     ``visible`` hides rows that have to be stored but are no entries, such as delete markers.
     """
@@ -61,7 +65,7 @@ class KeyedTable:
         self._visible = visible
         self._rewrite_every = rewrite_every
         self._upserts = Output(spark, f"{path}/upserts")
-        self._full = Snapshot(spark, f"{path}/full", keep=_FULL_VERSIONS_KEPT)
+        self._layers = Output(spark, f"{path}/full")
 
     def batch_ids(self, before: int | None = None) -> list[int]:
         """The batches that have been applied, oldest first."""
@@ -79,15 +83,12 @@ class KeyedTable:
             batch_id = self._upserts.next_batch_id()
         if self.has_batch(batch_id):
             return
-        full, recent = self._parts()
-        if full and batch_id < full[0]:
-            raise ValueError(f"Batch {batch_id} is older than the table's version {full[0]}")
+        layers, recent = self._parts()
+        if layers and batch_id < layers[-1]:
+            raise ValueError(f"Batch {batch_id} is older than the table's version {layers[-1]}")
         self._upserts.append(rows if is_merged else self._merge(rows), batch_id)
         if len(recent) + 1 >= self._rewrite_every:
-            self._full.replace(self.stored(), max([batch_id, *recent]))
-            versions = self._full.batch_ids()
-            if len(versions) >= _FULL_VERSIONS_KEPT:
-                self._upserts.discard_own(before=versions[-_FULL_VERSIONS_KEPT])
+            self._fold(layers, sorted([*recent, batch_id]))
 
     def feed(self, rows: DataFrame, batch_id: int) -> None:
         """``upsert`` for the batches of a stream, also in a table that had other writers before.
@@ -108,16 +109,35 @@ class KeyedTable:
         ``before`` gives the table as that batch found it, which keeps a retry repeatable.
         ``only`` restricts the rows, before they are merged, to the keys that it holds.
         """
-        full, recent = self._parts(before)
-        parts = [self._full.read_batches(full)] if full else []
-        if recent or not full:
-            parts.append(self._upserts.read_batches(recent))
-        rows = union_all(parts)
+        layers, recent = self._parts(before)
+        rows = self._read(layers, recent)
         if only is not None:
             rows = having_keys(rows, only, self._merge.keys)
-        return rows if len(full) + len(recent) == 1 else self._merge(rows)
+        return rows if len(layers) + len(recent) == 1 else self._merge(rows)
 
     def _parts(self, before: int | None = None) -> tuple[list[int], list[int]]:
-        """The id of the last full version, if there is one, and those of later upserts."""
-        full = self._full.batch_ids(before)[-1:]
-        return full, [i for i in self.batch_ids(before) if not full or i > full[0]]
+        """The layers, oldest first and numbered by their last upsert, and the later upserts."""
+        newest = self._layers.batch_ids(before)[-1:]
+        layers = [*self._layers.note(newest[0]), *newest] if newest else []
+        return layers, [i for i in self.batch_ids(before) if not layers or i > layers[-1]]
+
+    def _read(self, layers: list[int], recent: list[int]) -> DataFrame:
+        parts = [self._layers.read_batches(layers)] if layers else []
+        if recent or not layers:
+            parts.append(self._upserts.read_batches(recent))
+        return union_all(parts)
+
+    def _fold(self, below: list[int], recent: list[int]) -> None:
+        size, taken = sum(map(self._upserts.size, recent)), []
+        while below and (next_size := self._layers.size(below[-1])) <= _LAYER_RATIO * size:
+            taken.append(below.pop())
+            size += next_size
+        keys = self._merge.keys
+        folded = self._merge(self._read(taken, recent).repartitionByRange(*keys))
+        self._layers.append(folded.sortWithinPartitions(*keys), recent[-1], note=below)
+
+        folds = self._layers.batch_ids()
+        if len(folds) >= _FOLDS_KEPT:
+            oldest = folds[-_FOLDS_KEPT]
+            self._layers.discard_own(before=oldest, spared=self._layers.note(oldest))
+            self._upserts.discard_own(before=oldest)

@@ -9,7 +9,8 @@ The result is ordinary partitioned Parquet, which ``spark.read.parquet`` reads a
 """
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,8 @@ from panewise.paths import OwnPath, SharedPath
 _BATCH_PREFIX = "batch="
 _SCHEMA_FILE = "_schema.json"
 _PARTITIONING_FILE = "_partitioning.txt"
+_NOTE_FILE = "_note.json"
+_SUPERSEDED_FOLDER = "_superseded"
 
 
 class NothingWrittenError(FileNotFoundError):
@@ -56,9 +59,17 @@ class _BatchFolders:
             raise NothingWrittenError(f"Nothing has been written to {self.folder} yet")
         return self._read([f"{self.folder}/{_BATCH_PREFIX}{batch_id}" for batch_id in batch_ids])
 
-    def discard_own(self, before: int) -> None:
+    def size(self, batch_id: int) -> int:
+        """The bytes that a batch takes."""
+        return self._batch(batch_id).size()
+
+    def note(self, batch_id: int) -> Any:
+        """What was stored together with a batch's rows."""
+        return json.loads((self._batch(batch_id) / _NOTE_FILE).read_text())
+
+    def discard_own(self, before: int, spared: Collection[int] = ()) -> None:
         """Remove the older batches that this very object wrote. It never removes any others."""
-        for batch_id in [i for i in self._own_batches if i < before]:
+        for batch_id in [i for i in self._own_batches if i < before and i not in spared]:
             self._own_batches.pop(batch_id).remove()
 
     def _batch(self, batch_id: int) -> SharedPath:
@@ -83,18 +94,21 @@ class _BatchFolders:
         rows.write.parquet(str(draft), partitionBy=self._partition_by)
         return draft
 
-    def _publish(self, rows: DataFrame, batch_id: int) -> None:
+    def _publish(self, rows: DataFrame, batch_id: int, note: Any = None) -> None:
         target = self._batch(batch_id)
         if not target.exists():
-            self._own_batches[batch_id] = self._stage(rows).publish(target)
+            draft = self._stage(rows)
+            if note is not None:
+                draft.write_new(_NOTE_FILE, json.dumps(note))
+            self._own_batches[batch_id] = draft.publish(target)
 
 
 class Output(_BatchFolders):
     """An append-only output stream."""
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Add a batch. Repeating a batch id has no effect."""
-        self._publish(rows, batch_id)
+    def append(self, rows: DataFrame, batch_id: int, note: Any = None) -> None:
+        """Add a batch, with a note in JSON if one is given. Repeating a batch id has no effect."""
+        self._publish(rows, batch_id, note)
 
     def read(self) -> DataFrame:
         """Everything appended so far."""
@@ -113,8 +127,8 @@ class KeyedOutput(Output):
         self.partition = partition_for(key, partitions)
         self._partitioning = f"{partitions} partitions by {key}"
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        super().append(rows.withColumn("out_partition", self.partition), batch_id)
+    def append(self, rows: DataFrame, batch_id: int, note: Any = None) -> None:
+        super().append(rows.withColumn("out_partition", self.partition), batch_id, note)
 
     def _record_layout(self, rows: DataFrame) -> None:
         recorded = self.folder.record(_PARTITIONING_FILE, self._partitioning)
@@ -145,26 +159,42 @@ class Archive(_BatchFolders):
 
 
 class Snapshot(_BatchFolders):
-    """A table that is replaced as a whole. Readers get the newest complete version.
+    """A table that is replaced as a whole. Any Parquet reader of the folder sees one version.
 
-    Older versions stay for readers that are still using them. ``keep`` limits how many of the
-    versions written through this object are left behind.
+    The version before moves to ``_superseded``, which readers skip, and stays there for a rollback.
+    For the instant between that rename and the next, or if the job dies there, the table is
+    missing.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        partition_by: str | None = None,
-        keep: int | None = None,
-    ):
-        super().__init__(spark, path, partition_by)
+    def replace(self, rows: DataFrame) -> None:
+        """Publish a new version. The rows may be computed from the current one."""
+        draft, current = self._stage(rows), self.batch_ids()
+        superseded = _BatchFolders(self.spark, f"{self.folder}/{_SUPERSEDED_FOLDER}")
+        for version in current:
+            superseded.folder.make_folder()
+            self._batch(version).rename(superseded._batch(version))
+        draft.publish(self._batch(superseded.next_batch_id()))
+
+    def read(self) -> DataFrame:
+        """The current version."""
+        return self.read_batches(self.batch_ids()[-1:])
+
+
+class Versions(_BatchFolders):
+    """A table as it stood after each batch of a stream; a plain read tells them apart by ``batch``.
+
+    Older versions stay in place for retries and for readers that are still using them. ``keep``
+    limits how many of the versions written through this object are left behind.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keep: int = 2):
+        super().__init__(spark, path)
         self._keep = keep
 
-    def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
+    def add(self, rows: DataFrame, batch_id: int) -> None:
         """Publish a new version. Repeating a batch id has no effect."""
-        self._publish(rows, self.next_batch_id() if batch_id is None else batch_id)
-        if self._keep and len(self._own_batches) > self._keep:
+        self._publish(rows, batch_id)
+        if len(self._own_batches) > self._keep:
             self.discard_own(before=sorted(self._own_batches)[-self._keep])
 
     def read(self) -> DataFrame:
@@ -177,44 +207,58 @@ class Snapshot(_BatchFolders):
         return self.read_batches(earlier[-1:]) if earlier else None
 
 
-def fan_out(rows: DataFrame, batch_id: int, routes: Mapping[Output, Column]) -> None:
+def fan_out(
+    rows: DataFrame,
+    batch_id: int,
+    routes: Mapping[Output, Column],
+    columns: Mapping[Output, Sequence[str]] | None = None,
+) -> None:
     """Append each row of a batch to the first output whose condition it meets; it must meet one.
 
     The batch is written in one pass, and only then are its parts moved into the outputs. A retry
     finishes the moves instead of computing the rows again, so the outputs agree with each other
     even if the rows come from remote calls that would now answer differently.
 
-    The outputs must be on one file system, and either all or none of them keyed.
+    The outputs must be on one file system. One with ``columns`` of its own has only those; in its
+    files the others are null.
     """
     outputs = list(routes)
-    kinds = {isinstance(output, KeyedOutput) for output in outputs}
-    if len(kinds) != 1:
-        raise ValueError("Either all outputs of a batch are keyed or none")
     if all(output.has_batch(batch_id) for output in outputs):
         return
+    own = [(columns or {}).get(output, rows.columns) for output in outputs]
+    is_keyed = [isinstance(output, KeyedOutput) for output in outputs]
+
+    def where_wanted(name: str) -> Column:
+        wanting = [number for number, names in enumerate(own) if name in names]
+        return F.when(F.col("_route").isin(wanting), F.col(name))
 
     numbers = [F.when(condition, number) for number, condition in enumerate(routes.values())]
+    optional = [name for name in rows.columns if not all(name in names for names in own)]
     rows = rows.withColumn("_route", F.coalesce(*numbers, F.raise_error("A row fits no output")))
+    rows = rows.withColumns({name: where_wanted(name) for name in optional})
     folders = ["_route"]
-    if kinds == {True}:
+    if any(is_keyed):
         folders.append("out_partition")
-        partition = F.get(F.array(*[output.partition for output in outputs]), "_route")
-        rows = clustered_for_writing(rows.withColumn("out_partition", partition), *folders)
-    for output in outputs:
-        output._record_layout(rows.drop("_route"))
+        each = [out.partition if keyed else F.lit(0) for out, keyed in zip(outputs, is_keyed)]
+        rows = rows.withColumn("out_partition", F.get(F.array(*each), "_route"))
+        rows = clustered_for_writing(rows, *folders)
+    for output, names, keyed in zip(outputs, own, is_keyed):
+        output._record_layout(rows.select(*names, *folders[1:] if keyed else ()))
 
-    staged, own = outputs[0].folder / f"_staged-{batch_id}", None
+    staged, made = outputs[0].folder / f"_staged-{batch_id}", None
     if not staged.exists():
         draft = outputs[0].folder.new_draft()
         rows.write.parquet(str(draft), partitionBy=folders)
-        own = draft.publish(staged)
+        made = draft.publish(staged)
     for number, output in enumerate(outputs):
         if not output.has_batch(batch_id):
             part = staged / f"_route={number}"
+            if any(is_keyed) and not is_keyed[number]:
+                part = part / "out_partition=0"
             part.make_folder()
             part.rename(output._batch(batch_id))
-    if own:
-        own.remove()
+    if made:
+        made.remove()
 
 
 def _parse_schema(text: str) -> StructType:

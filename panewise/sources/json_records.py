@@ -5,108 +5,139 @@ turns numbers into strings and does not say why a record failed. So each payload
 Python's JSON scanner, one Arrow batch at a time.
 """
 
-import json
-import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import (
-    BooleanType,
-    DataType,
-    DoubleType,
-    IntegerType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-)
 
 from panewise.functions.columns import ColumnOrName
+from panewise.sources.json_text import ObjectReader, field_types, well_formed
 
 OK = "ok"
 
-_LONE_SURROGATE = re.compile("[\ud800-\udfff]")
-_LONGEST_INTEGER = len(str(-(2**63)))
+# From a JSON value, its path and the first path of each kind of fault so far to what is stored.
+_Check = Callable[[Any, str, dict[str, str]], Any]
 
 
-def _integer(bits: int) -> Callable[[Any], int | None]:
+def _integer(bits: int) -> Callable[..., int | None]:
     limit = 2 ** (bits - 1)
-    return lambda value: value if type(value) is int and -limit <= value < limit else None
+    return lambda value, *_: value if type(value) is int and -limit <= value < limit else None
 
 
-def _text(value: Any) -> str | None:
-    return _LONE_SURROGATE.sub("\N{REPLACEMENT CHARACTER}", value) if type(value) is str else None
-
-
-# For each supported field type, the value to store, or None if the JSON value does not fit.
-_CONVERTERS: dict[DataType, Callable[[Any], Any]] = {
-    LongType(): _integer(64),
-    IntegerType(): _integer(32),
-    DoubleType(): lambda value: float(value) if type(value) in (int, float) else None,
-    BooleanType(): lambda value: value if type(value) is bool else None,
-    StringType(): _text,
+# For each plain type, the value to store, or None if the JSON value does not fit.
+_PLAIN_TYPES: dict[T.DataType, _Check] = {
+    T.LongType(): _integer(64),
+    T.IntegerType(): _integer(32),
+    T.DoubleType(): lambda value, *_: float(value) if type(value) in (int, float) else None,
+    T.BooleanType(): lambda value, *_: value if type(value) is bool else None,
+    T.StringType(): lambda value, *_: well_formed(value) if type(value) is str else None,
 }
 
 
-def parse_json_record(payload: ColumnOrName, schema: StructType) -> Column:
-    """Parse bytes into a struct of ``status`` and the schema's top-level fields.
+def parse_json_record(payload: ColumnOrName, schema: T.StructType) -> Column:
+    """Parse bytes into a struct of ``status``, ``fault`` and the schema's fields.
 
     ``status`` is the first that applies of ``empty``, ``bad_encoding``, ``bad_json`` (not exactly
-    one JSON object), ``missing_field`` (a field declared not null is absent or null),
-    ``bad_type`` and ``ok``. The fields are null unless it is ``ok``. Unknown fields are ignored,
-    and of a repeated name the last counts.
+    one JSON object), ``missing_field`` (a field or element declared not null is absent or null),
+    ``bad_type`` and ``ok``. For the two about fields, ``fault`` is the first such path, as in
+    ``device.tags[2]``. The fields are null unless all is ``ok``. They may be structs, arrays and
+    maps with text keys. Unknown fields are ignored, and of a repeated name the last counts.
     """
-    unsupported = [field.name for field in schema if field.dataType not in _CONVERTERS]
-    if unsupported:
-        raise ValueError(f"Fields of unsupported type: {', '.join(unsupported)}")
-    result_type = StructType([StructField("status", StringType()), *schema.toNullable()])
-    arrow_type = to_arrow_type(result_type)
-    converters = [(field.name, _CONVERTERS[field.dataType]) for field in schema]
-    required = [field.name for field in schema if not field.nullable]
+    verdict = T.StructType().add("status", T.StringType()).add("fault", T.StringType())
+    if not set(verdict.names).isdisjoint(schema.names):
+        raise ValueError("A record cannot have fields named status or fault")
+    result_type = T.StructType([*verdict, *schema.toNullable()])
+    arrow_type, check = to_arrow_type(result_type), _checker(schema, False, "")
 
     def parse_batch(payloads: pa.Array) -> pa.Array:
-        decoder = json.JSONDecoder(parse_int=_parse_integer, parse_constant=_reject_constant)
-        records = [_parse(data, decoder, converters, required) for data in payloads.to_pylist()]
-        return pa.array(records, arrow_type)
+        reader = ObjectReader()
+        return pa.array([_parse(data, reader, check) for data in payloads.to_pylist()], arrow_type)
 
     return F.arrow_udf(parse_batch, result_type)(payload)
 
 
-def _parse(
-    data: bytes | None,
-    decoder: json.JSONDecoder,
-    converters: Sequence[tuple[str, Callable[[Any], Any]]],
-    required: Sequence[str],
-) -> dict[str, Any]:
+def json_field_types(payload: ColumnOrName) -> Column:
+    """Each ``field_path`` and ``value_type`` in a payload, once; ``$`` is the payload itself.
+
+    Anything but exactly one JSON object has only the type ``unreadable``.
+    """
+    result_type = T.ArrayType(T.StructType.fromDDL("field_path string, value_type string"))
+    arrow_type = to_arrow_type(result_type)
+
+    def describe(data: bytes | None, reader: ObjectReader) -> list[tuple[str, str]]:
+        try:
+            found = field_types(reader.read(data or b""))
+        except ValueError:
+            return [("$", "unreadable")]
+        return list({(well_formed(path), name) for path, name in found})
+
+    def describe_batch(payloads: pa.Array) -> pa.Array:
+        reader = ObjectReader()
+        return pa.array([describe(data, reader) for data in payloads.to_pylist()], arrow_type)
+
+    return F.arrow_udf(describe_batch, result_type)(payload)
+
+
+def _parse(data: bytes | None, reader: ObjectReader, check: _Check) -> dict[str, Any]:
     if not data:
         return {"status": "empty"}
     try:
-        fields = decoder.decode(data.decode())
+        fields = reader.read(data)
     except UnicodeDecodeError:
         return {"status": "bad_encoding"}
-    except (ValueError, RecursionError):
-        return {"status": "bad_json"}
-    if not isinstance(fields, dict):
+    except ValueError:
         return {"status": "bad_json"}
-    if any(fields.get(name) is None for name in required):
-        return {"status": "missing_field"}
-    record = {"status": OK}
-    for name, convert in converters:
-        if (value := fields.get(name)) is not None:
-            record[name] = convert(value)
-            if record[name] is None:
-                return {"status": "bad_type"}
-    return record
-
-
-def _parse_integer(digits: str) -> int | float:
-    """Python refuses to convert very long integers, which are valid JSON all the same."""
-    return int(digits) if len(digits) <= _LONGEST_INTEGER else float(digits)
-
-
-def _reject_constant(name: str) -> None:
-    raise ValueError(f"{name} is not standard JSON")
+    record = check(fields, "", faults := {})
+    if not faults:
+        return record | {"status": OK}
+    status = "missing_field" if "missing_field" in faults else "bad_type"
+    return {"status": status, "fault": well_formed(faults[status].removeprefix("."))}
+
+
+def _checker(data_type: T.DataType, nullable: bool, name: str) -> _Check:
+    convert = _converter(data_type, name)
+
+    def check(value: Any, path: str, faults: dict[str, str]) -> Any:
+        if value is None:
+            if not nullable:
+                faults.setdefault("missing_field", path)
+        elif (value := convert(value, path, faults)) is None:
+            faults.setdefault("bad_type", path)
+        return value
+
+    return check
+
+
+def _converter(data_type: T.DataType, name: str) -> _Check:
+    def record(value: Any, path: str, faults: dict[str, str]) -> dict | None:
+        if type(value) is dict:
+            return {key: check(value.get(key), f"{path}.{key}", faults) for key, check in fields}
+        return None
+
+    def array(value: Any, path: str, faults: dict[str, str]) -> list | None:
+        if type(value) is list:
+            return [inner(each, f"{path}[{index}]", faults) for index, each in enumerate(value)]
+        return None
+
+    def entries(value: Any, path: str, faults: dict[str, str]) -> dict | None:
+        if type(value) is dict:
+            return {well_formed(key): inner(value[key], f"{path}.{key}", faults) for key in value}
+        return None
+
+    match data_type:
+        case T.StructType():
+            fields = [(f.name, _checker(f.dataType, f.nullable, f.name)) for f in data_type]
+            return record
+        case T.ArrayType():
+            inner = _checker(data_type.elementType, data_type.containsNull, name)
+            return array
+        case T.MapType(keyType=T.StringType()):
+            inner = _checker(data_type.valueType, data_type.valueContainsNull, name)
+            return entries
+    if data_type not in _PLAIN_TYPES:
+        raise ValueError(f"Field {name} has the unsupported type {data_type.simpleString()}")
+    return _PLAIN_TYPES[data_type]

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panewise.sinks.keyed_table import GreatestWins, KeyedTable
-from panewise.sinks.outputs import Snapshot
+from panewise.sinks.outputs import Versions
 from panewise.streaming.runs import Run
-from panewise.streaming.state_store import CLOCK_OFFSET_MS, update_state_if_written
+from panewise.streaming.state_store import CLOCK_OFFSET_MS, with_state_checked
 
 # A combiner names Spark aggregates of a value. Being aggregates, they combine before the shuffle.
 Combiner = Callable[[Column], Mapping[str, Column]]
@@ -19,12 +19,8 @@ _TOTALS_KEPT = 100
 
 def combine_globally(run: Run, stream: DataFrame, value: str, combiner: Combiner) -> DataFrame:
     """Publish one row over the whole stream after every batch. Returns the last one."""
-    published = Snapshot(run.spark, run.path("totals"), keep=_TOTALS_KEPT)
-
-    def publish(totals: DataFrame, batch_id: int) -> None:
-        update_state_if_written(totals, batch_id, published)
-        published.replace(totals, batch_id)
-
+    published = Versions(run.spark, run.path("totals"), keep=_TOTALS_KEPT)
+    publish = with_state_checked(run.spark, published.add, published)
     run.each_batch(stream.agg(*_aggregates(combiner, value)), publish, output_mode="complete")
     return published.read()
 
@@ -45,7 +41,8 @@ def combine_windows(
 
     Windows are aligned to the epoch and overlap if ``slide_ms`` is below their size; empty ones
     give no row. Every batch upserts the windows it changed, so open windows are in the table too.
-    A window is forgotten, and ignores further rows, once ``time`` is ``delay_ms`` past its end.
+    A window is forgotten once ``time`` is ``delay_ms`` past its end. A row that comes for it after
+    that fails the job with ``ArrivalOrderError``.
     """
     slide_ms = slide_ms or size_ms
     offset_ms = CLOCK_OFFSET_MS - CLOCK_OFFSET_MS % slide_ms
@@ -58,14 +55,13 @@ def combine_windows(
         .withColumn("window", F.unix_millis("window.start") - offset_ms)
         .withColumnRenamed("window", "window_start_ms")
     )
-    newest = GreatestWins([*keys, "window_start_ms"], ["updated_in"])
+    newest = GreatestWins(["window_start_ms", *keys], ["updated_in"])
     table = KeyedTable(run.spark, run.path("windows"), newest)
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
-        update_state_if_written(changed, batch_id, table)
         table.upsert(changed.withColumn("updated_in", F.lit(batch_id)), batch_id, is_merged=True)
 
-    run.each_batch(combined, upsert, output_mode="update")
+    run.each_batch(combined, with_state_checked(run.spark, upsert, table), output_mode="update")
     return table.read().drop("updated_in")
 
 

@@ -1,27 +1,27 @@
 """Joins of a stream to a changing table, and to another stream within a bound on time."""
 
+import json
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from panewise.functions.columns import ColumnOrName
-from panewise.functions.time import is_within
-from panewise.operators.sets import union_tagged
-from panewise.operators.sketches import heavy_keys
+from panewise.functions.time import LONG_AGO_MS, is_within
+from panewise.operators.layout import estimated_bytes
 from panewise.operators.time_joins import join_within, mark_partnered
+from panewise.paths import SharedPath
 from panewise.sinks.keyed_table import KeyedTable
 from panewise.sinks.outputs import Output
 from panewise.sources.literals import no_rows
-from panewise.streaming.runs import InputEndedError, Mode, Run
-from panewise.streaming.state_store import CLOCK_OFFSET_MS, update_state_if_written
+from panewise.streaming.runs import Run
+from panewise.streaming.salting import HotKey, recent_hot_keys, salts_of
+from panewise.streaming.state_store import CLOCK_OFFSET_MS, with_state_checked
 from panewise.streaming.steps import Step
 
-# In a join with state, a key with this share of a side's rows is split that many ways.
-_HOT_SHARE = 0.01
-_SALTS = 32
+_OTHER_SIDE = {"left": "right", "right": "left"}
 
 
 def feed_and_read_table(
@@ -29,24 +29,34 @@ def feed_and_read_table(
     table: KeyedTable,
     changes: DataFrame,
     stream: DataFrame,
+    keys: Sequence[ColumnOrName],
     handle: Callable[[DataFrame, DataFrame, int], None],
 ) -> None:
     """Keep a table current from ``changes`` and call ``handle(batch, stored rows, batch id)``.
 
+    ``keys`` gives, under the names of the table's keys, what a row of the stream will ask for.
+
     The table catches up before the stream is touched, so that a cold start does not miss entries
     that merely have not been loaded yet. In a live run the feed then goes on beside the stream.
     The table is read anew for each batch, because a stream-static join would not see it change.
     """
 
     def read(batch: DataFrame, batch_id: int) -> None:
-        stored = table.stored() if table.batch_ids() else no_rows(changes)
-        handle(batch, stored, batch_id)
+        handle(batch, entries_for(table, changes, batch.select(*keys)), batch_id)
+
+    if (feed := run.lead_with(changes, table.feed, "feed")) is not None:
+        run.execute({"main": stream.writeStream.foreachBatch(read), **feed})
 
-    writers = {"main": stream.writeStream.foreachBatch(read)}
-    if run.mode is Mode.LIVE:
-        writers["feed"] = changes.writeStream.foreachBatch(table.feed)
-    if replace(run, mode=Mode.CATCH_UP).each_batch(changes, table.feed, name="feed"):
-        run.execute(writers)
+
+def entries_for(table: KeyedTable, changes: DataFrame, keys: DataFrame) -> DataFrame:
+    """Stored rows of a table that ``changes`` feed, among them all that have one of some keys.
+
+    If the keys are much smaller than the table, it is cut down to them before it is merged.
+    """
+    if not table.batch_ids():
+        return no_rows(changes)
+    whole = table.stored()
+    return table.stored(only=keys) if 4 * estimated_bytes(keys) < estimated_bytes(whole) else whole
 
 
 @dataclass(frozen=True)
@@ -66,6 +76,13 @@ class Pairing:
     def is_plausible(self) -> Column:
         return is_within("event_ms", "log_ms", self.max_skew_ms)
 
+    def can_pair(self) -> Column:
+        return F.col(self.key).isNotNull() & self.is_plausible()
+
+    def watermark_delay_ms(self, disorder_ms: int) -> int:
+        """One clock may run ahead by the skew while another row is late by as much."""
+        return 2 * self.max_skew_ms + disorder_ms + 1
+
     def oldest_pairable_ms(self, now_ms: int) -> int:
         """The earliest event time that a row arriving at ``now_ms`` or later could pair with."""
         return now_ms - self.max_skew_ms - self.within_ms
@@ -73,62 +90,46 @@ class Pairing:
 
 @dataclass(frozen=True)
 class JoinInput:
-    """One side of a stream join, and optionally its past rows, which show its hot keys."""
+    """One side of a stream join, and optionally its log as a table, which shows its hot keys."""
 
     stream: DataFrame
     history: DataFrame | None = None
 
-    def hot_keys(self, key: str) -> list:
-        """The keys, at most ``1 / _HOT_SHARE`` of them, that hold that share of the history."""
-        if self.history is None:
-            return []
-        return [row[key] for row in heavy_keys(self.history, key, _HOT_SHARE).collect()]
-
 
 def join_streams(
     left: DataFrame,
     right: DataFrame,
     pairing: Pairing,
     disorder_ms: int = 0,
-    hot_on_left: Sequence = (),
-    hot_on_right: Sequence = (),
+    hot_keys: Sequence[HotKey] = (),
 ) -> DataFrame:
     """Every pair of rows, as the key and the structs ``left`` and ``right``.
 
     On streams this is Spark's stream-stream join, which forgets rows as the watermarks advance.
     Bounded inputs give the same pairs. Pass the smaller input as ``right``.
-
-    A micro-batch covers too little time for time to split a hot key. So on the side where a key
-    is hot its rows are dealt out over several salts, and the other side's are copied to each.
     """
-    # One clock may run ahead by the skew while another row is late by as much.
-    delay = f"{2 * pairing.max_skew_ms + disorder_ms + 1} milliseconds"
-    key = F.col(pairing.key)
-    is_split = {"left": key.isin(list(hot_on_left))}
-    is_split["right"] = key.isin(list(hot_on_right)) & ~is_split["left"]
+    key, delay = F.col(pairing.key), f"{pairing.watermark_delay_ms(disorder_ms)} milliseconds"
 
-    def side(rows: DataFrame, name: str, other: str) -> DataFrame:
+    def side(rows: DataFrame, name: str) -> DataFrame:
         fields = [column for column in rows.columns if column not in (pairing.key, "log_ms")]
         timed = (
-            rows.where(key.isNotNull() & pairing.is_plausible())
+            rows.where(pairing.can_pair())
             .withColumn(f"{name}_time", F.timestamp_millis(F.col("event_ms") + CLOCK_OFFSET_MS))
             .withWatermark(f"{name}_time", delay)
         )
         records = timed.dropDuplicates() if pairing.distinct else timed
-        salts = (
-            F.when(is_split[name], F.array(F.pmod(F.hash(*fields), F.lit(_SALTS))))
-            .when(is_split[other], F.sequence(F.lit(0), F.lit(_SALTS - 1)))
-            .otherwise(F.array(F.lit(0)))
-        )
-        salt = F.explode(salts).alias(f"{name}_salt")
-        return records.select(key, f"{name}_time", salt, F.struct(*fields).alias(name))
+        salts = salts_of(key, name, F.hash(*fields), hot_keys)
+        salted = records.withColumn("_salt", F.explode(salts))
+        # The schema of the state must not change with the hot keys, not even by allowing nulls.
+        salt = F.coalesce("_salt", F.lit(0)).alias(f"{name}_salt")
+        return salted.select(key, f"{name}_time", salt, F.struct(*fields).alias(name))
 
     # Repeats the time bound in the form that Spark derives the expiry of state from.
     bound = F.expr(f"INTERVAL {pairing.within_ms} MILLISECONDS")
     in_reach = F.col("left_time").between(F.col("right_time") - bound, F.col("right_time") + bound)
     return join_within(
-        side(left, "left", "right"),
-        side(right, "right", "left"),
+        side(left, "left"),
+        side(right, "right"),
         pairing.key,
         "left.event_ms",
         "right.event_ms",
@@ -145,38 +146,51 @@ def write_pairs(
 ) -> None:
     """For each output, append the ``columns`` of the pairs of its left and right input.
 
-    The joins run side by side, each with its own checkpoint. Stored rows keep their salts, so the
-    hot keys are chosen once, in the first run. A backfill has both sides whole in its one batch,
-    and joins them there instead of writing every row to the state store first.
+    The joins run side by side, each with its own checkpoint and state, from which a later run in
+    any mode goes on. A row that comes after its partners may have been forgotten fails the job.
     """
-    kind = "backfilled" if run.mode is Mode.BACKFILL else "incremental"
-    earlier = run.decide_once("joins", lambda: kind)
-    if earlier != kind:
-        raise ValueError(f"The joins in {run.folder} are {earlier} and cannot go on as {kind} ones")
-
-    def with_state(output: Output, left: JoinInput, right: JoinInput) -> DataStreamWriter:
-        def append(pairs: DataFrame, batch_id: int) -> None:
-            update_state_if_written(pairs, batch_id, output)
-            output.append(pairs, batch_id)
-
-        hot_keys = run.decide_once(
-            f"hot-keys-of-{output.folder.name}",
-            lambda: [left.hot_keys(pairing.key), right.hot_keys(pairing.key)],
-        )
-        pairs = join_streams(left.stream, right.stream, pairing, run.disorder_ms, *hot_keys)
+
+    def writer(output: Output, left: JoinInput, right: JoinInput) -> DataStreamWriter:
+        hot_keys = _hot_keys(run, output.folder.name, {"left": left, "right": right}, pairing)
+        pairs = join_streams(left.stream, right.stream, pairing, run.disorder_ms, hot_keys)
+        append = with_state_checked(run.spark, output.append, output)
         return pairs.select(*columns).writeStream.foreachBatch(append)
 
-    def in_one_batch(output: Output, left: JoinInput, right: JoinInput) -> DataStreamWriter:
-        def append(both: DataFrame, batch_id: int) -> None:
-            if batch_id > 0:
-                raise InputEndedError(run.folder)
-            sides = [both.where(F.col("tag") == tag).select(f"v{tag}.*") for tag in (0, 1)]
-            output.append(join_streams(*sides, pairing).select(*columns), batch_id)
+    run.execute({output.folder.name: writer(output, *sides) for output, sides in joins.items()})
 
-        return union_tagged([left.stream, right.stream]).writeStream.foreachBatch(append)
 
-    writer = in_one_batch if run.mode is Mode.BACKFILL else with_state
-    run.execute({output.folder.name: writer(output, *sides) for output, sides in joins.items()})
+def _hot_keys(
+    run: Run, join: str, sides: Mapping[str, JoinInput], pairing: Pairing
+) -> list[HotKey]:
+    """The keys that earlier runs salted, and those that are hot in what has arrived since."""
+    decisions = SharedPath(run.spark, run.path(f"state/hot-keys-of-{join}"))
+    last = max((int(name) for name in decisions.names() if name.isdigit()), default=0)
+    known, probed = json.loads((decisions / str(last)).read_text()) if last else ([], {})
+    hot_keys = {entry[0]: HotKey(*entry) for entry in known}
+    salts = run.spark.sparkContext.defaultParallelism
+
+    for side, source in sides.items():
+        if source.history is not None:
+            since_ms = probed.get(side, LONG_AGO_MS)
+            found, probed[side] = recent_hot_keys(source.history, pairing.key, since_ms)
+            new = [key for key in found if key not in hot_keys]
+            stored = _newest_stored(run, join, _OTHER_SIDE[side], new)
+            for key in new:
+                reach_ms = stored.get(key, LONG_AGO_MS) + pairing.within_ms
+                hot_keys[key] = HotKey(key, side, salts, reach_ms)
+    decisions.write_new(str(last + 1), json.dumps([list(hot_keys.values()), probed]))
+    return list(hot_keys.values())
+
+
+def _newest_stored(run: Run, join: str, side: str, values: list) -> dict:
+    """For some keys, the latest event time in the state of one side of a join."""
+    checkpoint = SharedPath(run.spark, run.checkpoint(join))
+    if not values or not any(name.isdigit() for name in (checkpoint / "commits").names()):
+        return {}
+    state = run.spark.read.format("statestore").option("joinSide", side).load(str(checkpoint))
+    rows = state.select("value.*")
+    key, newest = rows[0], F.unix_millis(F.max(f"{side}_time")) - CLOCK_OFFSET_MS
+    return dict(rows.where(key.isin(values)).groupBy(key).agg(newest).collect())
 
 
 def unpaired_rows(step: Step, rows: DataFrame, partners: DataFrame, pairing: Pairing) -> DataFrame:

@@ -11,7 +11,7 @@ _LOG_INTERVAL_SECONDS = 10
 
 
 class QueryMonitor:
-    """Logs each batch that had data once, and warns if Spark's watermark dropped any of it."""
+    """Logs each batch that had data once."""
 
     def __init__(self, name: str, query: StreamingQuery):
         self.query = query
@@ -41,7 +41,3 @@ class QueryMonitor:
                 continue
             self._logged_batch_id = batch.batchId
             logger.info("%s batch %d took %d ms", self._name, batch.batchId, batch.batchDuration)
-            if any(operator.numRowsDroppedByWatermark for operator in batch.stateOperators):
-                logger.warning(
-                    "%s batch %d dropped rows behind the watermark", self._name, batch.batchId
-                )

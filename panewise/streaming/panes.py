@@ -1,4 +1,4 @@
-"""Windowed counts and sums with triggers, panes and allowed lateness.
+"""Windowed results with triggers, panes and allowed lateness.
 
 The terms are those of the Dataflow model (Akidau et al., 2015). A window may give several
 results, its panes: ``EARLY`` ones before the watermark reaches its end, an ``ON_TIME`` one at that
@@ -13,14 +13,14 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panewise.functions.columns import sum_or_zero
-from panewise.functions.time import LONG_AGO_MS, NEVER_MS
+from panewise.functions.time import LONG_AGO_MS, NEVER_MS, SECOND_MS, floor_to
 from panewise.operators.lookup import lookup
 from panewise.operators.sets import union_all
 from panewise.operators.skew import find_hot
 from panewise.operators.timers import with_timers
 from panewise.operators.watermarks import FixedWindows, window_deadlines
 from panewise.sources.literals import literal_collection
+from panewise.streaming.combiners import MergeableCombiner, Partial, total
 from panewise.streaming.lateness import with_earlier_progress
 from panewise.streaming.runs import Run
 from panewise.streaming.steps import Step, append_steps
@@ -31,7 +31,6 @@ LATE = "LATE"
 
 # What a group has already fired is carried as one arrival at this instant, before any step.
 _HISTORY_MS = LONG_AGO_MS - 2**61
-_AMOUNTS = ("records", "total", "panes")
 
 
 @dataclass(frozen=True)
@@ -63,8 +62,8 @@ Trigger = AfterDelay | AfterWatermark
 class Panes:
     """Which panes to fire. Without ``windows`` there is one, which closes when the input ends.
 
-    A pane reports ``records`` and the ``total`` of the integer column ``value``: over everything
-    so far if ``accumulating``, otherwise over its own rows.
+    A pane reports ``records``, the ``total`` of the column ``value`` and the results of the
+    ``combiner``: over everything so far if ``accumulating``, otherwise over its own rows.
     """
 
     trigger: Trigger
@@ -72,6 +71,7 @@ class Panes:
     keys: Sequence[str] = ()
     value: str | None = None
     accumulating: bool = False
+    combiner: MergeableCombiner = MergeableCombiner()
 
     @property
     def group(self) -> list[str]:
@@ -79,8 +79,18 @@ class Panes:
 
     @property
     def input_columns(self) -> list[str]:
-        optional = [self.windows and "event_ms", self.value]
-        return ["log_ms", *self.keys, *filter(None, optional)]
+        times = ["log_ms", "event_ms"] if self.windows else ["log_ms"]
+        return list(dict.fromkeys([*times, *self.keys, *self.amounts.inputs]))
+
+    @property
+    def amounts(self) -> MergeableCombiner:
+        """All that is kept of a group's rows. ``panes`` counts the firings that they were in."""
+        counts = {"records": F.count("*"), "panes": F.lit(0).cast("bigint")}
+        own = MergeableCombiner(
+            partials={name: Partial(count, F.sum) for name, count in counts.items()},
+            results={"records": F.coalesce("records", F.lit(0))},
+        )
+        return (own + total(self.value, "total") if self.value else own) + self.combiner
 
 
 def write_panes(run: Run, stream: DataFrame, panes: Panes, name: str = "panes") -> DataFrame:
@@ -98,87 +108,98 @@ def fire_panes(step: Step, rows: DataFrame, panes: Panes) -> DataFrame:
     """The panes that fire during a step.
 
     Columns: the keys, ``window_start_ms`` if there are windows, ``pane_index`` (from 0),
-    ``timing``, ``fired_ms`` (null if the end of input fired it), ``records`` and ``total``.
+    ``timing``, ``fired_ms`` (null if the end of input fired it), ``records`` and the other results.
+    """
+    return fire_arrivals(step, reduce_to_arrivals(step, rows, panes), panes)
+
+
+def reduce_to_arrivals(step: Step, rows: DataFrame, panes: Panes) -> DataFrame:
+    """One cached row per group and instant, with its partial results. Only this reads the rows.
 
-    Rows are first reduced to one arrival per group and instant. The state has that shape too:
-    per group, one arrival for all that has fired and one for the pane that is still open.
+    The state has that shape too: per group, one arrival for all that has fired and one for the
+    pane that is still open.
     """
+    amounts = [part.of_rows.alias(name) for name, part in panes.amounts.partials.items()]
     if panes.windows:
         rows = rows.withColumn("window_start_ms", panes.windows.start())
-    arrivals = _accepted_arrivals(step, rows, panes)
+        amounts.append(F.max("event_ms").alias("event_ms"))
+    return step.cache(rows.groupBy(*panes.group, "log_ms").agg(*amounts))
+
+
+def fire_arrivals(step: Step, new: DataFrame, panes: Panes) -> DataFrame:
+    """``fire_panes`` for rows that have been through ``reduce_to_arrivals``."""
+    arrivals = _accepted_arrivals(step, new, panes)
     if panes.trigger.delay_ms is None:
         arrivals = arrivals.withColumn("timer_ms", F.lit(None).cast("bigint"))
     else:
-        is_hot = find_hot(rows, panes.group)
-        if is_hot is not None:
-            arrivals = step.cache(arrivals)
+        is_hot = find_hot(new, panes.group)
         arrivals = with_timers(arrivals, panes.group, "log_ms", panes.trigger.delay_ms, is_hot)
 
-    firings = _numbered_firings(step, arrivals, panes)
+    firings = _firings(step, arrivals, panes)
     if not step.is_final:
         firings = step.cache(firings)
         step.carry("panes", _open_groups(step, firings, panes))
 
-    fired = firings.where(F.col("fired_ms").between(step.since_ms, step.now_ms - 1))
+    # A group has one row here per firing, not per record. At one instant EARLY sorts first.
+    so_far = Window.partitionBy(*panes.group).orderBy("fired_ms", "timing")
+    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = {
+        name: part.merged(F.col(name), so_far)
+        for name, part in panes.amounts.partials.items()
+        if panes.accumulating or name == "panes"
+    }
+    is_due = F.col("fired_ms").between(step.since_ms, step.now_ms - 1)
+    fired = firings.withColumns(running).where(is_due)
     if isinstance(panes.trigger, AfterDelay) and not panes.trigger.repeat:
-        fired = fired.where("pane_index = 0")
-    suffix = "_so_far" if panes.accumulating else ""
+        fired = fired.where("panes = 1")
     return fired.select(
         *panes.group,
-        "pane_index",
+        (F.col("panes") - 1).alias("pane_index"),
         "timing",
         F.nullif("fired_ms", F.lit(NEVER_MS)).alias("fired_ms"),
-        F.col(f"records{suffix}").alias("records"),
-        F.col(f"total{suffix}").alias("total"),
+        *[result.alias(name) for name, result in panes.amounts.results.items()],
     )
 
 
-def _accepted_arrivals(step: Step, rows: DataFrame, panes: Panes) -> DataFrame:
+def _accepted_arrivals(step: Step, new: DataFrame, panes: Panes) -> DataFrame:
     """New and carried arrivals with their window's deadlines, less those after its expiry."""
-    windows = panes.windows
-    new = rows.groupBy(*panes.group, "log_ms").agg(
-        F.count("*").alias("records"),
-        sum_or_zero(panes.value or F.lit(0)).alias("total"),
-        F.lit(0).cast("bigint").alias("panes"),
-    )
     carried = step.carried("panes")
-    arrivals = union_all([new, *carried])
+    arrivals = union_all([new.select(*panes.group, "log_ms", *panes.amounts.partials), *carried])
     if not panes.group:
         # The one global window exists from the start, so it closes even if no row ever comes.
-        nothing = literal_collection(rows.sparkSession, [(_HISTORY_MS, 0, 0, 0)], new.schema)
-        arrivals = arrivals.union(nothing)
-    if not windows:
+        nothing = literal_collection(new.sparkSession, [_HISTORY_MS], "log_ms bigint")
+        arrivals = union_all([arrivals, nothing])
+    if not panes.windows:
         return arrivals.withColumns({"closed_ms": F.lit(NEVER_MS), "expired_ms": F.lit(NEVER_MS)})
 
     # A carried window needs its deadlines even if this step brings it no rows.
     reminders = [part.selectExpr("log_ms", "window_start_ms AS event_ms") for part in carried]
-    progress = union_all([with_earlier_progress(step, rows), *reminders])
-    deadlines = step.measure(window_deadlines(progress, windows))
+    progress = with_earlier_progress(step, new.select("log_ms", "event_ms"))
+    deadlines = step.measure(window_deadlines(union_all([progress, *reminders]), panes.windows))
     return lookup(arrivals, deadlines, ["window_start_ms"]).where("log_ms <= expired_ms")
 
 
-def _numbered_firings(step: Step, arrivals: DataFrame, panes: Panes) -> DataFrame:
-    """One row per past, present or pending firing, with its index and running amounts."""
+def _firings(step: Step, arrivals: DataFrame, panes: Panes) -> DataFrame:
+    """One row per past, present or pending firing, with the partial results of its own rows."""
+    partials = panes.amounts.partials
     is_own = F.col("_place") == 0
-    firings = (
+    firing = [*panes.group, "expired_ms", "timing", "fired_ms"]
+    taken = (
         arrivals.select("*", F.posexplode(_firings_of(panes.trigger)).alias("_place", "_firing"))
-        .groupBy(*panes.group, "expired_ms", "_firing.timing", "_firing.fired_ms")
-        .agg(
-            F.min(F.when(is_own, F.col("log_ms"))).alias("log_ms"),
-            *[sum_or_zero(F.when(is_own, F.col(name))).alias(name) for name in _AMOUNTS],
-        )
-        .withColumn("panes", F.when(step.is_new("fired_ms"), 1).otherwise(F.col("panes")))
-    )
-    # A group has one row here per firing, not per record. At one instant EARLY sorts first.
-    so_far = Window.partitionBy(*panes.group).orderBy("fired_ms", "timing")
-    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return firings.withColumns(
-        {
-            "pane_index": F.sum("panes").over(so_far) - 1,
-            "records_so_far": F.sum("records").over(so_far),
-            "total_so_far": F.sum("total").over(so_far),
-        }
+        .select("*", "_firing.*")
+        .withColumns({name: F.when(is_own, F.col(name)) for name in ("log_ms", *partials)})
     )
+    if any(part.reduce for part in partials.values()):
+        # Merging second by second first keeps what has to be collected small.
+        taken = _merged(taken, [*firing, floor_to("log_ms", SECOND_MS)], panes)
+    counted = F.when(step.is_new("fired_ms"), 1).otherwise(F.col("panes"))
+    return _merged(taken, firing, panes).withColumn("panes", counted)
+
+
+def _merged(arrivals: DataFrame, groups: Sequence[Column | str], panes: Panes) -> DataFrame:
+    partials = panes.amounts.partials.items()
+    amounts = [part.merged(F.col(name)).alias(name) for name, part in partials]
+    return arrivals.groupBy(*groups).agg(F.min("log_ms").alias("log_ms"), *amounts)
 
 
 def _firings_of(trigger: Trigger) -> Column:
@@ -210,10 +231,5 @@ def _open_groups(step: Step, firings: DataFrame, panes: Panes) -> DataFrame:
             "panes": F.when(is_pending, 0).otherwise(F.col("panes")),
         }
     )
-    return (
-        marked.where("_is_open")
-        .groupBy(*panes.group, "_is_pending")
-        .agg(F.min("log_ms").alias("log_ms"), *[F.sum(name).alias(name) for name in _AMOUNTS])
-        .where("records > 0")
-        .drop("_is_pending")
-    )
+    merged = _merged(marked.where("_is_open"), [*panes.group, "_is_pending"], panes)
+    return merged.where("records > 0").drop("_is_pending")

@@ -7,7 +7,7 @@ import time
 import uuid
 from collections.abc import Callable, Mapping
 from contextlib import ExitStack
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from enum import Enum
 from typing import Any
 
@@ -35,6 +35,13 @@ class InputEndedError(RuntimeError):
         super().__init__(f"The input of {folder} has ended, but more rows came")
 
 
+class CutShortError(RuntimeError):
+    """A run that was to give a complete result was stopped first. Running it again completes it."""
+
+    def __init__(self, folder: str):
+        super().__init__(f"The run in {folder} was stopped before the end of its input")
+
+
 class Mode(Enum):
     """What a run assumes about its input.
 
@@ -58,6 +65,8 @@ class Run:
     newest ``log_ms`` a row may be when it is read; see ``run_in_steps``. A live run starts a batch
     at most every ``interval_seconds``. In any mode the run ends at once when ``stop`` is set. After
     ``seconds`` it ends too, but first finishes its batch, so that even a short run gets somewhere.
+
+    ``topics`` gives, for any log by name, the address of a topic to read instead of its files.
     """
 
     spark: SparkSession
@@ -68,6 +77,7 @@ class Run:
     interval_seconds: float = 0
     seconds: float | None = None
     stop: threading.Event = field(default_factory=threading.Event)
+    topics: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         if self.mode is Mode.BACKFILL and self.files_per_batch:
@@ -81,6 +91,9 @@ class Run:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
+    def checkpoint(self, query: str) -> str:
+        return self.path(f"checkpoints/{query}")
+
     def output(self, name: str) -> Output:
         return Output(self.spark, self.path(name))
 
@@ -114,6 +127,19 @@ class Run:
         """
         return self.execute({name: stream.writeStream.outputMode(output_mode).foreachBatch(handle)})
 
+    def lead_with(
+        self, stream: DataFrame, handle: Callable[[DataFrame, int], None], name: str
+    ) -> dict[str, DataStreamWriter] | None:
+        """Let a stream that the job depends on catch up. None if the run was stopped meanwhile.
+
+        Otherwise returns what has to go on beside the job: that same stream, if the run is live.
+        """
+        if self.mode is not Mode.LIVE:
+            return {} if self.each_batch(stream, handle, name) else None
+        if replace(self, mode=Mode.CATCH_UP).each_batch(stream, handle, name):
+            return {name: stream.writeStream.foreachBatch(handle)}
+        return None
+
     def to_files(self, stream: DataFrame, name: str, until: StopRule | None = None) -> DataFrame:
         """Append a stream to the named folder exactly once, and read the folder back."""
         writer = stream.writeStream.format("parquet").option("path", self.path(name))
@@ -125,9 +151,10 @@ class Run:
     ) -> bool:
         """Run queries side by side, each with a checkpoint of its name.
 
-        Returns True if they came to the end of their input, and False if they were stopped by
-        request, by the time limit or because all of them met ``until``. If one fails, the others
-        are stopped and its error is raised.
+        Returns True if they came to the end of their input or, given ``until``, all met that. If
+        they were stopped by request or by the time limit it returns False, unless the run was to
+        give a complete result: that raises ``CutShortError``. If one fails, the others are stopped
+        and its error is raised.
         """
         deadline = time.monotonic() + (math.inf if self.seconds is None else self.seconds)
         # By default, looking up the files of a batch takes one task for each file.
@@ -135,31 +162,35 @@ class Run:
         with default_settings(self.spark, listing), ExitStack() as running:
             monitors = []
             for name, writer in writers.items():
-                monitors.append(QueryMonitor(name, self._start(writer, name)))
+                query = self._start(writer, name, self.mode is Mode.LIVE or until is not None)
+                monitors.append(QueryMonitor(name, query))
                 running.callback(monitors[-1].stop)
             queries = [monitor.query for monitor in monitors]
             while not all([query.awaitTermination(_POLL_SECONDS) for query in queries]):
                 for monitor in monitors:
                     monitor.log_if_due()
-                if self.stop.is_set() or (until and all(map(until, queries))):
-                    return False
-                if time.monotonic() >= deadline and all([m.has_ended_batch() for m in monitors]):
+                if until and all(map(until, queries)):
+                    return True
+                is_due = time.monotonic() >= deadline
+                if self.stop.is_set() or is_due and all([m.has_ended_batch() for m in monitors]):
+                    if self.mode in (Mode.BACKFILL, Mode.FINISH):
+                        raise CutShortError(self.folder)
                     return False
         return True
 
-    def _start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
+    def _start(self, writer: DataStreamWriter, name: str, goes_on: bool) -> StreamingQuery:
         settings = dict(STATE_STORE_SETTINGS)
         if is_single_machine(self.spark):
             # Each partition is a state store of its own, which adaptive execution cannot merge.
             settings["spark.sql.shuffle.partitions"] = self._cores()
-        if self.mode is Mode.LIVE:
+        if goes_on:
             writer = writer.trigger(processingTime=f"{self.interval_seconds:.3f} seconds")
         else:
             writer = writer.trigger(availableNow=True)
             # The next batch with data evicts old state just as well as a batch made for that.
             settings["spark.sql.streaming.noDataMicroBatches.enabled"] = "false"
         with _STARTING, default_settings(self.spark, settings):
-            return writer.option("checkpointLocation", self.path(f"checkpoints/{name}")).start()
+            return writer.option("checkpointLocation", self.checkpoint(name)).start()
 
     def _cores(self) -> str:
         return str(self.spark.sparkContext.defaultParallelism)

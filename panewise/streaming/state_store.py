@@ -1,10 +1,13 @@
 """What the operators that use Spark's own state store have in common."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Iterator
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, SparkSession
 
 from panewise.functions.time import DAY_MS
 from panewise.sinks.keyed_table import KeyedTable
-from panewise.sinks.outputs import Output, Snapshot
+from panewise.sinks.outputs import Output, Versions
 
 # State in RocksDB is not limited by the heap, and a changelog makes its commits small.
 STATE_STORE_SETTINGS = {
@@ -12,15 +15,50 @@ STATE_STORE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows would take a read for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 # Spark's watermark starts at the epoch and drops what is older, so its clock is set ahead.
 CLOCK_OFFSET_MS = 10_000_000 * DAY_MS
 
 
-def update_state_if_written(
-    batch: DataFrame, batch_id: int, target: KeyedTable | Output | Snapshot
-) -> None:
-    """Run a retried batch whose write will be skipped: Spark stores state only if it is run."""
-    if target.has_batch(batch_id):
-        batch.write.format("noop").mode("append").save()
+class ArrivalOrderError(RuntimeError):
+    """Rows were read after results that should have included them were published."""
+
+
+def with_state_checked(
+    spark: SparkSession,
+    write: Callable[[DataFrame, int], None],
+    target: KeyedTable | Output | Versions,
+) -> Callable[[DataFrame, int], None]:
+    """The batch handler for a query with state, which lets ``write`` store each batch in
+    ``target``.
+
+    Spark drops the rows that are behind its watermark. Here that fails the batch before it commits.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if target.has_batch(batch_id):
+            # This is a retry, whose write is done. But Spark stores state only if the batch is run.
+            batch.write.format("noop").mode("append").save()
+        else:
+            write(batch, batch_id)
+        query = spark.streams.get(spark.sparkContext.getLocalProperty("sql.streaming.queryId"))
+        # The query's progress has this figure too, but only after the commit.
+        plan = query._jsq.streamingQuery().lastExecution().executedPlan()
+        if any(_metrics(plan, "numRowsDroppedByWatermark")):
+            raise ArrivalOrderError(
+                f"Batch {batch_id} has rows behind the watermark; "
+                "reprocess with a larger disorder_ms"
+            )
+
+    return handle
+
+
+def _metrics(plan: JavaObject, name: str) -> Iterator[int]:
+    if (metric := plan.metrics().get(name)).isDefined():
+        yield metric.get().value()
+    children = plan.children()
+    for index in range(children.size()):
+        yield from _metrics(children.apply(index), name)

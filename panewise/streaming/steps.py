@@ -6,31 +6,29 @@ heavy for one task. Such jobs use ``foreachBatch`` through this module: each ste
 distributed batch computation over its new rows and the rows that the step before carried over.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import ExitStack
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from panewise.functions.time import LONG_AGO_MS, NEVER_MS
 from panewise.operators.layout import cached, measured
 from panewise.operators.sets import union_all
 from panewise.paths import SharedPath
 from panewise.sinks.keyed_table import GreatestWins, KeyedTable
-from panewise.sinks.outputs import Output, Snapshot
+from panewise.sinks.outputs import Output, Versions
 from panewise.sources.literals import no_rows
 from panewise.streaming.runs import InputEndedError, Mode, Run
+from panewise.streaming.state_store import ArrivalOrderError
 
 # The step after the last batch, numbered above any batch.
 _CLOSING_STEP = 2**31 - 1
 _FINAL_STEP_FILE = "final-step"
 
 
-class ArrivalOrderError(RuntimeError):
-    """Rows were read after results that should have included them were published."""
-
-
 class _StateFolders:
     """A job's state by name. A folder is opened once per run, and so knows what the run wrote."""
 
@@ -47,8 +45,8 @@ class _StateFolders:
         marker = self._root / _FINAL_STEP_FILE
         return int(marker.read_text()) if marker.exists() else None
 
-    def carried(self, name: str) -> Snapshot:
-        return self._open(name, Snapshot, keep=2)
+    def carried(self, name: str) -> Versions:
+        return self._open(name, Versions)
 
     def recent(self, name: str) -> Output:
         return self._open(name, Output)
@@ -94,7 +92,7 @@ class Step:
     def carry(self, name: str, rows: DataFrame) -> None:
         """Hand rows to the next step. What a step does not carry is forgotten."""
         if not self.is_final:
-            self._state.carried(name).replace(rows, self.number)
+            self._state.carried(name).add(rows, self.number)
 
     def carried(self, name: str) -> list[DataFrame]:
         """What the step before carried under this name: one DataFrame, or none at the start."""
@@ -155,20 +153,27 @@ class KeyedState:
             self._table.upsert(rows, self._step.number)
 
 
-def run_in_steps(run: Run, streams: Sequence[DataFrame], handle: Callable[..., None]) -> None:
+def run_in_steps(
+    run: Run,
+    streams: Sequence[DataFrame],
+    handle: Callable[..., None],
+    beside: Mapping[str, DataStreamWriter] | None = None,
+) -> None:
     """Call ``handle(step, rows of the first stream, rows of the second, ...)`` as data arrives.
 
-    Each stream must deliver its rows in ``log_ms`` order from batch to batch, give or take the
-    run's ``disorder_ms``; a row that is further behind raises ``ArrivalOrderError``. The clock
-    follows the slowest stream, and rows at or after it wait for the next step. So a step gets
-    every row of the instants it covers, all copies of a redelivered record among them.
+    The clock follows the slowest of the streams that bring rows in a batch; one that brings none is
+    caught up, and holds nothing back. Rows at or after the clock are stored once and wait for a
+    later step. So a step gets every row of the instants it covers, all copies of a redelivered
+    record among them. The clock stays back by the run's ``disorder_ms``, and a row that is behind
+    it all the same raises ``ArrivalOrderError``.
 
     A backfill is a single, final step. A run in ``FINISH`` mode adds one after the last batch.
     """
     merged = union_all(rows.withColumn("_stream", F.lit(i)) for i, rows in enumerate(streams))
     state = _StateFolders(run)
+    waiting = state.recent("waiting")
 
-    def advance(batch: DataFrame, number: int) -> None:
+    def advance(rows: DataFrame, number: int) -> None:
         if run.mode is Mode.BACKFILL and number == 0:
             state.end_with(number)
         final_step = state.final_step()
@@ -176,26 +181,30 @@ def run_in_steps(run: Run, streams: Sequence[DataFrame], handle: Callable[..., N
             raise InputEndedError(run.folder)
         is_final = final_step == number
 
-        waiting = state.carried("waiting").read_before(number)
-        rows = batch.withColumn("_clock", F.lit(LONG_AGO_MS))
-        rows = rows if waiting is None else rows.unionByName(waiting)
+        # Each batch notes the clock, and which batches have rows waiting up to which instant.
+        earlier = waiting.batch_ids(before=number)
+        since_ms, backlog = waiting.note(earlier[-1]) if earlier else (LONG_AGO_MS, [])
+        held_ids = [batch_id for batch_id, _ in backlog]
 
         with ExitStack() as cleanup:
-            if not is_final:
+            if not is_final or len(streams) > 1:
                 rows = cleanup.enter_context(cached(rows))
-            since_ms = now_ms = LONG_AGO_MS
-            if waiting is not None or not is_final:
-                since_ms, now_ms = _read_clock(rows, len(streams), run.disorder_ms)
-            step = Step(state, cleanup, number, since_ms, NEVER_MS + 1 if is_final else now_ms)
+            now_ms = NEVER_MS + 1
+            if not is_final:
+                now_ms, newest_ms = _read_clock(rows, since_ms, run.disorder_ms)
+                left = [entry for entry in [*backlog, (number, newest_ms)] if entry[1] >= now_ms]
+                waiting.append(rows.where(F.col("log_ms") >= now_ms), number, note=(now_ms, left))
+                waiting.discard_own(before=number, spared=[*held_ids, *earlier[-1:]])
+            if held_ids:
+                held = waiting.read_batches(held_ids)
+                rows = rows.unionByName(held.where(F.col("log_ms") >= since_ms))
             if not is_final:
-                held_back = rows.where(F.col("log_ms") >= now_ms)
-                step.carry("waiting", held_back.withColumn("_clock", F.lit(now_ms).cast("bigint")))
                 rows = rows.where(F.col("log_ms") < now_ms)
             parts = [rows.where(f"_stream = {i}").select(s.columns) for i, s in enumerate(streams)]
-            handle(step, *parts)
+            handle(Step(state, cleanup, number, since_ms, now_ms), *parts)
 
-    has_ended = run.each_batch(merged, advance) and run.mode in (Mode.BACKFILL, Mode.FINISH)
-    if has_ended and state.end_with(_CLOSING_STEP) == _CLOSING_STEP:
+    run.execute({"main": merged.writeStream.foreachBatch(advance), **(beside or {})})
+    if run.mode in (Mode.BACKFILL, Mode.FINISH) and state.end_with(_CLOSING_STEP) == _CLOSING_STEP:
         advance(no_rows(merged), _CLOSING_STEP)
 
 
@@ -208,23 +217,14 @@ def append_steps(
     return output.read()
 
 
-def _read_clock(rows: DataFrame, stream_count: int, disorder_ms: int) -> tuple[int, int]:
-    """Where the clock stood, as the waiting rows recorded it, and where the rows now bring it."""
-    streams = (
-        rows.groupBy("_stream")
-        .agg(
-            F.max("_clock").alias("clock_ms"),
-            F.min("log_ms").alias("oldest_ms"),
-            F.max("log_ms").alias("newest_ms"),
-        )
-        .collect()
-    )
-    since_ms = max((stream.clock_ms for stream in streams), default=LONG_AGO_MS)
-    behind_ms = since_ms - min((stream.oldest_ms for stream in streams), default=since_ms)
-    if behind_ms > 0:
+def _read_clock(batch: DataFrame, since_ms: int, disorder_ms: int) -> tuple[int, int]:
+    """Where a batch brings the clock, and its newest arrival."""
+    extents = batch.groupBy("_stream").agg(F.min("log_ms"), F.max("log_ms")).collect()
+    if not extents:
+        return since_ms, since_ms - 1
+    _, oldest, newest = zip(*extents)
+    if (behind_ms := since_ms - min(oldest)) > 0:
         raise ArrivalOrderError(
             f"A row came {behind_ms} ms behind the clock; reprocess with a larger disorder_ms"
         )
-    if len(streams) < stream_count:
-        return since_ms, since_ms
-    return since_ms, max(since_ms, min(stream.newest_ms for stream in streams) - disorder_ms)
+    return max(since_ms, min(newest) - disorder_ms), max(newest)

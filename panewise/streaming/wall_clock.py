@@ -4,7 +4,7 @@ Unlike the panes that follow ``log_ms``, these depend on when the job runs and c
 """
 
 from collections.abc import Iterator, Sequence
-from dataclasses import replace
+from dataclasses import astuple, dataclass
 from datetime import datetime, timedelta
 from functools import partial
 
@@ -15,50 +15,96 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from panewise.functions.time import LONG_AGO_MS, NEVER_MS
+from panewise.operators.watermarks import event_progress
+from panewise.streaming.panes import EARLY, LATE, ON_TIME
 from panewise.streaming.runs import Mode, Run
 
+DROPPED = "DROPPED"
+
 _PANE_SCHEMA = (
-    "key string, pane_index bigint, opened_ms bigint, fired_ms bigint, "
+    "key string, timing string, pane_index bigint, opened_ms bigint, fired_ms bigint, "
     "records bigint, records_so_far bigint"
 )
-_STATE_SCHEMA = "pane_index bigint, opened_ms bigint, records bigint, records_so_far bigint"
+_STATE_SCHEMA = "panes bigint, opened_ms bigint, pending bigint, so_far bigint, is_closed boolean"
 _PANE_COLUMNS = [column.split()[0] for column in _PANE_SCHEMA.split(",")]
 
 
+@dataclass
+class _Window:
+    """What is kept of one key's window."""
+
+    panes: int = 0
+    opened_ms: int = 0
+    pending: int = 0
+    so_far: int = 0
+    is_closed: bool = False
+
+    def add(self, records: int, now_ms: int) -> None:
+        self.opened_ms = self.opened_ms if self.pending else now_ms
+        self.pending += records
+        self.so_far += records
+
+    def fire(self, timing: str, now_ms: int) -> tuple:
+        self.add(0, now_ms)
+        pane = timing, self.panes, self.opened_ms, now_ms, self.pending, self.so_far
+        self.panes, self.pending = self.panes + 1, 0
+        return pane
+
+
 def count_by_wall_clock(
-    stream: DataFrame, keys: Sequence[str], delay_ms: int, forget_after_ms: int
+    stream: DataFrame, keys: Sequence[str], window_end: str, delay_ms: int, lateness_ms: int = 0
 ) -> DataFrame:
-    """Per key, fire a pane ``delay_ms`` of real time after its first row was processed.
+    """Count rows per key and window, in panes that a real-time timer and the watermark fire.
 
-    A pane has its own ``records`` (discarding) and ``records_so_far`` (accumulating). A key that
-    stays idle for ``forget_after_ms`` is forgotten, and starts again at pane 0 if it returns.
-    Rows are counted before the shuffle, so a hot key reaches its timer as one row per Arrow batch.
+    A pane fires ``delay_ms`` after its first row was processed: ``EARLY`` while the window is open
+    and ``LATE`` afterwards. An ``ON_TIME`` pane fires within that delay once the watermark has
+    reached the column ``window_end``. When it is ``lateness_ms`` further the window is forgotten,
+    and rows that still come are only reported, as ``DROPPED``. A window whose end is null is never
+    closed or forgotten. The watermark is the greatest ``event_ms``, capped at ``log_ms``, of the
+    batches before.
+
+    A pane has its own ``records`` (discarding) and ``records_so_far`` (accumulating). Rows are
+    counted before the shuffle, so a hot key reaches its timer as one row per Arrow batch.
     """
 
     def fire(
         key: tuple, counts: Iterator[pd.DataFrame], state: GroupState
     ) -> Iterator[pd.DataFrame]:
-        now_ms = state.getCurrentProcessingTimeMs()
-        pane_index, opened_ms, records, so_far = state.getOption or (0, 0, 0, 0)
-        if state.hasTimedOut and not records:
-            state.remove()
-            return
-        if records and now_ms >= opened_ms + delay_ms:
-            pane = (*key, pane_index, opened_ms, now_ms, records, so_far)
-            yield pd.DataFrame([pane], columns=_PANE_COLUMNS)
-            pane_index, records = pane_index + 1, 0
-        if not records:
-            opened_ms = now_ms
+        now_ms, panes = state.getCurrentProcessingTimeMs(), []
+        # Spark's watermark is zero until it has seen a later time.
+        overdue_ms = (state.getCurrentWatermarkMs() or LONG_AGO_MS) - int(key[1])
+        window = _Window(*state.get) if state.exists else _Window(is_closed=overdue_ms >= 0)
+        if window.pending and now_ms >= window.opened_ms + delay_ms:
+            panes.append(window.fire(LATE if window.is_closed else EARLY, now_ms))
+        if overdue_ms >= 0 and not window.is_closed:
+            window.is_closed = True
+            panes.append(window.fire(ON_TIME, now_ms))
+
         arrived = 0 if state.hasTimedOut else sum(int(part["records"].sum()) for part in counts)
-        records += arrived
-        state.update((pane_index, opened_ms, records, so_far + arrived))
-        state.setTimeoutDuration(opened_ms + delay_ms - now_ms if records else forget_after_ms)
+        if overdue_ms < lateness_ms:
+            window.add(arrived, now_ms)
+        elif arrived:
+            panes.append((DROPPED, None, now_ms, now_ms, arrived, None))
+        if window.pending or overdue_ms < lateness_ms:
+            state.update(astuple(window))
+            state.setTimeoutDuration(window.opened_ms + delay_ms - now_ms)
+        else:
+            state.remove()
+        if panes:
+            yield pd.DataFrame([(key[0], *pane) for pane in panes], columns=_PANE_COLUMNS)
 
     # Keys travel as JSON, because pandas would turn 64-bit integers with nulls into floats.
+    rows = stream.select(
+        F.to_json(F.struct(*keys)).alias("key"),
+        F.coalesce(window_end, F.lit(NEVER_MS)).alias("end_ms"),
+        F.greatest(event_progress(), F.lit(0)).alias("progress"),
+    )
     panes = (
-        stream.select(F.to_json(F.struct(*keys)).alias("key"))
-        .mapInArrow(_count_keys, "key string, records bigint")
-        .groupBy("key")
+        rows.mapInArrow(_count_keys, "key string, end_ms bigint, records bigint, progress bigint")
+        .withColumn("progress", F.timestamp_millis("progress"))
+        .withWatermark("progress", "0 seconds")
+        .groupBy("key", "end_ms")
         .applyInPandasWithState(
             fire, _PANE_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.ProcessingTimeTimeout
         )
@@ -70,16 +116,17 @@ def count_by_wall_clock(
 def write_until_quiet(run: Run, panes: DataFrame, name: str, delay_ms: int) -> DataFrame:
     """Append wall-clock panes to the named folder, and read the folder back.
 
-    Timers need batches without data, so the query always runs as a live one. Unless the run
-    itself is live, it is stopped once the input is drained and every timer has had its turn.
+    Unless the run is live, it ends once the input is drained and every timer has had its turn.
     """
     until = None if run.mode is Mode.LIVE else partial(_is_quiet, delay_ms=delay_ms)
-    return replace(run, mode=Mode.LIVE).to_files(panes, name, until)
+    return run.to_files(panes, name, until)
 
 
 def _count_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield pa.record_batch(batch["key"].value_counts().flatten(), names=["key", "records"])
+        groups = pa.Table.from_batches([batch]).group_by(["key", "end_ms"], use_threads=False)
+        counted = groups.aggregate([([], "count_all"), ("progress", "max")])
+        yield from counted.rename_columns(["key", "end_ms", "records", "progress"]).to_batches()
 
 
 def _is_quiet(query: StreamingQuery, delay_ms: int) -> bool:

@@ -28,7 +28,10 @@ def spark(tmp_path_factory):
             "spark.sql.execution.arrow.maxRecordsPerBatch": "97",
             # The rest only saves time over hundreds of tiny queries.
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+            "spark.driver.extraJavaOptions": (
+                "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -XX:TieredStopAtLevel=1 "
+                "-Djdk.lang.Process.launchMechanism=vfork"
+            ),
             "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.streaming.checkpointFileManagerClass": (

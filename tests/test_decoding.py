@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from panewise.plans.page_views import keyed_log_decode, query_string_params, typed_log_ingest
 from panewise.plans.page_views.ingest import WIRE_RECORD_SCHEMA
 from panewise.sources.json_records import parse_json_record
+from panewise.sources.json_text import ObjectReader
 from panewise.sources.logs import decode_text_pairs
 from panewise.streaming.runs import Run
 from tests.comparing import assert_same_rows, records, rows_of
@@ -82,6 +83,9 @@ def test_json_is_judged_strictly(frame):
         f'{valid},"other":{"9" * 5_000}}}': "ok",
         f'{valid},"other":1e999}}': "ok",
         f'{valid},"\\u0070age_id":3}}': "ok",
+        f'{valid},"other":{"[" * 20_000}{"]" * 20_000}}}': "ok",
+        f'{valid},"page_id":{"[" * 20_000}{"]" * 20_000}}}': "bad_type",
+        f'{valid},"other":{"[" * 20_000}1,{"]" * 20_000}}}': "bad_json",
         f"{valid}}} x": "bad_json",
         f"{valid}}}\u00a0": "bad_json",
         f'{valid},"other":NaN}}': "bad_json",
@@ -101,9 +105,35 @@ def test_json_is_judged_strictly(frame):
     assert dict(rows_of(found)) == statuses
 
 
+def test_reading_without_recursion_accepts_just_what_the_scanner_accepts():
+    def outcome(read, text: str):
+        try:
+            return read(text)
+        except ValueError:
+            return ValueError
+
+    reader, pieces = ObjectReader(), [*"{}[], 1", '"a"', '"a":']
+    texts = ["".join(p) for n in range(6) for p in itertools.product(pieces, repeat=n)]
+    for text in [*texts, ' { "a" : [ 1 , { } ] , "b" : null , "a" : [ [ ] , 2 ] } ', '{"a":1,}']:
+        assert outcome(reader._read_with_stack, text) == outcome(json.loads, text), text
+
+
+def test_nested_fields_are_typed_and_the_first_fault_is_named(frame):
+    schema = "rows array<struct<id: int NOT NULL, tags: map<string, array<boolean>>>>"
+    verdicts = {
+        '{"rows":[null,{"id":1,"tags":{"a":[true,null]}}]}': ("ok", None, [True, None]),
+        '{"rows":[{"id":"x"},{},{}]}': ("missing_field", "rows[1].id", None),
+        '{"rows":[{"id":1,"tags":{"a":[true,0]}},5]}': ("bad_type", "rows[0].tags.a[1]", None),
+    }
+    payloads = frame([text.encode() for text in verdicts], "payload binary")
+    record = parse_json_record("payload", StructType.fromDDL(schema))
+    found = payloads.select(record.status, record.fault, record.rows[1].tags["a"])
+    assert rows_of(found) == rows_of(verdicts.values())
+
+
 def test_a_schema_with_unsupported_fields_is_refused(spark):
     with pytest.raises(ValueError, match="tags"):
-        parse_json_record("payload", StructType.fromDDL("tags array<string>"))
+        parse_json_record("payload", StructType.fromDDL("tags array<date>"))
 
 
 def test_query_parameters_are_split_and_then_decoded_once(spark, data_dir):

@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from panewise.functions.time import DAY_MS
 from panewise.plans import sql_definition
+from panewise.plans.members import remote_table_snapshot
 from panewise.plans.messages import (
     hash_repartition_relay,
     late_record_side_output,
@@ -77,6 +78,15 @@ def test_the_relay_sets_aside_messages_without_a_text(spark, awkward_dir, run):
     assert_same_rows(run.output("rejected").read(), messages.where("msg_value IS NULL"))
 
 
+def test_a_live_relay_ends_after_ten_minutes(spark, awkward_dir, run, monkeypatch):
+    hash_repartition_relay(spark, awkward_dir, run)
+    limits = []
+    monkeypatch.setattr(Run, "execute", lambda own, writers: limits.append(own.seconds))
+    for mode, seconds in [(Mode.LIVE, None), (Mode.LIVE, 5), (Mode.FINISH, None)]:
+        hash_repartition_relay(spark, awkward_dir, replace(run, mode=mode, seconds=seconds))
+    assert limits == [600, 5, None]
+
+
 def test_a_relay_refuses_the_output_of_another(spark, awkward_dir, run):
     config = RelayConfig("copy", "1", table_path(awkward_dir, "message_log"), run.path("out"))
     run_relay(run, config)
@@ -132,6 +142,21 @@ def test_compacting_the_compacted_log_changes_nothing(spark, awkward_dir, tmp_pa
     assert_same_rows(log_compaction(spark, str(tmp_path)), compacted)
 
 
+def test_a_key_that_was_deleted_between_two_compactions_stays_deleted(spark, tmp_path):
+    land_events(tmp_path, "message_log", [0], msg_key="kept", msg_value="x")
+    for instant, value in enumerate(["y", None], 1):
+        land_events(tmp_path, "message_log", [instant], msg_key="deleted", msg_value=value)
+        log_compaction(spark, str(tmp_path), table_path(f"{tmp_path}/next", "message_log"))
+    assert rows_of(log_compaction(spark, f"{tmp_path}/next").select("msg_key")) == [("kept",)]
+    assert prefix_messages(spark, f"{tmp_path}/next").count() == 1
+
+
+def test_a_second_snapshot_of_the_profiles_replaces_the_first(spark, awkward_dir, tmp_path):
+    for _ in range(2):
+        remote_table_snapshot(spark, awkward_dir, str(tmp_path))
+    assert spark.read.parquet(str(tmp_path)).count() == len(records(awkward_dir, "member_profiles"))
+
+
 def test_a_log_stored_in_partition_folders_can_be_streamed(spark, awkward_dir, tmp_path):
     compacted = log_compaction(spark, awkward_dir, table_path(str(tmp_path), "message_log"))
     assert_same_rows(prefix_messages(spark, str(tmp_path)), mark_messages(compacted))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from panewise.paths import SharedPath
 from panewise.sinks.kafka import KafkaOutput
 from panewise.sinks.keyed_table import AddUp, GreatestWins, KeyedTable
-from panewise.sinks.outputs import Archive, KeyedOutput, Output, Snapshot, fan_out
+from panewise.sinks.outputs import Archive, KeyedOutput, Output, Snapshot, Versions, fan_out
 from panewise.sinks.text_files import deliver_files
 from panewise.sources.kafka import KafkaTopic, from_kafka_columns
 from tests.comparing import rows_of
@@ -81,12 +81,32 @@ def test_an_archive_fills_only_the_folders_that_an_attempt_missed(spark, frame,
     assert rows_of(archive.read()) == rows_of(rows)
 
 
-def test_a_snapshot_removes_only_old_versions_that_it_wrote_itself(spark, frame, tmp_path):
-    Snapshot(spark, str(tmp_path)).replace(frame([0], "n int"))
-    snapshot = Snapshot(spark, str(tmp_path), keep=2)
+def test_a_writer_removes_only_old_versions_that_it_wrote_itself(spark, frame, tmp_path):
+    Versions(spark, str(tmp_path)).add(frame([0], "n int"), 0)
+    versions = Versions(spark, str(tmp_path), keep=2)
     for number in range(1, 5):
-        snapshot.replace(frame([number], "n int"))
-    assert snapshot.batch_ids() == [0, 3, 4] and rows_of(snapshot.read()) == [(4,)]
+        versions.add(frame([number], "n int"), number)
+    assert versions.batch_ids() == [0, 3, 4] and rows_of(versions.read()) == [(4,)]
+
+
+def test_any_reader_of_a_snapshot_sees_one_version(spark, frame, tmp_path):
+    Snapshot(spark, str(tmp_path)).replace(frame([1], "n int"))
+    for _ in range(2):
+        snapshot = Snapshot(spark, str(tmp_path))
+        snapshot.replace(snapshot.read().selectExpr("2 * n AS n"))
+    assert rows_of(spark.read.parquet(str(tmp_path))) == [(4, 2)]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/_superseded/batch=1")) == [(2,)]
+
+
+def test_small_batches_never_rewrite_a_large_table(spark, frame, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), AddUp(["key"], ["n"]), rewrite_every=4)
+    table.upsert(spark.range(200_000).selectExpr("id AS key", "1L AS n"), is_merged=True)
+    for key in range(43):
+        table.upsert(frame({key: 1}, "key bigint, n bigint"), is_merged=True)
+    layers = Output(spark, f"{tmp_path}/full")
+    assert [i for i in layers.batch_ids() if layers.size(i) > 100_000] == [3]
+    assert len(layers.batch_ids()) <= 5
+    assert rows_of(table.read().groupBy("n").count()) == [(1, 199_957), (2, 43)]
 
 
 def test_a_delete_outlives_rewrites_and_older_changes(spark, frame, tmp_path, any_size):

@@ -1,18 +1,22 @@
 """Timers, triggers and panes."""
 
 import random
+from collections import Counter, defaultdict
+from statistics import fmean
 
 import pytest
 from pyspark.sql import functions as F
 
-from panewise.functions.time import MINUTE_MS
+from panewise.functions.time import HOUR_MS, MINUTE_MS
 from panewise.operators.timers import with_timers
 from panewise.operators.watermarks import FixedWindows
 from panewise.plans.metrics import early_firing_sum
+from panewise.plans.page_views import load_time_combiner_panes
 from panewise.plans.tables import stream_table
+from panewise.streaming.combiners import maximum, mean
 from panewise.streaming.panes import AfterDelay, AfterWatermark, Panes, write_panes
 from panewise.streaming.runs import Mode, Run
-from tests.comparing import rows_of
+from tests.comparing import assert_same_rows, records, rows_of
 from tests.landing import land_readings
 
 # Arrival, event time and value: two readings at once, and a third twelve minutes later.
@@ -31,11 +35,11 @@ def test_early_panes_accumulate_and_idle_time_fires_nothing(spark, tmp_path):
     assert rows_of(early_firing_sum(spark, str(tmp_path))) == [*early, (2, "ON_TIME", None, 6)]
 
 
-@pytest.mark.parametrize(("repeat", "records"), [(True, [(0, 2), (1, 1)]), (False, [(0, 2)])])
-def test_discarding_panes_hold_only_their_own_rows(spark, tmp_path, repeat, records):
+@pytest.mark.parametrize(("repeat", "counts"), [(True, [(0, 2), (1, 1)]), (False, [(0, 2)])])
+def test_discarding_panes_hold_only_their_own_rows(spark, tmp_path, repeat, counts):
     land_readings(tmp_path, THREE_READINGS)
     fired = fire(spark, tmp_path, Panes(AfterDelay(5 * MINUTE_MS, repeat)))
-    assert rows_of(fired.select("pane_index", "records")) == records
+    assert rows_of(fired.select("pane_index", "records")) == counts
 
 
 def test_a_window_fires_early_on_time_and_late_and_then_drops_rows(spark, tmp_path):
@@ -82,3 +86,40 @@ def test_split_timers_match_a_plain_loop(frame, delays_per_span):
     is_hot = F.col("key").isNotNull()
     timed = with_timers(arrivals, ["key"], "ms", delay, is_hot, delays_per_span)
     assert rows_of(timed) == rows_of(expected)
+
+
+def test_a_combiner_gives_discarding_panes_a_maximum_and_a_mean(spark, tmp_path):
+    land_readings(tmp_path, THREE_READINGS)
+    combiner = maximum("reading", "high") + mean("reading", "average")
+    fired = fire(spark, tmp_path, Panes(AfterDelay(5 * MINUTE_MS), combiner=combiner))
+    assert rows_of(fired.select("high", "average")) == [(2, 1.5), (3, 3.0)]
+
+
+def test_combiner_panes_match_a_plain_replay(spark, data_dir):
+    arrivals, groups, timers, fired = defaultdict(list), defaultdict(list), {}, Counter()
+    for view in records(data_dir, "page_view_log"):
+        if view["load_ms"] is not None and view["load_ms"] >= 0:
+            arrivals[view["log_ms"]].append(view)
+    expected, watermark, end = [], float("-inf"), float("inf")
+
+    def emit(group: tuple, timing: str, instant: int | None) -> None:
+        loads = [view["load_ms"] for view in groups[group]]
+        pages = {view["page_id"] for view in groups[group]} - {None}
+        figures = max(loads), fmean(loads), len(pages)
+        expected.append((*group, fired[group], timing, instant, *figures))
+        fired[group] += 1
+        timers.pop(group, None)
+
+    for now in [*sorted(arrivals), end]:
+        for group in [group for group, timer in timers.items() if timer <= now]:
+            emit(group, "EARLY", timers[group])
+        for view in arrivals[now]:
+            group = (view["device"] or {}).get("platform"), view["event_ms"] // HOUR_MS * HOUR_MS
+            if group[1] + HOUR_MS > watermark:
+                groups[group].append(view)
+                timers.setdefault(group, now + 5 * MINUTE_MS)
+        watermark = max([watermark, *(min(now, view["event_ms"]) for view in arrivals[now])])
+        for group in [group for group in groups if now == end or group[1] + HOUR_MS <= watermark]:
+            emit(group, "ON_TIME", None if now == end else now)
+            del groups[group]
+    assert_same_rows(load_time_combiner_panes(spark, data_dir), expected)

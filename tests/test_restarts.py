@@ -20,6 +20,8 @@ STREAMING_JOBS = [
 
 # These read the settings table as it stands, so their result is fixed only once it is complete.
 NEED_ALL_SETTINGS = {
+    "impression_frequency_cap",
+    "topic_to_daily_report",
     "page_view_setting_names",
     "page_view_settings_strict",
     "page_view_full_enrichment",

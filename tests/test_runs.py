@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from panewise.functions.time import DAY_MS, HOUR_MS, MINUTE_MS
+from panewise.plans import JOBS
 from panewise.plans.messages import wall_clock_panes
 from panewise.plans.metrics import (
     custom_combiner_windows,
@@ -17,13 +18,15 @@ from panewise.plans.metrics import (
     global_running_totals,
     silent_key_alerts,
 )
+from panewise.plans.page_views import approx_load_percentiles
 from panewise.plans.promotions import impression_action_join, impressions_without_action
-from panewise.plans.settings import page_view_setting_names
+from panewise.plans.settings import page_view_setting_names, page_view_settings_on_arrival
 from panewise.plans.settings.table import settings_table
 from panewise.plans.tables import stream_table
 from panewise.plans.text.inbox import collect_lines
-from panewise.sinks.outputs import KeyedOutput, Snapshot
-from panewise.streaming.runs import Mode, Run
+from panewise.sinks.outputs import KeyedOutput, Versions
+from panewise.streaming.monitor import QueryMonitor
+from panewise.streaming.runs import CutShortError, Mode, Run
 from tests.comparing import records, rows_of
 from tests.landing import land, land_events, land_readings
 
@@ -56,7 +59,7 @@ def going(live: Run, job: Callable[[], object]):
 
 def test_live_totals_are_published_as_data_arrives(spark, tmp_path, run):
     live = run(Mode.LIVE, interval_seconds=0.2)
-    totals = Snapshot(spark, live.path("totals"))
+    totals = Versions(spark, live.path("totals"))
     land_readings(tmp_path, [(0, 0, 5)])
     with going(live, lambda: global_running_totals(spark, str(tmp_path), live)) as wait_until:
         wait_until(totals.batch_ids)
@@ -96,7 +99,7 @@ def test_a_live_job_follows_an_output_that_was_empty_at_its_start(spark, frame,
     upstream = KeyedOutput(spark, f"{tmp_path}/metric_log.parquet", 2, key="reading")
     upstream.folder.make_folder()
     live = run(Mode.LIVE)
-    totals = Snapshot(spark, live.path("totals"))
+    totals = Versions(spark, live.path("totals"))
     with going(live, lambda: global_running_totals(spark, str(tmp_path), live)) as wait_until:
         wait_until(lambda: any(query.lastProgress for query in spark.streams.active))
         upstream.append(frame([3, 4], "reading int"), 0)
@@ -125,7 +128,7 @@ def test_a_watcher_reads_each_file_once_however_late_or_old(tmp_path, run):
 def test_wall_clock_timers_fire_without_further_data_and_count_every_message(spark, awkward_dir):
     messages = records(awkward_dir, "message_log")
     windows = [message["event_ms"] // MINUTE_MS * MINUTE_MS for message in messages]
-    panes = wall_clock_panes(spark, awkward_dir, delay_ms=500)
+    panes = wall_clock_panes(spark, awkward_dir, delay_ms=500).where("firing != 'on_time'")
     assert rows_of(panes.select("firing", "window_start_ms", "messages")) == [
         *[("delayed", start, windows.count(start)) for start in sorted(set(windows))],
         ("early", None, len(messages)),
@@ -145,6 +148,22 @@ def test_wall_clock_panes_discard_or_accumulate_across_a_restart(spark, tmp_path
     ]
 
 
+def test_wall_clock_windows_close_and_expire_but_the_total_goes_on(spark, tmp_path, run):
+    for now_ms, events in [(MINUTE_MS, [1, MINUTE_MS]), (DAY_MS, [2, DAY_MS]), (DAY_MS, [3])]:
+        land(tmp_path, "message_log", [{"log_ms": now_ms, "event_ms": ms} for ms in events])
+        panes = wall_clock_panes(spark, str(tmp_path), run(Mode.CATCH_UP), delay_ms=200)
+    first = panes.where("window_start_ms = 0")
+    assert rows_of(first.select("pane_index", "timing", "messages", "messages_so_far")) == [
+        (None, "DROPPED", 1, None),
+        (0, "EARLY", 1, 1),
+        (1, "ON_TIME", 0, 1),
+        (2, "LATE", 1, 2),
+    ]
+    totals = panes.where("firing = 'early'").select("pane_index", "messages")
+    assert rows_of(totals) == [(0, 2), (1, 4), (2, 5)]
+    assert spark.read.format("statestore").load(f"{tmp_path}/job/checkpoints/panes").count() == 2
+
+
 def test_wall_clock_panes_end_on_empty_input(spark, empty_dir):
     assert wall_clock_panes(spark, empty_dir, delay_ms=200).isEmpty()
 
@@ -177,10 +196,42 @@ def test_an_ended_job_can_be_repeated_but_takes_no_more_rows(spark, tmp_path, ru
         early_firing_sum(spark, str(tmp_path), run(mode))
 
 
-def test_a_backfilled_join_has_no_state_to_continue_from(spark, empty_dir, run):
-    impression_action_join(spark, empty_dir, run(Mode.BACKFILL))
-    with pytest.raises(ValueError, match="backfilled"):
-        impression_action_join(spark, empty_dir, run(Mode.CATCH_UP))
+def test_a_later_run_continues_a_backfilled_join(spark, tmp_path, run):
+    land_events(tmp_path, "impression_log", [0], impression_id=1)
+    for pairs, mode in enumerate([Mode.BACKFILL, Mode.CATCH_UP], 1):
+        land_events(tmp_path, "action_log", [pairs], impression_id=1)
+        assert impression_action_join(spark, str(tmp_path), run(mode)).count() == pairs
+
+
+def test_a_finishing_run_that_is_stopped_says_so_and_can_be_completed(spark, tmp_path, run):
+    land_readings(tmp_path, [(0, 0, 1)])
+    stopped = run(Mode.FINISH)
+    stopped.stop.set()
+    with pytest.raises(CutShortError):
+        early_firing_sum(spark, str(tmp_path), stopped)
+    assert early_firing_sum(spark, str(tmp_path), run(Mode.FINISH)).count() == 2
+
+
+@pytest.mark.parametrize(
+    ("name", "logs"),
+    [
+        ("timed_window_count", ["message_log"]),
+        ("hash_repartition_relay", ["message_log"]),
+        ("typed_log_ingest", ["wire_log"]),
+        ("impression_action_join", ["impression_log", "action_log"]),
+        ("page_view_settings_on_arrival", ["page_view_log", "setting_changes"]),
+    ],
+)
+def test_each_row_of_a_stream_is_read_once(spark, awkward_dir, monkeypatch, name, logs):
+    counts, stop = [], QueryMonitor.stop
+
+    def stop_and_count(monitor: QueryMonitor) -> None:
+        stop(monitor)
+        counts.extend(batch.numInputRows for batch in monitor.query.recentProgress)
+
+    monkeypatch.setattr(QueryMonitor, "stop", stop_and_count)
+    JOBS[name](spark, awkward_dir)
+    assert sum(counts) == sum(len(records(awkward_dir, log)) for log in logs)
 
 
 def test_a_run_leaves_the_session_as_it_found_it(spark, empty_dir):
@@ -189,7 +240,7 @@ def test_a_run_leaves_the_session_as_it_found_it(spark, empty_dir):
     assert spark.conf.getAll == before
 
 
-def test_old_windows_leave_the_state_store_but_not_the_table(spark, tmp_path, run, caplog):
+def test_old_windows_leave_the_state_store_but_not_the_table(spark, tmp_path, run):
     for day in (0, 3, 3):
         land_readings(tmp_path, [(day * DAY_MS, day * DAY_MS, 1)])
     table = custom_combiner_windows(spark, str(tmp_path), run(Mode.CATCH_UP, files_per_batch=1))
@@ -197,8 +248,19 @@ def test_old_windows_leave_the_state_store_but_not_the_table(spark, tmp_path, ru
     assert spark.read.format("statestore").load(f"{tmp_path}/job/checkpoints/main").count() == 1
 
     land_readings(tmp_path, [(0, 0, 1)])
-    custom_combiner_windows(spark, str(tmp_path), run(Mode.CATCH_UP))
-    assert "main batch 3 dropped rows" in caplog.text
+    for _ in range(2):
+        with pytest.raises(StreamingQueryException, match="Batch 3 has rows behind the watermark"):
+            custom_combiner_windows(spark, str(tmp_path), run(Mode.CATCH_UP))
+
+
+def test_files_out_of_order_give_complete_percentiles_or_fail(spark, tmp_path, run):
+    for _ in range(3):
+        land_events(tmp_path, "page_view_log", [0, 5 * HOUR_MS], load_ms=1)
+    with pytest.raises(StreamingQueryException, match="behind the watermark"):
+        approx_load_percentiles(spark, str(tmp_path), run(Mode.FINISH, files_per_batch=1))
+    patient = Run(spark, str(tmp_path / "again"), Mode.FINISH, 1, disorder_ms=5 * HOUR_MS)
+    loads = approx_load_percentiles(spark, str(tmp_path), patient).select("loads")
+    assert rows_of(loads) == [(3,), (3,)]
 
 
 def test_windows_long_before_1970_are_not_taken_for_late(spark, tmp_path):
@@ -235,6 +297,44 @@ def test_a_join_spreads_the_state_of_a_hot_key(spark, tmp_path, run):
     assert max(rows for _, rows in rows_of(held)) < 160
 
 
+def test_a_key_that_becomes_hot_later_is_spread_and_loses_no_pair(spark, tmp_path, run):
+    land_events(tmp_path, "action_log", [0], impression_id=1)
+    land_events(tmp_path, "impression_log", [0], impression_id=1)
+    impression_action_join(spark, str(tmp_path), run(Mode.CATCH_UP))
+
+    reach_ms = 30 * MINUTE_MS
+    land_events(tmp_path, "action_log", [reach_ms], impression_id=1)
+    land_events(tmp_path, "impression_log", list(range(reach_ms, reach_ms + 200)), impression_id=1)
+    assert impression_action_join(spark, str(tmp_path), run(Mode.CATCH_UP)).count() == 203
+    state = spark.read.format("statestore").option("joinSide", "left")
+    held = state.load(f"{tmp_path}/job/checkpoints/pairs").groupBy("value.left_salt").count()
+    assert max(rows for _, rows in rows_of(held)) < 60
+
+
+def test_a_quiet_stream_holds_nothing_back_and_waiting_rows_are_stored_once(spark, tmp_path, run):
+    def emitted() -> int:
+        catch_up = run(Mode.CATCH_UP, files_per_batch=1, disorder_ms=150)
+        return page_view_settings_on_arrival(spark, str(tmp_path), catch_up).count()
+
+    change = dict.fromkeys(["change_seq", "log_ms", "member_id", "last_modified"], 1)
+    land(tmp_path, "setting_changes", [change])
+    for first in (100, 200, 300):
+        land_events(tmp_path, "page_view_log", list(range(first, first + 100)), member_id=1)
+    assert emitted() == 149
+    assert spark.read.parquet(f"{tmp_path}/job/state/waiting").count() == 301
+
+    land(tmp_path, "setting_changes", [change | {"log_ms": 240}])
+    with pytest.raises(StreamingQueryException, match="9 ms behind the clock"):
+        emitted()
+
+
+def test_impressions_are_settled_without_any_further_action(spark, tmp_path, run):
+    land(tmp_path, "action_log", [])
+    land_events(tmp_path, "impression_log", [0, 2 * DAY_MS], impression_id=1)
+    settled = impressions_without_action(spark, str(tmp_path), run(Mode.CATCH_UP))
+    assert rows_of(settled.select("event_ms")) == [(0,)]
+
+
 def test_an_impression_is_unanswered_only_once_no_action_can_come(spark, tmp_path, run):
     def unanswered_at(*instants: int) -> list[tuple]:
         for instant in instants:
