@@ -1,16 +1,30 @@
 """Stored and ranked intermediate tables."""
 
-from panewise.llm.frames import ranked, stored
+import pytest
+from pyspark.sql import functions as F
+
+from panewise.llm.frames import ranked, stored, stored_with
 from panewise.session import session_settings
 from tests.comparing import rows_of
 
 
-def test_ranks_are_dense_over_many_ranges_and_a_small_table_has_few_files(spark):
+@pytest.fixture(autouse=True)
+def many_partitions(spark):
     settings = {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.shuffle.partitions": "20",
     }
     with session_settings(spark, settings):
-        table = stored(spark.range(100).selectExpr("-3 * id AS value").distinct(), "values")
-        assert len(table.inputFiles()) == 1
-        assert rows_of(ranked(table, "value")) == [(3 * rank - 297, rank) for rank in range(100)]
+        yield
+
+
+def test_ranks_are_dense_over_many_ranges_and_a_small_table_has_few_files(spark):
+    table = stored(spark.range(100).selectExpr("-3 * id AS value").distinct(), "values")
+    assert len(table.inputFiles()) == 1
+    assert rows_of(ranked(table, "value")) == [(3 * rank - 297, rank) for rank in range(100)]
+
+
+@pytest.mark.parametrize("count", [0, 3])
+def test_rows_are_counted_while_they_are_stored_even_if_there_are_none(spark, count):
+    rows = spark.range(9).groupBy(F.col("id") % 5).min("id").where(F.col("min(id)") < count)
+    assert stored_with(rows, "groups", F.count("*"))[1] == count
