@@ -118,7 +118,7 @@ def join_streams(
             .withWatermark(f"{name}_time", delay)
         )
         records = timed.dropDuplicates() if pairing.distinct else timed
-        salts = salts_of(key, name, F.hash(*fields), hot_keys)
+        salts = salts_of(records, pairing.key, name, hot_keys)
         salted = records.withColumn("_salt", F.explode(salts))
         # The schema of the state must not change with the hot keys, not even by allowing nulls.
         salt = F.coalesce("_salt", F.lit(0)).alias(f"{name}_salt")

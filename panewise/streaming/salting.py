@@ -24,17 +24,17 @@ class HotKey(NamedTuple):
     dealt_after_ms: int
 
 
-def salts_of(key: Column, side: str, row_hash: Column, hot_keys: Sequence[HotKey]) -> Column:
+def salts_of(rows: DataFrame, key: str, side: str, hot_keys: Sequence[HotKey]) -> Column:
     """The salts under which a row of one side is stored."""
     unsalted = F.array(F.lit(0))
     if not hot_keys:
         return unsalted
 
     def looked_up(field: str) -> Column:
-        pairs = (F.lit(value) for hot in hot_keys for value in (hot.key, getattr(hot, field)))
-        return F.create_map(*pairs)[key]
+        keys = F.array(*(F.lit(hot.key).cast(rows.schema[key].dataType) for hot in hot_keys))
+        return F.map_from_arrays(keys, F.lit([getattr(hot, field) for hot in hot_keys]))[F.col(key)]
 
-    hot_side, count = looked_up("side"), looked_up("salts")
+    hot_side, count, row_hash = looked_up("side"), looked_up("salts"), F.hash(*rows.columns)
     return (
         F.when(hot_side.isNull(), unsalted)
         .when(hot_side != side, F.sequence(F.lit(0), count - 1))
