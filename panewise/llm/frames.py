@@ -31,6 +31,11 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
+def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, where the optimizer cannot copy the value into a lambda that repeats it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """``materialize`` for shuffled rows, which must come out the same if they are computed again.
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panewise.llm.frames import (
+    computed_once,
     identity,
     labelled,
     ranked,
@@ -49,8 +50,7 @@ def remove_repeated_lines(
 
     rows = with_result(documents, identity(), stored(findings, "line-runs"), "doc")
     rows = rows.withColumn("lines", _lines(whole_text("row.text")))
-    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
-    rebuilt = F.array_join(F.transform(kept, lambda line: F.col("lines")[line]), "\n")
+    rebuilt = computed_once(F.col("lines"), _without_removed)
     added = {
         "clean_text": F.when(F.size("removed") > 0, rebuilt).otherwise(F.col("row.text")),
         "n_lines": F.size("lines"),
@@ -64,6 +64,11 @@ def _lines(text: Column) -> Column:
     return F.when(text == "", F.array()).otherwise(F.split(text, _LINE_END))
 
 
+def _without_removed(lines: Column) -> Column:
+    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed")
+    return F.array_join(F.transform(kept, lambda line: lines[line]), "\n")
+
+
 def _recurring_lines(documents: DataFrame) -> DataFrame:
     """The lines that occur more than once, with an id as ``name``. No repeat holds any other."""
     lines = (

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from panewise.llm.frames import computed_once
+
 
 def cut_out(data: Column, spans: Column) -> Column:
     """Binary data without the bytes in some spans, which are in order and do not overlap."""
@@ -14,5 +16,4 @@ def cut_out(data: Column, spans: Column) -> Column:
         gaps = F.zip_with(begins, ends, lambda a, b: F.substring(whole, a + 1, b - a))
         return F.concat_ws("", gaps.cast("array<string>")).cast("binary")
 
-    # As the argument of a lambda the data is computed once, not again for every span.
-    return F.when(F.size(spans) > 0, F.transform(F.array(data), kept)[0]).otherwise(data)
+    return F.when(F.size(spans) > 0, computed_once(data, kept)).otherwise(data)

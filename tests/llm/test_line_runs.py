@@ -50,8 +50,11 @@ def test_odd_rows_and_blank_lines_without_python_in_any_plan(corpus, monkeypatch
         monkeypatch.setattr(module, "materialize", explained)
     notice = "This notice is long enough to count as a run all by itself."
     rows = [(1, f"\nfirst\r\n  {notice}\r\n \n\nlast\n"), (None, notice), (2, f"{notice}\n")]
-    found = remove_repeated_lines(corpus(rows + ODD_ROWS)).where("lines = 'lines'")
-    expected = [(1, "\nfirst\r\nlast\n"), (None, notice), (2, ""), *ODD_ROWS]
+    long = "\n".join(f"line {number}" for number in range(50_000))
+    found = remove_repeated_lines(corpus([*rows, (3, f"{long}\n{notice}"), *ODD_ROWS]))
+    # A filter on the result must not make the long text be split again for each of its lines.
+    found = found.where("lines = 'lines' AND NOT clean_text <=> 'other'")
+    expected = [(1, "\nfirst\r\nlast\n"), (None, notice), (2, ""), (3, long), *ODD_ROWS]
     assert rows_of(found.select("doc_id", "clean_text")) == rows_of(expected)
     found.explain()
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", capsys.readouterr().out)
