@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panewise.llm import arrays
-from panewise.llm.frames import per_worker, stored, unpacked
+from panewise.llm.frames import computed_once, per_worker, stored, unpacked
 from panewise.llm.html_lines import declared_language, page_lines, url_host
 from panewise.llm.language_model import UNDETERMINED, LanguageModel
 from panewise.llm.page_text import main_lines
@@ -74,16 +74,17 @@ def identify_languages(
     corpus, reliability = _corpus_figures(scored, votes, len(model.languages), smoothing)
     fused = lookup(scored, _address_votes(scored, votes), ["host"])
 
-    fused = fused.withColumn("prior", F.lit(corpus))
+    # Each step uses the one before only once, so that a filter on the result cannot multiply them.
+    zeros, ones = (F.array_repeat(F.lit(value), len(corpus)) for value in (0.0, 1.0))
+    belief = F.lit(corpus)
     for level in (*_LEVELS, "host"):
-        others = F.zip_with(f"{level}_votes", "votes", lambda n, own: F.greatest(n, own) - own)
-        counts = F.zip_with(others, "prior", lambda count, parent: count + smoothing * parent)
-        fused = _with_shares(fused, "prior", F.coalesce(counts, "prior"))
-
-    likelihood = F.get(F.array(*map(F.lit, reliability)), "declared")
-    context = F.coalesce(F.zip_with("prior", likelihood, lambda a, b: a * b), "prior")
-    weights = F.when(F.col("has_text"), F.zip_with(context, "votes", lambda a, b: a * b))
-    fused = _with_shares(fused, "posterior", weights.otherwise(context))
+        counts = F.coalesce(f"{level}_votes", zeros)
+        others = F.zip_with(counts, "votes", lambda count, own: F.greatest(count, own) - own)
+        belief = _shares(F.zip_with(others, belief, lambda n, parent: n + smoothing * parent))
+    of_declared = F.get(F.array(*map(F.lit, reliability)), "declared")
+    for likelihood in (of_declared, F.when(F.col("has_text"), F.col("votes"))):
+        belief = F.zip_with(belief, F.coalesce(likelihood, ones), lambda a, b: a * b)
+    fused = fused.withColumn("posterior", _shares(belief))
 
     def likeliest(shares: str) -> Column:
         return F.element_at(languages, F.array_position(shares, F.array_max(shares)).cast("int"))
@@ -152,9 +153,11 @@ def _address_votes(scored: DataFrame, votes: Column) -> DataFrame:
     return stored(joined.drop(*_LEVELS), "address-votes")
 
 
-def _with_shares(rows: DataFrame, name: str, weights: Column) -> DataFrame:
-    def shares(total: Column) -> Column:
-        return F.transform(name, lambda weight: weight / total)
+def _shares(weights: Column) -> Column:
+    def scaled(values: Column) -> Column:
+        def divided_by(total: Column) -> Column:
+            return F.transform(values, lambda value: value / total)
+
+        return F.aggregate(values, F.lit(0.0), lambda total, value: total + value, divided_by)
 
-    scaled = F.aggregate(name, F.lit(0.0), lambda total, weight: total + weight, shares)
-    return rows.withColumn(name, weights).withColumn(name, scaled)
+    return computed_once(weights, scaled)

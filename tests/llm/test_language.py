@@ -57,6 +57,11 @@ def test_every_odd_row_gets_a_verdict_and_none_without_letters_is_accepted(corpu
     assert verdicts == rows_of((*row, row[0] == 2) for row in rows)
 
 
+def test_a_filter_on_the_verdict_does_not_blow_up_the_plan(corpus, model, capsys):
+    identify_languages(corpus([(1, FIRST)]), model).where("accepted").explain()
+    assert capsys.readouterr().out.count("zip_with") < 100
+
+
 def test_the_pages_of_the_sample_are_in_the_language_that_they_declare(spark, sample_dir):
     found = language_verdicts(spark, sample_dir).toPandas()
     pages = found[found.page_id.notna()]
