@@ -1,7 +1,7 @@
 """Finding and removing passages of test items in training documents."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import partial
 from itertools import pairwise
 
@@ -14,10 +14,12 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from panewise.llm import arrays
 from panewise.llm.automaton import ItemAutomaton
-from panewise.llm.frames import per_worker, unpacked
+from panewise.llm.frames import per_worker, stored, unpacked
 from panewise.llm.spans import cut_out
 from panewise.llm.words import Words, split_words
 from panewise.operators.layout import spread
+from panewise.operators.lookup import lookup
+from panewise.operators.sets import union_all
 from panewise.session import materialize
 
 _SLICE_BYTES = 2 << 20
@@ -53,8 +55,9 @@ def decontaminate(
     - ``clean_text``: the text without its spans of ``span_words`` or more, or without any of its
       spans if it is contaminated.
 
-    Documents are never shuffled. Items are broadcast in parts of about ``automaton_bytes`` of text,
-    and each part takes one pass over the documents.
+    Items are broadcast in parts of about ``automaton_bytes`` of text, and each part takes one pass
+    over the texts. All passes but the last store only their hits, and documents are shuffled only
+    if those are too many to broadcast.
 
     Null and empty texts have no words, and stay as they are; long ones are read whole. Rows are
     judged one by one, so ids may be null or repeated. Items that share an id count as one, and an
@@ -66,12 +69,11 @@ def decontaminate(
     items = items.select(F.col("item_id").cast("string"), "text").dropna(subset="text").distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(1, math.ceil(size / automaton_bytes))
+    part_of = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts))
+    *others, last = (items.where(part_of == part) for part in range(parts))
 
-    nothing = F.lit(None).cast(from_arrow_type(_FINDINGS))
-    rows = spread(documents).select(F.struct("*").alias("row"), nothing.alias("found"))
-    for part in range(parts):
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
-        rows = _scan(materialize(rows, "contamination") if part else rows, own, window)
+    rows = _with_earlier_hits(spread(documents).select(F.struct("*").alias("row")), others, window)
+    rows = _scan(rows, last, window)
 
     found, text = F.col("found"), F.col("row.text")
     n_hit = F.aggregate(found.spans, F.lit(0).cast("long"), lambda hit, span: hit + _words(span))
@@ -89,6 +91,18 @@ def _words(span: Column) -> Column:
     return span.end_word - span.first_word
 
 
+def _with_earlier_hits(rows: DataFrame, parts: Sequence[DataFrame], window: int) -> DataFrame:
+    """Add ``earlier``: the findings of those of these parts of the items that hit the text."""
+    unscanned = rows.withColumn("earlier", F.lit(None).cast(from_arrow_type(pa.list_(_FINDINGS))))
+    if not parts:
+        return unscanned
+    content = F.unhex(F.md5("row.text")).alias("content")
+    passes = (_scan(unscanned, items, window).where("size(found.spans) > 0") for items in parts)
+    hits = union_all([materialize(own.select(content, "found"), "hits") for own in passes])
+    by_text = hits.distinct().groupBy("content").agg(F.collect_list("found").alias("earlier"))
+    return lookup(rows.select("row", content), stored(by_text, "hits-by-text"), ["content"])
+
+
 def _scan(rows: DataFrame, items: DataFrame, window: int) -> DataFrame:
     matcher = per_worker(rows.sparkSession, partial(_Matcher, items.toArrow(), window))
 
@@ -99,7 +113,7 @@ def _scan(rows: DataFrame, items: DataFrame, window: int) -> DataFrame:
         return pa.array(findings, _FINDINGS)
 
     # Marked so that the optimizer does not repeat the scan for a filter on its result.
-    return rows.withColumn("found", scan.asNondeterministic()("row.text", "found"))
+    return rows.withColumn("found", scan.asNondeterministic()("row.text", "earlier"))
 
 
 class _Matcher:
@@ -117,8 +131,8 @@ class _Matcher:
         """The findings for some texts, added to those from other parts of the items."""
         words = split_words(texts)
         findings = [
-            found or {"n_words": count, "longest_match": 0, "spans": [], "item_ids": []}
-            for found, count in zip(earlier.to_pylist(), words.counts.tolist())
+            {"n_words": count, "longest_match": 0, "spans": [], "item_ids": []}
+            for count in words.counts.tolist()
         ]
         codes = pc.index_in(words.spellings(), self._vocabulary).fill_null(-1).to_numpy()
 
@@ -136,8 +150,11 @@ class _Matcher:
             for reach, state, length in self._automaton.matches(codes[begin:end].tolist()):
                 for window in self._automaton.windows(state, length):
                     hits.setdefault(text, []).append((begin + reach, length, window))
-        for text, own in hits.items():
-            self._record(findings[text], own, words, text)
+        for text, others in enumerate(earlier.to_pylist()):
+            for other in others or ():
+                _absorb(findings[text], other)
+            if others or text in hits:
+                self._record(findings[text], hits.get(text, []), words, text)
         return findings
 
     def _record(self, found: dict, hits: list, words: Words, text: int) -> None:
@@ -156,7 +173,13 @@ class _Matcher:
         windows = {window for _, _, window in hits}
         met = {self._item_ids[item] for each in windows for item in self._automaton.items_of[each]}
         found["item_ids"] = sorted(met.union(found["item_ids"]) - {None})
-        found["longest_match"] = max(found["longest_match"], *(length for _, length, _ in hits))
+        found["longest_match"] = max([found["longest_match"], *(length for _, length, _ in hits)])
+
+
+def _absorb(found: dict, other: dict) -> None:
+    found["spans"] += other["spans"]
+    found["item_ids"] += other["item_ids"]
+    found["longest_match"] = max(found["longest_match"], other["longest_match"])
 
 
 def _merged(runs: Iterable[tuple[int, int]]) -> list[list[int]]:

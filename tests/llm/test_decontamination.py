@@ -6,8 +6,10 @@ from collections import defaultdict
 
 import pytest
 
+from panewise.llm import decontamination
 from panewise.llm.decontamination import decontaminate
 from panewise.llm.queries import benchmark_overlap
+from panewise.session import materialize
 from tests.comparing import records, rows_of
 from tests.llm.texts import ODD_ROWS, prose, words_of
 
@@ -44,6 +46,24 @@ def test_hits_are_those_of_every_window_in_one_pass_or_several(corpus, frame, au
     assert rows_of(found.select(*columns)) == rows_of(judged(rows, items, 5))
 
 
+def test_further_passes_store_only_their_hits(corpus, frame, monkeypatch, as_if_large):
+    tables = []
+
+    def recorded(rows, purpose):
+        tables.append(materialize(rows, purpose))
+        return tables[-1]
+
+    monkeypatch.setattr(decontamination, "materialize", recorded)
+    items = [(n, f"a{n} b{n} c{n}") for n in range(8)]
+    everything = " ".join(text for _, text in items)
+    rows = [(1, f"x {everything} y")] * 5 + [(n, f"z{n}") for n in range(2, 30)] + [(0, None)]
+    found = decontaminate(corpus(rows), frame(items, ITEMS), window=3, automaton_bytes=24)
+    hit = found.where("contaminated").selectExpr("n_hit", "size(spans)", "size(item_ids)")
+    assert rows_of(hit) == [(24, 1, 8)] * 5
+    assert len(tables) == 2
+    assert all(table.count() == 5 and "row" not in table.columns for table in tables)
+
+
 def test_spans_go_by_their_length_or_by_coverage(corpus, frame):
     items = frame([(1, "a b c"), (2, "d e f g h")], ITEMS)
     filler = "é " * 200
