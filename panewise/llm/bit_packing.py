@@ -112,6 +112,14 @@ class TokenFile:
             raise KeyError(doc_id)
         return self._read(*self.starts[index : index + 2].tolist())
 
+    def ids(self, start: int, end: int) -> np.ndarray:
+        """The ids from ``start`` to before ``end`` in this file, across documents and blocks."""
+        if not 0 <= start < end <= self.starts[-1]:
+            raise IndexError(f"No ids {start} to {end} in a file of {self.starts[-1]}")
+        within = slice(*np.searchsorted(self._block_starts, [start + 1, end]))
+        edges = [start, *self._block_starts[within].tolist(), end]
+        return np.concatenate([self._read(*own) for own in pairwise(edges)])
+
     def blocks(self) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
         """For each block: its documents, their starts and end in the file, and their ids."""
         firsts = np.searchsorted(self.starts, self._block_starts).tolist()

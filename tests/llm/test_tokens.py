@@ -4,7 +4,7 @@ import io
 import random
 import zlib
 from collections import Counter, defaultdict
-from itertools import accumulate
+from itertools import accumulate, combinations
 from pathlib import Path
 
 import numpy as np
@@ -121,6 +121,19 @@ def test_a_document_is_read_without_the_rest_of_its_file():
         pack_bits(np.array([2_048]), 11)
 
 
+def test_any_range_of_ids_is_read_across_blocks():
+    file = io.BytesIO()
+    writer = TokenFileWriter(file, 5)
+    for doc_id, ids in enumerate(np.split(np.arange(30), [3, 4, 20])):
+        writer.add_block(pa.array([doc_id]), ids, np.array([0, len(ids)]))
+    writer.finish()
+    tokens = TokenFile(file)
+    for start, end in combinations(range(31), 2):
+        assert tokens.ids(start, end).tolist() == list(range(start, end))
+    with pytest.raises(IndexError):
+        tokens.ids(29, 31)
+
+
 def test_odd_rows_come_back_from_token_files_in_order(spark, corpus, tmp_path):
     folder = str(tmp_path / "a folder")
     write_token_files(corpus(ODD_ROWS), folder, tokenizer_file(BYTES), 0)
