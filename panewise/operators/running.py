@@ -12,6 +12,9 @@ from panewise.operators.skew import find_hot
 # F.max, F.min or F.sum: an aggregate that can be applied again to its own results.
 Combinable = Callable[[ColumnOrName], Column]
 
+# A slice that is hot by itself is cut into so many.
+_SLICES_PER_BURST = 500
+
 
 def running(
     rows: DataFrame,
@@ -33,12 +36,14 @@ def running(
     An ordinary key is one window. A hot key's time is cut into slices, and each slice is reduced
     to one row before any shuffle. A short window over those rows finds what precedes every slice,
     and that lead-in is put in front of the slice's own rows. So a task sorts one slice of a hot
-    key, or one row for each of its slices.
+    key, or one row for each of its slices. Where a key comes in a burst, its slices are finer.
 
-    If the rows are costly to compute, pass their source as ``probe`` to look for hot keys there.
+    If the rows are costly to compute, pass the ``keys`` and ``time`` of their source as ``probe``
+    to look for hot keys there.
     """
     direction = F.desc if backwards else F.asc
-    is_hot = find_hot(probe or rows, keys)
+    probe = probe or rows
+    is_hot = find_hot(probe, keys)
     rows = rows.withColumns({name: as_column(value) for name, value in values.items()})
 
     def so_far(groups: Sequence[str], order: Sequence, with_current: bool) -> dict[str, Column]:
@@ -49,7 +54,12 @@ def running(
     if is_hot is None:
         return rows.withColumns(so_far(keys, [direction(time), *ties], include_current))
 
-    sliced = rows.withColumn("_slice", F.when(is_hot, floor_to(time, slice_ms)))
+    start = F.when(is_hot, floor_to(time, slice_ms))
+    sliced = rows.withColumn("_slice", start)
+    hot_slices = probe.where(is_hot).withColumn("_slice", start)
+    if keys and (is_burst := find_hot(hot_slices, [*keys, "_slice"])) is not None:
+        finer = F.greatest(start, floor_to(time, max(1, slice_ms // _SLICES_PER_BURST)))
+        sliced = sliced.withColumn("_slice", F.when(is_hot & is_burst, finer).otherwise(start))
     lead_ins = (
         sliced.where(is_hot)
         .groupBy(*keys, "_slice")

@@ -29,13 +29,17 @@ def join_as_of(
     ``fields``, so put those that rank them first. The struct is null if the key is null or no
     version is visible. Rows and versions are sorted together; no pairs are formed.
 
-    If the inputs are costly to compute, pass the ``key`` and ``time`` of their sources as
-    ``probe`` to look for hot keys there.
+    Rows without a key go around that sort, for which they are read on their own. If the inputs are
+    costly to compute, pass the ``key`` and ``time`` of their sources as ``probe``. Hot keys are
+    then looked for there, and rows without a key stay with the others.
     """
     versions = versions.where(F.col(key).isNotNull()).select(
         key, F.col(visible_from).alias(time), F.struct(*fields).alias(into)
     )
-    probe = probe or union_all([rows, versions]).select(key, time)
+    keyless = []
+    if probe is None:
+        rows, keyless = rows.where(F.col(key).isNotNull()), [rows.where(F.col(key).isNull())]
+        probe = union_all([rows, versions]).select(key, time)
 
     def in_force(readers: DataFrame, versions: DataFrame) -> DataFrame:
         timeline = union_all([readers.withColumn("_is_row", F.lit(True)), versions])
@@ -45,7 +49,7 @@ def join_as_of(
 
     is_crowded = find_hot(probe, [key, time])
     if is_crowded is None:
-        return in_force(rows, versions)
+        return union_all([in_force(rows, versions), *keyless])
 
     # Time cannot split one instant, such as that of a stuck clock. Each of those few instants is
     # resolved once, and the answers are broadcast to its rows.
@@ -53,9 +57,8 @@ def join_as_of(
     versions = union_all([versions.where(~is_crowded), greatest])
     crowds = rows.where(is_crowded)
     answers = F.broadcast(in_force(crowds.select(key, time).distinct(), versions))
-    return union_all(
-        [in_force(rows.where(~is_crowded), versions), crowds.join(answers, [key, time], "left")]
-    )
+    answered = crowds.join(answers, [key, time], "left")
+    return union_all([in_force(rows.where(~is_crowded), versions), answered, *keyless])
 
 
 def validity_intervals(changes: DataFrame, key: str, time: str, sequence: str) -> DataFrame:

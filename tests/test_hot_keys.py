@@ -94,6 +94,26 @@ def test_a_running_aggregate_is_balanced(skewed):
     assert largest_task_share(totals, "total") < 0.15
 
 
+@pytest.mark.parametrize("backwards", [False, True])
+def test_a_burst_of_a_hot_key_is_balanced_and_counted_in_order(skewed, backwards):
+    # Nine tenths of the hot key come within ten seconds, and the rest before and after them.
+    time = "if(key = 0 AND ms % 1000 > 0, 50000 + ms div 600, ms) AS ms"
+    burst = skewed.selectExpr("key", "ms AS id", "1 AS n", time)
+    counted = running(burst, ["key"], "ms", F.sum, {"n": "n"}, ties=["id"], backwards=backwards)
+    assert largest_task_share(counted, "n") < 0.15
+    hot = counted.where("key = 0").orderBy(["ms", "id"], ascending=[not backwards, True])
+    assert [row.n for row in hot.collect()] == list(range(1, ROWS // 3 + 1))
+
+
+def test_rows_without_a_key_go_around_an_as_of_join(spark, skewed):
+    rows = skewed.selectExpr("nullif(key, 0) AS key", "ms")
+    versions = spark.range(1001).selectExpr("id AS key", "0L AS since", "id AS value")
+    joined = join_as_of(rows, versions, "key", "ms", "since", ["value"])
+    tasks = joined.selectExpr("spark_partition_id() AS task", "version IS NULL AS miss").toPandas()
+    assert tasks["miss"].sum() == ROWS // 3
+    assert tasks.groupby("task")["miss"].nunique().max() == 1
+
+
 def test_timers_are_balanced(skewed):
     timed = with_timers(skewed, ["key"], "ms", 1_000, find_hot(skewed, ["key"]))
     assert largest_task_share(timed, "timer_ms") < 0.15
