@@ -6,14 +6,21 @@ from pyspark.sql.streaming import DataStreamReader
 
 from panewise.functions.text import lines
 
+# The session setting for how long a stream remembers the files it has read, and its default.
+FILE_MEMORY_SETTING = "spark.panewise.fileMemory"
+_FILE_MEMORY = "36500d"
+
 
 def file_stream_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
     """A reader that takes every file once.
 
     By default Spark would skip, without a word, a file that is moved in with a week-old date.
-    The price is that the query remembers the name of every file that it has read.
+    The price is that the query remembers the name of every file that it has read. Where files are
+    known to land in order of their dates, ``FILE_MEMORY_SETTING`` bounds that: a file that is older
+    than the newest by more than it is forgotten, or skipped if it was not read yet.
     """
-    reader = spark.readStream.option("maxFileAge", "36500d")
+    memory = spark.conf.get(FILE_MEMORY_SETTING, _FILE_MEMORY)
+    reader = spark.readStream.option("maxFileAge", memory)
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 

@@ -24,7 +24,9 @@ from panewise.plans.settings import page_view_setting_names, page_view_settings_
 from panewise.plans.settings.table import settings_table
 from panewise.plans.tables import stream_table
 from panewise.plans.text.inbox import collect_lines
+from panewise.session import session_settings
 from panewise.sinks.outputs import KeyedOutput, Versions
+from panewise.sources.files import FILE_MEMORY_SETTING
 from panewise.streaming.monitor import QueryMonitor
 from panewise.streaming.runs import CutShortError, Mode, Run
 from tests.comparing import records, rows_of
@@ -125,6 +127,18 @@ def test_a_watcher_reads_each_file_once_however_late_or_old(tmp_path, run):
     assert rows_of(collect_lines(run(Mode.CATCH_UP), str(inbox))) == [(n, 1, "same") for n in "abc"]
 
 
+def test_a_watcher_with_a_short_memory_skips_only_files_older_than_that(spark, tmp_path, run):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    with session_settings(spark, {FILE_MEMORY_SETTING: "2h"}):
+        for hours_old in ({"a": 0}, {"b": 1, "c": 3}):
+            for name, hours in hours_old.items():
+                (inbox / name).write_text("same")
+                os.utime(inbox / name, (time.time() - 3600 * hours,) * 2)
+            lines = collect_lines(run(Mode.CATCH_UP), str(inbox))
+    assert rows_of(lines) == [(name, 1, "same") for name in "ab"]
+
+
 def test_wall_clock_timers_fire_without_further_data_and_count_every_message(spark, awkward_dir):
     messages = records(awkward_dir, "message_log")
     windows = [message["event_ms"] // MINUTE_MS * MINUTE_MS for message in messages]
