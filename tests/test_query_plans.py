@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from panewise.operators.dedup import first_per_key, last_per_key
 from panewise.plans import JOBS
@@ -47,6 +48,31 @@ def test_job_stays_in_the_jvm_and_shuffles_no_more_than_it_must(
     assert shuffles(plan) == expected
 
 
+@pytest.mark.parametrize(
+    ("name", "expected"),
+    {
+        "dedup_page_views": 1,
+        "hash_repartition_relay": 1,
+        "page_view_settings_on_arrival": 1,
+        "running_high_marks": 1,
+        "settings_table_upsert": 1,
+    }.items(),
+)
+def test_a_micro_batch_stays_in_the_jvm_and_shuffles_no_more_than_it_must(
+    spark, awkward_dir, plan_of, monkeypatch, name, expected
+):
+    plans, write = [], DataFrameWriter.parquet
+
+    def explain_and_write(writer, *arguments, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    JOBS[name](spark, awkward_dir)
+    assert not re.search("Python|Arrow|Cartesian|NestedLoop|SinglePartition", "".join(plans))
+    assert sum(map(shuffles, plans)) == expected
+
+
 def test_only_the_needed_fields_are_read(spark, sample_dir, plan_of):
     plan = plan_of(JOBS["record_expressions"](spark, sample_dir, {"p": "tmp.device.platform"}))
     assert "ReadSchema: struct<device:struct<platform:string>>" in plan
