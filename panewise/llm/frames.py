@@ -17,6 +17,12 @@ T = TypeVar("T")
 _ROW_BITS = 33
 _FILE_BYTES = 128 << 20
 
+_WHILE_STORING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Without this a join on a hot key stays whole if a later step could use its partitioning.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
 
 def identity(id_column: str = "doc_id", *content: str) -> Column:
     """What tells rows apart, and orders them: the id, then a hash of the content.
@@ -39,16 +45,16 @@ def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """``materialize`` for shuffled rows, which must come out the same if they are computed again.
 
-    The shuffle files are freed at once. Where adaptive execution does not merge small partitions,
-    the rows of a small input are gathered here, instead of being written as a tiny file for each.
+    Skewed joins are split, and the shuffle files are freed at once. Where adaptive execution does
+    not merge small partitions, the rows of a small input are gathered here, instead of being
+    written as a tiny file for each.
     """
     spark = rows.sparkSession
     if spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled") != "true":
         files = task_count(spark, _source_bytes(rows), _FILE_BYTES, _FILE_BYTES // 1024)
         if 4 * files < int(spark.conf.get("spark.sql.shuffle.partitions")):
             rows = rows.repartition(files)
-    cleanup = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-    with session_settings(spark, cleanup):
+    with session_settings(spark, _WHILE_STORING):
         return materialize(rows, purpose)
 
 
@@ -73,8 +79,7 @@ def task_count(spark: SparkSession, amount: int, most: int, least: int) -> int:
 
 def labelled(rows: DataFrame, label: str, *order: str) -> DataFrame:
     """Add a number of its own to each row. ``order`` must tell all rows apart; sorting by it makes
-    a
-    partition that is computed again get the same numbers."""
+    a partition that is computed again get the same numbers."""
     return rows.sortWithinPartitions(*order).withColumn(label, F.monotonically_increasing_id())
 
 
