@@ -1,6 +1,7 @@
 """Word n-gram sets, their MinHash bands, and exact Jaccard similarity for a block of texts."""
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -66,6 +67,16 @@ def ngram_hashes(
     return arrays.scramble(hashes), counts
 
 
+def ngram_sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
+    """The distinct n-gram hashes of each text, as signed numbers."""
+    rolling = arrays.RollingHash()
+    for part in arrays.slices(texts, SLICE_BYTES):
+        grams, counts = ngram_hashes(texts[part], n, rolling)
+        for own in np.split(grams.view(np.int64), arrays.offsets_of(counts)[1:-1]):
+            own.sort()
+            yield own[arrays.run_starts(own)]
+
+
 def jaccard(texts: pa.Array, left: slice, right: slice, n: int) -> np.ndarray:
     """The similarity of each of the ``left`` texts to each of the ``right`` ones."""
     rolling = arrays.RollingHash()

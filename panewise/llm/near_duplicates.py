@@ -5,6 +5,9 @@ bucket is known by its least node, its *leader*. The buckets of one leader are v
 that a text travels once for each leader instead of once for each band or partner. A large group is
 cut into blocks, and each pair of blocks is a task's *tile*. A pair of texts counts only under the
 leader of the first band that they share. Tiles return counts and a spanning forest, never pairs.
+
+A group that overflows one block is a *crowd*. Its close copies are first proved to be a clique (see
+``cliques``), whose links follow from its size. They meet the others in tiles, but not each other.
 """
 
 from collections.abc import Callable
@@ -14,10 +17,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panewise.llm.cliques import clique_members
 from panewise.llm.components import connected_components
 from panewise.llm.frames import identity, labelled, stored, whole_text
 from panewise.llm.minhash import Banding, jaccard
 from panewise.operators.layout import spread
+from panewise.operators.lookup import lookup
 from panewise.session import materialize
 
 # A block has room for texts of this average size.
@@ -88,14 +93,19 @@ def _classes(
     )
     nodes = stored(labelled(nodes, "node", "content"), "nodes")
 
-    members = texts.join(_tiles(nodes, banding, block_texts).hint("shuffle_hash"), "doc")
+    candidates = _candidates(nodes, banding, block_texts)
+    fetched = texts.join(_with_crowds(candidates).hint("shuffle_hash"), "doc")
+    fetched = stored(fetched.dropDuplicates(["doc"]), "candidate-texts")
+    cliques = clique_members(fetched.dropna(subset="crowd"), n, threshold)
+    cliques = stored(cliques.select("node", "copies", "clique"), "cliques")
+    tiles = _tiles(candidates.join(cliques.drop("copies"), "node", "left"))
     verified = (
-        members.dropDuplicates(["node"])
-        .select("node", "copies", "leaders", "text", F.inline("tiles"))
+        fetched.join(tiles.hint("shuffle_hash"), "node")
+        .select("node", "copies", "leaders", "clique", "text", F.inline("tiles"))
         .groupBy("leader", "low_block", "high_block")
         .applyInArrow(_verifier(n, threshold), "node long, other long, links long")
     )
-    verified = stored(verified, "links")
+    verified = stored(verified.unionByName(_clique_links(cliques)), "links")
 
     classed = (
         nodes.drop("bytes", "buckets")
@@ -114,8 +124,8 @@ def _classes(
     )
 
 
-def _tiles(nodes: DataFrame, banding: Banding, block_texts: int) -> DataFrame:
-    """The nodes that share a bucket, with their leader in every band and their tiles."""
+def _candidates(nodes: DataFrame, banding: Banding, block_texts: int) -> DataFrame:
+    """The nodes that share a bucket, with their leader in every band and their share of a block."""
     entries = nodes.select("node", F.posexplode("buckets").alias("band", "bucket"))
     buckets = entries.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("n"))
     buckets = stored(buckets.where("n > 1").drop("n"), "buckets")
@@ -123,24 +133,70 @@ def _tiles(nodes: DataFrame, banding: Banding, block_texts: int) -> DataFrame:
     # In a band where a node is alone it gets a leader that nobody else has.
     alone = -1 - F.col("node")
     leaders = F.array(*(F.coalesce(F.col("led")[band], alone) for band in range(banding.bands)))
+    load = F.least(F.greatest(F.col("bytes") / _BYTES_PER_TEXT, F.lit(1)) / block_texts, F.lit(1))
     candidates = (
         entries.join(buckets.hint("shuffle_hash"), "bucket")
         .groupBy("node")
         .agg(F.map_from_entries(F.collect_list(F.struct("band", "leader"))).alias("led"))
         .join(nodes, "node")
-        .select("node", "doc", "copies", "bytes", leaders.alias("leaders"))
+        .select("node", "doc", "copies", load.alias("load"), leaders.alias("leaders"))
+    )
+    return stored(candidates, "candidates")
+
+
+def _memberships(candidates: DataFrame) -> DataFrame:
+    """A row for each candidate and ``leader`` of a group that it is in."""
+    each = candidates.withColumn("leader", F.explode(F.array_distinct("leaders")))
+    return each.where("leader >= 0")
+
+
+def _with_crowds(candidates: DataFrame) -> DataFrame:
+    """Add ``crowd``, the leader of a node's largest group, if that is larger than one block."""
+    members = _memberships(candidates)
+    crowds = members.groupBy("leader").agg(F.sum("load").alias("size")).where("size > 1")
+    largest = (
+        members.join(stored(crowds, "crowds"), "leader")
+        .groupBy("node")
+        .agg(F.max(F.struct("size", "leader"))["leader"].alias("crowd"))
     )
-    candidates = stored(candidates, "candidates")
+    return candidates.join(largest, "node", "left")
+
 
-    own_leaders = F.explode(F.array_distinct("leaders")).alias("leader")
-    members = candidates.select("node", "bytes", own_leaders).where("leader >= 0")
-    load = F.greatest(F.count("*"), F.sum("bytes") / _BYTES_PER_TEXT)
-    blocks = F.least(F.count("*"), F.ceil(load / block_texts)).alias("blocks")
-    groups = stored(members.groupBy("leader").agg(blocks), "groups")
+def _clique_links(cliques: DataFrame) -> DataFrame:
+    """What tiles would report for the pairs within cliques."""
+    sizes = cliques.groupBy("clique").agg(F.min("node"), F.sum("copies"))
+    sized = cliques.join(stored(sizes.toDF("clique", "other", "size"), "clique-sizes"), "clique")
+    return sized.select("node", "other", (F.col("size") - F.col("copies")).alias("links"))
 
-    block = F.pmod(F.xxhash64("node"), "blocks")
+
+def _tiles(candidates: DataFrame) -> DataFrame:
+    """``node``, ``clique`` and ``tiles`` for the nodes that have pairs left to verify.
+
+    A group's largest clique is its *core*, whose blocks come after the *loose* blocks of all other
+    members. There is a tile for every pair of blocks of which at least one is loose.
+    """
+    members = _memberships(candidates)
+    largest = F.max(F.when(F.col("clique").isNotNull(), F.struct("load", "clique")))
+    core_load = F.coalesce("core.load", F.lit(0.0))
+    groups = (
+        members.groupBy("leader", "clique")
+        .agg(F.sum("load").alias("load"))
+        .groupBy("leader")
+        .agg(F.sum("load").alias("load"), largest.alias("core"))
+        .select(
+            "leader",
+            F.col("core.clique").alias("core"),
+            F.ceil(core_load).alias("core_blocks"),
+            F.ceil(F.col("load") - core_load).alias("loose_blocks"),
+        )
+    )
+
+    in_core = F.col("clique") == F.col("core")
+    loose, lot = F.col("loose_blocks"), F.xxhash64("node")
+    block = F.when(in_core, loose + F.pmod(lot, "core_blocks")).otherwise(F.pmod(lot, loose))
+    partners = F.when(in_core, loose).otherwise(loose + F.col("core_blocks"))
     tiles = F.transform(
-        F.sequence(F.lit(0), F.col("blocks") - 1),
+        F.sequence(F.lit(0), partners - 1),
         lambda other: F.struct(
             "leader",
             F.least(block, other).alias("low_block"),
@@ -148,8 +204,12 @@ def _tiles(nodes: DataFrame, banding: Banding, block_texts: int) -> DataFrame:
             block.alias("block"),
         ),
     )
-    placed = members.join(groups, "leader").groupBy("node").agg(F.flatten(F.collect_list(tiles)))
-    return stored(candidates.join(placed.toDF("node", "tiles"), "node"), "tiles")
+    placed = (
+        members.join(stored(groups.where(loose > 0), "groups"), "leader")
+        .groupBy("node", "clique")
+        .agg(F.flatten(F.collect_list(tiles)).alias("tiles"))
+    )
+    return stored(placed, "tiles")
 
 
 def _verifier(n: int, threshold: float) -> Callable[[pa.Table], pa.Table]:
@@ -176,6 +236,8 @@ def _links(tile: pa.Table, n: int, threshold: float) -> tuple[np.ndarray, np.nda
     meet = leaders[left, None] == leaders[right]
     first_leader = np.take_along_axis(leaders[left], meet.argmax(axis=2), axis=1)
     own = meet.any(axis=2) & (first_leader == leader)
+    cliques = tile["clique"].fill_null(-1).to_numpy()
+    own &= (cliques[left, None] != cliques[right]) | (cliques[right] < 0)
     if low == high:
         own = np.triu(own, 1)
     if own.any():

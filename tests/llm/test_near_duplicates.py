@@ -5,7 +5,9 @@ import random
 import pyarrow as pa
 import pytest
 
+from panewise.llm import near_duplicates
 from panewise.llm.components import connected_components
+from panewise.llm.frames import stored
 from panewise.llm.minhash import Banding
 from panewise.llm.near_duplicates import similarity_classes
 from tests.comparing import rows_of
@@ -49,6 +51,34 @@ def test_links_and_classes_are_exact_also_where_a_group_is_cut_into_tiles(corpus
     assert rows_of(found.drop("is_first")) == rows_of(all_pairs(rows))
 
 
+def test_a_crowd_of_close_copies_is_linked_exactly_without_tiles_among_them(corpus, monkeypatch):
+    tables = {}
+
+    def recorded(rows, purpose):
+        tables[purpose] = stored(rows, purpose)
+        return tables[purpose]
+
+    def edited(*places: int) -> str:
+        words = list(original)
+        for place in places:
+            words[place] = f"edit{rng.random()}".replace(".", "")
+        return " ".join(words)
+
+    monkeypatch.setattr(near_duplicates, "stored", recorded)
+    rng = random.Random(0)
+    original = prose(rng, 100)
+    # The original is absent, and two of its copies are barely similar enough: 0.81.
+    close = [edited(rng.randrange(100)) for _ in range(300)]
+    fringe = [edited(20, 60), edited(0, 50), edited(10, 40, 70, 90)]
+    rows = list(enumerate([*close, *close[:20], *fringe, fringe[0]]))
+    found = similarity_classes(corpus(rows), block_texts=8)
+    assert rows_of(found.drop("is_first")) == rows_of(all_pairs(rows))
+    assert tables["cliques"].count() == len(close)
+    # Of the 780 pairs of blocks in the largest group, only the 39 with the fringe are tiles.
+    assert tables["groups"].groupBy().max("core_blocks", "loose_blocks").first() == (38, 1)
+    assert tables["tiles"].where("size(tiles) > 24").count() <= len(fringe) + 1
+
+
 def test_the_banding_reaches_its_recall():
     assert Banding.for_recall(0.8, 0.9999, 128) == Banding(24, 5)
     with pytest.raises(ValueError, match="cannot reach"):
