@@ -10,7 +10,7 @@ from panewise.operators.layout import cached
 from panewise.operators.lookup import lookup
 from panewise.operators.sets import union_all
 from panewise.operators.skew import hot_key_rows
-from panewise.session import materialize
+from panewise.session import WorkTables, materialize
 
 # The shares are stored, and their change is measured, after so many moves.
 _MOVES_PER_PASS = 6
@@ -51,10 +51,14 @@ def stationary_shares(
 
     shares, stranded = nodes.withColumn("share", F.lit(1 / node_count)), 0.0
     passes = 2 + 2 * math.ceil(math.log(tolerance, follow_probability) / _MOVES_PER_PASS)
+    superseded = WorkTables()
     with cached(moves.repartition("node", "salt")) as moves:
         for _ in range(passes):
             jump = (1 - follow_probability * (1 - stranded)) / node_count
-            shares, change, stranded = _stored(_after_pass(shares, moves, jump))
+            with WorkTables() as written:
+                shares, change, stranded = _stored(_after_pass(shares, moves, jump))
+            superseded.remove()
+            superseded = written
             if change < tolerance:
                 return shares.select("node", "share")
     raise ConvergenceError(f"The shares still change by {change} after {passes} passes")

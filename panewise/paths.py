@@ -90,7 +90,7 @@ class SharedPath:
 
 
 class OwnPath(SharedPath):
-    """A path that this run made, starting from ``new_draft``. No other can be removed."""
+    """A path that this run made, starting from a name of its own. No other can be removed."""
 
     def publish(self, target: SharedPath) -> "OwnPath":
         """Rename this path and return it under its new name."""

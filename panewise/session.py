@@ -4,11 +4,17 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panewise.paths import OwnPath
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Where ``materialize`` notes its tables for the innermost ``WorkTables`` of this thread.
+_WRITTEN: ContextVar[list[OwnPath]] = ContextVar("written")
+
 
 def build_session(
     name: str = "panewise", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -71,9 +77,29 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Write rows to the shared folder and read them back.
 
     This cuts the lineage in a way that survives the loss of executors, and gives the optimizer
-    the real size of the rows.
+    the real size of the rows. The table stays, unless ``WorkTables`` removes it.
     """
     spark = rows.sparkSession
     path = new_work_folder(spark, purpose)
     rows.write.parquet(path)
+    _WRITTEN.get([]).append(OwnPath(spark, path))
     return spark.read.schema(rows.schema).parquet(path)
+
+
+class WorkTables:
+    """The tables that ``materialize`` wrote inside this object's ``with`` block, and no others."""
+
+    def __init__(self):
+        self._paths: list[OwnPath] = []
+
+    def __enter__(self) -> "WorkTables":
+        self._token = _WRITTEN.set(self._paths)
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        _WRITTEN.reset(self._token)
+
+    def remove(self) -> None:
+        """Free their space. Whatever is computed from them must have been stored by now."""
+        while self._paths:
+            self._paths.pop().remove()

@@ -18,6 +18,7 @@ from panewise.functions.time import LONG_AGO_MS, NEVER_MS
 from panewise.operators.layout import cached, measured
 from panewise.operators.sets import union_all
 from panewise.paths import SharedPath
+from panewise.session import WorkTables
 from panewise.sinks.keyed_table import GreatestWins, KeyedTable
 from panewise.sinks.outputs import Output, Versions
 from panewise.sources.literals import no_rows
@@ -64,7 +65,8 @@ class Step:
     """The arrivals with ``since_ms <= log_ms < now_ms``, all of them and no others.
 
     In the final step the input has ended: ``now_ms`` is beyond ``NEVER_MS`` and no state is kept.
-    Write outputs under ``number``, which is the same when a step is retried.
+    Write outputs under ``number``, which is the same when a step is retried. Tables that a step
+    materializes are removed when it is over.
     """
 
     def __init__(
@@ -186,7 +188,8 @@ def run_in_steps(
         since_ms, backlog = waiting.note(earlier[-1]) if earlier else (LONG_AGO_MS, [])
         held_ids = [batch_id for batch_id, _ in backlog]
 
-        with ExitStack() as cleanup:
+        with WorkTables() as scratch, ExitStack() as cleanup:
+            cleanup.callback(scratch.remove)
             if not is_final or len(streams) > 1:
                 rows = cleanup.enter_context(cached(rows))
             now_ms = NEVER_MS + 1

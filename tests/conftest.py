@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from panewise.operators.skew import HOT_KEY_ROWS_SETTING
-from panewise.session import build_session, session_settings
+from panewise.session import build_session, session_settings, shared_folder
 from panewise.sources.literals import literal_collection
 from tests.awkward_tables import awkward_tables, write_tables
 
@@ -97,6 +97,14 @@ def frame(spark):
     return partial(literal_collection, spark)
 
 
+@pytest.fixture
+def work_left(spark):
+    """``work_left()`` lists the purposes of the work folders that the test has left so far."""
+    shared = Path(shared_folder(spark))
+    before = set(shared.iterdir())
+    return lambda: sorted(path.name.rpartition("-")[0] for path in set(shared.iterdir()) - before)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")

@@ -100,6 +100,12 @@ def test_a_node_whose_edges_are_dealt_over_salts_gets_the_same_shares(frame, as_
     assert dict(rows_of(shares)) == pytest.approx(expected, abs=1e-6)
 
 
+def test_a_walk_keeps_only_its_last_shares(frame, work_left):
+    shares = walk(frame, [1, 2], Counter({(1, 2): 1}), follow_probability=0.3, tolerance=1e-2)
+    assert work_left() == ["walk-nodes", "walk-shares"]
+    assert sum(dict(rows_of(shares)).values()) == pytest.approx(1)
+
+
 def test_a_walk_that_does_not_settle_fails(frame, monkeypatch):
     monkeypatch.setattr(random_walk, "_after_pass", lambda shares, *_: shares)
     monkeypatch.setattr(random_walk, "_stored", lambda shares: (shares, 1.0, 0.0))

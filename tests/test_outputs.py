@@ -5,6 +5,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from panewise.paths import SharedPath
+from panewise.session import WorkTables, materialize
 from panewise.sinks.kafka import KafkaOutput
 from panewise.sinks.keyed_table import AddUp, GreatestWins, KeyedTable
 from panewise.sinks.outputs import Archive, KeyedOutput, Output, Snapshot, Versions, fan_out
@@ -89,6 +90,16 @@ def test_a_writer_removes_only_old_versions_that_it_wrote_itself(spark, frame, t
     assert versions.batch_ids() == [0, 3, 4] and rows_of(versions.read()) == [(4,)]
 
 
+def test_only_the_work_tables_of_a_block_are_removed(spark, work_left):
+    materialize(spark.range(1), "before")
+    with WorkTables() as scratch:
+        rows = materialize(spark.range(2), "inside")
+    result = materialize(rows, "after")
+    scratch.remove()
+    assert work_left() == ["after", "before"]
+    assert rows_of(result) == [(0,), (1,)]
+
+
 def test_any_reader_of_a_snapshot_sees_one_version(spark, frame, tmp_path):
     Snapshot(spark, str(tmp_path)).replace(frame([1], "n int"))
     for _ in range(2):
