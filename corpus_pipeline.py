@@ -14,7 +14,7 @@ from panewise.llm.language_model import train_language_model
 from panewise.llm.line_runs import remove_repeated_lines
 from panewise.llm.near_duplicates import drop_near_duplicates
 from panewise.llm.queries import packed_pieces, read_corpus_table
-from panewise.session import materialize
+from panewise.session import WorkTables, materialize
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -76,10 +76,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents in a folder. Each result is stored for the next to read."""
+    """Apply the stages to the documents in a folder.
+
+    Each result is stored for the next stage to read, and stays. The tables that a stage wrote on
+    the way to it are removed.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        with WorkTables() as scratch:
+            result = stage(spark, docs, sf_dir)
+        docs = materialize(result, name)
+        scratch.remove()
     return docs
 
 

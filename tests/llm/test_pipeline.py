@@ -67,5 +67,6 @@ def test_each_stage_removes_its_own_cases_and_keeps_clean_documents(results_of):
     assert rows_of(changed) == [(2, "aa", "site", len(rest)), (11, "aa", None, 439)]
 
 
-def test_an_empty_table_passes_all_stages(results_of):
+def test_an_empty_table_passes_all_stages_which_leave_only_their_results(results_of, work_left):
     assert all(rows.isEmpty() for rows in results_of([], []).values())
+    assert work_left() == sorted(name for name, _ in corpus_pipeline.STAGES)
