@@ -23,15 +23,17 @@ _PADDING = " \t\r\n"
 
 
 def remove_repeated_lines(
-    documents: DataFrame, min_lines: int = 3, min_chars: int = 50
+    documents: DataFrame, min_lines: int = 1, min_chars: int = 50
 ) -> DataFrame:
-    """Delete every run of lines that also starts earlier in the corpus, by ``doc_id`` and line, and
-    has at least ``min_lines`` lines or ``min_chars`` characters.
+    """Delete every run of lines that also starts earlier in the corpus, by ``doc_id`` and line.
+
+    Every run counts, down to one line of one character. Only a caller that raises ``min_lines``
+    spares any: those with fewer lines than that and also fewer than ``min_chars`` characters.
 
     Lines are compared without the white space around them, by a 96-bit fingerprint. Blank lines
     stay or go with the line before them. Every row comes back with ``clean_text``, ``n_lines``,
     ``removed_lines`` (their numbers, from 0) and ``repeated_runs`` (``line`` and ``lines`` of each
-    maximal run of that size which also starts elsewhere, first occurrences included).
+    maximal run that counts and also starts elsewhere, first occurrences included).
 
     A null or empty text has no lines and stays as it is; a long one is searched whole. Null ids
     come first, and different texts with one id are in a fixed order. Rows equal in id and text are

@@ -41,6 +41,19 @@ def test_later_copies_go_and_maximal_runs_are_reported(corpus):
     assert actual == compared(documents, 3, 12)
 
 
+def test_short_runs_count_whether_they_are_frequent_or_rare(corpus):
+    notice = "Share this page with a friend."
+    documents = [[f"own {number}", notice, f"end {number}"] for number in range(25)]
+    documents += [["Of.", "x", "a", "b"], ["a", "b", "y", "Of."], ["z"] * 3]
+    rng = random.Random(0)
+    documents += [rng.choices("abcdefgh", k=4) for _ in range(10)]
+    found = remove_repeated_lines(corpus([*enumerate(map("\n".join, documents))]))
+    actual = rows_of(found.select("doc_id", "clean_text", "removed_lines", "repeated_runs"))
+    assert actual[24] == (24, "own 24\nend 24", [1], [{"line": 1, "lines": 1}])
+    assert actual[26][1] == "y"
+    assert actual == compared(documents, 1, 1)
+
+
 def test_odd_rows_and_blank_lines_without_python_in_any_plan(corpus, monkeypatch, capsys):
     def explained(rows, purpose):
         rows.explain()

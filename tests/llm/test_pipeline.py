@@ -67,6 +67,13 @@ def test_each_stage_removes_its_own_cases_and_keeps_clean_documents(results_of):
     assert rows_of(changed) == [(2, "aa", "site", len(rest)), (11, "aa", None, 439)]
 
 
+def test_a_short_repeated_line_stays_only_in_its_first_document(spark, corpus):
+    texts = ["one\nRead more", "Read more\ntwo", "Read more"]
+    documents = corpus([(n, own, "aa", "site", len(own)) for n, own in enumerate(texts)], DOCUMENTS)
+    kept = corpus_pipeline.drop_repeated_lines(spark, documents, "")
+    assert rows_of(kept.select("doc_id", "text", "n_chars")) == [(0, texts[0], 13), (1, "two", 3)]
+
+
 def test_an_empty_table_passes_all_stages_which_leave_only_their_results(results_of, work_left):
     assert all(rows.isEmpty() for rows in results_of([], []).values())
     assert work_left() == sorted(name for name, _ in corpus_pipeline.STAGES)
