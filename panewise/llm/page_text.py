@@ -6,31 +6,30 @@ in ranges, so a host of any size is spread over all tasks.
 """
 
 from collections.abc import Collection
-from os.path import commonprefix
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from panewise.llm.alignment import common_subsequence
-from panewise.llm.frames import identity, ranked, stored, unpacked
+from panewise.llm.frames import identity, ranked, stored, stored_with, unpacked
 from panewise.llm.html_lines import ARTICLE, FURNITURE, Line, page_lines, url_host, url_path
 from panewise.operators.layout import spread
+from panewise.operators.sets import union_all
 from panewise.session import materialize
 
-_DIFFERENCE = pa.struct({"partner_path": pa.string(), "shared": pa.list_(pa.int32())})
 _LINES = pa.struct({"texts": pa.string(), "zones": pa.binary()})
 
 
 def extract_main_text(pages: DataFrame, trust_markup: bool = True) -> DataFrame:
     """Replace ``html`` by ``text``: the page's own lines, joined by line feeds.
 
-    A page's partner is the address before or after its ``url`` on the same host, whichever shares
-    more of its path, unless that has all of the page's lines and so is a copy. The lines in a
-    longest common subsequence of the two are deleted. ``partner_path`` and ``n_shared_lines``
-    report this.
+    A page's partner is the nearest address before or after its ``url`` on the same host, whichever
+    shares more of its path. Copies, which have all of the page's lines, are passed over, however
+    many they are. The lines in a longest common subsequence of the two are deleted.
+    ``partner_path`` and ``n_shared_lines`` report this.
 
     Differencing alone keeps adverts and comments, which change from page to page, and loses what
     two articles have in common. With ``trust_markup`` the page's own marks correct it both ways
@@ -99,10 +98,10 @@ def _differences(pages: DataFrame) -> DataFrame:
         hashes = ([xxhash.xxh3_64_intdigest(x.text.encode()) >> 1 for x in own] for own in each)
         return pa.array(hashes, pa.list_(pa.int64()))
 
-    @F.arrow_udf(from_arrow_type(_DIFFERENCE))
-    def difference(paths: pa.Array, hashes: pa.Array, neighbours: pa.Array) -> pa.Array:
-        columns = (column.to_pylist() for column in (paths, hashes, neighbours))
-        return pa.array(map(_difference, *columns), _DIFFERENCE)
+    @F.arrow_udf("array<int>")
+    def shared_lines(own: pa.Array, other: pa.Array) -> pa.Array:
+        shared = map(common_subsequence, own.to_pylist(), other.to_pylist())
+        return pa.array(shared, pa.list_(pa.int32()))
 
     url = F.col("url")
     outlines = pages.select(
@@ -115,24 +114,64 @@ def _differences(pages: DataFrame) -> DataFrame:
 
     addresses = outlines.groupBy("host", "path").agg(F.min("hashes").alias("hashes"))
     addresses = ranked(addresses, "host", "path")
-    beside = F.explode(F.array(F.col("rank") - 1, F.col("rank") + 1)).alias("rank")
-    neighbours = (
-        addresses.select("host", beside, F.struct("path", "hashes").alias("neighbour"))
-        .join(addresses.drop("hashes"), ["host", "rank"])
-        .groupBy("host", "rank", "path")
-        .agg(F.collect_list("neighbour").alias("neighbours"))
-    )
-    paired = outlines.join(neighbours, ["host", "path"])
-    found = paired.select("page", difference("path", "hashes", "neighbours").alias("found"))
-    return stored(found.select("page", "found.*").distinct(), "differences")
+    searching, found = _placed(outlines, addresses), []
+    while True:
+        nearest = _nearest(searching, addresses, reach=1 << len(found)).select(
+            "page",
+            "partner_path",
+            shared_lines("hashes", "partner_hashes").alias("shared"),
+            F.when(F.col("is_copy"), F.struct(*searching.columns)).alias("unsettled"),
+        )
+        nearest, unsettled = stored_with(nearest, "differences", F.count("unsettled"))
+        found.append(nearest.where("unsettled IS NULL").drop("unsettled"))
+        if not unsettled:
+            return union_all(found)
+        searching = nearest.where("unsettled IS NOT NULL").select("unsettled.*")
+
+
+def _placed(outlines: DataFrame, addresses: DataFrame) -> DataFrame:
+    """Add the ``first`` and ``last`` rank of the adjacent addresses that equal each page.
+
+    The search starts outside them, so equal pages are never compared with each other.
+    """
+    earlier = addresses.select("host", "hashes", (F.col("rank") + 1).alias("rank"))
+    repeats = addresses.join(earlier, earlier.columns).select(F.col("rank").alias("place"))
+    repeats = ranked(repeats, "place").selectExpr("place - rank AS run", "place AS rank")
+    ends = repeats.groupBy("run").agg((F.min("rank") - 1).alias("low"), F.max("rank").alias("high"))
+    ends = stored(ends, "equal-addresses")
+    members = repeats.join(ends, "run").unionByName(ends.withColumn("rank", F.col("low")))
+    listed = addresses.withColumnRenamed("hashes", "listed").join(members, "rank", "left")
+
+    def end(name: str) -> Column:
+        return F.coalesce(F.when(F.col("hashes") == F.col("listed"), F.col(name)), "rank")
+
+    placed = outlines.join(listed, ["host", "path"])
+    return placed.select(*outlines.columns, end("low").alias("first"), end("high").alias("last"))
 
 
-def _difference(path: str, hashes: list[int], neighbours: list[dict]) -> tuple[str | None, list]:
-    def distance(neighbour: dict) -> tuple[int, str]:
-        return -len(commonprefix([path, neighbour["path"]])), neighbour["path"]
+def _nearest(pages: DataFrame, addresses: DataFrame, reach: int) -> DataFrame:
+    """Each page with its partner among the ``reach`` addresses on either side, if it has one.
 
-    for neighbour in sorted(neighbours, key=distance):
-        shared = common_subsequence(hashes, neighbour["hashes"])
-        if len(shared) < len(hashes):
-            return neighbour["path"], shared
-    return None, []
+    A copy at the edge of the reach stands in for what lies beyond it, and is marked ``is_copy``.
+    """
+    beside = F.array(F.col("first") - F.col("step"), F.col("last") + F.col("step"))
+    others = addresses.withColumnsRenamed({"path": "partner_path", "hashes": "partner_hashes"})
+    matched = F.aggregate(
+        "partner_hashes",
+        F.lit(0),
+        lambda count, line: count + F.get("hashes", count).eqNullSafe(line).cast("int"),
+    )
+    paths = F.split("path", ""), F.split("partner_path", "")
+    agreeing = F.zip_with(*paths, lambda own, other: own.eqNullSafe(other))
+    distance = (-F.array_position(agreeing, False)).alias("distance")
+    candidate = F.struct(distance, "step", "partner_path", "partner_hashes", "is_copy")
+    return (
+        pages.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(reach))))
+        .withColumn("rank", F.explode(beside))
+        .join(others, ["host", "rank"])
+        .withColumn("is_copy", matched == F.size("hashes"))
+        .where(~F.col("is_copy") | (F.col("step") == reach))
+        .groupBy(*pages.columns)
+        .agg(F.min(candidate).alias("nearest"))
+        .select(*pages.columns, "nearest.*")
+    )

@@ -75,6 +75,25 @@ def test_a_page_loses_what_it_shares_with_the_nearest_page_of_its_host(corpus):
     assert rows_of(found.select("page_id", "text")) == rows_of((p[0], p[3]) for p in pages)
 
 
+def test_any_number_of_copies_is_passed_over_to_find_a_partner(corpus):
+    def page(url: str, *lines: str) -> tuple:
+        return None, f"http://{url}", plain_page("Menu", *lines, "Footer")
+
+    pages = [page(f"a.example/a?utm={n}", "story") for n in range(5)]
+    pages += [page("a.example/a?utm=2", "update"), page("a.example/b", "other")]
+    pages += [page(f"b.example/a?utm={n}", "story", *["advert"] * abs(n - 3)) for n in range(7)]
+    pages += [page("b.example/0", "far"), page("b.example/ab", "near")]
+    pages += [page(f"c.example/a?utm={n}", "story") for n in range(3)]
+    found = extract_main_text(corpus(pages, PAGES)).select("url", "text", "partner_path")
+    assert set(rows_of(found)) >= {
+        ("http://a.example/a?utm=2", "update", "/a?utm=1"),
+        ("http://b.example/a?utm=3", "story", "/ab"),
+        *((f"http://c.example/a?utm={n}", "Menu\nstory\nFooter", None) for n in range(3)),
+    }
+    texts = found.where("url LIKE 'http://a.%'").select("text")
+    assert rows_of(texts) == [("other",), *[("story",)] * 5, ("update",)]
+
+
 def test_differencing_works_without_any_trust_in_markup(corpus):
     pages = [(n, f"http://a.example/{n}", f"<article>same</article><nav>{n}</nav>") for n in (1, 2)]
     found = extract_main_text(corpus(pages, PAGES), trust_markup=False)
