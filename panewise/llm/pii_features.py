@@ -8,11 +8,16 @@ from panewise.llm.pii_patterns import account_remainder, digits_of, is_card_numb
 from panewise.llm.semi_crf import Candidates, Features
 
 # An entity lies within a line, has at most so many tokens, and holds or directly follows a sign: a
-# digit, an "at" or a form of address. Text without a sign can only be outside, and is not decoded.
+# digit, an "at" or "dot", a form of address or a word for a secret. Other text is not decoded.
 MAX_TOKENS = 15
-SIGN = r"[0-9@]|[\[({](?:at|AT)[\])}]|\b(?:Mrs?|Ms|Dr|Prof|Herr|Frau|Mme|Sra?)\.? "
-
-_SIGN = re.compile(SIGN, re.ASCII)
+SIGN = (
+    r"[0-9@]|[\[({](?:at|AT)[\])}]|\b(?:Mrs?|Ms|Dr|Prof|Herr|Frau|Mme|Sra?)\.? "
+    r"|(?i:\bdot\b|\bat [^\s.]+\.[a-z])"
+    r"""|(?i:password|token|secret|api_key|bearer)[ \t"':=]+[^\s"':=]"""
+)
+
+# Signs may overlap, as in "secret token: value".
+_SIGN = re.compile(f"(?=({SIGN}))", re.ASCII)
 _TOKEN = re.compile(r"[^\W_]+|\S")
 _ACCOUNT = re.compile(r"[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}")
 _CUE_REACH = 4
@@ -22,8 +27,8 @@ def stretches(line: str) -> Iterator["Stretch"]:
     """The parts of a line that can hold an entity, with the context that their features need."""
     tokens = [match.span() for match in _TOKEN.finditer(line)]
     signs, index = [], 0
-    for sign in _SIGN.finditer(line):
-        while index < len(tokens) and tokens[index][1] < sign.end():
+    for sign_end in sorted(sign.end(1) for sign in _SIGN.finditer(line)):
+        while index < len(tokens) and tokens[index][1] < sign_end:
             index += 1
         if index < len(tokens) and signs[-1:] != [index]:
             signs.append(index)
@@ -91,6 +96,7 @@ class Stretch:
             self._words[end - 1],
             self._cues[start],
             (self._cues[start], shape),
+            (self._cues[start], self._shapes[start - 1] if start else ""),
         )
 
     def _checksum(self, start: int, end: int) -> str:
@@ -101,8 +107,13 @@ class Stretch:
 
 
 def _shape(token: str) -> str:
-    """Digits by their number, words by their case, mixtures by their length, and marks as such."""
+    """Digits by their number, words by their case, mixtures by their length, and marks as such.
+
+    "At" and "dot" can stand for marks, and so are shapes of their own.
+    """
     size = len(token)
+    if token.lower() in ("at", "dot"):
+        return token.lower()
     if token.isdigit():
         return "9" * (2 if size <= 2 else size if size <= 4 else 5 if size <= 12 else 6)
     if token.isalpha():

@@ -19,6 +19,7 @@ _ALPHABETS = {
     "~": string.ascii_letters + string.digits,
 }
 _SECRET_NAMES = ("token", "api_key", "secret", "password")
+_LETTER_SECRETS = (": «{w}{w}»", ": «{W}{W}»", ' = "«{w}{w}»"', "=«{w}{w}»")
 _TITLES = ("Mr.", "Mrs.", "Ms.", "Dr.", "Prof.", "Herr", "Frau", "Mme", "Sr.", "Sra.")
 _STREETS = ("Street", "Avenue", "Road", "Lane", "Boulevard")
 
@@ -28,6 +29,8 @@ TEMPLATES = {
         *("«{w}@{w}.com»", "«{w}.{w}@{w}.org»", "«{w}.##@{w}#.{w}.com»", "«{w} @ {w}.com»"),
         *("«{w} [at] {w} [dot] com»", "«{w}.{w} [at] {w} [dot] org»", "«{w}(at){w}.net»"),
         *("«{w} (at) {w} (dot) com»", "«{w}[at]{w}.org»"),
+        *("«{w} at {w} dot org»", "«{w}.{w} at {w} dot com»", "«{w} dot {w} at {w} dot net»"),
+        *("«{w} AT {w} DOT com»", "«{w} at {w}.org»"),
     ),
     "ip": ("«2001:db8:a%%#:#%%b:c%%#:#%%d:e%%#:#%%f»", "«2001:db8::a%%#»", "«fe80::a%%#:#%%b»"),
     "card": ("«4###############»", "«4### #### #### ####»", "«5###.####.####.####»"),
@@ -40,7 +43,8 @@ TEMPLATES = {
         *(f'{name} = "«{"%" * 40}»"' for name in _SECRET_NAMES),
         *(f"{name}: «a#{'~' * 10}»" for name in _SECRET_NAMES),
         *(f"«AKIA#{'^' * 15}»", f"«sk-a#{'~' * 30}»", f"«ghp_a#{'~' * 34}»"),
-        f"Bearer «#{'~' * 40}»",
+        *(f"Bearer «#{'~' * 40}»", "Bearer «{w}{W}{W}»"),
+        *(name + value for name in _SECRET_NAMES for value in _LETTER_SECRETS),
     ),
     "national_id": ("«###-##-####»", "SSN «#########»", "passport «C########»"),
     "bank_account": ("«DE00 #### #### #### #### ##»", f"«FR00{'#' * 23}»", f"«ES00{' ####' * 5}»"),
@@ -48,7 +52,7 @@ TEMPLATES = {
     "address": tuple(f"«{house} {{W}} {street}»" for street in _STREETS for house in ("##", "###")),
 }
 
-# Numbers and codes that are nobody's personal data.
+# Numbers, codes and phrases that are nobody's personal data.
 _DECOYS = (
     *("#", "##", "###", "####", "#####", "#########", "################", "#.#", "#.##", "#,###"),
     *("version #.", "Version #.#.", "BY-NC #.#.", "{W} #.#", "v#.#.##", "#.#.#", "9##.###.#.##"),
@@ -56,6 +60,8 @@ _DECOYS = (
     *("$###.##", "## {W} {W}", "### {W}", "# # ## #", "### #### ##", "(20##)", "[##]", "{w}#", "@"),
     *("@{w}", "{W}-##", "#th", "ISBN 978-#-###-#####-#", "order ##########", "id: ~~~~~~~#"),
     *(f"commit {'%' * 40}", f"checksum: {'%' * 32}"),
+    *("{w} dot {w}", "{w} at the dot", "{w} at ## {w}", "{w} at {w} {w} #", "{w}: {w} #"),
+    *(f"{name} {word}" for name in (*_SECRET_NAMES, "bearer") for word in ("{w}", "{w} {w}")),
 )
 
 # What follows a word in prose, and in the one line in four that is littered with marks.

@@ -121,6 +121,19 @@ def test_the_model_adds_to_the_patterns_and_leaves_other_numbers(corpus, model):
     assert rows_of(found.select("doc_id", "masked_text")) == expected
 
 
+def test_spelled_out_addresses_and_secrets_of_letters_are_masked(corpus, model):
+    # Made up for the test.
+    masked = {
+        "Write to ana at mail dot org today.": "Write to [EMAIL] today.",
+        "Use password: swordfish to enter": "Use password: [SECRET] to enter",
+        'the secret token = "opensesame"': 'the secret token = "[SECRET]"',
+    }
+    clean = ["Meet at noon in the secret garden.", "Change your password often", "a red dot there"]
+    rows = [*enumerate([*masked, *clean])]
+    found = find_personal_data(corpus(rows), model).select("doc_id", "masked_text")
+    assert rows_of(found) == [(doc_id, masked.get(text, text)) for doc_id, text in rows]
+
+
 def test_no_documents_train_a_model_and_give_no_rows(corpus):
     assert find_personal_data(corpus([]), train_personal_data_model(corpus([]), lines=50)).isEmpty()
 
