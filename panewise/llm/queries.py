@@ -85,15 +85,22 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of each document without the strings of 400 bytes that occur more than once."""
+    """What is left of each document without the strings of 400 bytes that occur more than once.
+
+    ``n_repeated_words`` counts its words in repeated passages of over 50 words, removed or not.
+    """
     documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
     n_bytes = F.octet_length(whole_text()).cast("long")
-    return remove_repeats(documents).select(
+    n_words = F.aggregate(
+        "repeated_word_spans", F.lit(0).cast("long"), lambda n, span: n + span.end - span.start
+    )
+    return remove_repeats(documents, passage_words=51).select(
         "doc_id",
         n_bytes.alias("n_bytes"),
         (n_bytes - F.octet_length("kept")).alias("n_removed"),
         _count("removed_spans").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        n_words.alias("n_repeated_words"),
     )
 
 

@@ -8,6 +8,9 @@ Before the shuffle, segments whose anchor occurs only once are left out, and cop
 counted and stand as one. An anchor all of whose segments have copies leaves nothing to decide. The
 other anchors make up the shards, which are sorted by ``induced_sort``. An anchor with too many
 different segments for one shard is split again by longer anchors.
+
+Repeated passages of words are found in the same way. The search runs on symbols of ``width`` bytes,
+which are a text's own bytes or the 64-bit hashes of its words; lengths and places count symbols.
 """
 
 from collections.abc import Iterator, Sequence
@@ -18,7 +21,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from panewise.llm import arrays
 from panewise.llm.disk_queue import disk_array, spill_file
@@ -33,17 +36,23 @@ from panewise.llm.frames import (
 )
 from panewise.llm.induced_sort import stream_suffixes
 from panewise.llm.spans import cut_out
+from panewise.llm.words import SLICE_BYTES, split_words
 from panewise.operators.layout import spread
 from panewise.session import materialize
 
 # Long texts are handled in overlapping parts of so many windows.
 _PART_WINDOWS = 1 << 20
-_SLICE_BYTES = 1 << 16
+_SLICE_SYMBOLS = 1 << 16
+_WORD_WIDTH = 8
 _SEGMENT_FIELDS = ("base", "copies", "start", "end", "anchor", "anchors", "digest")
 
 
 def remove_repeats(
-    documents: DataFrame, length: int = 400, shard_bytes: int = 4 << 20, hot_segments: int = 1024
+    documents: DataFrame,
+    length: int = 400,
+    shard_bytes: int = 4 << 20,
+    hot_segments: int = 1024,
+    passage_words: int | None = None,
 ) -> DataFrame:
     """Remove each byte of ``text`` that lies in a string of ``length`` UTF-8 bytes which also
     starts anywhere else, in the same document or another. All occurrences go, and overlaps count.
@@ -53,42 +62,66 @@ def remove_repeats(
     about ``shard_bytes``, and an anchor with more than ``hot_segments`` different segments is
     split. Neither affects the result.
 
+    A passage of many short words can repeat and still be too short to go. With ``passage_words``,
+    rows also get ``repeated_word_spans``: the maximal ranges of words, numbered from 0, that lie in
+    a run of so many words which also starts anywhere else. Words are those of ``split_words``. This
+    takes a second search, and does not change what is removed.
+
     A null text is empty, and a long one is searched whole. Ids may be null or shared, and a
     repeated row is a copy like any other. Columns of the names above are replaced and all others
     kept. No documents give no rows.
     """
     if length < 1:
         raise ValueError("A repeat needs at least one byte")
+    if passage_words is not None and passage_words < 1:
+        raise ValueError("A passage needs at least one word")
     texts = documents.select(identity().alias("doc"), whole_text().cast("binary").alias("data"))
-    last_window = F.octet_length("data") - length
-    bases = F.when(last_window >= 0, F.sequence(F.lit(0), last_window, F.lit(_PART_WINDOWS)))
-    parts = texts.withColumn("base", F.explode(bases)).select(
-        "doc",
-        F.col("base").cast("long"),
-        F.lit(1).cast("long").alias("copies"),
-        F.substring("data", F.col("base") + 1, _PART_WINDOWS + length - 1).alias("data"),
-    )
-    anchor_lengths = sorted({length * 2 // 5 + 1, length - length // 25, length})
-    spans = _repeated_spans(parts, length, anchor_lengths, shard_bytes, hot_segments)
-    found = spans.groupBy("doc").agg(F.sort_array(F.collect_set(F.struct("start", "end"))))
-    removed = found.toDF("doc", "spans").select("doc", _joined_up(F.col("spans")).alias("spans"))
+    removed = _maximal_repeats(texts, 1, length, shard_bytes, hot_segments)
 
-    rows = with_result(documents, identity(), stored(removed, "repeats"), "doc")
+    rows = with_result(documents, identity(), removed, "doc")
     rows = rows.withColumn("kept", cut_out(whole_text("row.text").cast("binary"), F.col("spans")))
     added = {
         "removed_spans": F.coalesce("spans", F.array()),
         "kept": F.col("kept"),
         "clean_text": F.make_valid_utf8(F.col("kept").cast("string")),
     }
+    if passage_words:
+        schema = _schema(texts).add("data", BinaryType())
+        words = spread(texts).mapInArrow(_word_symbols, schema)
+        passages = _maximal_repeats(words, _WORD_WIDTH, passage_words, shard_bytes, hot_segments)
+        rows = rows.join(passages.toDF("doc", "passages").hint("shuffle_hash"), "doc", "left")
+        added["repeated_word_spans"] = F.coalesce("passages", F.array())
     return unpacked(rows, added)
 
 
+def _maximal_repeats(
+    texts: DataFrame, width: int, length: int, shard_bytes: int, hot: int
+) -> DataFrame:
+    """Each ``doc`` whose ``data`` has repeated windows, with the ``spans`` that they cover."""
+    last_window = (F.octet_length("data") / width).cast("int") - length
+    bases = F.when(last_window >= 0, F.sequence(F.lit(0), last_window, F.lit(_PART_WINDOWS)))
+    data = F.substring("data", F.col("base") * width + 1, (_PART_WINDOWS + length - 1) * width)
+    parts = texts.withColumn("base", F.explode(bases)).select(
+        "doc", F.col("base").cast("long"), F.lit(1).cast("long").alias("copies"), data.alias("data")
+    )
+    anchor_lengths = sorted({length * 2 // 5 + 1, length - length // 25, length})
+    spans = _repeated_spans(parts, width, length, anchor_lengths, shard_bytes, hot)
+    found = spans.groupBy("doc").agg(F.sort_array(F.collect_set(F.struct("start", "end"))))
+    joined = found.toDF("doc", "spans").select("doc", _joined_up(F.col("spans")).alias("spans"))
+    return stored(joined, "repeats")
+
+
 def _repeated_spans(
-    parts: DataFrame, length: int, anchor_lengths: Sequence[int], shard_bytes: int, hot: int
+    parts: DataFrame,
+    width: int,
+    length: int,
+    anchor_lengths: Sequence[int],
+    shard_bytes: int,
+    hot: int,
 ) -> DataFrame:
     """``doc``, ``start`` and ``end`` of runs of repeated windows, in the parts that stand for one
     copy. No window is in two different runs."""
-    cut = partial(_cut, length=length, anchor_length=anchor_lengths[0])
+    cut = partial(_cut, width=width, length=length, anchor_length=anchor_lengths[0])
     segments = spread(parts).mapInArrow(cut, _schema(parts, *_SEGMENT_FIELDS))
     segments = materialize(segments, "segments")
     uses = segments.groupBy("anchor").agg(F.sum(F.col("anchors") * F.col("copies")).alias("uses"))
@@ -104,32 +137,33 @@ def _repeated_spans(
     is_hot = (F.count("*") > hot) & F.lit(len(anchor_lengths) > 1)
     anchors = kinds.groupBy("anchor").agg(F.min("copies").alias("fewest"), is_hot.alias("hot"))
     undecided, hot_anchors = stored_with(anchors.where("fewest = 1"), "open", F.count_if("hot"))
-    fetched, size = stored_with(
-        _with_bytes(kinds.join(undecided, "anchor"), parts), "shards", F.sum(F.octet_length("data"))
-    )
+    fetched = _with_bytes(kinds.join(undecided, "anchor"), parts, width)
+    fetched, size = stored_with(fetched, "shards", F.sum(F.octet_length("data")))
     shards = task_count(parts.sparkSession, size, shard_bytes, max(1, shard_bytes // 16))
+    search = partial(_search_shard, width=width, length=length)
     found = (
         fetched.where("NOT hot")
         .repartition(shards, "anchor")
         .select(*parts.columns)
-        .mapInArrow(partial(_search_shard, length=length), _schema(parts, "start", "end"))
+        .mapInArrow(search, _schema(parts, "start", "end"))
         .unionByName(copied.select("doc", "start", "end"))
     )
     if not hot_anchors:
         return found
     crowded = fetched.where("hot").select(*parts.columns)
-    return found.unionByName(_repeated_spans(crowded, length, anchor_lengths[1:], shard_bytes, hot))
+    split = _repeated_spans(crowded, width, length, anchor_lengths[1:], shard_bytes, hot)
+    return found.unionByName(split)
 
 
 def _schema(parts: DataFrame, *numbers: str) -> StructType:
     return StructType([parts.schema["doc"], *(StructField(name, LongType()) for name in numbers)])
 
 
-def _with_bytes(segments: DataFrame, parts: DataFrame) -> DataFrame:
+def _with_bytes(segments: DataFrame, parts: DataFrame, width: int) -> DataFrame:
     wanted = F.collect_list(F.struct("anchor", "hot", "copies", "start", "end")).alias("wanted")
     by_part = stored(segments.groupBy("doc", "base").agg(wanted), "wanted").hint("shuffle_hash")
     start = F.col("start")
-    data = F.substring("data", start - F.col("base") + 1, F.col("end") - start)
+    data = F.substring("data", (start - F.col("base")) * width + 1, (F.col("end") - start) * width)
     return (
         parts.join(by_part, ["doc", "base"])
         .select("doc", "base", "data", F.inline("wanted"))
@@ -148,18 +182,34 @@ def _joined_up(spans: Column) -> Column:
     )
 
 
+def _word_symbols(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rolling = arrays.RollingHash()
+    for batch in batches:
+        for stretch in arrays.slices(batch["data"], SLICE_BYTES):
+            words = split_words(batch["data"][stretch])
+            data = arrays.binary_array(words.hashes(rolling), words.offsets * _WORD_WIDTH)
+            yield pa.record_batch([batch["doc"][stretch], data.cast(pa.binary())], ["doc", "data"])
+
+
+def _flat_symbols(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    data, offsets = arrays.flat_bytes(texts)
+    return data.view(f"u{width}"), offsets // width
+
+
 def _cut(
-    batches: Iterator[pa.RecordBatch], length: int, anchor_length: int
+    batches: Iterator[pa.RecordBatch], width: int, length: int, anchor_length: int
 ) -> Iterator[pa.RecordBatch]:
     rolling, choices = arrays.RollingHash(), length - anchor_length + 1
     for batch in batches:
         pieces = []
-        for stretch in arrays.slices(batch["data"], _SLICE_BYTES):
-            data, offsets = arrays.flat_bytes(batch["data"][stretch])
+        for stretch in arrays.slices(batch["data"], _SLICE_SYMBOLS * width):
+            data, offsets = _flat_symbols(batch["data"][stretch], width)
             hashes = rolling(data, slice(len(data) + 1 - anchor_length), slice(anchor_length, None))
+            # Anchors are chosen by the high bits, which a first byte does not reach unless mixed.
+            hashes = arrays.scramble(hashes)
             part, start, end, anchor, anchors = _segments(hashes, offsets, length, choices)
-            raw = data.tobytes()
-            each = (raw[first:last] for first, last in zip(start.tolist(), end.tolist()))
+            raw, bounds = data.tobytes(), zip((start * width).tolist(), (end * width).tolist())
+            each = (raw[first:last] for first, last in bounds)
             digest = np.fromiter(map(xxhash.xxh3_64_intdigest, each), np.uint64).view(np.int64)
             start, end = start - offsets[part], end - offsets[part]
             pieces.append(np.stack([part + stretch.start, start, end, anchor, anchors, digest]))
@@ -195,11 +245,13 @@ def _segments(
     return part[heads], first[heads], stop[heads + places - 1] + length - 1, anchor[heads], places
 
 
-def _search_shard(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+def _search_shard(
+    batches: Iterator[pa.RecordBatch], width: int, length: int
+) -> Iterator[pa.RecordBatch]:
     with spill_file() as text_file, spill_file() as segment_file:
         writer = None
         for batch in batches:
-            data, offsets = arrays.flat_bytes(batch["data"])
+            data, offsets = _flat_symbols(batch["data"], width)
             segments = batch.drop_columns("data").append_column("size", pa.array(np.diff(offsets)))
             writer = writer or pa.ipc.new_stream(segment_file, segments.schema)
             writer.write_batch(segments)
@@ -220,7 +272,7 @@ def _search_shard(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa
                 yield segments, offsets, np.tile([True, False], len(sizes)).repeat(counts.ravel())
                 offset = offsets[-1]
 
-        text = np.asarray(np.memmap(text_file, np.uint8, "r"))
+        text = np.asarray(np.memmap(text_file, f"u{width}", "r"))
         is_window = disk_array(len(text), bool)
         for _, offsets, starts_window in windows():
             is_window[offsets[0] : offsets[-1]] = starts_window
@@ -229,12 +281,20 @@ def _search_shard(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa
             yield _runs(segments, offsets - offsets[0], repeated[offsets[0] : offsets[-1]], length)
 
 
+def _numbered(text: np.ndarray) -> tuple[np.ndarray, int]:
+    """A shard in an alphabet that is small enough to sort by, and the size of that alphabet."""
+    if text.itemsize == 1:
+        return text, 256
+    alphabet, numbers = np.unique(text, return_inverse=True)
+    return numbers.astype(np.int32), len(alphabet)
+
+
 def _repeated_windows(text: np.ndarray, is_window: np.ndarray, length: int) -> np.ndarray:
     """Mark the windows that share an interval of common prefixes of ``length`` with another."""
     repeated = disk_array(len(text), bool)
     starts = intervals = np.empty(0, np.int64)
     interval = 0
-    for suffixes, common in stream_suffixes(text, 256, length):
+    for suffixes, common in stream_suffixes(*_numbered(text), length):
         numbers = interval + np.cumsum(common < length)
         wanted, interval = np.flatnonzero(is_window.take(suffixes)), numbers[-1]
         starts = np.concatenate([starts[-1:], suffixes[wanted]])

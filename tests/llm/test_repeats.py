@@ -14,7 +14,7 @@ from panewise.llm import repeats
 from panewise.llm.induced_sort import sort_suffixes
 from panewise.llm.queries import repeated_passages
 from tests.comparing import records, rows_of
-from tests.llm.texts import ODD_ROWS, runs_of
+from tests.llm.texts import ODD_ROWS, prose, runs_of, words_of
 
 
 def without_repeats(rows, length: int) -> list[tuple]:
@@ -30,6 +30,18 @@ def without_repeats(rows, length: int) -> list[tuple]:
     return results
 
 
+def repeated_word_spans(rows, length: int) -> list[list[dict]]:
+    texts = [tuple(words_of(text)) for _, text in rows]
+    windows = [[hash(own[i : i + length]) for i in range(len(own) - length + 1)] for own in texts]
+    counts, results = Counter(window for own in windows for window in own), []
+    for words, own in zip(texts, windows):
+        inside = np.zeros(len(words), bool)
+        for first, end in runs_of([counts[window] > 1 for window in own]):
+            inside[first : end + length - 1] = True
+        results.append([{"start": a, "end": b} for a, b in runs_of(inside.tolist())])
+    return results
+
+
 @pytest.mark.parametrize("block", [2, 16, 1_000])
 def test_suffixes_and_common_prefixes_are_those_of_a_plain_sort(block):
     rng = random.Random(block)
@@ -81,15 +93,59 @@ def test_a_passage_in_many_different_surroundings_is_split_and_still_found(corpu
     assert rows_of(found.select("doc_id", "kept", "removed_spans")) == without_repeats(rows, 50)
 
 
+def test_a_rule_after_a_letter_is_found_in_a_short_and_a_long_document(corpus):
+    passage = "a" + "*" * 399
+    rows = [(1, passage), (2, passage + " ".join(prose(random.Random(2), 4_000)))]
+    found = repeats.remove_repeats(corpus(rows[:1]).union(corpus(rows[1:])))
+    whole = [{"start": 0, "end": 400}]
+    assert rows_of(found.select("doc_id", "removed_spans")) == [(1, whole), (2, whole)]
+
+
+@pytest.mark.parametrize("hot_segments", [2, 1_024])
+def test_repeated_words_are_listed_without_changing_the_texts(corpus, monkeypatch, hot_segments):
+    monkeypatch.setattr(repeats, "_PART_WINDOWS", 50)
+    rng = random.Random(3)
+    source = rng.choices(["a", "B", "é", "ab"], k=1_500)
+
+    def excerpt() -> str:
+        start = rng.randrange(len(source))
+        text = rng.choice([" ", ",\n"]).join(source[start : start + rng.randrange(45)])
+        return rng.choice([text, text.lower()])
+
+    rows = [(n, f"{excerpt()} {excerpt()} {excerpt()}") for n in range(40)] + ODD_ROWS
+    rows += [(50, "x " * 12), (51, "y " * 13), (52, "p q " * 90), (53, "z " * 6), (54, "z " * 11)]
+    rows += 2 * [(55, " ".join(prose(rng, 12)))]
+    found = repeats.remove_repeats(corpus(rows), 60, hot_segments=hot_segments, passage_words=12)
+    expected = zip(without_repeats(rows, 60), repeated_word_spans(rows, 12))
+    actual = rows_of(found.select("doc_id", "kept", "removed_spans", "repeated_word_spans"))
+    assert actual == rows_of((*row, spans) for row, spans in expected)
+
+
+def test_over_fifty_repeated_words_are_counted_though_too_short_to_remove(spark, frame, tmp_path):
+    over, fifty = " ".join(f"a{n}" for n in range(51)), " ".join(f"b{n}" for n in range(50))
+    rows = [(1, f"one {over}"), (2, f"{over} two"), (3, f"three {fifty}"), (4, fifty), (5, None)]
+    frame(rows, "doc_id bigint, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    found = repeated_passages(spark, str(tmp_path))
+    actual = rows_of(found.select("doc_id", "n_removed", "n_repeated_words"))
+    assert actual == [(1, 0, 51), (2, 0, 51), (3, 0, 0), (4, 0, 0), (5, 0, 0)]
+
+
+@pytest.mark.parametrize("rows", [[], [(1, None), (2, ""), (3, " ")]], ids=["none", "wordless"])
+def test_without_words_no_passage_is_listed(corpus, rows):
+    found = repeats.remove_repeats(corpus(rows), passage_words=1)
+    assert rows_of(found.select("doc_id", "repeated_word_spans")) == [(n, []) for n, _ in rows]
+
+
 def test_no_documents_have_no_repeats(corpus):
     assert repeats.remove_repeats(corpus([])).isEmpty()
 
 
 def test_the_repeats_of_the_sample(spark, sample_dir):
     rows = [(row["doc_id"], row["text"]) for row in records(sample_dir, "documents")]
-    expected = []
-    for doc_id, kept, spans in without_repeats(rows, 400):
+    expected, passages = [], repeated_word_spans(rows, 51)
+    for (doc_id, kept, spans), word_spans in zip(without_repeats(rows, 400), passages):
         gone = sum(span["end"] - span["start"] for span in spans)
+        words = sum(span["end"] - span["start"] for span in word_spans)
         digest = hashlib.sha256(kept).hexdigest()
-        expected.append((doc_id, len(kept) + gone, gone, len(spans), digest))
+        expected.append((doc_id, len(kept) + gone, gone, len(spans), digest, words))
     assert rows_of(repeated_passages(spark, sample_dir)) == rows_of(expected)
