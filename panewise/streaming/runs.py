@@ -18,7 +18,7 @@ from panewise.paths import SharedPath
 from panewise.session import default_settings, is_single_machine, new_work_folder
 from panewise.sinks.outputs import Output
 from panewise.streaming.monitor import QueryMonitor
-from panewise.streaming.state_store import STATE_STORE_SETTINGS
+from panewise.streaming.state_store import state_store_settings
 
 StopRule = Callable[[StreamingQuery], bool]
 
@@ -179,7 +179,7 @@ class Run:
         return True
 
     def _start(self, writer: DataStreamWriter, name: str, goes_on: bool) -> StreamingQuery:
-        settings = dict(STATE_STORE_SETTINGS)
+        settings = state_store_settings(self.spark)
         if is_single_machine(self.spark):
             # Each partition is a state store of its own, which adaptive execution cannot merge.
             settings["spark.sql.shuffle.partitions"] = self._cores()

@@ -9,11 +9,14 @@ from panewise.functions.time import DAY_MS
 from panewise.sinks.keyed_table import KeyedTable
 from panewise.sinks.outputs import Output, Versions
 
+PROVIDER_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+JOIN_FORMAT_SETTING = "spark.sql.streaming.join.stateFormatVersion"
+
 # State in RocksDB is not limited by the heap, and a changelog makes its commits small.
 STATE_STORE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    PROVIDER_SETTING: _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Counting the rows would take a read for every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
@@ -27,6 +30,15 @@ class ArrivalOrderError(RuntimeError):
     """Rows were read after results that should have included them were published."""
 
 
+def state_store_settings(spark: SparkSession) -> dict[str, str]:
+    """The defaults for a query's state. A checkpoint keeps the format that it was started with."""
+    settings = dict(STATE_STORE_SETTINGS)
+    if spark.conf.get(PROVIDER_SETTING, _ROCKSDB) == _ROCKSDB:
+        # A join then opens one database per partition instead of four. Only RocksDB can do that.
+        settings[JOIN_FORMAT_SETTING] = "3"
+    return settings
+
+
 def with_state_checked(
     spark: SparkSession,
     write: Callable[[DataFrame, int], None],

@@ -29,9 +29,12 @@ from panewise.sinks.outputs import KeyedOutput, Versions
 from panewise.sources.files import FILE_MEMORY_SETTING
 from panewise.streaming.monitor import QueryMonitor
 from panewise.streaming.runs import CutShortError, Mode, Run
+from panewise.streaming.state_store import JOIN_FORMAT_SETTING, PROVIDER_SETTING
 from tests.comparing import records, rows_of
 from tests.landing import land, land_events, land_readings
 
+HEAP_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+
 
 @pytest.fixture
 def run(spark, tmp_path):
@@ -217,6 +220,22 @@ def test_a_later_run_continues_a_backfilled_join(spark, tmp_path, run):
         assert impression_action_join(spark, str(tmp_path), run(mode)).count() == pairs
 
 
+@pytest.mark.parametrize(
+    ("first_settings", "stores"),
+    [({}, 1), ({JOIN_FORMAT_SETTING: "2"}, 4), ({PROVIDER_SETTING: HEAP_STORE}, 4)],
+)
+def test_a_join_has_one_store_per_partition_unless_it_was_started_otherwise(
+    spark, tmp_path, run, first_settings, stores
+):
+    land_events(tmp_path, "impression_log", [0], impression_id=1)
+    for pairs, settings in enumerate([first_settings, {}], 1):
+        land_events(tmp_path, "action_log", [pairs], impression_id=1)
+        with session_settings(spark, settings):
+            assert impression_action_join(spark, str(tmp_path), run(Mode.CATCH_UP)).count() == pairs
+    metadata = spark.read.format("state-metadata").load(f"{tmp_path}/job/checkpoints/pairs")
+    assert metadata.where("operatorName = 'symmetricHashJoin'").count() == stores
+
+
 def test_a_finishing_run_that_is_stopped_says_so_and_can_be_completed(spark, tmp_path, run):
     land_readings(tmp_path, [(0, 0, 1)])
     stopped = run(Mode.FINISH)
