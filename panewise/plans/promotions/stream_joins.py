@@ -27,7 +27,8 @@ def shared_input_two_joins(spark: SparkSession, data_dir: str, run: Run | None =
     """Each real impression with its member's views and, apart, actions within a minute of it.
 
     The two joins run side by side, each with its own checkpoint and its own output keyed by
-    member. ``gap_ms`` is the other row's time minus the impression's.
+    member. ``gap_ms`` is the other row's time minus the impression's. Of a backfill, only the last
+    day goes through their state; no later row could pair with anything older.
     """
     run = run or Run.backfill(spark)
     side = partial(_join_input, run, data_dir, _SAME_MEMBER)
@@ -42,7 +43,7 @@ def shared_input_two_joins(spark: SparkSession, data_dir: str, run: Run | None =
     }
     joins = {outputs[name]: (other, impressions) for name, other in others.items()}
     columns = ("member_id", "right.impression_id", "left.other_id", _gap("left", "right"))
-    write_pairs(run, joins, _SAME_MEMBER, columns)
+    write_pairs(run, joins, _SAME_MEMBER, columns, settle_history=True)
     written = {name: output.read() for name, output in outputs.items()}
     return union_labelled(written, "output_name").drop("out_partition")
 

@@ -11,18 +11,30 @@ from pyspark.sql.streaming import DataStreamWriter
 from panewise.functions.columns import ColumnOrName
 from panewise.functions.time import LONG_AGO_MS, is_within
 from panewise.operators.layout import estimated_bytes
+from panewise.operators.sets import union_labelled
 from panewise.operators.time_joins import join_within, mark_partnered
 from panewise.paths import SharedPath
+from panewise.session import default_settings
 from panewise.sinks.keyed_table import KeyedTable
 from panewise.sinks.outputs import Output
 from panewise.sources.literals import no_rows
-from panewise.streaming.runs import Run
+from panewise.streaming.runs import Mode, Run
 from panewise.streaming.salting import HotKey, recent_hot_keys, salts_of
-from panewise.streaming.state_store import CLOCK_OFFSET_MS, with_state_checked
+from panewise.streaming.state_store import CLOCK_OFFSET_MS, ArrivalOrderError, with_state_checked
 from panewise.streaming.steps import Step
 
 _OTHER_SIDE = {"left": "right", "right": "left"}
 
+# The output batch for the pairs of settled rows, numbered below any batch of the stream join.
+_SETTLED_BATCH = -1
+
+# Spark hashes a side whose partitions are all this small, and writes this many folders side by
+# side. Beyond either bound it sorts, which can spill.
+_WITHOUT_SORTING = {
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
+}
+
 
 def feed_and_read_table(
     run: Run,
@@ -127,6 +139,7 @@ def join_streams(
     # Repeats the time bound in the form that Spark derives the expiry of state from.
     bound = F.expr(f"INTERVAL {pairing.within_ms} MILLISECONDS")
     in_reach = F.col("left_time").between(F.col("right_time") - bound, F.col("right_time") + bound)
+    same_salt = F.col("left_salt") == F.col("right_salt")
     return join_within(
         side(left, "left"),
         side(right, "right"),
@@ -134,7 +147,7 @@ def join_streams(
         "left.event_ms",
         "right.event_ms",
         pairing.within_ms,
-        in_reach & (F.col("left_salt") == F.col("right_salt")),
+        in_reach & same_salt if left.isStreaming else same_salt,
     ).select(key, "left", "right")
 
 
@@ -143,26 +156,90 @@ def write_pairs(
     joins: Mapping[Output, tuple[JoinInput, JoinInput]],
     pairing: Pairing,
     columns: Sequence[ColumnOrName],
+    settle_history: bool = False,
 ) -> None:
     """For each output, append the ``columns`` of the pairs of its left and right input.
 
     The joins run side by side, each with its own checkpoint and state, from which a later run in
     any mode goes on. A row that comes after its partners may have been forgotten fails the job.
-    """
 
-    def writer(output: Output, left: JoinInput, right: JoinInput) -> DataStreamWriter:
-        hot_keys = _hot_keys(run, output.folder.name, {"left": left, "right": right}, pairing)
-        pairs = join_streams(left.stream, right.stream, pairing, run.disorder_ms, hot_keys)
+    Spark stores every row of a first batch, however old. With ``settle_history``, a backfill stores
+    only those that a later arrival can still reach. The others are settled: a query of their own
+    pairs them without state. That pays if the logs span much more than ``max_skew_ms``.
+    """
+    writers = {}
+    for output, (left, right) in joins.items():
+        join, streams = output.folder.name, {"left": left.stream, "right": right.stream}
+        hot_keys, now_ms = _hot_keys(run, join, {"left": left, "right": right}, pairing)
+        settled_ms = _settled_before(run, join, pairing, now_ms) if settle_history else None
+        if settled_ms is not None:
+            beside = _write_settled(run, output, streams, pairing, columns, settled_ms)
+            if beside is None:
+                return
+            writers |= beside
+            is_recent = F.col("event_ms") >= settled_ms
+            streams = {side: rows.where(is_recent) for side, rows in streams.items()}
+        pairs = join_streams(streams["left"], streams["right"], pairing, run.disorder_ms, hot_keys)
         append = with_state_checked(run.spark, output.append, output)
-        return pairs.select(*columns).writeStream.foreachBatch(append)
+        writers[join] = pairs.select(*columns).writeStream.foreachBatch(append)
+    run.execute(writers)
+
 
-    run.execute({output.folder.name: writer(output, *sides) for output, sides in joins.items()})
+def _settled_before(run: Run, join: str, pairing: Pairing, now_ms: int) -> int | None:
+    """The event time before which a join stores no rows. None unless it began as a backfill."""
+
+    def has_begun(query: str) -> bool:
+        offsets = SharedPath(run.spark, run.checkpoint(query)) / "offsets"
+        return any(name.isdigit() for name in offsets.names())
+
+    is_new_backfill = run.mode is Mode.BACKFILL and now_ms > LONG_AGO_MS and not has_begun(join)
+    if not is_new_backfill and not has_begun(f"settled-{join}"):
+        return None
+    oldest_ms = pairing.oldest_pairable_ms(now_ms - run.disorder_ms)
+    return run.decide_once(f"settled-{join}", lambda: oldest_ms)
+
+
+def _write_settled(
+    run: Run,
+    output: Output,
+    streams: Mapping[str, DataFrame],
+    pairing: Pairing,
+    columns: Sequence[ColumnOrName],
+    before_ms: int,
+) -> dict[str, DataStreamWriter] | None:
+    """Append the pairs that have a row before an event time; returns as ``Run.lead_with`` does.
+
+    All their rows are in the first batch. Later batches only make sure that no more have come.
+    """
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        if batch_id == 0:
+            left, right = (
+                batch.where(F.col("_side") == side).select(streams[side].columns)
+                for side in ("left", "right")
+            )
+            pairs = join_streams(left, right, pairing)
+            settled = pairs.where(F.least("left.event_ms", "right.event_ms") < before_ms)
+            with default_settings(batch.sparkSession, _WITHOUT_SORTING):
+                output.append(settled.select(*columns), _SETTLED_BATCH)
+        elif not batch.isEmpty():
+            raise ArrivalOrderError(
+                f"Batch {batch_id} has rows behind the backfill; "
+                "reprocess with a larger disorder_ms"
+            )
+
+    in_reach = pairing.can_pair() & (F.col("event_ms") < before_ms + pairing.within_ms)
+    rows = union_labelled(streams, "_side").where(in_reach)
+    return run.lead_with(rows, append, f"settled-{output.folder.name}")
 
 
 def _hot_keys(
     run: Run, join: str, sides: Mapping[str, JoinInput], pairing: Pairing
-) -> list[HotKey]:
-    """The keys that earlier runs salted, and those that are hot in what has arrived since."""
+) -> tuple[list[HotKey], int]:
+    """The keys that earlier runs salted, and those that are hot in what has arrived since.
+
+    With them comes the last arrival in the slower log, or ``LONG_AGO_MS`` if that is not known.
+    """
     decisions = SharedPath(run.spark, run.path(f"state/hot-keys-of-{join}"))
     last = max((int(name) for name in decisions.names() if name.isdigit()), default=0)
     known, probed = json.loads((decisions / str(last)).read_text()) if last else ([], {})
@@ -179,7 +256,7 @@ def _hot_keys(
                 reach_ms = stored.get(key, LONG_AGO_MS) + pairing.within_ms
                 hot_keys[key] = HotKey(key, side, salts, reach_ms)
     decisions.write_new(str(last + 1), json.dumps([list(hot_keys.values()), probed]))
-    return list(hot_keys.values())
+    return list(hot_keys.values()), min(probed.get(side, LONG_AGO_MS) for side in sides)
 
 
 def _newest_stored(run: Run, join: str, side: str, values: list) -> dict:
