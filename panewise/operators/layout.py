@@ -1,10 +1,12 @@
 """How large rows are, and how they are spread over tasks."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
+from panewise.operators.dedup import first_per_key
+
 # By default Spark reads no less than the first in one task. The second is still worth a task of
 # its own if every row goes through Python.
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
@@ -36,12 +38,23 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(tasks) if tasks > 2 * max(1, size / _SMALLEST_SPLIT_BYTES) else rows
 
 
-def clustered_for_writing(rows: DataFrame, *folder_columns: str) -> DataFrame:
+def clustered_for_writing(
+    rows: DataFrame, *folder_columns: str, distinct_along: Sequence[str] = ()
+) -> DataFrame:
     """Bring each folder's rows together for few, large files.
 
     Only adaptive execution splits heavy folders again. Where it is off, as it is in a query with a
     state store, the rows stay in place instead of going through one task per folder.
+
+    With ``distinct_along``, the same shuffle also leaves one of equal rows. Heavy folders are then
+    cut into even ranges of those columns, which should tell most records apart. Spark makes one
+    more pass over the rows to find the ranges.
     """
+    if distinct_along:
+        order = [*folder_columns, *distinct_along]
+        others = [name for name in rows.columns if name not in order]
+        # This shares the sort that the writer needs; ``distinct`` would add two hash tables to it.
+        return first_per_key(rows.repartitionByRange(*order), [*order, *others], order)
     if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") != "true":
         return rows
     return rows.hint("rebalance", *folder_columns)

@@ -13,7 +13,7 @@ from panewise.operators.sets import require_contains, union_all
 from panewise.operators.user_code import RecordFunction
 from panewise.plans.tables import has_plausible_time, stream_table
 from panewise.sinks.outputs import Archive, KeyedOutput
-from panewise.sources.logs import POSITION, decode_text_pairs, without_envelope
+from panewise.sources.logs import ARRIVAL_ORDER, POSITION, decode_text_pairs, without_envelope
 from panewise.streaming.ingest import ingest_records
 from panewise.streaming.keyed import first_copies
 from panewise.streaming.runs import Run
@@ -63,7 +63,8 @@ def page_view_archive(spark: SparkSession, data_dir: str, run: Run | None = None
     folder = F.when(has_plausible_time(), utc_date_text("event_ms")).otherwise("quarantine")
 
     def store(step: Step, views: DataFrame) -> None:
-        archive.append(views.distinct().withColumn("folder", folder), step.number)
+        filed = views.withColumn("folder", folder)
+        archive.append(filed, step.number, distinct_along=ARRIVAL_ORDER)
 
     run_in_steps(run, [stream_table(run, data_dir, "page_view_log")], store)
     return (

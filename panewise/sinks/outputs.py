@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from panewise.functions.hashing import partition_for
 from panewise.operators.layout import clustered_for_writing
+from panewise.operators.skew import find_hot
 from panewise.paths import OwnPath, SharedPath
 
 _BATCH_PREFIX = "batch="
@@ -86,11 +87,11 @@ class _BatchFolders:
         if _layout(recorded) != _layout(rows.schema):
             raise ValueError(f"{self.folder} holds {_layout(recorded)}, not {_layout(rows.schema)}")
 
-    def _stage(self, rows: DataFrame) -> OwnPath:
+    def _stage(self, rows: DataFrame, distinct_along: Sequence[str] = ()) -> OwnPath:
         self._record_layout(rows)
         draft = self.folder.new_draft()
         if self._partition_by:
-            rows = clustered_for_writing(rows, self._partition_by)
+            rows = clustered_for_writing(rows, self._partition_by, distinct_along=distinct_along)
         rows.write.parquet(str(draft), partitionBy=self._partition_by)
         return draft
 
@@ -143,9 +144,15 @@ class Archive(_BatchFolders):
     def __init__(self, spark: SparkSession, path: str, folder_column: str):
         super().__init__(spark, path, partition_by=folder_column)
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Add a batch. Repeating a batch id only fills the folders that an attempt missed."""
-        draft = self._stage(rows)
+    def append(self, rows: DataFrame, batch_id: int, distinct_along: Sequence[str] = ()) -> None:
+        """Add a batch. Repeating a batch id only fills the folders that an attempt missed.
+
+        With ``distinct_along``, equal rows are stored once; see ``clustered_for_writing``.
+        """
+        if distinct_along and (is_hot := find_hot(rows, distinct_along)) is not None:
+            # A record with too many copies for one task is reduced where it is read.
+            rows = rows.where(~is_hot).unionByName(rows.where(is_hot).distinct())
+        draft = self._stage(rows, distinct_along)
         for name in draft.names():
             target = self.folder / f"{name}/{_BATCH_PREFIX}{batch_id}"
             if name.startswith(f"{self._partition_by}=") and not target.exists():

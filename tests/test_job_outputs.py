@@ -128,6 +128,25 @@ def test_the_archive_holds_whole_records(spark, awkward_dir, run):
     assert_same_rows(archived.select(views.columns), views.distinct())
 
 
+def test_the_archive_drops_only_rows_that_are_equal_throughout(spark, tmp_path):
+    view = {"view_id": 1, "log_partition": 0, "log_offset": 0, "log_ms": 5, "event_ms": 5}
+    views = [
+        view,
+        view | {"log_offset": 1},
+        view | {"experiments": []},
+        view | {"experiments": [None]},
+        view | {"log_partition": None, "log_offset": None, "view_id": 2},
+        view | {"log_partition": None, "log_offset": None, "view_id": None},
+        view | {"event_ms": None, "view_id": None},
+    ]
+    for _ in range(2):
+        land(tmp_path, "page_view_log", views)
+    assert rows_of(page_view_archive(spark, str(tmp_path))) == [
+        ("1970-01-01", 6, 2, 5, 5),
+        ("quarantine", 1, 0, None, None),
+    ]
+
+
 @pytest.mark.parametrize("mode", [Mode.BACKFILL, Mode.FINISH])
 def test_deduplicating_the_deduplicated_stream_changes_nothing(spark, awkward_dir, tmp_path, mode):
     first, second = (Run(spark, f"{tmp_path}/{name}", mode) for name in ("first", "second"))

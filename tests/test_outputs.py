@@ -5,7 +5,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from panewise.paths import SharedPath
-from panewise.session import WorkTables, materialize
+from panewise.session import WorkTables, materialize, session_settings
 from panewise.sinks.kafka import KafkaOutput
 from panewise.sinks.keyed_table import AddUp, GreatestWins, KeyedTable
 from panewise.sinks.outputs import Archive, KeyedOutput, Output, Snapshot, Versions, fan_out
@@ -82,6 +82,18 @@ def test_an_archive_fills_only_the_folders_that_an_attempt_missed(spark, frame,
     assert rows_of(archive.read()) == rows_of(rows)
 
 
+def test_an_archive_splits_a_folder_evenly_however_many_copies_a_row_has(
+    spark, tmp_path, as_if_large
+):
+    archive = Archive(spark, str(tmp_path), "day")
+    rows = spark.range(6000).selectExpr("if(id < 2000, id % 1000, 0) AS n", "'2024-03-04' AS day")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        archive.append(rows, 0, distinct_along=["n"])
+    assert rows_of(archive.read()) == rows_of(rows.distinct())
+    files = archive.read().groupBy(F.input_file_name()).count()
+    assert max(count for _, count in rows_of(files)) < 700
+
+
 def test_a_writer_removes_only_old_versions_that_it_wrote_itself(spark, frame, tmp_path):
     Versions(spark, str(tmp_path)).add(frame([0], "n int"), 0)
     versions = Versions(spark, str(tmp_path), keep=2)

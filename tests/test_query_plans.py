@@ -53,6 +53,7 @@ def test_job_stays_in_the_jvm_and_shuffles_no_more_than_it_must(
     {
         "dedup_page_views": 1,
         "hash_repartition_relay": 1,
+        "page_view_archive": 1,
         "page_view_settings_on_arrival": 1,
         "running_high_marks": 1,
         "settings_table_upsert": 1,
