@@ -22,6 +22,11 @@ def shuffles(plan: str) -> int:
     return len(re.findall(r"^\(\d+\) Exchange$", plan, re.MULTILINE))
 
 
+def shuffled_columns(plan: str) -> list[list[str]]:
+    inputs = re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: (.*)$", plan, re.MULTILINE)
+    return [re.findall(r"(\w+)#", columns) for columns in inputs]
+
+
 @pytest.mark.parametrize(
     ("name", "expected"),
     {
@@ -74,6 +79,11 @@ def test_a_micro_batch_stays_in_the_jvm_and_shuffles_no_more_than_it_must(
     assert sum(map(shuffles, plans)) == expected
 
 
+def test_the_archives_view_ids_are_shuffled_without_its_totals(spark, awkward_dir, plan_of):
+    shuffled = shuffled_columns(plan_of(JOBS["page_view_archive"](spark, awkward_dir)))
+    assert [names for names in shuffled if "view_id" in names] == [["folder", "view_id"]]
+
+
 def test_only_the_needed_fields_are_read(spark, sample_dir, plan_of):
     plan = plan_of(JOBS["record_expressions"](spark, sample_dir, {"p": "tmp.device.platform"}))
     assert "ReadSchema: struct<device:struct<platform:string>>" in plan
