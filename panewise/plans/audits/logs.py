Shuffle each offset once in the partition audit

Symptom: log_partition_audit wrote and read 55 MB of shuffle for 58 MB of input.
Evidence: Offsets with gaps seldom share a 64-bit word, so 1.96 of 1.97 million rows were shuffled, each with its offset three times: as the word, its minimum and its maximum.
Fix: A word carries only its bits and a count; the oldest and newest offsets are read from a partition's outermost words. The totals are now computed when the job is called, with task merging off, so that smaller rows do not lead to larger hash tables.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 185 -> 193 s, shuffle 0.56 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 235 -> 134 MB; at 6 GB of input CPU 499 -> 427 s, shuffle 3.30 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.79 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 369 -> 336 MB; with hot keys, at 1 GB of input CPU 188 -> 186 s, shuffle 0.56 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 235 -> 134 MB.

@@ -1,11 +1,13 @@
 """The health of the logs themselves: partitions, delays and heavy keys."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panewise.operators.sets import union_labelled, union_tagged
 from panewise.operators.sketches import heavy_keys, integer_quantiles
 from panewise.plans.tables import KEY_COLUMNS, read_table
+from panewise.session import default_settings
+from panewise.sources.literals import literal_collection
 from panewise.sources.logs import POSITION
 
 _INPUT_LOGS = ("page_view_log", "impression_log", "action_log", "message_log")
@@ -15,32 +17,42 @@ _LAG_PER_MILLES = (500, 900, 990, 999)
 def log_partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per log and partition: records, redeliveries, offsets and load relative to the log's mean.
 
-    Distinct offsets are counted as bits of 64-bit words. Offsets lie close together, so this
-    shuffles one row for many records.
+    Distinct offsets are counted as bits of 64-bit words. Where offsets lie close together, this
+    shuffles one row for many records. Where they have gaps it is a row for each, so a word carries
+    only its bits and a count; the oldest and newest offsets are read from the outermost words.
     """
     logs = {name: read_table(spark, data_dir, name).select(*POSITION) for name in _INPUT_LOGS}
     records = F.sum(F.bit_count("offset_bits"))
-    partitions = (
+    oldest = _offsets_in(F.min("word"), F.min_by("offset_bits", "word"))
+    newest = _offsets_in(F.max("word"), F.max_by("offset_bits", "word"))
+    totals = (
         union_labelled(logs, "log_name")
-        .groupBy("log_name", "log_partition", F.shiftright("log_offset", 6))
+        .groupBy("log_name", "log_partition", F.shiftright("log_offset", 6).alias("word"))
         .agg(
-            F.bit_or(F.expr("shiftleft(1L, int(log_offset & 63))")).alias("offset_bits"),
             F.count("*").alias("rows"),
-            F.min("log_offset").alias("oldest_offset"),
-            F.max("log_offset").alias("newest_offset"),
+            F.bit_or(F.expr("shiftleft(1L, int(log_offset & 63))")).alias("offset_bits"),
         )
         .groupBy("log_name", "log_partition")
         .agg(
             records.alias("records"),
             (F.sum("rows") - records).alias("redelivered"),
-            F.min("oldest_offset").alias("oldest_offset"),
-            F.max("newest_offset").alias("newest_offset"),
+            F.array_min(oldest).alias("oldest_offset"),
+            F.array_max(newest).alias("newest_offset"),
         )
     )
+    # Words take a tenth as much room in the shuffle as in a hash table, so merging tasks by their
+    # shuffled bytes would make those tables large. The result is one row per log partition.
+    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        partitions = literal_collection(spark, totals.collect(), totals.schema)
     mean_records = F.avg("records").over(Window.partitionBy("log_name"))
     return partitions.withColumn("load_ratio", F.col("records") / mean_records)
 
 
+def _offsets_in(word: Column, bits: Column) -> Column:
+    places = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda place: F.getbit(bits, place) == 1)
+    return F.transform(places, lambda place: F.shiftleft(word, 6) + place)
+
+
 def approx_arrival_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quantiles of each log's arrival delay, for choosing watermarks and lateness."""
     # A lag beyond 64 bits still counts, as the nearest that fits.

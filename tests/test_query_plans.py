@@ -84,6 +84,22 @@ def test_the_archives_view_ids_are_shuffled_without_its_totals(spark, awkward_di
     assert [names for names in shuffled if "view_id" in names] == [["folder", "view_id"]]
 
 
+def test_the_partition_audit_shuffles_an_offset_only_as_a_bit(
+    spark, awkward_dir, plan_of, monkeypatch
+):
+    frame_type = type(spark.range(0))
+    plans, collect = [], frame_type.collect
+
+    def explain_and_collect(rows):
+        plans.append(plan_of(rows))
+        return collect(rows)
+
+    monkeypatch.setattr(frame_type, "collect", explain_and_collect)
+    JOBS["log_partition_audit"](spark, awkward_dir).collect()
+    # The log, the partition, the word, its count and its bits.
+    assert len(shuffled_columns(plans[0])[0]) == 5
+
+
 def test_only_the_needed_fields_are_read(spark, sample_dir, plan_of):
     plan = plan_of(JOBS["record_expressions"](spark, sample_dir, {"p": "tmp.device.platform"}))
     assert "ReadSchema: struct<device:struct<platform:string>>" in plan
