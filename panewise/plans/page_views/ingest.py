@@ -67,16 +67,15 @@ def page_view_archive(spark: SparkSession, data_dir: str, run: Run | None = None
         archive.append(filed, step.number, distinct_along=ARRIVAL_ORDER)
 
     run_in_steps(run, [stream_table(run, data_dir, "page_view_log")], store)
-    folders = archive.read().groupBy("folder")
-    totals = folders.agg(
-        F.count("*").alias("records"),
-        F.min("event_ms").alias("first_event_ms"),
-        F.max("event_ms").alias("last_event_ms"),
-    )
-    # In one aggregate with the totals, every view id would carry them through its shuffle.
-    views = folders.agg(F.count_distinct("view_id").alias("views"))
-    return totals.join(views, "folder").select(
-        "folder", "records", "views", "first_event_ms", "last_event_ms"
+    return (
+        archive.read()
+        .groupBy("folder")
+        .agg(
+            F.count("*").alias("records"),
+            F.count_distinct("view_id").alias("views"),
+            F.min("event_ms").alias("first_event_ms"),
+            F.max("event_ms").alias("last_event_ms"),
+        )
     )
 
 
